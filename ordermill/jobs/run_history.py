@@ -1,0 +1,43 @@
+"""The record of every run of a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import functions as F
+
+from ordermill.functions.times import time_literal
+from ordermill.sources.warehouse import Warehouse
+
+
+@dataclass
+class Run:
+    """A run under way. Its work may set another ``state``, such as SKIPPED."""
+
+    state: str = "SUCCEEDED"
+    error_message: str | None = None
+
+
+@contextmanager
+def recorded_run(warehouse: Warehouse, task_name: str) -> Iterator[Run]:
+    """Add the enclosed work to ``warehouse.task_runs``. A failure is recorded with its message and raised again."""
+    run, scheduled_time = Run(), warehouse.clock()
+    try:
+        yield run
+    except Exception as error:
+        run.state, run.error_message = "FAILED", str(error)
+        raise
+    except BaseException:
+        run.state = "CANCELLED"
+        raise
+    finally:
+        row = {
+            "task_name": F.lit(task_name),
+            "state": F.lit(run.state),
+            "scheduled_time": time_literal(scheduled_time),
+            "completed_time": time_literal(warehouse.clock()),
+            "error_message": F.lit(run.error_message),
+        }
+        warehouse.task_runs.append(warehouse.spark.range(1, numPartitions=1).withColumns(row))
