@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.jobs.validation import Report, validate
+from ordermill.operators.events import INTERLEAVED_ORDER
 from ordermill.operators.frames import side_by_side
 from ordermill.schemas import MONEY
 from ordermill.sources.dataset import Source
@@ -20,7 +21,7 @@ def ingest_files(warehouse: Warehouse, lines: Source, topic: Topic, max_files: i
     """Carry order CSV files over the topic and the raw table into the orders table."""
     Replay(warehouse, lines, topic, max_files).drain()
     Consumer(warehouse, topic).drain()
-    MergeTask(warehouse).drain()
+    MergeTask(warehouse, order=INTERLEAVED_ORDER).drain()
 
 
 def validate_warehouse(warehouse: Warehouse) -> Report:
@@ -35,7 +36,7 @@ def ingest_and_report(warehouse: Warehouse, topic: Topic) -> DataFrame:
     The figures are those that the validation has just measured on the written orders table.
     """
     consumer = Consumer(warehouse, topic).drain()
-    MergeTask(warehouse).drain()
+    MergeTask(warehouse, order=INTERLEAVED_ORDER).drain()
     report = validate_warehouse(warehouse)
     summary, duplicates = report.content["summary"], report.content["checks"]["duplicates"]
     if "ERROR" in (summary.get("status"), duplicates["status"]):

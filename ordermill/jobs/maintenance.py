@@ -6,13 +6,15 @@ Repair and compaction also count each key's rows, in a column that is stored if
 from __future__ import annotations
 
 import math
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import persisted
-from ordermill.operators.keys import first_per_key, repeated_keys
+from ordermill.operators.frames import measured, persisted
+from ordermill.operators.joins import lookup
+from ordermill.operators.keys import first_per_key, rows_of_repeated_keys
 from ordermill.operators.profiles import storage_size
 from ordermill.schemas import EVENTS, LONG, ORDERS, field, layout
 from ordermill.sources.table import Table
@@ -30,13 +32,17 @@ def repair_orders(orders: DataFrame, target: Table, removed: Table) -> None:
     The others are added to ``removed`` first, identical ones as one row with their number of ``copies``. Only the rows
     of repeated ids are compared; the rest are copied.
     """
-    repeated = orders.join(repeated_keys(orders, "order_id"), "order_id", "left_semi")
+    input_files = orders.inputFiles()
+    repeated = rows_of_repeated_keys(orders, "order_id")
     with persisted(repeated.groupBy(*ORDERS.names).agg(F.count("*").alias("copies"))) as versions:
-        kept = first_per_key(versions, ["order_id"], _INGESTION_ORDER, removed_rows=F.sum("copies") - 1).drop("copies")
+        kept = first_per_key(versions, ["order_id"], _INGESTION_ORDER, removed_rows=F.sum("copies") - 1)
+        kept = measured(kept.drop("copies"), "kept-orders")
         balance = versions.unionByName(kept.select(*ORDERS.names, F.lit(-1).alias("copies")))
         surplus = balance.groupBy(*ORDERS.names).agg(F.sum("copies").alias("copies"))
-        removed.append(surplus.where(F.col("copies") > 0))
-        single = orders.join(kept, "order_id", "left_anti").withColumn("removed_rows", F.lit(0))
+        # Named after the input files, so that a repair that failed further down does not add the same rows again.
+        token = sha256("\n".join(sorted(input_files)).encode()).hexdigest()
+        removed.append(surplus.where(F.col("copies") > 0), token if input_files else None)
+        single = lookup(orders, kept, "order_id", "left_anti").withColumn("removed_rows", F.lit(0))
         target.replace(single.unionByName(kept))
 
 

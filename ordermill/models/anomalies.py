@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import seconds_between
 from ordermill.operators.events import ORDER_COLUMNS
 from ordermill.operators.frames import materialize
+from ordermill.operators.joins import lookup
 
 _NO_VALUE = -1000
 
@@ -21,15 +22,9 @@ def order_anomaly_scores(orders: DataFrame, customers: DataFrame, inventory: Dat
     A trait adds ln(orders in its commonest band / orders in this order's band). So 0 is entirely ordinary, and each 2.3
     points make an order ten times rarer.
     """
-    known = orders.join(
-        inventory.select("product_id", F.col("unit_price").alias("list_price"), F.col("created_at").alias("listed_at")),
-        "product_id",
-        "left",
-    ).join(
-        customers.select("customer_id", F.col("created_at").alias("signed_up_at"), F.lit(True).alias("has_account")),
-        "customer_id",
-        "left",
-    )
+    products = inventory.selectExpr("product_id", "unit_price AS list_price", "created_at AS listed_at")
+    accounts = customers.selectExpr("customer_id", "created_at AS signed_up_at", "true AS has_account")
+    known = lookup(lookup(orders, products, "product_id", "left"), accounts, "customer_id", "left", origin=orders)
     traits = _traits()
     bands = [F.coalesce(band.cast("int"), F.lit(_NO_VALUE)).alias(trait) for trait, band in traits.items()]
     banded = materialize(known.select(*ORDER_COLUMNS, *bands), "order-traits")

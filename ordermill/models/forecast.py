@@ -26,7 +26,8 @@ def forecast_demand(orders: DataFrame, inventory: DataFrame, start: date, days:
     Only sales before ``start`` are learned from.
     """
     day = F.datediff(date_of("sold_at"), F.lit(start)).alias("day")
-    counts = with_category(orders, inventory).groupBy("category", day).agg(F.count("*").alias("orders"))
+    counts = with_category(orders.select("product_id", day), inventory)
+    counts = counts.groupBy("category", "day").agg(F.count("*").alias("orders"))
     series = _fill_calendar(counts, days)
     return _fit(series).where(F.col("day") >= 0).select(
         "category",

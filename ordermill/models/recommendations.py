@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
-from ordermill.operators.frames import materialize
+from ordermill.operators.frames import materialize, measured
+from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import number_rows, top_rows_per_group
 from ordermill.operators.sales import UNKNOWN
 
@@ -39,13 +40,15 @@ def recommend_products(
         F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("buyers").alias("shelf_purchases")
     )
 
-    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned")).join(shelves, "shelf")
+    visits = shelved.groupBy("customer_id", "shelf").agg(F.count("*").alias("owned"))
+    visits = lookup(visits, measured(shelves, "shelves"), "shelf", origin=shelved)
     taste = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("owned") / F.col("shelf_purchases")).otherwise(0.0)
     reach = F.least(F.col("first") + F.col("owned") + limit - 1, "last")
     browsed = visits.select("customer_id", taste.alias("taste"), F.explode(F.sequence("first", reach)).alias("slot"))
 
     prior = _PRIOR_PURCHASES / purchases.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
-    scored = browsed.join(slots, "slot").withColumn("score", F.col("buyers") * (F.col("taste") + prior))
+    scored = lookup(browsed, slots.select("slot", "product_id", "buyers"), "slot")
+    scored = scored.withColumn("score", F.col("buyers") * (F.col("taste") + prior))
     pair = ["customer_id", "product_id"]
     offers = scored.groupBy(*pair).agg(F.max("score").alias("score")).join(purchases, pair, "left_anti")
     best = top_rows_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], limit)
@@ -56,4 +59,5 @@ def _purchases(orders: DataFrame, customers: DataFrame, inventory: DataFrame, cu
     """The distinct pairs of an existing customer and an existing product bought before the cutoff."""
     pairs = orders.where(F.col("sold_at") < time_literal(cutoff)).select("customer_id", "product_id").distinct()
     shelf = F.concat(F.lit("category:"), F.coalesce("category", F.lit(UNKNOWN))).alias("category_shelf")
-    return pairs.join(inventory.select("product_id", shelf), "product_id").join(customers, "customer_id", "left_semi")
+    shelved = lookup(pairs, inventory.select("product_id", shelf), "product_id", origin=orders)
+    return lookup(shelved, customers, "customer_id", "left_semi", origin=orders)

@@ -20,7 +20,7 @@ def repeat_purchase_scores(orders: DataFrame, customers: DataFrame, cutoff: date
     """For each customer who ordered before ``cutoff``, the probability of an order within ``days`` of it.
 
     A logistic regression learns from the same question asked ``days`` earlier, whose answers were all known at the
-    cutoff. ``bought_again`` is the true answer, for judging the model.
+    cutoff. ``bought_again`` is the true answer, for testing the model.
     """
     horizon = timedelta(days=days)
     snapshots = orders.groupBy("customer_id").agg(

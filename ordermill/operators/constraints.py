@@ -12,6 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from ordermill.functions.labels import all_labels
 from ordermill.functions.times import time_literal
+from ordermill.operators.frames import measured
+from ordermill.operators.joins import lookup
 from ordermill.operators.keys import repeated_keys
 from ordermill.schemas import NOW
 
@@ -44,6 +46,6 @@ def broken_columns(schema: StructType) -> dict[str, Column]:
 
 def with_violations(rows: DataFrame, schema: StructType, key: str) -> DataFrame:
     """Add ``violations``: the broken columns, then ``duplicate_key`` on all rows of a repeated key; empty if sound."""
-    repeats = repeated_keys(rows, key).withColumn("is_repeated", F.lit(True))
+    repeats = measured(repeated_keys(rows, key), "repeated-keys").withColumn("is_repeated", F.lit(True))
     violations = all_labels({**broken_columns(schema), "duplicate_key": F.col("is_repeated")})
-    return rows.join(repeats, key, "left").select(*rows.columns, violations.alias("violations"))
+    return lookup(rows, repeats, key, "left").select(*rows.columns, violations.alias("violations"))

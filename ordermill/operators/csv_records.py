@@ -15,6 +15,8 @@ from ordermill.schemas import TEXT
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"escape": '"'}
 LINE_ORDER = ["file_name", "line_no"]
+# Spark's CSV parser fails the whole job, rather than the line, a little beyond this many fields.
+_MAX_FIELDS = 20_000
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -54,7 +56,9 @@ def enforce_constraints(records: DataFrame, schema: StructType) -> DataFrame:
 def _split(names: list[str]) -> Column:
     """A line's fields as text. Text always parses, so the line is corrupt only if it has too few or too many."""
     fields = ", ".join(f"{name} string" for name in [*names, "wrong_count"])
-    return F.from_csv("line_text", fields, {**DIALECT, "columnNameOfCorruptRecord": "wrong_count"})
+    line = F.col("line_text")
+    is_readable = (F.octet_length(line) < _MAX_FIELDS) | (F.regexp_count(line, F.lit(",")) < _MAX_FIELDS)
+    return F.from_csv(F.when(is_readable, line), fields, {**DIALECT, "columnNameOfCorruptRecord": "wrong_count"})
 
 
 def _prefixed(kind: str, names: Column) -> Column:

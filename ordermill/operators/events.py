@@ -19,6 +19,8 @@ from ordermill.schemas import EVENTS, ORDER_RECORD, ORDER_VALUES
 
 # A batch of events shares one landing time, so the position on the topic orders them within it.
 ARRIVAL_ORDER = ["created_at", "source_partition", "source_offset", "payload"]
+# The same with the partitions of a batch taking turns, offset by offset.
+INTERLEAVED_ORDER = ["created_at", "source_offset", "source_partition", "payload"]
 ORDER_COLUMNS = ["order_id", *ORDER_VALUES.names]
 
 

@@ -34,6 +34,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a DataFrame's size. It starts from file sizes and assumes that filters keep every row."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """For what is often a small result of a large input: ``materialize`` it unless it is known to be small."""
+    return rows if fits_broadcast(rows) else materialize(rows, label)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""

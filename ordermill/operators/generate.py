@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.draws import Draws
 from ordermill.functions.times import time_literal
+from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import number_rows
 from ordermill.schemas import ORDER_RECORD, PRICE
 
@@ -120,8 +121,8 @@ def generate_orders(
 def with_list_prices(rows: DataFrame, inventory: DataFrame, id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Price rows from the inventory. A row of an unknown product gets a stand-in price that depends only on its id."""
     prices = inventory.select("product_id", F.col("unit_price").alias("list_price"))
-    return rows.join(prices, "product_id", "left").select(
-        *rows.drop("unit_price").columns,
+    return lookup(rows, prices, "product_id", "left").select(
+        *rows.columns,
         "list_price",
         F.when(F.isnull("list_price"), "fallback").otherwise("inventory").alias("price_source"),
         F.coalesce("list_price", _fallback_price(Draws(seed, id_column))).alias("unit_price"),

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import revenue
-from ordermill.operators.frames import materialize, stack
+from ordermill.operators.frames import materialize, measured
+from ordermill.operators.joins import lookup
 
 
 def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each account with its person (the lowest linked customer id) and that person's accounts, orders and revenue."""
-    roots = connected_components(account_links(customers)).toDF("customer_id", "root")
-    person_id = F.coalesce("root", "customer_id").alias("person_id")
+    roots = connected_components(account_links(customers)).toDF("customer_id", "person_id")
+    person_id = F.coalesce("person_id", "customer_id").alias("person_id")
     accounts = customers.join(roots, "customer_id", "left").select("customer_id", person_id)
 
     bought = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), revenue().alias("revenue"))
@@ -24,7 +25,7 @@ def identity_groups(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("orders")).alias("person_orders"),
         F.zeroifnull(F.sum("revenue")).alias("person_revenue"),
     )
-    return accounts.join(totals, "person_id").select("customer_id", *totals.columns)
+    return lookup(accounts, totals, "person_id", origin=roots).select("customer_id", *totals.columns)
 
 
 def account_links(customers: DataFrame) -> DataFrame:
@@ -32,12 +33,16 @@ def account_links(customers: DataFrame) -> DataFrame:
 
     Each account is linked only to the lowest id that shares the trait, so n accounts give n - 1 edges, not all pairs.
     """
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email")
-    traits = [
-        customers.where(F.col("email").contains("@")).select("customer_id", email),
-        customers.select("customer_id", "name", "city").dropna(),
-    ]
-    return stack(_links_to_lowest(holders.withColumnRenamed("customer_id", "high")) for holders in traits)
+    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
+    # The prefixes keep the two kinds apart, and the name's length marks where the city begins.
+    traits = F.array(
+        F.when(F.col("email").contains("@"), F.concat(F.lit("email:"), email)),
+        F.concat(F.length("name"), F.lit(":"), "name", "city"),
+    )
+    holders = customers.select(F.col("customer_id").alias("high"), F.explode(traits).alias("trait")).dropna()
+    counted = holders.groupBy("trait").agg(F.min("high").alias("low"), F.count("*").alias("holders"))
+    shared = measured(counted.where(F.col("holders") > 1), "shared-traits")
+    return lookup(holders, shared, "trait").where(F.col("high") != F.col("low")).select("high", "low")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,20 +57,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
-def _links_to_lowest(holders: DataFrame) -> DataFrame:
-    trait = holders.drop("high").columns
-    shared = holders.groupBy(*trait).agg(F.min("high").alias("low"), F.count("*").alias("holders"))
-    linked = holders.join(shared.where(F.col("holders") > 1), trait)
-    return linked.where(F.col("high") != F.col("low")).select("high", "low")
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
+    moved = lookup(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), "low", "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

@@ -11,6 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import measured
+from ordermill.operators.joins import lookup
+
 
 def first_per_key(rows: DataFrame, key: list[str], order_by: list[str], **aggregates: Column) -> DataFrame:
     """Each key's first row by ascending ``order_by``, nulls last, plus any aggregates over all the key's rows.
@@ -31,6 +34,11 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("count") > 1).select(key)
 
 
+def rows_of_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is repeated. While few keys are, nothing but the key column is shuffled."""
+    return lookup(rows, measured(repeated_keys(rows, key), "repeated-keys"), key, "left_semi")
+
+
 def _extreme_per_key(
     extreme: Callable[[Column], Column],
     rows: DataFrame,

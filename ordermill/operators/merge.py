@@ -1,7 +1,7 @@
 """Merges, written as joins because plain Parquet has no ``MERGE INTO``.
 
-The source must have one row per key. No join here is a full outer join: with a small source Spark broadcasts it and
-never shuffles the target, and with a large one it can split a skewed key.
+The source of an upsert must have one row per key. No join here is a full outer join, so a small source is broadcast
+and the target is never shuffled for it.
 """
 
 from __future__ import annotations
@@ -12,20 +12,22 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.joins import lookup
 
-def new_rows(target: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:
+
+def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """The source rows whose key the target lacks. Only the target's key columns are read."""
-    known = target.select(*key).distinct().join(source.select(*key), key, "left_semi")
+    known = target.select(key).distinct().join(source.select(key), key, "left_semi")
     return source.join(known, key, "left_anti").select(*source.columns)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: list[str]) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Give every matched target row all the source's values, nulls included, and add the unmatched source rows.
 
     A key that the target repeats stays repeated.
     """
-    values = [name for name in target.columns if name not in key]
-    matched = target.join(source.select(*key, F.struct(*values).alias("update")), key, "left")
+    values = [name for name in target.columns if name != key]
+    matched = lookup(target, source.select(key, F.struct(*values).alias("update")), key, "left")
     is_kept = F.isnull("update")
     updated = matched.withColumns(
         {name: F.when(is_kept, F.col(name)).otherwise(F.col(f"update.{name}")) for name in values}

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import ratio
 from ordermill.functions.times import date_of, seconds_between, start_of
 from ordermill.operators import documents
-from ordermill.operators.frames import materialize, stack
+from ordermill.operators.frames import materialize, measured, stack
 from ordermill.operators.keys import last_per_key
 from ordermill.operators.ordering import running_total
 from ordermill.schemas import COMMITS, LONG, TIME
 
+_OFFSET_BLOCK_BITS = 16
+
 
 def throughput_per_minute(messages: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
     """Messages published, events landed and orders ingested in each busy minute, with its busiest second."""
@@ -75,9 +77,9 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     Offsets have gaps, so the messages are counted rather than the offsets subtracted.
     """
     pair = ["group_id", "topic_partition"]
-    positions = materialize(committed_positions(commits), "positions")
-    waiting = messages.join(positions, "topic_partition").where(F.col("topic_offset") >= F.col("committed_offset"))
-    lag = waiting.groupBy(*pair).agg(F.count("*").alias("waiting"), F.min("published_at").alias("oldest_waiting"))
+    positions = measured(committed_positions(commits), "positions")
+    lag = _waiting_messages(messages, positions).groupBy(*pair)
+    lag = lag.agg(F.sum("messages").alias("waiting"), F.min("published_at").alias("oldest_waiting"))
 
     # A topic's number of partitions is a setting, so their list stays short however many messages there are.
     ends = messages.groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("end_offset"))
@@ -130,6 +132,22 @@ def task_outages(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     return bounded.select(*outages.columns, (before_end - F.col("before_start")).alias("events_landed"))
 
 
+def _waiting_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Counts of the messages at or after each position.
+
+    Joining on the partition alone would copy every message for every group, into a handful of tasks. So messages are
+    counted in blocks of offsets, and only the block that a position falls into is looked at message by message.
+    """
+    messages = messages.withColumn("block", F.shiftright("topic_offset", _OFFSET_BLOCK_BITS))
+    positions = positions.withColumn("own_block", F.shiftright("committed_offset", _OFFSET_BLOCK_BITS))
+    blocks = messages.groupBy("topic_partition", "block")
+    blocks = blocks.agg(F.count("*").alias("messages"), F.min("published_at").alias("published_at"))
+    in_later_blocks = blocks.join(positions, "topic_partition").where(F.col("block") > F.col("own_block"))
+    in_own_block = messages.join(positions.withColumnRenamed("own_block", "block"), ["topic_partition", "block"])
+    in_own_block = in_own_block.where(F.col("topic_offset") >= F.col("committed_offset"))
+    return stack([in_later_blocks, in_own_block.withColumn("messages", F.lit(1))])
+
+
 def _failure_streaks(task_runs: DataFrame) -> DataFrame:
     """Failures with the same number of successes before them form a streak, which the next success closes."""
     order = ["scheduled_time", F.asc_nulls_last("completed_time"), "state"]

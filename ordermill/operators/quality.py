@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import line_total
 from ordermill.operators import documents
 from ordermill.operators.frames import labelled, materialize, stack
-from ordermill.operators.keys import repeated_keys
+from ordermill.operators.joins import lookup
+from ordermill.operators.keys import rows_of_repeated_keys
 from ordermill.operators.ordering import running_total
 from ordermill.schemas import ORDER_VALUES, PRICE
 
@@ -47,8 +48,7 @@ def issue_events(events: DataFrame) -> DataFrame:
 
 def duplicate_ids(rows: DataFrame, key: str, content: list[str]) -> DataFrame:
     """Each repeated id with its number of rows and of distinct contents. Only repeated ids' contents are compared."""
-    repeated = rows.join(repeated_keys(rows, key), key, "left_semi")
-    versions = repeated.groupBy(key, *content).count()
+    versions = rows_of_repeated_keys(rows.select(key, *content), key).groupBy(key, *content).count()
     listed = versions.groupBy(key).agg(F.sum("count").alias("duplicate_count"), F.count("*").alias("versions"))
     return listed.select(F.col(key).cast("string").alias("record_id"), "duplicate_count", "versions")
 
@@ -66,7 +66,7 @@ def orphan_orders(orders: DataFrame, customers: DataFrame, inventory: DataFrame)
     """One row per order and foreign key that points nowhere."""
     dimensions = {"product": (inventory, "product_id"), "customer": (customers, "customer_id")}
     return stack(
-        orders.join(dimension, key, "left_anti").select(
+        lookup(orders, dimension, key, "left_anti").select(
             "order_id",
             F.lit(missing).alias("missing"),
             F.col(key).alias("missing_id"),
@@ -108,5 +108,6 @@ def price_anomalies(orders: DataFrame, factor: int = 3) -> DataFrame:
     """The orders priced more than ``factor`` times above or below their product's usual price."""
     paid, usual = F.col("unit_price"), F.col("usual_price")
     direction = F.when(paid > usual * factor, "high").when(paid * factor < usual, "low")
-    priced = orders.join(usual_prices(orders), "product_id").withColumn("direction", direction)
-    return priced.where(F.isnotnull("direction")).select("order_id", "product_id", "sold_at", paid, usual, "direction")
+    sold = orders.select("order_id", "product_id", "sold_at", "unit_price")
+    priced = lookup(sold, materialize(usual_prices(orders), "usual-prices"), "product_id")
+    return priced.select(*sold.columns, usual, direction.alias("direction")).where(F.isnotnull("direction"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import first_label
 from ordermill.functions.money import line_total
 from ordermill.operators.events import ARRIVAL_ORDER, ORDER_COLUMNS, screen_events, usable_orders
-from ordermill.operators.frames import labelled, stack
+from ordermill.operators.frames import labelled, materialize, stack
+from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key
 from ordermill.schemas import ORDER_VALUES
 
@@ -36,7 +37,8 @@ def topic_against_raw(messages: DataFrame, events: DataFrame) -> DataFrame:
         F.bool_or("on_topic").alias("on_topic"), F.count_if(~F.col("on_topic")).alias("landings")
     )
     unusual = positions.where(~F.col("on_topic") | (F.col("landings") != 1))
-    progress = landed.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_landed"))
+    # One row per partition of the topic, whose number is a setting.
+    progress = F.broadcast(landed.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_landed")))
     status = first_label(
         {
             "expired": ~F.col("on_topic"),
@@ -52,12 +54,13 @@ def raw_against_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     """For each order in the raw table, whether the typed table ``matches`` its first event, ``differs`` or lacks it."""
     first = first_per_key(usable_orders(screen_events(events)), ["order_id"], ARRIVAL_ORDER, raw_rows=F.count("*"))
     expected = first.select("order_id", "raw_rows", F.struct(*ORDER_VALUES.names).alias("expected"))
-    stored = orders.select("order_id", F.struct(*ORDER_VALUES.names).alias("stored"))
-    compared = expected.join(stored, "order_id", "left").groupBy("order_id", "raw_rows")
-    status = first_label(
-        {"missing": F.count("stored") == 0, "matches": F.bool_or(F.col("stored") == F.col("expected"))}, "differs"
+    expected = materialize(expected, "first-events")
+    stored = lookup(orders, expected, "order_id").groupBy("order_id").agg(
+        F.count("*").alias("prod_rows"), F.bool_or(F.struct(*ORDER_VALUES.names) == F.col("expected")).alias("matches")
     )
-    return compared.agg(F.count("stored").alias("prod_rows"), status.alias("status"))
+    status = first_label({"missing": F.isnull("matches"), "matches": F.col("matches")}, "differs").alias("status")
+    compared = expected.join(stored, "order_id", "left").fillna({"prod_rows": 0})
+    return compared.select("order_id", "raw_rows", "prod_rows", status)
 
 
 def batch_against_stream(analytics: DataFrame, orders: DataFrame) -> DataFrame:

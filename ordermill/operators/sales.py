@@ -1,8 +1,7 @@
 """Sales figures over the orders table and its two dimensions.
 
-Revenue always uses the price paid, not the list price. Orders are summed per product or customer before they meet a
-dimension, so a best seller reaches the join as one row. No join forces a broadcast: the dimensions grow with the shop,
-and Spark broadcasts them only while they are small.
+Revenue always uses the price paid, not the list price. Where possible, orders are summed per product or customer before
+they meet a dimension, so a best seller reaches the join as one row; the other joins go through ``lookup``.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from ordermill.functions.labels import first_label
 from ordermill.functions.money import dollars, line_total, ratio, revenue
 from ordermill.functions.times import date_of, days_since, in_last_days, in_last_hours
 from ordermill.operators.frames import materialize
+from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import number_rows, top_rows, top_rows_per_group
 
 UNKNOWN = "unknown"
@@ -74,7 +74,7 @@ def wide_orders(orders: DataFrame, customers: DataFrame, inventory: DataFrame) -
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"), "city", "channel")
     products = inventory.select("product_id", "product_name", "category")
     sale = ["quantity", "unit_price", "sold_at", line_total().alias("total_amount")]
-    joined = orders.join(buyers, "customer_id").join(products, "product_id")
+    joined = lookup(lookup(orders.drop("ingested_at"), products, "product_id"), buyers, "customer_id", origin=orders)
     return joined.select("order_id", *buyers.columns, *products.columns, *sale)
 
 
@@ -117,16 +117,18 @@ def daily_orders(orders: DataFrame, as_of: datetime, days: int = 7) -> DataFrame
     return daily_totals(orders.where(in_last_days("sold_at", days, as_of)))
 
 
-def with_category(rows: DataFrame, inventory: DataFrame) -> DataFrame:
+def with_category(rows: DataFrame, inventory: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """Add the product's category; a missing product or category reads as ``unknown``, so no row is lost."""
-    return rows.join(inventory.select("product_id", "category"), "product_id", "left").fillna({"category": UNKNOWN})
+    categories = inventory.select("product_id", "category")
+    return lookup(rows, categories, "product_id", "left", origin).fillna({"category": UNKNOWN})
 
 
 def category_channel_revenue(orders: DataFrame, customers: DataFrame, inventory: DataFrame) -> DataFrame:
     """The headline figures by category and channel, by each alone and in total. A summed-over column shows ``ALL``."""
     # The cube copies each of its input rows twelve times, so repeat purchases are summed first.
     pairs = orders.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"), revenue().alias("revenue"))
-    labelled = with_category(pairs, inventory).join(customers.select("customer_id", "channel"), "customer_id", "left")
+    channels = customers.select("customer_id", "channel")
+    labelled = lookup(with_category(pairs, inventory, origin=orders), channels, "customer_id", "left", origin=orders)
     cube = labelled.fillna({"channel": UNKNOWN}).cube("category", "channel")
     figures = cube.agg(
         F.get(F.lit(["both", "category", "channel", "total"]), F.grouping_id().cast("int")).alias("level"),
@@ -166,7 +168,7 @@ def customer_value(orders: DataFrame, customers: DataFrame, as_of: datetime) ->
     listed = number_rows(everyone, [F.desc("revenue"), "customer_id"])
     ranks = listed.groupBy("revenue").agg(F.min("position").alias("revenue_rank"))
     recency = days_since("last_sold_at", as_of).alias("days_since_last")
-    return listed.join(ranks, "revenue").select(*everyone.columns, recency, "revenue_rank")
+    return lookup(listed, ranks, "revenue").select(*everyone.columns, recency, "revenue_rank")
 
 
 def stock_cover(orders: DataFrame, inventory: DataFrame, as_of: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import BinaryType
 
 from ordermill.functions.money import line_total
 from ordermill.functions.times import date_of, seconds_between
+from ordermill.operators.joins import frequent_values
 from ordermill.operators.reconcile import POSITION, landings
 from ordermill.operators.sales import with_category
 from ordermill.schemas import DATE, LONG, field, layout
@@ -25,8 +26,6 @@ DAILY_SKETCHES = layout(
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
-# With this many counters, a frequent value's count is off by less than 0.1% of all rows.
-_COUNTERS = 4000
 
 
 def daily_sketches(orders: DataFrame) -> DataFrame:
@@ -68,7 +67,8 @@ def latency_percentiles(messages: DataFrame, events: DataFrame) -> DataFrame:
 
 def order_value_quantiles(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     """The spread of line totals in each category, with exact extremes."""
-    valued = with_category(orders, inventory).withColumn("value", line_total())
+    valued = with_category(orders.select("product_id", "quantity", "unit_price"), inventory)
+    valued = valued.withColumn("value", line_total())
     return valued.groupBy("category").agg(
         F.count("*").alias("order_count"),
         F.min("value").alias("min_value"),
@@ -79,14 +79,7 @@ def order_value_quantiles(orders: DataFrame, inventory: DataFrame) -> DataFrame:
 
 def hot_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that hold a large share of a column: all from 1% of its non-null rows on, and none below 0.5%."""
-    reported_share = 0.0075
-    most_that_fit = int(1 / reported_share) + 1
-    values = rows.select(F.col(column).alias("value")).dropna()
-    counted = values.agg(
-        F.expr(f"approx_top_k(value, {2 * most_that_fit}, {_COUNTERS})").alias("top"), F.count("*").alias("total_rows")
-    )
-    frequent = counted.select(F.inline("top"), "total_rows")
-    return frequent.where(F.col("count") >= F.col("total_rows") * reported_share).select(
+    return frequent_values(rows, column, share=0.0075).select(
         F.lit(column).alias("key_name"),
         F.col("item").cast("string").alias("key_value"),
         F.col("count").alias("estimated_rows"),

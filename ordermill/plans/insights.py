@@ -12,7 +12,7 @@ from ordermill.operators.frames import stack
 from ordermill.plans.trial import EXPORTED_AT, trial_warehouse
 from ordermill.sources.dataset import Dataset
 
-# By default the models learn only from sales before these dates, so that the export's later sales can judge them.
+# By default the models learn only from sales before these dates, so that the export's later sales can test them.
 FORECAST_START = date(2025, 8, 4)
 LEARNING_CUTOFF = datetime(2025, 6, 1)
 

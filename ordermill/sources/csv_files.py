@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.times import iso_text
 from ordermill.operators.csv_records import DIALECT
-from ordermill.operators.frames import materialize
+from ordermill.operators.frames import measured
 from ordermill.schemas import LINES, TEXT, TIME, field, layout
-from ordermill.sources.files import FileSystem
+from ordermill.sources.files import FileSystem, file_stream
 
 _EXPORT_FILES = ("part-*.csv", "_SUCCESS", "_temporary", ".*.crc")
 
@@ -56,10 +56,7 @@ class CsvFolder:
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the folder, oldest file first. Pass each micro-batch through ``numbered``."""
-        reader = self.spark.readStream
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return _located(reader.text(self.path))
+        return _located(file_stream(self.spark, max_files).text(self.path))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -73,7 +70,7 @@ def numbered(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("file_name", "block_start").agg(F.max("read_no").alias("last"), F.count("*").alias("size"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = blocks.select("file_name", "block_start", (lines_so_far - F.col("last")).alias("shift"))
-    shifted = lines.join(materialize(shifts, "line-numbers"), ["file_name", "block_start"])
+    shifted = lines.join(measured(shifts, "line-numbers"), ["file_name", "block_start"])
     return shifted.withColumn("line_no", F.col("read_no") + F.col("shift")).select(*LINES.names)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.sources.files import FileSystem
+from ordermill.sources.files import FileSystem, file_stream
 
 TABLES = {
     "customers": schemas.CUSTOMERS,
@@ -48,16 +48,12 @@ class ParquetSource:
         return self._narrowed(self.spark.read.schema(self.schema).parquet(self.path))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """Follow the files, oldest first, taking at most ``max_files`` per micro-batch."""
         path = self.path
         if FileSystem(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        return self._narrowed(reader.parquet(path))
+        return self._narrowed(file_stream(self.spark, max_files).schema(self.schema).parquet(path))
 
     def _narrowed(self, rows: DataFrame) -> DataFrame:
         return rows if self.condition is None else rows.where(self.condition)

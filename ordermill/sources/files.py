@@ -6,6 +6,14 @@ from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes each new file once, oldest first, and at most ``max_files`` per micro-batch."""
+    # By default Spark silently skips a file that is a week older than the newest, as a late delivery can be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 class FileSystem:

@@ -125,10 +125,10 @@ class KeyedTable(Table):
     FOLD_AT_SHARE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], unique: bool = True) -> None:
-        """Pass ``unique=False`` if a key can stand on several rows; an update then changes each of them."""
+        """Pass ``unique=False`` if the one key column can repeat a value; an update then changes each such row."""
         super().__init__(spark, path, schema)
         self.key = key
-        self._upsert = upsert_unique if unique else upsert
+        self._unique = unique
         self._change_schema = layout(*schema, field("_deleted", BooleanType()), field("_set_no", LONG))
 
     def read(self) -> DataFrame:
@@ -139,7 +139,8 @@ class KeyedTable(Table):
         changes = self.spark.read.schema(self._change_schema).parquet(*change_sets)
         if len(change_sets) > 1:
             changes = last_per_key(changes, self.key, ["_set_no"])
-        merged = self._upsert(rows.withColumn("_deleted", F.lit(False)), changes.drop("_set_no"), self.key)
+        rows, changes = rows.withColumn("_deleted", F.lit(False)), changes.drop("_set_no")
+        merged = upsert_unique(rows, changes, self.key) if self._unique else upsert(rows, changes, *self.key)
         return merged.where(~F.col("_deleted")).drop("_deleted")
 
     def merge(self, rows: DataFrame, token: str | None = None, deleted: DataFrame | None = None) -> None:

@@ -26,13 +26,13 @@ class Topic(Protocol):
     def resolve(self, start: Start) -> Start:
         """Pin down what ``start`` means now. A partition that given offsets leave out starts at its end."""
 
-    def read_stream(self, limit: int | None = None, start: Start = "earliest") -> DataFrame:
-        """Follow the topic from a resolved ``start``, taking at most ``limit`` units per micro-batch."""
+    def read_stream(self, start: Start = "earliest") -> DataFrame:
+        """Follow the topic from a resolved ``start``."""
 
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept in a table, for sites without a broker. A read limit counts files.
+    """A topic kept in a table, for sites without a broker.
 
     Publishing needs a ``Table``; any other source of messages can only be read.
     """
@@ -60,8 +60,8 @@ class FileTopic:
         ends = dict(self.read().groupBy("topic_partition").agg(F.max("topic_offset") + 1).collect())
         return ends if start == "latest" else {**ends, **start}
 
-    def read_stream(self, limit: int | None = None, start: Start = "earliest") -> DataFrame:
-        messages = self.log.read_stream(limit)
+    def read_stream(self, start: Start = "earliest") -> DataFrame:
+        messages = self.log.read_stream()
         return messages if start == "earliest" or not start else messages.where(_at_or_after(start))
 
     def _next_offset(self) -> int:
@@ -85,12 +85,13 @@ def _at_or_after(offsets: Mapping[int, int]) -> Column:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic; Spark needs its ``spark-sql-kafka`` package for it. A read limit counts messages."""
+    """A Kafka topic; Spark needs its ``spark-sql-kafka`` package for it."""
 
     spark: SparkSession
     servers: str
     name: str
     partitions: int = 3
+    max_per_batch: int | None = None
     client_options: Mapping[str, str] = field(default_factory=dict)
 
     # Kafka's marker for the end of a partition.
@@ -103,17 +104,17 @@ class KafkaTopic:
     def resolve(self, start: Start) -> Start:
         return start if isinstance(start, str) else {**dict.fromkeys(range(self.partitions), self.END), **start}
 
-    def read_stream(self, limit: int | None = None, start: Start = "earliest") -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(limit, start))
+    def read_stream(self, start: Start = "earliest") -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return self.from_records(reader.load())
 
     def write_options(self) -> dict[str, str]:
         delivery = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
         return {"topic": self.name, **delivery, **self._connection()}
 
-    def read_options(self, limit: int | None, start: Start) -> dict[str, str]:
+    def read_options(self, start: Start) -> dict[str, str]:
         starting = start if isinstance(start, str) else json.dumps({self.name: dict(start)})
-        rate = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
+        rate = {"maxOffsetsPerTrigger": str(self.max_per_batch)} if self.max_per_batch else {}
         # A long run of one partition is read by several tasks.
         split = {"maxRecordsPerPartition": "500000"}
         return {"subscribe": self.name, "startingOffsets": starting, **rate, **split, **self._connection()}

@@ -44,6 +44,10 @@ class Warehouse:
         self.unfit_orders = self.quarantine("unfit_orders", schemas.ANALYTICS)
         self.removed_orders = self.table("quarantine/removed_orders", layout(*schemas.ORDERS, field("copies", LONG)))
 
+    def tables(self) -> dict[str, Table]:
+        """The shared tables, by attribute name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema)
 

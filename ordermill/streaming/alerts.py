@@ -35,14 +35,13 @@ class QualityWatch(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, warehouse: Warehouse, events: Source, max_files: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, events: Source) -> None:
         super().__init__(warehouse, "quality-watch")
         self.events = events
-        self.max_files = max_files
         self._windows = warehouse.keyed_table("ops/quality_windows", _WINDOWS, ["window_start"])
 
     def stream(self) -> DataFrame:
-        flagged = flag_payloads(self.events.read_stream(self.max_files))
+        flagged = flag_payloads(self.events.read_stream())
         counts = flagged.groupBy(F.window("created_at", "1 hour", "15 minutes")).agg(
             F.count("*").alias("event_count"), *[F.count_if(rule).alias(rule) for rule in PAYLOAD_RULES]
         )
@@ -64,14 +63,13 @@ class BurstWatch(StreamJob):
     are first reduced to one span per key and clock minute, and the spans are joined up with the key's stored bursts.
     """
 
-    def __init__(self, warehouse: Warehouse, topic: Topic, limit: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, topic: Topic) -> None:
         super().__init__(warehouse, "burst-watch")
         self.topic = topic
-        self.limit = limit
         self._bursts = warehouse.keyed_table("ops/resend_bursts", _BURSTS, ["msg_key", "burst_start"])
 
     def stream(self) -> DataFrame:
-        return self.topic.read_stream(self.limit).select("msg_key", "published_at").dropna()
+        return self.topic.read_stream().select("msg_key", "published_at").dropna()
 
     def process(self, batch: DataFrame, token: str) -> None:
         spans = batch.groupBy("msg_key", start_of("minute", F.col("published_at"))).agg(
@@ -111,17 +109,16 @@ class LandingWatch(StreamJob):
     have met no message. If the raw stream lags and a timely landing shows up after the alert, the alert is withdrawn.
     """
 
-    def __init__(self, warehouse: Warehouse, topic: Topic, events: Source, limit: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, topic: Topic, events: Source) -> None:
         super().__init__(warehouse, "landing-watch")
         self.topic = topic
         self.events = events
-        self.limit = limit
         self._open = warehouse.table("state/open_landings", _SIGHTINGS)
         self._alerts = warehouse.keyed_table("ops/landing_alerts", _ALERTS, POSITION)
 
     def stream(self) -> DataFrame:
-        messages = self.topic.read_stream(self.limit).select(*_MESSAGE.names)
-        return stack([messages, landings(self.events.read_stream(self.limit)).dropna()])
+        messages = self.topic.read_stream().select(*_MESSAGE.names)
+        return stack([messages, landings(self.events.read_stream()).dropna()])
 
     def process(self, batch: DataFrame, token: str) -> None:
         sightings = batch.unionByName(self._open.read())

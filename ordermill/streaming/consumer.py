@@ -43,20 +43,18 @@ class Consumer(StreamJob):
         topic: Topic,
         group: str = "landing",
         start: Start = "earliest",
-        limit: int | None = None,
         raw: Table | None = None,
     ) -> None:
         super().__init__(warehouse, f"consumer-{group}")
         self.topic = topic
         self.group = group
-        self.limit = limit
         self._start = start
         self.raw = raw or warehouse.events
         self.rejects = warehouse.quarantine(f"{group}_messages", MESSAGES)
         self.batches = warehouse.table(f"ops/{group}_batches", _BATCHES)
 
     def stream(self) -> DataFrame:
-        return self.topic.read_stream(self.limit, self._first_start())
+        return self.topic.read_stream(self._first_start())
 
     def process(self, batch: DataFrame, token: str) -> None:
         now = self.warehouse.clock()

@@ -54,16 +54,15 @@ class LiveKpis(StreamJob):
     output_mode = "update"
     _DISTINCT = {"unique_customers": "customer_id", "unique_products": "product_id"}
 
-    def __init__(self, warehouse: Warehouse, orders: Source, max_files: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, orders: Source) -> None:
         super().__init__(warehouse, "live-kpis")
         self.orders = orders
-        self.max_files = max_files
         self._figures = warehouse.table("marts/live_kpis", _KPIS)
 
     def stream(self) -> DataFrame:
         counted = {"totals": F.lit(0).cast("bigint"), **{name: F.col(key) for name, key in self._DISTINCT.items()}}
         entries = [F.struct(F.lit(name).alias("figure"), key.alias("id")) for name, key in counted.items()]
-        sightings = self.orders.read_stream(self.max_files).select(
+        sightings = self.orders.read_stream().select(
             "*", F.inline(F.array(*entries)), F.current_timestamp().alias("batch_time")
         )
         is_totals = F.col("figure") == "totals"
@@ -99,15 +98,14 @@ class LiveDailyRevenue(StreamJob):
     orders' new contributions to the daily table and subtracts their old ones. Batches may come in any order.
     """
 
-    def __init__(self, warehouse: Warehouse, events: Source, max_files: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, events: Source) -> None:
         super().__init__(warehouse, "live-daily-revenue")
         self.events = events
-        self.max_files = max_files
         self._days = warehouse.table("marts/live_daily_revenue", _DAILY_REVENUE)
         self._contributions = warehouse.keyed_table("state/order_contributions", _CONTRIBUTIONS, ["order_id"])
 
     def stream(self) -> DataFrame:
-        return self.events.read_stream(self.max_files)
+        return self.events.read_stream()
 
     def process(self, batch: DataFrame, token: str) -> None:
         orders = usable_orders(screen_events(batch)).withColumns({"order_date": date_of("sold_at"), "amount": line_total()})
@@ -138,19 +136,16 @@ class LiveTopProducts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(
-        self, warehouse: Warehouse, orders: Source, inventory: DataFrame, limit: int = 5, max_files: int | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, orders: Source, inventory: DataFrame, limit: int = 5) -> None:
         super().__init__(warehouse, "live-top-products")
         self.orders = orders
         self.inventory = inventory
         self.limit = limit
-        self.max_files = max_files
         self._totals = warehouse.keyed_table("state/product_days", _PRODUCT_DAYS, ["order_date", "product_id"])
         self._ranking = warehouse.keyed_table("marts/live_top_products", _RANKING, ["order_date", "position"])
 
     def stream(self) -> DataFrame:
-        sold = self.orders.read_stream(self.max_files).groupBy(date_of("sold_at").alias("order_date"), "product_id")
+        sold = self.orders.read_stream().groupBy(date_of("sold_at").alias("order_date"), "product_id")
         return sold.agg(revenue().alias("revenue"), F.count("*").alias("order_count"))
 
     def process(self, batch: DataFrame, token: str) -> None:

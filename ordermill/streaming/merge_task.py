@@ -25,16 +25,16 @@ class MergeTask(StreamJob):
     """Inserts the first usable event of each order that the orders table lacks. Existing rows never change.
 
     ``changes`` is the warehouse's raw table by default; it may be any source of raw events, or a change feed of them.
-    Unusable events are kept with a reason, and every run is recorded in the run history.
+    ``order`` says which event is first. Unusable events are kept with a reason, and every run is recorded.
     """
 
-    def __init__(self, warehouse: Warehouse, changes: Source | None = None, max_files: int | None = None) -> None:
+    def __init__(self, warehouse: Warehouse, changes: Source | None = None, order: list[str] = ARRIVAL_ORDER) -> None:
         super().__init__(warehouse, "merge")
         self.changes = changes or warehouse.events
-        self.max_files = max_files
+        self.order = order
 
     def stream(self) -> DataFrame:
-        return inserted_events(self.changes.read_stream(self.max_files))
+        return inserted_events(self.changes.read_stream())
 
     def process(self, batch: DataFrame, token: str) -> None:
         with recorded_run(self.warehouse, MERGE_TASK) as run, persisted(screen_events(batch)) as screened:
@@ -49,14 +49,14 @@ class MergeTask(StreamJob):
     def apply(self, arrivals: DataFrame, token: str) -> None:
         """Bring the orders table up to date with a batch's usable orders."""
         orders = self.warehouse.orders
-        unknown = new_rows(near_keys(orders.read(), arrivals, "order_id"), arrivals, ["order_id"])
-        first = first_per_key(unknown, ["order_id"], ARRIVAL_ORDER)
-        orders.append(first.withColumn("ingested_at", time_literal(self.warehouse.clock())), token)
+        first = first_per_key(arrivals, ["order_id"], self.order)
+        unknown = new_rows(near_keys(orders.read(), arrivals, "order_id"), first, "order_id")
+        orders.append(unknown.withColumn("ingested_at", time_literal(self.warehouse.clock())), token)
 
 
 class UpsertTask(MergeTask):
     """A merge task that keeps each order at its last usable event, whose landing time becomes ``ingested_at``."""
 
     def apply(self, arrivals: DataFrame, token: str) -> None:
-        last = last_per_key(arrivals, ["order_id"], ARRIVAL_ORDER)
+        last = last_per_key(arrivals, ["order_id"], self.order)
         self.warehouse.orders.merge(last.withColumnRenamed("created_at", "ingested_at"), token)
