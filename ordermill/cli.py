@@ -179,9 +179,9 @@ def query(warehouse: Warehouse, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ordermill", description="Retail order pipeline and analytics on Apache Spark.")
     parser.add_argument("--warehouse", default="warehouse", help="the warehouse's root folder (default: %(default)s)")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to treat as now; UTC unless it has a zone")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to treat as now; UTC without a zone")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
-    parser.add_argument("--kafka", metavar="SERVERS", help="use this Kafka cluster instead of the warehouse's own topic")
+    parser.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of the warehouse's own topic")
     parser.add_argument("--topic", default="orders_topic", help="the Kafka topic (default: %(default)s)")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")
@@ -219,7 +219,8 @@ def _parser() -> ArgumentParser:
     add(export, "where to write")
     for command in (backfill, repair, rebuild, compact):
         add(command)
-    add(query, "the exported tables").add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    querying = add(query, "the exported tables")
+    querying.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
     return parser
 
 

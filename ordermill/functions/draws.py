@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -33,7 +33,7 @@ class Draws:
         """A whole number from ``low`` to ``high``, both included."""
         return F.pmod(self._bits(name), F.lit(high - low + 1)) + low
 
-    def choice(self, name: str, values: Sequence[str]) -> Column:
+    def choice(self, name: str, values: Iterable[str]) -> Column:
         """One of the values, each equally likely."""
         return self.element(name, F.lit(list(values)))
 

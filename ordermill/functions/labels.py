@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,4 +17,6 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The names of all conditions that hold, joined by commas; empty text if none does."""
-    return F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
+    listed = F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
+    # Nearly all rows are sound, and testing that is much cheaper than joining nothing.
+    return F.when(reduce(or_, conditions.values()), listed).otherwise("")

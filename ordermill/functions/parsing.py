@@ -48,3 +48,8 @@ def parse_as(text: Column, data_type: DataType, is_float: Column | bool = False)
     if isinstance(data_type, DecimalType):
         return amount(text, data_type, is_float)
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
+
+
+def parse_field(text: Column, data_type: DataType) -> Column:
+    """``parse_as`` for a field of a file, where spaces may surround a time just as they may a number."""
+    return parse_as(F.trim(text) if data_type == TIME else text, data_type)

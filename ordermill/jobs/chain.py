@@ -55,4 +55,5 @@ def ingest_and_report(warehouse: Warehouse, topic: Topic) -> DataFrame:
     unusable = warehouse.rejected_events.read().agg(F.count("*").alias("unusable"))
     inserted = warehouse.orders.read_appended().agg(F.count("*").alias("inserted"))
     usable = (F.col("landed") - F.col("unusable")).alias("usable")
-    return side_by_side(messages, unusable, inserted).select("received", "landed", usable, "inserted").withColumns(figures)
+    stages = side_by_side(messages, unusable, inserted).select("received", "landed", usable, "inserted")
+    return stages.withColumns(figures)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from ordermill.functions.parsing import iso_time
 from ordermill.functions.times import time_literal
 from ordermill.operators import generate
 from ordermill.operators.events import encode_orders
-from ordermill.operators.frames import stack
+from ordermill.operators.frames import concurrently, spread, stack
 from ordermill.schemas import CUSTOMERS_CSV, INVENTORY_CSV, ORDER_RECORD
 from ordermill.sources.csv_files import read_csv, read_header, write_csv
 from ordermill.sources.topics import Topic
@@ -23,13 +23,13 @@ SEED_FILES = {"customers": CUSTOMERS_CSV, "inventory": INVENTORY_CSV, "orders":
 
 def export_orders(orders: DataFrame, output: str) -> str:
     """Write typed orders as CSV files that the replay can read, and return their folder under ``output``."""
-    write_csv(_as_records(orders), f"{output}/orders")
+    write_csv(_as_records(spread(orders)), f"{output}/orders")
     return f"{output}/orders"
 
 
 def backfill_topic(orders: DataFrame, topic: Topic, published_at: datetime) -> None:
     """Publish one event per stored order."""
-    topic.publish(encode_orders(_as_records(orders), published_at), order_by=[])
+    topic.publish(encode_orders(_as_records(spread(orders)), published_at), order_by=[])
 
 
 def export_seed(
@@ -46,8 +46,7 @@ def export_seed(
         "inventory": generate.generate_inventory(spark, products, seed),
     }
     tables["orders"] = generate.generate_orders(spark, orders, **tables, seed=seed)
-    for entity, rows in tables.items():
-        write_csv(rows, f"{output}/{entity}")
+    concurrently(spark, [partial(write_csv, rows, f"{output}/{entity}") for entity, rows in tables.items()])
 
 
 def audit_seed(spark: SparkSession, output: str) -> DataFrame:
@@ -59,7 +58,8 @@ def audit_seed(spark: SparkSession, output: str) -> DataFrame:
     tables = {entity: read_csv(spark, f"{output}/{entity}", schema) for entity, schema in SEED_FILES.items()}
     buyers = tables["customers"].select("customer_id", F.lit(True).alias("has_customer")).distinct()
     prices = tables["inventory"].select("product_id", "unit_price", F.lit(True).alias("has_price")).distinct()
-    tables["orders"] = tables["orders"].join(buyers, "customer_id", "left").join(prices, ["product_id", "unit_price"], "left")
+    with_buyers = tables["orders"].join(buyers, "customer_id", "left")
+    tables["orders"] = with_buyers.join(prices, ["product_id", "unit_price"], "left")
 
     def audit(entity: str) -> DataFrame:
         key, *others = SEED_FILES[entity].names

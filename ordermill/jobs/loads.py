@@ -19,11 +19,6 @@ from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
 
 
-def stage_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Replace the staging table with a delivery's typed orders, each in its last version."""
-    warehouse.staged_orders.replace(latest_versions(type_extract(delivery)))
-
-
 def load_extract(warehouse: Warehouse, extract: DataFrame) -> None:
     """Stage each delivery in turn and upsert it into the analytics table; rows without an id are set aside.
 
@@ -34,8 +29,8 @@ def load_extract(warehouse: Warehouse, extract: DataFrame) -> None:
     rejects.append(without_id.withColumn("reason", F.lit("missing_id")))
 
     warehouse.analytics.create()
-    for _, delivery in _deliveries(extract):
-        stage_delivery(warehouse, delivery)
+    for _, delivery in _typed_deliveries(extract):
+        warehouse.staged_orders.replace(latest_versions(delivery))
         warehouse.analytics.merge(warehouse.staged_orders.read())
     warehouse.analytics.fold()
 
@@ -43,7 +38,7 @@ def load_extract(warehouse: Warehouse, extract: DataFrame) -> None:
 def append_sales(warehouse: Warehouse, extract: DataFrame) -> None:
     """Append every typed row of each delivery to the keyless sales table, unless that delivery is already there."""
     warehouse.sales.create()
-    for batch_no, delivery in _deliveries(type_extract(extract)):
+    for batch_no, delivery in _typed_deliveries(extract):
         rows = apply_defaults(delivery, schemas.SALES, warehouse.clock())
         warehouse.sales.append(rows, token=f"delivery_{batch_no}".replace("-", "minus"))
 
@@ -66,9 +61,10 @@ def screen_orders(warehouse: Warehouse, analytics: DataFrame) -> None:
         warehouse.fit_orders.replace(checked.where(is_fit))
 
 
-def _deliveries(extract: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+def _typed_deliveries(extract: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    typed = type_extract(extract)
     for batch_no in sorted(row.batch_no for row in extract.select("batch_no").distinct().collect()):
-        yield batch_no, extract.where(F.col("batch_no") == batch_no)
+        yield batch_no, typed.where(F.col("batch_no") == batch_no)
 
 
 def _load_dimension(warehouse: Warehouse, table: Table, entity: str, record: StructType, lines: DataFrame) -> None:
@@ -79,7 +75,8 @@ def _load_dimension(warehouse: Warehouse, table: Table, entity: str, record: Str
         rejects.append(bad.join(rejects.read(), schemas.DELIVERED_LINES.names, "left_anti"))
 
         current = table.read()
-        last = last_per_key(records.where(F.isnull("reason")).select(*record.names, "is_short", *LINE_ORDER), [key], LINE_ORDER)
+        good = records.where(F.isnull("reason")).select(*record.names, "is_short", *LINE_ORDER)
+        last = last_per_key(good, [key], LINE_ORDER)
         matched = last.join(current.select(key, F.struct("*").alias("stored")), key, "left")
 
         def stored_or_default(name: str) -> Column:

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from itertools import count
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import as_utc
 from ordermill.operators import checks
+from ordermill.operators.frames import concurrently
 from ordermill.sources.dataset import Source
 from ordermill.sources.files import FileSystem
 
@@ -73,9 +73,7 @@ def validate(
         "task_status": lambda: checks.check_task(task_runs.read()),
         "summary": lambda: checks.summary(events.read(), orders.read()),
     }
-    with ThreadPoolExecutor(len(sections)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(_as_json), build) for name, build in sections.items()}
-    results = {name: outcome.result() for name, outcome in running.items()}
+    results = dict(zip(sections, concurrently(spark, [partial(_as_json, build) for build in sections.values()])))
     summary = results.pop("summary")
     failed = any(json.loads(result)["status"] in ("FAIL", "ERROR") for result in results.values())
 

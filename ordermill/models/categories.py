@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
+from ordermill.operators.frames import spread
 
 _HASHED_FEATURES = 2**14
 _PRICE_BANDS_PER_DOUBLING = 2
@@ -20,7 +21,7 @@ def impute_categories(inventory: DataFrame, hold_out_every: int = 5) -> DataFram
     ``role`` says whether a product's category is ``missing``, was held out to ``test`` the model, or helped ``train``.
     """
     role = first_label({"missing": F.isnull("category"), "test": F.col("product_id") % hold_out_every == 0}, "train")
-    products = inventory.select("product_id", "category", role.alias("role"), _clues().alias("clues"))
+    products = spread(inventory).select("product_id", "category", role.alias("role"), _clues().alias("clues"))
     products = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(
         products
     )

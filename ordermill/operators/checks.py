@@ -53,7 +53,7 @@ def check_activity(events: DataFrame, as_of: datetime) -> DataFrame:
 def check_task(task_runs: DataFrame, task_name: str = MERGE_TASK) -> DataFrame:
     """Fail unless the task's newest run succeeded. A task that never ran is an error."""
     newest = latest_task_runs(task_runs.where(F.col("task_name") == task_name))
-    run = newest.select(F.col("task_state").alias("state"), "last_scheduled", "last_completed", "error_message", "status")
+    run = newest.selectExpr("task_state AS state", "last_scheduled", "last_completed", "error_message", "status")
     return side_by_side(run).fillna({"status": "ERROR"})
 
 

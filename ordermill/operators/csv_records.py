@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.functions.labels import all_labels
-from ordermill.functions.parsing import parse_as
+from ordermill.functions.parsing import parse_field
 from ordermill.operators.constraints import broken_columns
-from ordermill.operators.frames import compute_once
+from ordermill.operators.frames import compute_once, spread
 from ordermill.schemas import TEXT
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
@@ -25,7 +25,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     An empty field is null. An unreadable field is null too and makes the line malformed, as does a wrong number of
     fields, which nulls them all. The last field may be left out if it has a default; ``is_short`` then says so.
     """
-    body = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    body = spread(lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")))
     split = body.withColumn("fields", _split(schema.names))
     is_complete = F.isnull("fields.wrong_count")
     if "default" in schema.fields[-1].metadata:
@@ -40,9 +40,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     for column in schema:
         text = F.col(f"fields.{column.name}")
         if column.dataType != TEXT:
-            text = F.trim(text)
-            unreadable[column.name] = (text != "") & F.isnull(column.name)
-        values[column.name] = parse_as(text, column.dataType)
+            unreadable[column.name] = F.isnull(column.name) & (F.trim(text) != "")
+        values[column.name] = parse_field(text, column.dataType)
     reason = F.when(F.isnull("fields"), "field_count").otherwise(_prefixed("unreadable", all_labels(unreadable)))
     return compute_once(split, values).select(*lines.columns, *schema.names, "is_short", reason.alias("reason"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ordermill.functions.parsing import parse_as
-from ordermill.operators.frames import compute_once
+from ordermill.operators.frames import compute_once, spread
 
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
@@ -20,11 +20,10 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as ``[text, checksum]``:
     the checksum comes out as the second element only if nothing followed the first.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    parsed = rows.withColumn("document", F.try_parse_json(wrapped))
-    is_complete = F.try_variant_get("document", "$[1]", "bigint") == checksum
-    return compute_once(parsed, {"document": F.when(is_complete, F.col("document"))})
+    texts = spread(rows).withColumn("_text", text)
+    parsed = texts.selectExpr("*", "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']')) AS _wrapped")
+    complete = F.expr("IF(try_variant_get(_wrapped, '$[1]', 'bigint') = xxhash64(_text), _wrapped, NULL)")
+    return compute_once(parsed, {"document": complete}).drop("_text", "_wrapped")
 
 
 def member(path: str, data_type: str = "variant") -> Column:
@@ -57,8 +56,8 @@ def string_at(path: str) -> Column:
 
 def typed_value(json_text: Column, data_type: DataType) -> Column:
     """Read one member's JSON text as a number, quoted or not, or as an ISO time; anything else gives null."""
-    is_float = json_text.contains("E") & ~json_text.startswith('"')
-    return parse_as(F.btrim(json_text, F.lit('"')), data_type, is_float)
+    unquoted = F.replace(json_text, F.lit('"'), F.lit(""))
+    return parse_as(unquoted, data_type, is_float=json_text.contains("E") & ~json_text.startswith('"'))
 
 
 def with_typed_member(rows: DataFrame, name: str, path: str, data_type: DataType) -> DataFrame:

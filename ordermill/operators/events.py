@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import all_labels, first_label
 from ordermill.functions.times import iso_text, time_literal
 from ordermill.operators import documents
-from ordermill.operators.frames import compute_once
+from ordermill.operators.frames import compute_once, spread
 from ordermill.schemas import EVENTS, ORDER_RECORD, ORDER_VALUES
 
 # A batch of events shares one landing time, so the position on the topic orders them within it.
@@ -41,7 +41,16 @@ def encode_orders(records: DataFrame, published_at: datetime) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_orders(messages: DataFrame) -> DataFrame:
+    """The inverse of ``encode_orders``: add ``event_type`` and the order's columns. It trusts the messages' form."""
+    fields = {field.name: field.dataType.simpleString() for field in ORDER_RECORD} | {"sold_at": "string"}
+    schema = f"event_type string, order struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
+    parsed = spread(messages).withColumn("event", F.from_json(F.col("msg_value").cast("string"), schema))
+    flat = parsed.select(*messages.columns, "event.event_type", "event.order.*").withColumnRenamed("id", "order_id")
+    return flat.withColumn("sold_at", F.col("sold_at").cast("timestamp_ntz"))
+
+
+def screen_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``event_type``, or else the ``reason`` why it cannot land in the raw table.
 
     Defects inside the order are no reason: the raw table keeps such events for the quality checks to find.
@@ -61,14 +70,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return compute_once(typed, {"reason": reason}).select(*messages.columns, event_type.alias("event_type"), "reason")
 
 
-def raw_rows(decoded: DataFrame, landed_at: datetime) -> DataFrame:
-    """The raw table's rows for the decoded messages that can land.
+def raw_rows(screened: DataFrame, landed_at: datetime) -> DataFrame:
+    """The raw table's rows for the screened messages that can land.
 
     The event id is a digest of the message's position, so a message that lands twice shows up as a duplicate.
     """
     digest = F.md5(F.concat_ws(":", "topic_partition", "topic_offset"))
     uuid_groups = [digest.substr(start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
-    return decoded.where(F.isnull("reason")).select(
+    return screened.where(F.isnull("reason")).select(
         F.concat_ws("-", *uuid_groups).alias("event_id"),
         "event_type",
         F.col("msg_value").cast("string").alias("payload"),
@@ -135,5 +144,4 @@ def inserted_events(changes: DataFrame) -> DataFrame:
 
 
 def _with_message_document(messages: DataFrame) -> DataFrame:
-    with_text = messages.withColumn("text", F.try_validate_utf8(F.col("msg_value").cast("string")))
-    return documents.with_document(with_text, F.col("text")).drop("text")
+    return documents.with_document(messages, F.try_validate_utf8(F.col("msg_value").cast("string")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import line_total
-from ordermill.functions.parsing import parse_as
+from ordermill.functions.parsing import parse_field
 from ordermill.operators.frames import compute_once
 from ordermill.operators.keys import last_per_key
 from ordermill.schemas import ANALYTICS, EXTRACT, TEXT, TOTAL
@@ -20,7 +20,7 @@ def type_extract(extract: DataFrame) -> DataFrame:
     What does not parse or fit becomes null. A missing total is computed; a given one is kept even if it disagrees.
     """
     texts = [column.name for column in EXTRACT if column.dataType == TEXT]
-    typed = compute_once(extract, {name: parse_as(F.trim(name), ANALYTICS[name].dataType) for name in texts})
+    typed = compute_once(extract, {name: parse_field(F.col(name), ANALYTICS[name].dataType) for name in texts})
     total = F.coalesce("order_total", line_total().try_cast(TOTAL))
     return typed.withColumns({"order_id": F.col("id"), "order_total": total}).select(*ANALYTICS.names, *EXTRACT_ORDER)
 

@@ -1,16 +1,22 @@
-"""Control over how often Spark computes something, and small ways of combining DataFrames."""
+"""Control over how often and how widely Spark computes something, and small ways of combining DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.session import work_folder
 
+_SCAN_TASK_BYTES = 4 * 2**20
+_LEAST_TASK_BYTES = 128 * 2**10
+_MOST_SPREAD_TASKS = 16
+
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for expressions that are costly to evaluate.
@@ -49,6 +55,25 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among several tasks before costly work on each row. A large input is left as it is.
+
+    Spark gives a task at least 4 MB of files. That is seconds of parsing, while the other cores of a micro-batch idle.
+    """
+    if rows.isStreaming:
+        return rows
+    size = estimated_bytes(rows)
+    tasks = min(size // _LEAST_TASK_BYTES, _MOST_SPREAD_TASKS, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * (size // _SCAN_TASK_BYTES + 1) else rows
+
+
+def concurrently[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side, and return their results once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [outcome.result() for outcome in running]
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""

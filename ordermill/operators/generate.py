@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,17 +51,16 @@ _MAIL_DOMAINS = ["example.com", "example.net", "example.org"]
 def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Customers with ids from 1, and invented names, emails and towns."""
     draw = Draws(seed, "customer_id")
-    people = spark.range(1, count + 1).toDF("customer_id")
-    people = people.withColumns(
-        {
-            "given": draw.choice("given name", _GIVEN_NAMES),
-            "family": F.concat(draw.choice("family stem", _STEMS), draw.choice("family ending", _FAMILY_ENDINGS)),
-        }
-    )
-    mailbox = F.lower(F.concat_ws(".", "given", "family", "customer_id"))
-    return people.select(
+
+    def full_name(separator: str, spell: Callable[[str], str]) -> Column:
+        given = draw.choice("given name", map(spell, _GIVEN_NAMES))
+        stem = draw.choice("family stem", map(spell, _STEMS))
+        return F.concat(given, F.lit(separator), stem, draw.choice("family ending", _FAMILY_ENDINGS))
+
+    mailbox = F.concat(full_name(".", str.lower), "customer_id")
+    return spark.range(1, count + 1).toDF("customer_id").select(
         "customer_id",
-        F.concat_ws(" ", "given", "family").alias("name"),
+        full_name(" ", str.title).alias("name"),
         F.concat_ws("@", mailbox, draw.choice("mail domain", _MAIL_DOMAINS)).alias("email"),
         F.concat(draw.choice("town stem", _STEMS), draw.choice("town ending", _TOWN_ENDINGS)).alias("city"),
         draw.weighted("channel", CHANNEL_SHARES).alias("channel"),
@@ -114,7 +114,8 @@ def generate_orders(
 
     second = draw.integer("second", 0, int((end - start).total_seconds()))
     sold_at = time_literal(start) + second.cast("interval second")
-    orders = orders.withColumns({"quantity": draw.weighted("quantity", QUANTITY_SHARES).cast("bigint"), "sold_at": sold_at})
+    quantity = draw.weighted("quantity", QUANTITY_SHARES).cast("bigint")
+    orders = orders.withColumns({"quantity": quantity, "sold_at": sold_at})
     return orders.select(*ORDER_RECORD.names)
 
 

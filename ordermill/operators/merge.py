@@ -12,12 +12,18 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.frames import fits_broadcast
 from ordermill.operators.joins import lookup
 
 
 def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The source rows whose key the target lacks. Only the target's key columns are read."""
-    known = target.select(key).distinct().join(source.select(key), key, "left_semi")
+    """The source rows whose key the target lacks. Only the target's key column is read.
+
+    An anti join can broadcast only its right side, so a large target is first reduced to the keys that the source has.
+    """
+    known = target.select(key)
+    if not fits_broadcast(known):
+        known = known.distinct().join(source.select(key), key, "left_semi")
     return source.join(known, key, "left_anti").select(*source.columns)
 
 
@@ -44,7 +50,9 @@ def near_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Narrow the target to value ranges that cover the source's ids or dates, so that the scan skips other row groups.
 
     There is one range per number of digits, twenty at most. A stray low id thus does not stretch the range of the new,
-    high ids over the whole history.
+    high ids over the whole history. A small target is not worth the extra pass over the source.
     """
+    if fits_broadcast(target):
+        return target
     ranges = source.groupBy(F.length(key)).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
     return target.where(reduce(or_, [F.col(key).between(span.low, span.high) for span in ranges], F.lit(False)))

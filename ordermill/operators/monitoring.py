@@ -35,7 +35,10 @@ def layer_latency(events: DataFrame, orders: DataFrame) -> DataFrame:
     landed = materialize(landed.select("order_id", "published_at", "created_at"), "landings")
     journeys = _first_landings(landed).join(_first_ingestions(orders), "order_id")
 
-    hops = {"publish_to_raw": (landed, "published_at", "created_at"), "raw_to_prod": (journeys, "created_at", "ingested_at")}
+    hops = {
+        "publish_to_raw": (landed, "published_at", "created_at"),
+        "raw_to_prod": (journeys, "created_at", "ingested_at"),
+    }
     samples = stack(
         rows.select(F.lit(hop).alias("hop"), "created_at", seconds_between(F.col(start), F.col(end)).alias("delay"))
         for hop, (rows, start, end) in hops.items()
@@ -119,7 +122,7 @@ def task_outages(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     each start and each end are counted along one time line, and the two counts are subtracted.
     """
     outages = materialize(_failure_streaks(task_runs), "outages")
-    landings = events.where(F.isnotnull("created_at")).select(F.col("created_at").alias("time"), F.lit(1).alias("events"))
+    landings = events.select(F.col("created_at").alias("time"), F.lit(1).alias("events")).dropna()
     bounds = outages.select(F.explode(F.array("first_failed", "recovered_at")).alias("time"), F.lit(0).alias("events"))
     moments = landings.unionByName(bounds.dropna()).groupBy("time")
     moments = moments.agg(F.sum("events").alias("events"), (F.min("events") == 0).alias("is_bound"))

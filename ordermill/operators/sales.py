@@ -164,7 +164,7 @@ def customer_value(orders: DataFrame, customers: DataFrame, as_of: datetime) ->
         F.max("sold_at").alias("last_sold_at"),
     )
     everyone = customers.select("customer_id").join(bought, "customer_id", "left")
-    everyone = everyone.withColumns({name: F.zeroifnull(name) for name in ("order_count", "revenue", "unique_products")})
+    everyone = everyone.fillna(0, ["order_count", "revenue", "unique_products"])
     listed = number_rows(everyone, [F.desc("revenue"), "customer_id"])
     ranks = listed.groupBy("revenue").agg(F.min("position").alias("revenue_rank"))
     recency = days_since("last_sold_at", as_of).alias("days_since_last")

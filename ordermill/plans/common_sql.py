@@ -33,7 +33,8 @@ def document(text: str) -> str:
     """The text as JSON, or null. DuckDB alone would let NaN, trailing commas and repeated keys pass."""
     without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
     parts = f"list_append(json_extract({text}, '$..*'), {text}::JSON)"
-    return rf"""CASE WHEN NOT json_valid({text}) OR regexp_matches({without_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN NULL
+    return rf"""CASE
+        WHEN NOT json_valid({text}) OR regexp_matches({without_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN NULL
         WHEN list_bool_and([len(json_keys(part)) = list_unique(json_keys(part)) FOR part IN {parts}])
         THEN {text}::JSON END"""
 

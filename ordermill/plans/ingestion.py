@@ -33,14 +33,16 @@ def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is on the topic after the order files have been replayed to it."""
     warehouse = trial_warehouse(spark)
     Replay(warehouse, Dataset(spark, data_dir).delivered_lines("orders"), warehouse.topic).drain()
-    return _published_orders(warehouse).select("msg_key", "topic_partition", "event_type", *ORDER_COLUMNS)
+    published = events.decode_orders(warehouse.topic.read())
+    return published.select("msg_key", "topic_partition", "event_type", *ORDER_COLUMNS)
 
 
 def event_encode(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """What is on the topic after the orders table has been backfilled to it."""
     warehouse = trial_warehouse(spark, as_of)
     backfill_topic(Dataset(spark, data_dir)["prod_orders"], warehouse.topic, as_of)
-    return _published_orders(warehouse).select("msg_key", F.col("payload").alias("msg_value"), *ORDER_COLUMNS)
+    published = events.decode_orders(warehouse.topic.read())
+    return published.select("msg_key", F.col("msg_value").cast("string"), *ORDER_COLUMNS)
 
 
 def validate_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +129,3 @@ def _with_exported_orders(spark: SparkSession, data_dir: str, as_of: datetime) -
     warehouse = trial_warehouse(spark, as_of)
     warehouse.orders.replace(Dataset(spark, data_dir)["prod_orders"])
     return warehouse
-
-
-def _published_orders(warehouse: Warehouse) -> DataFrame:
-    messages = warehouse.topic.read().withColumn("payload", F.col("msg_value").cast("string"))
-    return events.extract_orders(messages).withColumn("event_type", F.get_json_object("payload", "$.event_type"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from ordermill.jobs import catalog, loads, maintenance
 from ordermill.jobs.daily_revenue import DailyRevenue
 from ordermill.jobs.exports import export_orders
 from ordermill.operators.extracts import clean_extract
+from ordermill.operators.frames import concurrently
 from ordermill.operators.generate import with_list_prices
 from ordermill.plans.trial import EXPORTED_AT, trial_warehouse
 from ordermill.schemas import ORDER_RECORD
@@ -80,8 +82,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
         "inventory": warehouse.inventory,
         "prod_orders": warehouse.orders,
     }
-    for name, table in targets.items():
-        table.append(data[name], token="initial_load")
+    concurrently(spark, [partial(table.append, data[name], "initial_load") for name, table in targets.items()])
     catalog.set_up(warehouse, prefix)
     return catalog.list_tables(spark, prefix)
 

@@ -112,7 +112,7 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "customers": (customers.select("customer_id", "name").toDF("record_id", "label"), ["record_id"]),
         "inventory": (inventory.select("product_id", "product_name").toDF("record_id", "label"), ["record_id"]),
-        "prod_orders": (orders.select(F.col("order_id").alias("record_id"), "sold_at"), [F.desc("sold_at"), "record_id"]),
+        "prod_orders": (orders.selectExpr("order_id AS record_id", "sold_at"), [F.desc("sold_at"), "record_id"]),
     }
     previews = labelled("table_name", {name: profiles.preview(rows, order) for name, (rows, order) in tables.items()})
     return previews.select("table_name", "position", "record_id", "label", "sold_at", "row_count")

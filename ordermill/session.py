@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression slows down jobs that build a plan per micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Without these, every streaming query gets a class loader of its own and compiles the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from ordermill.operators.keys import last_per_key
-from ordermill.operators.merge import upsert, upsert_unique
+from ordermill.operators.merge import near_keys, upsert, upsert_unique
 from ordermill.schemas import LONG, field, layout
 from ordermill.sources.dataset import ParquetSource
 from ordermill.sources.files import FileSystem
@@ -123,6 +123,7 @@ class KeyedTable(Table):
 
     FOLD_AT_SETS = 100
     FOLD_AT_SHARE = 0.25
+    FOLD_FROM_BYTES = 32 * 2**20
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], unique: bool = True) -> None:
         """Pass ``unique=False`` if the one key column can repeat a value; an update then changes each such row."""
@@ -143,6 +144,10 @@ class KeyedTable(Table):
         merged = upsert_unique(rows, changes, self.key) if self._unique else upsert(rows, changes, *self.key)
         return merged.where(~F.col("_deleted")).drop("_deleted")
 
+    def read_matching(self, probe: DataFrame, columns: list[str]) -> DataFrame:
+        """The rows that agree with some probe row in these columns, of which the first is an id or a date."""
+        return near_keys(self.read(), probe, columns[0]).join(probe, columns, "left_semi")
+
     def merge(self, rows: DataFrame, token: str | None = None, deleted: DataFrame | None = None) -> None:
         """Update or insert ``rows`` and delete the keys in ``deleted``. No key may be null or appear twice."""
         if self.holds(token):
@@ -158,8 +163,8 @@ class KeyedTable(Table):
         number = len(self._change_sets(version)) + 1
         staged = self._stage(changes.withColumn("_set_no", F.lit(number)), self._change_schema)
         self._files.rename(staged, f"{version}/_changes/set-{number:09d}-{token or uuid4().hex}")
-        share = self._files.size(f"{version}/_changes") / self._files.size(version)
-        if number >= self.FOLD_AT_SETS or share >= self.FOLD_AT_SHARE:
+        worth_folding = max(self.FOLD_AT_SHARE * self._files.size(version), self.FOLD_FROM_BYTES)
+        if number >= self.FOLD_AT_SETS or self._files.size(f"{version}/_changes") >= worth_folding:
             self.fold()
 
     def fold(self) -> None:

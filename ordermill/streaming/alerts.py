@@ -98,7 +98,9 @@ def _join_spans(spans: DataFrame) -> DataFrame:
     marked = spans.withColumn("opens", F.when(_within_a_minute(reached, F.col("burst_start")), 0).otherwise(1))
     bursts = marked.withColumn("burst_no", F.sum("opens").over(by_start)).groupBy("msg_key", "burst_no")
     return bursts.agg(
-        F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("messages").alias("messages")
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("messages").alias("messages"),
     )
 
 

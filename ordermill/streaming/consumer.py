@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
-from ordermill.operators.events import decode_messages, raw_rows
+from ordermill.operators.events import raw_rows, screen_messages
 from ordermill.operators.frames import persisted
 from ordermill.operators.monitoring import committed_positions
 from ordermill.schemas import COMMITS, LONG, MESSAGES, TEXT, field, layout
@@ -58,10 +58,10 @@ class Consumer(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         now = self.warehouse.clock()
-        with persisted(decode_messages(batch)) as decoded:
-            self.raw.append(raw_rows(decoded, now), token)
-            self.rejects.append(decoded.where(F.isnotnull("reason")), token)
-            counts = decoded.groupBy("topic_partition").agg(
+        with persisted(screen_messages(batch)) as screened:
+            self.raw.append(raw_rows(screened, now), token)
+            self.rejects.append(screened.where(F.isnotnull("reason")), token)
+            counts = screened.groupBy("topic_partition").agg(
                 F.count("*").alias("received"),
                 F.count_if(F.isnull("reason")).alias("processed"),
                 F.count("reason").alias("failed"),

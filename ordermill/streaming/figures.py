@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import line_total, revenue
+from ordermill.functions.money import line_total
 from ordermill.functions.times import date_of
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
 from ordermill.operators.frames import persisted, stack
 from ordermill.operators.keys import last_per_key
-from ordermill.operators.merge import near_keys
 from ordermill.operators.ordering import top_rows_per_group
 from ordermill.schemas import DATE, EVENTS, LONG, MONEY, TEXT, TIME, field, layout
 from ordermill.sources.dataset import Source
@@ -29,7 +28,10 @@ _KPIS = layout(
 )
 _DAILY_REVENUE = layout(field("order_date", DATE), field("order_count", LONG), field("daily_revenue", MONEY))
 _CONTRIBUTIONS = layout(
-    field("order_id", LONG), field("order_date", DATE), field("amount", MONEY), *[EVENTS[name] for name in ARRIVAL_ORDER]
+    field("order_id", LONG),
+    field("order_date", DATE),
+    field("amount", MONEY),
+    *[EVENTS[name] for name in ARRIVAL_ORDER],
 )
 _PRODUCT_DAYS = layout(
     field("order_date", DATE), field("product_id", LONG), field("revenue", MONEY), field("order_count", LONG)
@@ -108,9 +110,10 @@ class LiveDailyRevenue(StreamJob):
         return self.events.read_stream()
 
     def process(self, batch: DataFrame, token: str) -> None:
-        orders = usable_orders(screen_events(batch)).withColumns({"order_date": date_of("sold_at"), "amount": line_total()})
+        contribution = {"order_date": date_of("sold_at"), "amount": line_total()}
+        orders = usable_orders(screen_events(batch)).withColumns(contribution)
         with persisted(last_per_key(orders.select(*_CONTRIBUTIONS.names), ["order_id"], ARRIVAL_ORDER)) as arrived:
-            old = near_keys(self._contributions.read(), arrived, "order_id").join(arrived, "order_id", "left_semi")
+            old = self._contributions.read_matching(arrived, ["order_id"])
             new = last_per_key(arrived.unionByName(old), ["order_id"], ARRIVAL_ORDER)
             signed = [
                 rows.select("order_date", F.lit(sign).alias("order_count"), amount.alias("daily_revenue"))
@@ -134,8 +137,6 @@ class LiveTopProducts(StreamJob):
     the days that a batch touches are ranked anew.
     """
 
-    output_mode = "update"
-
     def __init__(self, warehouse: Warehouse, orders: Source, inventory: DataFrame, limit: int = 5) -> None:
         super().__init__(warehouse, "live-top-products")
         self.orders = orders
@@ -145,17 +146,22 @@ class LiveTopProducts(StreamJob):
         self._ranking = warehouse.keyed_table("marts/live_top_products", _RANKING, ["order_date", "position"])
 
     def stream(self) -> DataFrame:
-        sold = self.orders.read_stream().groupBy(date_of("sold_at").alias("order_date"), "product_id")
-        return sold.agg(revenue().alias("revenue"), F.count("*").alias("order_count"))
+        sale = {"order_date": date_of("sold_at"), "revenue": line_total(), "order_count": F.lit(1)}
+        return self.orders.read_stream().withColumns(sale).select(*_PRODUCT_DAYS.names)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self._totals.merge(batch, token)
-        dates = batch.select("order_date").distinct()
-        touched = near_keys(self._totals.read(), batch, "order_date").join(dates, "order_date", "left_semi")
-        named = touched.join(self.inventory.select("product_id", "product_name"), "product_id")
-        best = top_rows_per_group(named, ["order_date"], [F.desc("revenue"), "product_id"], self.limit)
-        self._ranking.merge(best, token)
+        with persisted(self._summed(batch)) as added:
+            earlier = self._totals.read_matching(added, self._totals.key)
+            self._totals.merge(self._summed(added.unionByName(earlier)), token)
+
+            touched = self._totals.read_matching(added.select("order_date").distinct(), ["order_date"])
+            named = touched.join(self.inventory.select("product_id", "product_name"), "product_id")
+            best = top_rows_per_group(named, ["order_date"], [F.desc("revenue"), "product_id"], self.limit)
+            self._ranking.merge(best, token)
 
     def read(self) -> DataFrame:
         """The ranking of every day that has sales of known products."""
         return self._ranking.read()
+
+    def _summed(self, sales: DataFrame) -> DataFrame:
+        return sales.groupBy(*self._totals.key).agg(*[F.sum(name).alias(name) for name in ("revenue", "order_count")])

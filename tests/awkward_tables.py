@@ -29,7 +29,8 @@ GOOD_NUMBERS = ["1", "1", "1", "2", "2.0", '"2"', '" +2.00 "', "2e0", "-1", "0",
 BAD_NUMBERS = ["2.5", '"1E7"', "true", "null", '"two"', '""', "[1]", "9223372036854775808", "1e-9", "1e30", '"\\t1"']
 GOOD_PRICES = ["10", "10", "10", "1.005", '"-1.005"', "-0.004", '".5"', "99999999.99", "1.5e7", "1e-9"]
 BAD_PRICES = ["99999999.995", "-123456789", '"12,50"', "false", "null", '"NaN"', "{}"]
-GOOD_TIMES = ["2025-03-09T02:30:00Z"] * 3 + ["2025-03-09 02:30:00", "2025-03-09T08:00:00+05:30", "2024-02-29T23:59:59.5-00:30"]
+GOOD_TIMES = ["2025-03-09T02:30:00Z"] * 3
+GOOD_TIMES += ["2025-03-09 02:30:00", "2025-03-09T08:00:00+05:30", "2024-02-29T23:59:59.5-00:30"]
 BAD_TIMES = ["2025-02-29T00:00:00Z", "2025-01-01", "2025-01-01T24:00:00", "2025-01-01T00:00:00.1234567Z", "NaT", ""]
 ODD_DOCUMENTS = [
     "",
@@ -85,7 +86,7 @@ class _Maker(Random):
 
     def customers(self):
         names = ["Ann", "ann", "Annb", 'Zoë "Z"', *[f"Person {number}" for number in range(12)]]
-        emails = ["none", "", "É@x.example", "é@x.example", " A@x.example ", *[f"{c}@x.example" for c in "abcdefghijkl"]]
+        emails = ["none", "", " A@x.example ", *[f"{letter}@x.example" for letter in "Ééabcdefghijkl"]]
         return [
             (key, self.choice(names), self.choice(emails), self.pick("Oslo", "bOslo", "unknown", None))
             + (self.pick("online", "online", "Online", "ALL", None), self.pick(NOW, SALE_TIMES[0], None), None)
@@ -136,9 +137,10 @@ class _Maker(Random):
 
     def topic_messages(self):
         values = [None, b'{"note": "caf\xe9"}', *[text.encode() for text in self.documents(200)]]
-        positions = self.sample([(partition, 3000 * step) for partition in (0, 1, 2, 5) for step in range(70)], len(values))
+        places = [(partition, 3000 * step) for partition in (0, 1, 2, 5) for step in range(70)]
         keys = ["1", "1", "1", "01", None, *"abcdefghijklmnopqrstuvwxyz"]
-        return [(*position, self.choice(keys), value, self.choice(FLOW_TIMES)) for position, value in zip(positions, values)]
+        placed = zip(self.sample(places, len(values)), values)
+        return [(*position, self.choice(keys), value, self.choice(FLOW_TIMES)) for position, value in placed]
 
     def consumer_commits(self):
         pairs = [("archive", 0), ("archive", 1), ("archive", 9), ("Archive", 2), ("landing", 0), ("idle", 9)]
@@ -154,12 +156,14 @@ class _Maker(Random):
         return self.with_repeats(rows + same_place)
 
     def orders_stream(self):
-        return [(*row, self.pick("INSERT", "INSERT", "DELETE", "insert"), self.pick(True, False)) for row in self.orders_events()]
+        actions = ["INSERT", "INSERT", "DELETE", "insert"]
+        return [(*row, self.choice(actions), self.pick(True, False)) for row in self.orders_events()]
 
     def task_runs(self):
         states = ["SUCCEEDED", "FAILED", "FAILED", "SKIPPED"]
         rows = [
-            (name, self.choice(states), self.choice(FLOW_TIMES), self.pick(None, NOW, at(0.5)), self.pick(None, "a\nb", "c"))
+            (name, self.choice(states), self.choice(FLOW_TIMES))
+            + (self.pick(None, NOW, at(0.5)), self.pick(None, "a\nb", "c"))
             for name in ("INGEST_ORDERS_TASK", "ingest_orders_task", "OTHER")
             for _ in range(25)
         ]
@@ -178,7 +182,8 @@ class _Maker(Random):
 
     def csv_record(self, entity):
         key = self.field([str(key) for key in IDS] + ["2.0", " 3 "], BAD_NUMBERS)
-        texts = [self.mostly([" padded ", 'say "hi", twice', "back\\", "😀" * 50], ["", "x" * 101, "x" * 256]) for _ in "abcd"]
+        fitting = [" padded ", 'say "hi", twice', "back\\", "😀" * 50]
+        texts = [self.mostly(fitting, ["", "x" * 101, "x" * 256]) for _ in range(4)]
         count, price = self.field(GOOD_NUMBERS, BAD_NUMBERS), self.field(GOOD_PRICES, BAD_PRICES)
         fields = {
             "customers": [key, *texts],
@@ -186,7 +191,7 @@ class _Maker(Random):
             "orders": [key, "1", "2", count, price, f" {self.field(GOOD_TIMES, BAD_TIMES)}"],
         }[entity]
         fields = self.mostly([fields], [fields[:-1], [*fields, ""], [], [" "]])
-        quoted = ['"' + text.replace('"', '""') + '"' if "," in text or self.random() < 0.1 else text for text in fields]
+        quoted = [f'"{text.replace('"', '""')}"' if "," in text or self.random() < 0.1 else text for text in fields]
         return ",".join(quoted)
 
     def csv_lines(self):

@@ -42,7 +42,8 @@ def test_from_seed_files_to_a_validated_dashboard(spark, run, warehouse, tmp_pat
     assert (warehouse.events.read().count(), warehouse.rebuilt_orders.read().count()) == (600, 300)
 
     capsys.readouterr()
-    run("sql", "SELECT count(*) FROM orders JOIN customers USING (customer_id) WHERE order_id <= :n", "--param", "n=123")
+    statement = "SELECT count(*) FROM orders JOIN customers USING (customer_id) WHERE order_id <= :last"
+    run("sql", statement, "--param", "last=123")
     assert "|123 " in capsys.readouterr().out
 
 

@@ -39,7 +39,8 @@ def test_rolling_uniques(spark, folder):
 
 
 def test_latency_percentiles(spark, folder):
-    sql = """SELECT published_at::DATE, topic_partition, date_diff('microsecond', published_at, min(created_at)) AS delay
+    sql = """
+        SELECT published_at::DATE, topic_partition, date_diff('microsecond', published_at, min(created_at)) AS delay
         FROM topic_messages JOIN orders_events ON source_partition = topic_partition AND source_offset = topic_offset
         GROUP BY topic_partition, topic_offset, published_at HAVING delay IS NOT NULL"""
     delays = defaultdict(list)
@@ -67,7 +68,7 @@ def test_order_value_quantiles(spark, folder):
 def test_hot_keys(spark, folder):
     reported = insights.approx_hot_keys(spark, folder).collect()
     for column, table in (("msg_key", "topic_messages"), ("product_id", "prod_orders"), ("customer_id", "prod_orders")):
-        counts = Counter(value for (value,) in fetch(folder, f"SELECT {column}::TEXT FROM {table}") if value is not None)
+        counts = Counter(dict(fetch(folder, f"SELECT {column}::TEXT, count({column}) FROM {table} GROUP BY 1")))
         total = counts.total()
         rows = [row for row in reported if row.key_name == column]
         assert {row.key_value for row in rows} >= {value for value, count in counts.items() if count >= total / 100}
@@ -78,4 +79,5 @@ def test_hot_keys(spark, folder):
 
 def test_table_sizes_are_those_on_disk(spark, data_root):
     for row in quality.table_sizes(spark, str(data_root / "sf0.1")).collect():
-        assert (row.file_count, row.size_bytes) == (1, (data_root / "sf0.1" / f"{row.table_name}.parquet").stat().st_size)
+        file = data_root / "sf0.1" / f"{row.table_name}.parquet"
+        assert (row.file_count, row.size_bytes) == (1, file.stat().st_size)

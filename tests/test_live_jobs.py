@@ -56,7 +56,7 @@ def test_shuffled_batches_and_a_crash_give_the_result_of_one_batch(spark, wareho
     make_job, feeds, last_written, sql = JOBS[name]
     write_awkward(tmp_path)
     data = Dataset(spark, str(tmp_path))
-    targets = {"prod_orders": warehouse.orders, "orders_events": warehouse.events, "topic_messages": warehouse.topic.log}
+    targets = dict(prod_orders=warehouse.orders, orders_events=warehouse.events, topic_messages=warehouse.topic.log)
     for batch in range(3):
         for feed in feeds:
             targets[feed].append(frame(spark, data[feed].schema, data[feed].collect()[batch::3]))

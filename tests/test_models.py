@@ -43,7 +43,7 @@ def sold_before(orders, moment):
 
 
 def test_the_forecast_is_as_good_as_the_mean_of_the_last_four_weeks(large):
-    sql = """SELECT coalesce(category, 'unknown'), sold_at::DATE FROM prod_orders LEFT JOIN inventory USING (product_id)"""
+    sql = "SELECT coalesce(category, 'unknown'), sold_at::DATE FROM prod_orders LEFT JOIN inventory USING (product_id)"
     counts = Counter(fetch(large.folder, sql))
     rows = forecast_demand(*large.read("prod_orders", "inventory"), FORECAST_START).collect()
     categories = {category for category, day in counts if day < FORECAST_START}
@@ -114,7 +114,8 @@ def test_customers_that_look_alike_get_the_base_rate(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_customers_are_nearest_to_their_own(spark, data_root, scale):
     rows = customer_segments(*Dataset(spark, str(data_root / scale)).read("prod_orders", "customers"), NOW).collect()
-    sql = """SELECT customer_id, greatest(DATE '2025-09-01' - max(sold_at)::DATE, 0), count(*), sum(quantity * unit_price)
+    sql = """
+        SELECT customer_id, greatest(DATE '2025-09-01' - max(sold_at)::DATE, 0), count(*), sum(quantity * unit_price)
         FROM prod_orders JOIN customers USING (customer_id) GROUP BY 1"""
     assert bag(row[:4] for row in rows) == bag(fetch(str(data_root / scale), sql))
 
@@ -152,7 +153,8 @@ def test_categories_from_no_or_one_example(spark, labelled_id, prediction):
 
 
 def purchases(folder: str, condition: str) -> dict[int, set]:
-    sql = "SELECT customer_id, product_id FROM prod_orders JOIN customers USING (customer_id) JOIN inventory USING (product_id)"
+    sql = """SELECT customer_id, product_id
+        FROM prod_orders JOIN customers USING (customer_id) JOIN inventory USING (product_id)"""
     bought = defaultdict(set)
     for customer, product in fetch(folder, f"{sql} WHERE sold_at {condition} '{LEARNING_CUTOFF}'"):
         bought[customer].add(product)
@@ -200,7 +202,8 @@ def test_recommendations_beat_the_best_sellers(large):
 
 def test_planted_defects_score_highest_and_are_named(spark):
     signed_up = SOLD - timedelta(days=30)
-    customers = frame(spark, CUSTOMERS, [(key, "", "", None, None, since, None) for key, since in ((1, signed_up), (2, NOW))])
+    accounts = [(key, "", "", None, None, since, None) for key, since in ((1, signed_up), (2, NOW))]
+    customers = frame(spark, CUSTOMERS, accounts)
     inventory = frame(spark, INVENTORY, [(1000, "Mug", None, Decimal(10), 1, signed_up, None)])
     defects = {
         "price_against_list": {"price": "1000.00"},

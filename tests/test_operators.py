@@ -45,9 +45,9 @@ def test_upsert_writes_nulls_keeps_repeats_and_is_idempotent(spark):
     assert bag(new_rows(target, source, "key")) == bag([(3, 30)])
 
 
-def test_a_stray_low_key_does_not_widen_the_scanned_range(spark):
-    source = frame(spark, "id long", [(1,), (9000,), (9002,)])
-    assert bag(near_keys(spark.range(10_000), source, "id")) == bag([(1,), (9000,), (9001,), (9002,)])
+def test_a_stray_low_key_does_not_widen_the_scanned_range(without_broadcasts):
+    source = frame(without_broadcasts, "id long", [(1,), (9000,), (9002,)])
+    assert bag(near_keys(without_broadcasts.range(10_000), source, "id")) == bag([(1,), (9000,), (9001,), (9002,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -127,5 +127,5 @@ def test_identity_groups_equal_a_comparison_of_all_pairs(spark, data_root, tmp_p
     sizes, totals = Counter(person_of.values()), defaultdict(list)
     for sale in data["prod_orders"].collect():
         totals[person_of.get(sale.customer_id)].append(sale.quantity * sale.unit_price)
-    expected = [(key, person, sizes[person], len(totals[person]), sum(totals[person])) for key, person in person_of.items()]
+    expected = [(key, root, sizes[root], len(totals[root]), sum(totals[root])) for key, root in person_of.items()]
     assert bag(identity_groups(data["customers"], data["prod_orders"])) == bag(expected)

@@ -16,7 +16,7 @@ from ordermill.functions.parsing import amount, iso_time, whole_number
 from ordermill.functions.times import as_utc, iso_text, seconds_between, start_of, time_literal
 from ordermill.operators.csv_records import parse_lines
 from ordermill.operators.documents import with_document
-from ordermill.operators.events import ORDER_COLUMNS, decode_messages, encode_orders, extract_orders, screen_events
+from ordermill.operators.events import ORDER_COLUMNS, encode_orders, extract_orders, screen_events, screen_messages
 from ordermill.schemas import CUSTOMERS_CSV, EVENTS, LINES, MESSAGES, ORDER_RECORD, PRICE
 from tests.awkward_tables import BAD_TIMES, ODD_DOCUMENTS
 from tests.builders import NOW, SOLD, bag, event, frame, message, payload
@@ -52,7 +52,8 @@ def as_decimal(text: str) -> Decimal | None:
 
 def number_texts() -> list[str]:
     limits = [str(2**63 - 1), str(2**63), str(-(2**63)), "99999999.994", "99999999.995", "-0.004", "1.005", "1\n", "٣"]
-    return limits + examples(st.text("0159+-. e,", max_size=6)) + examples(st.from_regex(r"\A-?[0-9]{1,22}\.[05]{0,4}\Z"))
+    long_numbers = examples(st.from_regex(r"\A-?[0-9]{1,22}\.[05]{0,4}\Z"))
+    return limits + long_numbers + examples(st.text("0159+-. e,", max_size=6))
 
 
 def test_whole_numbers(spark):
@@ -105,7 +106,7 @@ def is_standard_json(text: str) -> bool:
 
 
 def test_a_document_is_exactly_one_standard_json_value(spark):
-    pieces = st.sampled_from(["{", "}", "[", "]", ",", ":", '"a"', '"a":1', "{}", "1", "0", "-", "null", "NaN", " ", '"'])
+    pieces = st.sampled_from([*'{}[],:10- "', '"a"', '"a":1', "{}", "null", "NaN"])
     texts = ODD_DOCUMENTS + examples(st.lists(pieces, max_size=6).map("".join), 1500)
     parsed = with_document(frame(spark, "text string", [(text,) for text in texts]), F.col("text"))
     assert dict(parsed.select("text", F.isnotnull("document")).collect()) == {t: is_standard_json(t) for t in texts}
@@ -131,8 +132,9 @@ def test_messages_are_rejected_for_the_first_reason_that_applies(spark):
         b'{"test": "message"}': ("unknown", None),
         b'{"event_type": ""}': ("", None),
     }
-    decoded = decode_messages(frame(spark, MESSAGES, [message(offset, value) for offset, value in enumerate(outcomes)]))
-    assert [row[-2:] for row in decoded.orderBy("topic_offset").collect()] == list(outcomes.values())
+    messages = [message(offset, value) for offset, value in enumerate(outcomes)]
+    screened = screen_messages(frame(spark, MESSAGES, messages))
+    assert [row[-2:] for row in screened.orderBy("topic_offset").collect()] == list(outcomes.values())
 
 
 def test_unusable_events_name_their_defect(spark):

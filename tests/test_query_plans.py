@@ -46,7 +46,7 @@ def test_text_is_parsed_once_however_it_is_filtered(data):
     raw = data["orders_events"]
     for rows in (
         events.usable_orders(events.screen_events(raw)),
-        events.raw_rows(events.decode_messages(data["topic_messages"]), NOW),
+        events.raw_rows(events.screen_messages(data["topic_messages"]), NOW),
         quality.issue_events(raw),
     ):
         assert plan_of(rows).count("parseJson") == 1 and "Python" not in plan_of(rows)
@@ -57,10 +57,12 @@ def test_text_is_parsed_once_however_it_is_filtered(data):
 
 def test_hot_keys_are_reduced_before_the_shuffle(data):
     assert "partial_min" in below_last_shuffle(first_per_key(data["prod_orders"], ["order_id"], ["ingested_at"]))
-    assert re.search("WindowGroupLimit.*Partial", plan_of(sales.top_products_per_category(*data.read("prod_orders", "inventory"))))
+    ranking = sales.top_products_per_category(*data.read("prod_orders", "inventory"))
+    assert re.search("WindowGroupLimit.*Partial", plan_of(ranking))
 
 
 def test_a_small_merge_does_not_shuffle_the_target(data):
+    data.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
     orders = data["prod_orders"]
     changes = data.spark.createDataFrame(orders.limit(3).toArrow())
     scan = below_last_shuffle(new_rows(orders, changes, "order_id"))

@@ -44,7 +44,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, notes):
     table = warehouse.table("notes", NOTES)
     table.replace(notes((1, "a"), (2, "b")))
     with pytest.raises(Exception, match="bad row"):
-        table.replace(table.read().withColumn("note", F.when(F.col("key") == 2, F.raise_error("bad row")).otherwise("x")))
+        table.replace(table.read().selectExpr("key", "IF(key = 2, raise_error('bad row'), 'x') AS note"))
     with crash_before_commit("notes"):
         table.append(notes((3, "c")))
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
@@ -92,7 +92,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
     contents = {"a.csv": [f"a{'x' * (n % 9)}{n}" if n % 7 else "" for n in range(600)], "b.csv": ["header", "b"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    found = [(Path(name).name, number, text) for name, number, text in CsvFolder(session, str(tmp_path)).read().collect()]
+    read = CsvFolder(session, str(tmp_path)).read().collect()
+    found = [(Path(path).name, number, text) for path, number, text in read]
     assert bag(found) == bag((name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1))
 
 
@@ -115,7 +116,10 @@ def test_a_topic_keeps_each_keys_messages_in_one_partition_and_in_order(spark, w
     session.conf.set("spark.sql.adaptive.enabled", "false")
     for first, last in ((0, 300), (0, 0), (300, 600)):
         messages = session.range(first, last).repartition(5).selectExpr(
-            "id", "string(nullif(id % 10, 0)) AS msg_key", "binary(string(id)) AS msg_value", "localtimestamp() published_at"
+            "id",
+            "string(nullif(id % 10, 0)) AS msg_key",
+            "binary(string(id)) AS msg_value",
+            "localtimestamp() AS published_at",
         )
         warehouse.topic.publish(messages, ["id"])
 
@@ -135,12 +139,14 @@ def test_kafka_options(spark):
     assert json.loads(reading["startingOffsets"]) == {"orders": {"0": -1, "1": 40, "2": -1}}
     assert (reading["subscribe"], reading["maxOffsetsPerTrigger"]) == ("orders", "10")
     assert topic.read_options(topic.resolve("latest"))["startingOffsets"] == "latest"
-    assert topic.write_options().items() >= {"kafka.acks": "all", "kafka.bootstrap.servers": "broker.example:9092"}.items()
+    writing = topic.write_options()
+    assert (writing["kafka.acks"], writing["kafka.bootstrap.servers"]) == ("all", "broker.example:9092")
 
 
 def test_kafka_records_and_messages_convert_both_ways(spark):
     records = spark.sql(
-        "SELECT binary('7') key, binary('{}') value, 2 partition, 5L offset, TIMESTAMP '2025-09-01 12:00:00.000123Z' timestamp"
+        "SELECT binary('7') AS key, binary('{}') AS value, 2 AS partition, 5L AS offset,"
+        " TIMESTAMP '2025-09-01 12:00:00.000123Z' AS timestamp"
     )
     messages = KafkaTopic.from_records(records)
     assert messages.dtypes == [(column.name, column.dataType.simpleString()) for column in MESSAGES]
