@@ -156,7 +156,8 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def repair(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite the orders table with one row per order."""
-    maintenance.repair_orders(warehouse.orders.read(), warehouse.orders, warehouse.removed_orders)
+    with warehouse.orders.rewriting() as orders:
+        maintenance.repair_orders(orders, warehouse.orders, warehouse.removed_orders)
 
 
 def rebuild(warehouse: Warehouse, args: Namespace) -> None:
@@ -166,7 +167,8 @@ def rebuild(warehouse: Warehouse, args: Namespace) -> None:
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite the raw table in large files, with each event once."""
-    maintenance.compact_events(warehouse.events.read(), warehouse.events)
+    with warehouse.events.rewriting() as events:
+        maintenance.compact_events(events, warehouse.events)
 
 
 def query(warehouse: Warehouse, args: Namespace) -> None:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
@@ -43,15 +43,14 @@ class DailyRevenue:
         stored = self._days.read()
         since = stored.agg(F.max("covered_until")).first()[0]
         fresh = orders if since is None else orders.where(F.col("ingested_at") >= time_literal(since))
-        count, newest = fresh.agg(F.count("*"), F.max("ingested_at")).first()
-        if not count:
-            return
-        added = daily_totals(fresh).toDF("order_date", "added_orders", "added_revenue")
+        added = daily_totals(fresh, F.max("ingested_at")).toDF("order_date", "added_orders", "added_revenue", "newest")
+        # The window sees one row per sale date.
+        newest = F.coalesce(F.max("newest").over(Window.partitionBy()), time_literal(datetime.min))
         touched = added.join(stored.select("order_date", "order_count", "daily_revenue"), "order_date", "left")
         restated = {
             "order_count": F.zeroifnull("order_count") + F.col("added_orders"),
             "daily_revenue": F.zeroifnull("daily_revenue") + F.col("added_revenue"),
-            "covered_until": time_literal((newest or datetime.min) + timedelta(microseconds=1)),
+            "covered_until": newest + F.expr("INTERVAL 1 MICROSECOND"),
         }
         self._days.merge(touched.withColumns(restated))
 

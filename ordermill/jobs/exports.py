@@ -29,7 +29,7 @@ def export_orders(orders: DataFrame, output: str) -> str:
 
 def backfill_topic(orders: DataFrame, topic: Topic, published_at: datetime) -> None:
     """Publish one event per stored order."""
-    topic.publish(encode_orders(_as_records(spread(orders)), published_at), order_by=[])
+    topic.publish(encode_orders(_as_records(spread(orders)), published_at))
 
 
 def export_seed(

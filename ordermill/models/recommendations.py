@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
-from ordermill.operators.frames import materialize, measured
+from ordermill.operators.frames import materialize, measured, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.ordering import number_rows, top_rows_per_group
 from ordermill.operators.sales import UNKNOWN
@@ -49,8 +49,9 @@ def recommend_products(
     prior = _PRIOR_PURCHASES / purchases.agg(F.greatest(F.count("*"), F.lit(1))).scalar()
     scored = lookup(browsed, slots.select("slot", "product_id", "buyers"), "slot")
     scored = scored.withColumn("score", F.col("buyers") * (F.col("taste") + prior))
-    pair = ["customer_id", "product_id"]
-    offers = scored.groupBy(*pair).agg(F.max("score").alias("score")).join(purchases, pair, "left_anti")
+    # A product can be found on two shelves, and a purchase, which has no score, rules it out.
+    pairs = stack([scored, purchases]).groupBy("customer_id", "product_id")
+    offers = pairs.agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new")).where("is_new")
     best = top_rows_per_group(offers, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "position", "product_id", "score")
 

@@ -11,6 +11,8 @@ from ordermill.operators.frames import fits_broadcast
 
 # With this many counters, a frequent value's count is off by less than 0.1% of all rows.
 _COUNTERS = 4000
+# The tasks' sketches are merged in two levels, so that no task has to read those of a whole large scan.
+_SKETCHES_PER_MERGE = 1000
 _HOT_SHARE = 0.005
 
 
@@ -19,9 +21,12 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
 
     It takes one pass and no shuffle of the column, and gives at most 1 / ``share`` rows.
     """
-    counted = rows.select(F.col(column).alias("value")).dropna().agg(
-        F.expr(f"approx_top_k(value, {int(1 / share)}, {_COUNTERS})").alias("top"), F.count("*").alias("total_rows")
+    values = rows.select(F.col(column).alias("value")).dropna()
+    sketches = values.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)).agg(
+        F.expr(f"approx_top_k_accumulate(value, {_COUNTERS})").alias("sketch"), F.count("*").alias("rows")
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {int(1 / share)})")
+    counted = sketches.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("rows").alias("total_rows"))
     return counted.select(F.inline("top"), "total_rows").where(F.col("count") >= F.col("total_rows") * share)
 
 

@@ -23,7 +23,10 @@ def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """
     known = target.select(key)
     if not fits_broadcast(known):
-        known = known.distinct().join(source.select(key), key, "left_semi")
+        offered = source.select(key)
+        known = known.distinct().join(offered, key, "left_semi")
+        # Spark does not see that these are no more than the offered keys.
+        known = F.broadcast(known) if fits_broadcast(offered) else known
     return source.join(known, key, "left_anti").select(*source.columns)
 
 

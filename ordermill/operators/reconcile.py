@@ -70,19 +70,19 @@ def batch_against_stream(analytics: DataFrame, orders: DataFrame) -> DataFrame:
     """
     paths = {"batch": analytics, "stream": orders}
     rows = labelled("path", paths)
-    came_by = {path: F.col("path") == path for path in paths}
     revenues = [f"{path}_revenue" for path in paths]
 
     versions = rows.where(F.isnotnull("order_id")).groupBy(*ORDER_COLUMNS)
-    versions = versions.agg(
-        *[F.bool_or(came).alias(f"in_{path}") for path, came in came_by.items()],
-        *[F.sum(F.when(came, line_total())).alias(f"{path}_revenue") for path, came in came_by.items()],
+    versions = versions.agg(*[F.count_if(F.col("path") == path).alias(f"{path}_rows") for path in paths])
+    is_in = {path: F.col(f"{path}_rows") > 0 for path in paths}
+    versions = versions.withColumns(
+        {f"{path}_revenue": F.when(is_in[path], F.col(f"{path}_rows") * line_total()) for path in paths}
     )
     status = first_label(
         {
-            "batch_only": ~F.bool_or("in_stream"),
-            "stream_only": ~F.bool_or("in_batch"),
-            "same": F.bool_and(F.col("in_batch") & F.col("in_stream")),
+            "batch_only": ~F.bool_or(is_in["stream"]),
+            "stream_only": ~F.bool_or(is_in["batch"]),
+            "same": F.bool_and(is_in["batch"] & is_in["stream"]),
         },
         "different",
     )

@@ -106,10 +106,10 @@ def sorted_orders(orders: DataFrame) -> DataFrame:
     return number_rows(orders, [*newest_first(), F.asc_nulls_last("ingested_at")])
 
 
-def daily_totals(orders: DataFrame) -> DataFrame:
-    """Order count and revenue of each date that has sales."""
+def daily_totals(orders: DataFrame, *other_figures: Column) -> DataFrame:
+    """Order count, revenue and any other aggregates of each date that has sales."""
     by_date = orders.groupBy(date_of("sold_at").alias("order_date"))
-    return by_date.agg(F.count("*").alias("order_count"), revenue().alias("daily_revenue"))
+    return by_date.agg(F.count("*").alias("order_count"), revenue().alias("daily_revenue"), *other_figures)
 
 
 def daily_orders(orders: DataFrame, as_of: datetime, days: int = 7) -> DataFrame:
@@ -117,27 +117,33 @@ def daily_orders(orders: DataFrame, as_of: datetime, days: int = 7) -> DataFrame
     return daily_totals(orders.where(in_last_days("sold_at", days, as_of)))
 
 
-def with_category(rows: DataFrame, inventory: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+def with_category(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add the product's category; a missing product or category reads as ``unknown``, so no row is lost."""
     categories = inventory.select("product_id", "category")
-    return lookup(rows, categories, "product_id", "left", origin).fillna({"category": UNKNOWN})
+    return lookup(rows, categories, "product_id", "left").fillna({"category": UNKNOWN})
 
 
 def category_channel_revenue(orders: DataFrame, customers: DataFrame, inventory: DataFrame) -> DataFrame:
     """The headline figures by category and channel, by each alone and in total. A summed-over column shows ``ALL``."""
-    # The cube copies each of its input rows twelve times, so repeat purchases are summed first.
-    pairs = orders.groupBy("customer_id", "product_id").agg(F.count("*").alias("orders"), revenue().alias("revenue"))
     channels = customers.select("customer_id", "channel")
-    labelled = lookup(with_category(pairs, inventory, origin=orders), channels, "customer_id", "left", origin=orders)
-    cube = labelled.fillna({"channel": UNKNOWN}).cube("category", "channel")
-    figures = cube.agg(
-        F.get(F.lit(["both", "category", "channel", "total"]), F.grouping_id().cast("int")).alias("level"),
+    # A cube multiplies its input, and two distinct counts would triple it again. So the orders are first reduced to
+    # one row per customer and category, and to one per product and channel, and each gets a cube of its own.
+    by_customer = with_category(orders.select("customer_id", "product_id", "quantity", "unit_price"), inventory)
+    by_customer = by_customer.groupBy("customer_id", "category")
+    by_customer = by_customer.agg(F.count("*").alias("orders"), revenue().alias("revenue"))
+    by_product = lookup(orders.select("customer_id", "product_id"), channels, "customer_id", "left")
+    by_product = by_product.select("product_id", "channel").distinct()
+
+    buying = _category_channel_cube(
+        by_customer.join(channels, "customer_id", "left"),
         F.sum("orders").alias("order_count"),
         F.sum("revenue").alias("revenue"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
     )
-    return figures.fillna("ALL", ["category", "channel"]).select("level", *figures.drop("level").columns)
+    selling = _category_channel_cube(
+        by_product.join(inventory, "product_id", "left"), F.count_distinct("product_id").alias("unique_products")
+    )
+    return buying.join(selling, ["level", "category", "channel"])
 
 
 def top_products_per_category(orders: DataFrame, inventory: DataFrame, limit: int = 5) -> DataFrame:
@@ -184,6 +190,12 @@ def stock_cover(orders: DataFrame, inventory: DataFrame, as_of: datetime) -> Dat
     return stocked.withColumns({"status": status, "days_of_cover": cover})
 
 
+def _category_channel_cube(rows: DataFrame, *figures: Column) -> DataFrame:
+    axes = ["category", "channel"]
+    level = F.get(F.lit(["both", *axes, "total"]), F.grouping_id().cast("int")).alias("level")
+    return rows.fillna(UNKNOWN, axes).cube(*axes).agg(level, *figures).fillna("ALL", axes)
+
+
 def _newest_named(orders: DataFrame, customers: DataFrame, inventory: DataFrame, limit: int) -> DataFrame:
     named = wide_orders(orders, customers, inventory).drop("city", "channel", "category")
     return top_rows(named, newest_first(), limit)

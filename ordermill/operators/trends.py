@@ -49,10 +49,9 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
 
 def late_arrivals(orders: DataFrame) -> DataFrame:
     """For each ingestion date, how late its orders came and how much revenue they added to how many sale dates."""
-    delay = F.col("ingested_at") - F.col("sold_at")
     bounds = {name: F.make_dt_interval(secs=F.lit(int(bound.total_seconds()))) for name, bound in LATENESS.items()}
-    lateness = first_label({name: delay < bound for name, bound in bounds.items()}, "older")
-    ingested = orders.where(F.isnotnull("ingested_at"))
+    lateness = first_label({name: F.col("delay") < bound for name, bound in bounds.items()}, "older")
+    ingested = orders.where(F.isnotnull("ingested_at")).withColumn("delay", F.col("ingested_at") - F.col("sold_at"))
     return ingested.groupBy(date_of("ingested_at").alias("ingest_date"), lateness.alias("lateness")).agg(
         F.count("*").alias("order_count"),
         revenue().alias("revenue"),

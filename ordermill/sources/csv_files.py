@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from ordermill.functions.times import iso_text
 from ordermill.operators.csv_records import DIALECT
-from ordermill.operators.frames import measured
+from ordermill.operators.frames import materialize, measured
 from ordermill.schemas import LINES, TEXT, TIME, field, layout
 from ordermill.sources.files import FileSystem, file_stream
 
@@ -52,7 +52,8 @@ class CsvFolder:
     path: str
 
     def read(self) -> DataFrame:
-        return numbered(_located(self.spark.read.text(self.path)))
+        # Stored, because Spark may cut the files into other blocks for a later action if executors come or go.
+        return _with_line_no(materialize(_with_read_no(_located(self.spark.read.text(self.path))), "lines"))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the folder, oldest file first. Pass each micro-batch through ``numbered``."""
@@ -60,13 +61,16 @@ class CsvFolder:
 
 
 def numbered(lines: DataFrame) -> DataFrame:
-    """Give lines straight from a ``CsvFolder`` their ``line_no``; lines that have one pass through.
+    """Give a micro-batch of a ``CsvFolder`` its ``line_no``; lines that have one pass through."""
+    return lines if "line_no" in lines.columns else _with_line_no(_with_read_no(lines))
 
-    A large file is read in blocks by many tasks. Each numbers its own lines, and only the blocks' sizes are shuffled.
-    """
-    if "line_no" in lines.columns:
-        return lines
-    lines = lines.withColumn("read_no", F.monotonically_increasing_id())
+
+def _with_read_no(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("read_no", F.monotonically_increasing_id())
+
+
+def _with_line_no(lines: DataFrame) -> DataFrame:
+    """Many tasks read a large file in blocks. Each numbers its own lines, and only the blocks' sizes are shuffled."""
     blocks = lines.groupBy("file_name", "block_start").agg(F.max("read_no").alias("last"), F.count("*").alias("size"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block_start"))
     shifts = blocks.select("file_name", "block_start", (lines_so_far - F.col("last")).alias("shift"))

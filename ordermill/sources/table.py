@@ -10,12 +10,15 @@ Rows are written to a hidden folder, which is then renamed into place::
             _changes/set-<number>-<token>/    upserts that are not folded in yet
 
 A token names the work behind a write, such as a micro-batch or a delivery. A write whose token the table already holds
-is skipped. This needs a file system that renames folders atomically, and one job at a time that rewrites a table.
+is skipped. This needs a file system that renames folders atomically, and one job at a time that changes a table;
+only appends may run side by side.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,12 +35,15 @@ from ordermill.sources.files import FileSystem
 class Table:
     """A stored table that can be appended to and replaced. One that was never written reads as empty."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, sparse: bool = False) -> None:
+        """Pass ``sparse`` if writes pick a few rows from many tasks; they are then gathered into few files."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self._files = FileSystem(spark, path)
+        self._sparse = sparse
         self._own_versions: list[str] = []
+        self._expected_writes: list[str] | None = None
 
     def location(self) -> str | None:
         """The folder of the current version, or None if the table does not exist."""
@@ -68,30 +74,51 @@ class Table:
             return False
         if not re.fullmatch(r"\w+", token):
             raise ValueError(f"a token consists of letters, digits and underscores: {token!r}")
-        return bool(self._files.glob(f"{self.path}/v*/{{base,load-*,_changes/set-*}}-{token}"))
+        return bool(self._writes(token))
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, leaving the existing files alone."""
-        if not self.holds(token):
-            staged = self._stage(rows, self.schema)
+        if self.holds(token):
+            return
+        with self._staged(rows, self.schema) as staged:
             version = self.create()
             number = len(self._files.glob(f"{version}/load-*")) + 1
             self._files.rename(staged, f"{version}/load-{number:09d}-{token or uuid4().hex}")
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Begin a new version with these rows, which may be derived from the current one."""
-        if not self.holds(token):
-            staged = self._stage(rows, self.schema, subfolder=f"base-{token or uuid4().hex}")
+        if self.holds(token):
+            return
+        with self._staged(rows, self.schema, subfolder=f"base-{token or uuid4().hex}") as staged:
+            if self._expected_writes is not None and self._writes() != self._expected_writes:
+                raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and try again")
             version = self._next_version()
             self._files.rename(staged, version)
-            self._own_versions.append(version)
-            self._drop_own_stale_version()
-
-    def _stage(self, rows: DataFrame, schema: StructType, subfolder: str = "") -> str:
+        self._own_versions.append(version)
+        self._drop_own_stale_version()
+
+    @contextmanager
+    def rewriting(self) -> Iterator[DataFrame]:
+        """Read the rows for a rewrite. If another job writes meanwhile, ``replace`` fails rather than lose its rows."""
+        self._expected_writes = self._writes()
+        try:
+            yield self.read()
+        finally:
+            self._expected_writes = None
+
+    def _writes(self, token: str = "*") -> list[str]:
+        return self._files.glob(f"{self.path}/v*/{{base,load-*,_changes/set-*}}-{token}")
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, schema: StructType, subfolder: str = "") -> Iterator[str]:
+        """Write rows to a new hidden folder, and remove it again unless the caller renames it."""
         staged = f"{self.path}/_staging/{uuid4().hex}"
-        typed = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
-        rows.selectExpr(*typed).write.parquet(f"{staged}/{subfolder}")
-        return staged
+        typed = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema])
+        try:
+            (typed.hint("rebalance") if self._sparse else typed).write.parquet(f"{staged}/{subfolder}")
+            yield staged
+        finally:
+            self._files.remove(staged)
 
     def _scan(self, *folders: str | None) -> DataFrame:
         rows = self.spark.read.schema(self.schema).parquet(*filter(None, folders), recursiveFileLookup=True)
@@ -161,8 +188,8 @@ class KeyedTable(Table):
             deletes = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
         number = len(self._change_sets(version)) + 1
-        staged = self._stage(changes.withColumn("_set_no", F.lit(number)), self._change_schema)
-        self._files.rename(staged, f"{version}/_changes/set-{number:09d}-{token or uuid4().hex}")
+        with self._staged(changes.withColumn("_set_no", F.lit(number)), self._change_schema) as staged:
+            self._files.rename(staged, f"{version}/_changes/set-{number:09d}-{token or uuid4().hex}")
         worth_folding = max(self.FOLD_AT_SHARE * self._files.size(version), self.FOLD_FROM_BYTES)
         if number >= self.FOLD_AT_SETS or self._files.size(f"{version}/_changes") >= worth_folding:
             self.fold()
@@ -170,7 +197,8 @@ class KeyedTable(Table):
     def fold(self) -> None:
         """Rewrite the table with its pending changes, so that readers of the plain files see them too."""
         if self._change_sets(self.location()):
-            self.replace(self.read())
+            with self.rewriting() as rows:
+                self.replace(rows)
 
     def _change_sets(self, version: str | None) -> list[str]:
         return self._files.glob(f"{version}/_changes/set-*") if version else []

@@ -20,8 +20,11 @@ Start = Literal["earliest", "latest"] | Mapping[int, int]
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
 
-    def publish(self, messages: DataFrame, order_by: list[str], token: str | None = None) -> None:
-        """Send ``msg_key``, ``msg_value`` and ``published_at``. Equal keys share a partition, in ``order_by`` order."""
+    def arrange(self, rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+        """Lay rows out so that the messages made from those of one key are published in this order."""
+
+    def publish(self, messages: DataFrame, token: str | None = None) -> None:
+        """Send ``msg_key``, ``msg_value`` and ``published_at``. Equal keys go to the same partition."""
 
     def resolve(self, start: Start) -> Start:
         """Pin down what ``start`` means now. A partition that given offsets leave out starts at its end."""
@@ -43,14 +46,14 @@ class FileTopic:
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def publish(self, messages: DataFrame, order_by: list[str], token: str | None = None) -> None:
-        """Append messages exactly once per token.
+    @staticmethod
+    def arrange(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+        """Sort in ranges, whatever the key, so that neither the few partitions nor a busy key limit the parallelism."""
+        return rows.orderBy(*order_by)
 
-        Offsets rise in ``order_by`` order but have gaps, so that every task numbers its own range of the messages.
-        Neither the few partitions nor a busy key limit the parallelism.
-        """
-        ordered = messages.orderBy(*order_by) if order_by else messages
-        placed = ordered.withColumn("topic_offset", F.monotonically_increasing_id() + self._next_offset())
+    def publish(self, messages: DataFrame, token: str | None = None) -> None:
+        """Append messages exactly once per token. Offsets have gaps, so that every task numbers its own messages."""
+        placed = messages.withColumn("topic_offset", F.monotonically_increasing_id() + self._next_offset())
         routing_key = F.coalesce("msg_key", F.col("topic_offset").cast("string"))
         self.log.append(placed.withColumn("topic_partition", F.pmod(F.hash(routing_key), self.partitions)), token)
 
@@ -97,9 +100,15 @@ class KafkaTopic:
     # Kafka's marker for the end of a partition.
     END = -1
 
-    def publish(self, messages: DataFrame, order_by: list[str], token: str | None = None) -> None:
+    @staticmethod
+    def arrange(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
+        """Give each key to one task, because a broker keeps order only among the records of one sender."""
+        sender = F.coalesce(F.col(key).cast("string"), F.xxhash64(*order_by).cast("string"))
+        return rows.repartition(sender).sortWithinPartitions(*order_by)
+
+    def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send messages at least once; the merge task ignores what a retry sends again."""
-        self.to_records(messages, order_by).write.format("kafka").options(**self.write_options()).save()
+        self.to_records(messages).write.format("kafka").options(**self.write_options()).save()
 
     def resolve(self, start: Start) -> Start:
         return start if isinstance(start, str) else {**dict.fromkeys(range(self.partitions), self.END), **start}
@@ -120,11 +129,8 @@ class KafkaTopic:
         return {"subscribe": self.name, "startingOffsets": starting, **rate, **split, **self._connection()}
 
     @staticmethod
-    def to_records(messages: DataFrame, order_by: list[str]) -> DataFrame:
-        """Messages as the Kafka sink takes them. A broker keeps order only among one sender's records."""
-        if order_by:
-            sender = F.coalesce("msg_key", F.xxhash64(*order_by).cast("string"))
-            messages = messages.repartition(sender).sortWithinPartitions(*order_by)
+    def to_records(messages: DataFrame) -> DataFrame:
+        """Messages as the Kafka sink takes them."""
         return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
     @staticmethod

@@ -56,7 +56,7 @@ class Warehouse:
 
     def quarantine(self, name: str, schema: StructType) -> Table:
         """A table for rows that a job set aside, each with its ``reason``."""
-        return self.table(f"quarantine/{name}", layout(*schema, field("reason", TEXT)))
+        return Table(self.spark, f"{self.root}/quarantine/{name}", layout(*schema, field("reason", TEXT)), sparse=True)
 
     def checkpoint(self, job_name: str) -> str:
         """The folder in which a streaming job keeps its position."""

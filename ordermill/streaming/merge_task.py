@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
-from ordermill.jobs.run_history import recorded_run
 from ordermill.operators.checks import MERGE_TASK
 from ordermill.operators.events import ARRIVAL_ORDER, inserted_events, screen_events, usable_orders
 from ordermill.operators.frames import persisted
@@ -19,6 +18,7 @@ from ordermill.operators.merge import near_keys, new_rows
 from ordermill.sources.dataset import Source
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
+from ordermill.streaming.run_history import recorded_run
 
 
 class MergeTask(StreamJob):

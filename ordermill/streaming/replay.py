@@ -39,7 +39,8 @@ class Replay(StreamJob):
     def process(self, batch: DataFrame, token: str) -> None:
         is_sound = F.isnull("reason")
         with persisted(parse_lines(numbered(batch), ORDER_RECORD)) as records:
-            self.topic.publish(encode_orders(records.where(is_sound), self.warehouse.clock()), LINE_ORDER, token)
+            in_order = self.topic.arrange(records.where(is_sound), "id", LINE_ORDER)
+            self.topic.publish(encode_orders(in_order, self.warehouse.clock()), token)
             self.warehouse.rejected_lines.append(records.where(~is_sound).withColumn("entity", F.lit("orders")), token)
             counts = records.agg(F.count_if(is_sound).alias("sent"), F.count_if(~is_sound).alias("failed"))
             self.batches.append(counts.withColumn("batch", F.lit(token)), token)

@@ -8,7 +8,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.schemas import LONG, MESSAGES, TEXT, field, layout
 from ordermill.session import work_folder
@@ -48,6 +47,16 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, notes):
     with crash_before_commit("notes"):
         table.append(notes((3, "c")))
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
+    assert not list(Path(table.path).glob("_staging/*/*.parquet"))
+
+
+def test_a_rewrite_does_not_swallow_rows_that_another_job_appends(warehouse, notes):
+    table = warehouse.table("notes", NOTES)
+    table.append(notes((1, "a")))
+    with table.rewriting() as rows, pytest.raises(RuntimeError, match="during its rewrite"):
+        warehouse.table("notes", NOTES).append(notes((2, "b")))
+        table.replace(rows)
+    assert bag(table.read()) == bag([(1, "a"), (2, "b")])
 
 
 def test_a_table_removes_only_stale_versions_that_it_wrote_itself(warehouse, notes):
@@ -121,7 +130,7 @@ def test_a_topic_keeps_each_keys_messages_in_one_partition_and_in_order(spark, w
             "binary(string(id)) AS msg_value",
             "localtimestamp() AS published_at",
         )
-        warehouse.topic.publish(messages, ["id"])
+        warehouse.topic.publish(warehouse.topic.arrange(messages, "msg_key", ["id"]))
 
     published = warehouse.topic.read().orderBy("topic_offset").collect()
     assert [int(row.msg_value) for row in published] == list(range(600))
@@ -151,7 +160,7 @@ def test_kafka_records_and_messages_convert_both_ways(spark):
     messages = KafkaTopic.from_records(records)
     assert messages.dtypes == [(column.name, column.dataType.simpleString()) for column in MESSAGES]
     assert bag(messages) == bag([(2, 5, "7", b"{}", NOW.replace(microsecond=123))])
-    assert bag(KafkaTopic.to_records(messages, ["topic_offset"])) == bag([("7", b"{}")])
+    assert bag(KafkaTopic.to_records(KafkaTopic.arrange(messages, "msg_key", ["topic_offset"]))) == bag([("7", b"{}")])
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
