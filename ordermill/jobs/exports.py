@@ -14,12 +14,10 @@ from ordermill.functions.times import time_literal
 from ordermill.operators import generate
 from ordermill.operators.events import encode_orders
 from ordermill.operators.frames import concurrently, spread, stack
-from ordermill.schemas import CUSTOMERS_CSV, INVENTORY_CSV, ORDER_RECORD
+from ordermill.schemas import CSV_RECORDS, ORDER_RECORD
 from ordermill.sources.csv_files import read_csv, read_header, write_csv
 from ordermill.sources.topics import Topic
 
-SEED_FILES = {"customers": CUSTOMERS_CSV, "inventory": INVENTORY_CSV, "orders": ORDER_RECORD}
-
 
 def export_orders(orders: DataFrame, output: str) -> str:
     """Write typed orders as CSV files that the replay can read, and return their folder under ``output``."""
@@ -55,14 +53,14 @@ def audit_seed(spark: SparkSession, output: str) -> DataFrame:
     A record is bad if it has an empty field. An order is also bad unless it names an exported customer and product,
     carries that product's price, and has a quantity and a time that the generator can draw.
     """
-    tables = {entity: read_csv(spark, f"{output}/{entity}", schema) for entity, schema in SEED_FILES.items()}
+    tables = {entity: read_csv(spark, f"{output}/{entity}", schema) for entity, schema in CSV_RECORDS.items()}
     buyers = tables["customers"].select("customer_id", F.lit(True).alias("has_customer")).distinct()
     prices = tables["inventory"].select("product_id", "unit_price", F.lit(True).alias("has_price")).distinct()
     with_buyers = tables["orders"].join(buyers, "customer_id", "left")
     tables["orders"] = with_buyers.join(prices, ["product_id", "unit_price"], "left")
 
     def audit(entity: str) -> DataFrame:
-        key, *others = SEED_FILES[entity].names
+        key, *others = CSV_RECORDS[entity].names
         rules = [F.isnotnull(name) for name in (key, *others)] + (_order_rules() if entity == "orders" else [])
         return tables[entity].agg(
             F.lit(entity).alias("entity"),
@@ -74,7 +72,7 @@ def audit_seed(spark: SparkSession, output: str) -> DataFrame:
             (F.count("*") - F.count_if(reduce(and_, rules))).alias("bad_records"),
         )
 
-    return stack(map(audit, SEED_FILES))
+    return stack(map(audit, CSV_RECORDS))
 
 
 def _order_rules() -> list[Column]:

@@ -40,7 +40,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     for column in schema:
         text = F.col(f"fields.{column.name}")
         if column.dataType != TEXT:
-            unreadable[column.name] = F.isnull(column.name) & (F.trim(text) != "")
+            # In an optional column, only a truly empty field may stand for the null that would replace a stored value.
+            is_filled = text.isNotNull() if column.nullable else F.trim(text) != ""
+            unreadable[column.name] = F.isnull(column.name) & is_filled
         values[column.name] = parse_field(text, column.dataType)
     reason = F.when(F.isnull("fields"), "field_count").otherwise(_prefixed("unreadable", all_labels(unreadable)))
     return compute_once(split, values).select(*lines.columns, *schema.names, "is_short", reason.alias("reason"))

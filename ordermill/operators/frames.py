@@ -45,9 +45,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are known to be within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the rows, or each of several even parts, are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= parts * rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:

@@ -52,10 +52,14 @@ def lookup(
 
     hot_keys = frequent_values(rows if origin is None else origin, key, _HOT_SHARE).collect()
     is_hot = F.col(key).isin([hot.item for hot in hot_keys])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several salts per partition, since hashing them fills the partitions unevenly.
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The input partition parts identical rows; unlike a random number, it is the same when a task is retried.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salts = 4 * partitions
+    # Made from another column and the input partition: unlike a random number, it is the same when a task is retried.
+    salt = F.pmod(F.hash(*rows.drop(key).columns[:1], F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    if fits_broadcast(table, partitions):
+        # Each task's share of the table fits in memory, which spares sorting the rows.
+        copies = copies.hint("shuffle_hash")
     return salted.join(copies, [key, "_salt"], how).drop("_salt")

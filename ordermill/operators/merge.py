@@ -17,17 +17,13 @@ from ordermill.operators.joins import lookup
 
 
 def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """The source rows whose key the target lacks. Only the target's key column is read.
+    """The source rows whose key the target lacks. Only the target's key column is read."""
+    return source.join(_known_keys(target, source, key), key, "left_anti").select(*source.columns)
 
-    An anti join can broadcast only its right side, so a large target is first reduced to the keys that the source has.
-    """
-    known = target.select(key)
-    if not fits_broadcast(known):
-        offered = source.select(key)
-        known = known.distinct().join(offered, key, "left_semi")
-        # Spark does not see that these are no more than the offered keys.
-        known = F.broadcast(known) if fits_broadcast(offered) else known
-    return source.join(known, key, "left_anti").select(*source.columns)
+
+def known_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The source rows that are not among the ``new_rows``."""
+    return source.join(_known_keys(target, source, key), key, "left_semi").select(*source.columns)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -59,3 +55,13 @@ def near_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
         return target
     ranges = source.groupBy(F.length(key)).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
     return target.where(reduce(or_, [F.col(key).between(span.low, span.high) for span in ranges], F.lit(False)))
+
+
+def _known_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Anti and semi joins can broadcast only their right side, so a large target is cut down to the source's keys."""
+    held, offered = target.select(key), source.select(key)
+    if fits_broadcast(held):
+        return held
+    known = held.distinct().join(offered, key, "left_semi")
+    # Spark does not see that these are no more than the offered keys.
+    return F.broadcast(known) if fits_broadcast(offered) else known

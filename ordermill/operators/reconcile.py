@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import first_label
 from ordermill.functions.money import line_total
 from ordermill.operators.events import ARRIVAL_ORDER, ORDER_COLUMNS, screen_events, usable_orders
-from ordermill.operators.frames import labelled, materialize, stack
+from ordermill.operators.frames import labelled, materialize, measured, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key
+from ordermill.operators.merge import known_rows
 from ordermill.schemas import ORDER_VALUES
 
 POSITION = ["topic_partition", "topic_offset"]
@@ -18,9 +19,8 @@ POSITION = ["topic_partition", "topic_offset"]
 
 def landings(events: DataFrame) -> DataFrame:
     """The topic position and landing time of each raw row that came from the topic."""
-    return events.select("source_partition", "source_offset", "created_at").toDF(*POSITION, "created_at").dropna(
-        subset=POSITION
-    )
+    placed = events.select("source_partition", "source_offset", "created_at").toDF(*POSITION, "created_at")
+    return placed.dropna(subset=POSITION)
 
 
 def topic_against_raw(messages: DataFrame, events: DataFrame) -> DataFrame:
@@ -63,6 +63,20 @@ def raw_against_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     return compared.select("order_id", "raw_rows", "prod_rows", status)
 
 
+def ignored_changes(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each stored order, the usable deletions, edits and resends in a change feed, which no insert will apply."""
+    is_insert, is_update = F.col("change_action") == "INSERT", F.col("is_update")
+    kinds = {
+        "deletions": (F.col("change_action") == "DELETE") & ~is_update,
+        "edits": is_insert & is_update,
+        "resends": is_insert & ~is_update,
+    }
+    usable = usable_orders(screen_events(changes), "change_action", "is_update")
+    counts = usable.groupBy("order_id").agg(*[F.count_if(holds).alias(kind) for kind, holds in kinds.items()])
+    counts = measured(counts.where(F.greatest(*kinds) > 0), "changed-orders")
+    return known_rows(orders, counts, "order_id")
+
+
 def batch_against_stream(analytics: DataFrame, orders: DataFrame) -> DataFrame:
     """By month of sale, the orders that only one load path has or that both hold alike or differently.
 

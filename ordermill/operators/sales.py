@@ -74,7 +74,7 @@ def wide_orders(orders: DataFrame, customers: DataFrame, inventory: DataFrame) -
     buyers = customers.select("customer_id", F.col("name").alias("customer_name"), "city", "channel")
     products = inventory.select("product_id", "product_name", "category")
     sale = ["quantity", "unit_price", "sold_at", line_total().alias("total_amount")]
-    joined = lookup(lookup(orders.drop("ingested_at"), products, "product_id"), buyers, "customer_id", origin=orders)
+    joined = lookup(lookup(orders, buyers, "customer_id"), products, "product_id", origin=orders)
     return joined.select("order_id", *buyers.columns, *products.columns, *sale)
 
 

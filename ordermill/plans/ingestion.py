@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ordermill.jobs import chain
 from ordermill.jobs.exports import backfill_topic
 from ordermill.operators import documents, events
-from ordermill.operators.csv_records import LINE_ORDER, parse_lines
+from ordermill.operators.csv_records import LINE_ORDER, enforce_constraints, parse_lines
 from ordermill.operators.events import ORDER_COLUMNS
-from ordermill.operators.frames import labelled
+from ordermill.operators.frames import labelled, stack
 from ordermill.operators.reconcile import POSITION
 from ordermill.plans.trial import EXPORTED_AT, exported_topic, trial_warehouse
-from ordermill.schemas import EVENTS, MESSAGES, ORDER_RECORD, layout
+from ordermill.schemas import CSV_RECORDS, EVENTS, LINES, MESSAGES, ORDER_RECORD, layout
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.consumer import Consumer, group_offsets
@@ -29,6 +29,16 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*LINE_ORDER, *ORDER_RECORD.names, F.isnotnull("reason").alias("is_malformed"))
 
 
+def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of all delivered CSV files: the lines that would not reach their table, each with its reason."""
+    data = Dataset(spark, data_dir)
+    records = stack(
+        enforce_constraints(parse_lines(data.delivered_lines(entity).read(), record), record)
+        for entity, record in CSV_RECORDS.items()
+    )
+    return records.where(F.isnotnull("reason")).select("entity", *LINES.names, "reason")
+
+
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is on the topic after the order files have been replayed to it."""
     warehouse = trial_warehouse(spark)
@@ -88,6 +98,12 @@ def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("event_id", "layout", *ORDER_COLUMNS, "bad_fields")
 
 
+def unusable_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw events that the merge task would set aside, each with its reason."""
+    screened = events.screen_events(Dataset(spark, data_dir)["orders_events"])
+    return screened.where(F.isnotnull("reason")).select(*EVENTS.names, "reason")
+
+
 def stream_merge(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The orders table after the merge task has consumed the whole raw table."""
     warehouse = _with_exported_orders(spark, data_dir, as_of)

@@ -1,5 +1,7 @@
 """The results of ``ordermill.plans.ingestion`` in DuckDB's SQL."""
 
+from collections.abc import Callable
+
 from ordermill.plans.common_sql import (
     ARRIVAL,
     ARRIVAL_REVERSED,
@@ -53,6 +55,67 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ARRIVAL}) = 1"""
 CSV_SCAN = f"""WITH {_ORDER_LINES}
 SELECT file_name, line_no, order_id AS id, {ORDER_VALUES}, is_malformed FROM order_lines"""
 
+
+def _rejected_lines(entity: str, field_counts: str, unreadable: dict[str, str], broken: dict[str, str]) -> str:
+    def listed(kind: str, conditions: dict[str, str]) -> str:
+        names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in conditions.items())
+        return f"'{kind}:' || nullif(concat_ws(',', {names}), '')"
+
+    return f"""SELECT entity, file_name, line_no, line_text,
+        coalesce(if(len(f) IN ({field_counts}), NULL, 'field_count'), {listed("unreadable", unreadable)},
+            {listed("constraint", broken)}) AS reason
+    FROM ({csv_fields(entity)}) WHERE reason IS NOT NULL"""
+
+
+def _unreadable(place: int, read: Callable[[str], str] = whole) -> str:
+    text = f"trim(f[{place}], ' ')"
+    return f"{text} <> '' AND ({read(text)}) IS NULL"
+
+
+def _blank(place: int) -> str:
+    return f"coalesce(trim(f[{place}], ' '), '') = ''"
+
+
+_ORDER_FIELDS = dict(id=whole, product_id=whole, customer_id=whole, quantity=whole, unit_price=amount, sold_at=iso_time)
+
+REJECTED_CSV_LINES = " UNION ALL ".join(
+    [
+        _rejected_lines(
+            "customers",
+            "5",
+            {"customer_id": _unreadable(1)},
+            {
+                "customer_id": _blank(1),
+                "name": "f[2] IS NULL OR length(f[2]) > 255",
+                "email": "f[3] IS NULL OR length(f[3]) > 255",
+                "city": "length(f[4]) > 255",
+                "channel": "length(f[5]) > 50",
+            },
+        ),
+        _rejected_lines(
+            "inventory",
+            "4, 5",
+            {
+                "product_id": _unreadable(1),
+                "unit_price": _unreadable(4, amount),
+                "stock_quantity": f"f[5] IS NOT NULL AND ({whole('f[5]')}) IS NULL",
+            },
+            {
+                "product_id": _blank(1),
+                "product_name": "f[2] IS NULL OR length(f[2]) > 255",
+                "category": "length(f[3]) > 100",
+                "unit_price": _blank(4),
+            },
+        ),
+        _rejected_lines(
+            "orders",
+            "6",
+            {name: _unreadable(place, read) for place, (name, read) in enumerate(_ORDER_FIELDS.items(), 1)},
+            {name: _blank(place) for place, name in enumerate(_ORDER_FIELDS, 1)},
+        ),
+    ]
+)
+
 # Without topic_partition, which depends on Spark's hash function.
 REPLAYED_MESSAGES = f"""WITH {_ORDER_LINES}
 SELECT order_id::TEXT AS msg_key, 'order_created' AS event_type, order_id, {ORDER_VALUES}
@@ -101,20 +164,28 @@ SELECT topic_partition, topic_offset, msg_key, if(reason IS NULL, 'landed', 'rej
     if(reason IS NULL, event_type, NULL) AS event_type
 FROM messages JOIN positions USING (topic_partition) WHERE topic_offset >= committed_offset"""
 
-PAYLOAD_EXTRACT = f"""WITH {PARSED_EVENTS}, records AS (
-    SELECT event_id,
+_EXTRACTED_EVENTS = f"""WITH {PARSED_EVENTS}, records AS (
+    SELECT *,
         CASE WHEN json_type(doc, '$.order') = 'OBJECT' THEN 'envelope'
              WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.order') IS NULL THEN 'flat'
              ELSE 'other' END AS layout,
         CASE layout WHEN 'envelope' THEN doc -> '$.order' WHEN 'flat' THEN doc END AS record
     FROM parsed
 )
-SELECT event_id, layout, {order_at("record", "$")},
+SELECT *, {order_at("record", "$")},
     concat_ws(',', if(order_id IS NULL, 'id', NULL), if(product_id IS NULL, 'product_id', NULL),
         if(customer_id IS NULL, 'customer_id', NULL), if(quantity IS NULL, 'quantity', NULL),
         if(unit_price IS NULL, 'unit_price', NULL), if(sold_at IS NULL, 'sold_at', NULL)) AS bad_fields
 FROM records"""
 
+PAYLOAD_EXTRACT = f"SELECT event_id, layout, order_id, {ORDER_VALUES}, bad_fields FROM ({_EXTRACTED_EVENTS})"
+
+UNUSABLE_EVENTS = f"""
+SELECT event_id, event_type, payload, created_at, source_partition, source_offset,
+    CASE layout WHEN 'other' THEN 'no_order' WHEN 'flat' THEN 'no_envelope' ELSE 'bad_fields:' || bad_fields END
+        AS reason
+FROM ({_EXTRACTED_EVENTS}) WHERE layout <> 'envelope' OR bad_fields <> ''"""
+
 STREAM_MERGE = f"WITH {USABLE_EVENTS} SELECT * FROM prod_orders UNION ALL BY NAME ({_NEW_ORDERS})"
 
 MERGE_CHANGE_FEED = f"""WITH parsed AS MATERIALIZED (

@@ -59,6 +59,11 @@ def reconcile_batch_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.batch_against_stream(*Dataset(spark, data_dir).read("orders_analytics", "prod_orders"))
 
 
+def ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored orders for which the change feed holds changes that the merge task will pass over."""
+    return reconcile.ignored_changes(*Dataset(spark, data_dir).read("orders_stream", "prod_orders"))
+
+
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every order in the raw log, with its time of validity."""
     return history.order_versions(Dataset(spark, data_dir)["orders_events"])

@@ -1,6 +1,16 @@
 """The results of ``ordermill.plans.monitoring`` in DuckDB's SQL."""
 
-from ordermill.plans.common_sql import ARRIVAL, ORDER_VALUES, PARSED_EVENTS, REVENUE, USABLE_EVENTS, iso_time, whole_at
+from ordermill.plans.common_sql import (
+    ARRIVAL,
+    ORDER_VALUES,
+    PARSED_EVENTS,
+    REVENUE,
+    USABLE,
+    USABLE_EVENTS,
+    document,
+    iso_time,
+    whole_at,
+)
 
 _JOURNEYS = f"""{PARSED_EVENTS}, journeys AS (
     SELECT order_id, min(created_at) AS created_at, min(ingested_at) AS ingested_at, count(sold_at) > 0 AS is_merged
@@ -121,6 +131,12 @@ FROM ({_PER_ORDER} FROM orders_analytics WHERE order_id IS NOT NULL GROUP BY ord
     FULL JOIN ({_PER_ORDER} FROM prod_orders GROUP BY order_id) stream USING (order_id)
 GROUP BY ALL"""
 
+IGNORED_CHANGES = f"""WITH parsed AS MATERIALIZED (SELECT *, {document("payload")} AS doc FROM orders_stream), {USABLE}
+SELECT order_id, count(*) FILTER (change_action = 'DELETE' AND NOT is_update) AS deletions,
+    count(*) FILTER (change_action = 'INSERT' AND is_update) AS edits,
+    count(*) FILTER (change_action = 'INSERT' AND NOT is_update) AS resends
+FROM usable SEMI JOIN prod_orders USING (order_id) GROUP BY order_id HAVING deletions + edits + resends > 0"""
+
 ORDER_VERSION_HISTORY = f"""WITH {USABLE_EVENTS}, marked AS (
     SELECT *, row_number() OVER arrival AS event_no,
         ({ORDER_VALUES}) IS DISTINCT FROM lag(({ORDER_VALUES})) OVER arrival AS opens

@@ -64,6 +64,7 @@ ORDER_VALUES = layout(
 )
 # An order as CSV files and JSON events carry it; tables call its key order_id.
 ORDER_RECORD = layout(field("id", LONG, required=True), *ORDER_VALUES)
+CSV_RECORDS = {"customers": CUSTOMERS_CSV, "inventory": INVENTORY_CSV, "orders": ORDER_RECORD}
 
 _AUDIT_TIMES = (field("created_at", TIME, default=NOW), field("updated_at", TIME, default=NOW))
 CUSTOMERS = layout(*CUSTOMERS_CSV, *_AUDIT_TIMES)

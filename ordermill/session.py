@@ -8,15 +8,27 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# For rows that are persisted only while a few writes use them.
+PERSIST_SETTINGS = {
+    # Compressing the payloads would take half as long again as parsing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets the rows shrink to as few partitions as they need, which keeps the written files few.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 SETTINGS = {
+    **PERSIST_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One product, customer or order id can hold a large share of the rows: split it even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Lets a persisted micro-batch shrink to as few partitions as it needs, which keeps its output files few.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming aggregates keep an entry per customer, which can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down jobs that build a plan per micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Without these, every streaming query gets a class loader of its own and compiles the same generated code again.

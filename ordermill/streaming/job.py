@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.frames import persisted
+from ordermill.session import PERSIST_SETTINGS
 from ordermill.sources.warehouse import Warehouse
 
 
@@ -71,6 +72,9 @@ class StreamJob(ABC):
         return self._query
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch belongs to the query's own copy of the session, so this leaves the caller's settings alone.
+        for name, value in PERSIST_SETTINGS.items():
+            batch.sparkSession.conf.set(name, value)
         # The query id lives in the checkpoint. A new checkpoint counts batches from 0 again, but under a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         token = f"{query_id.replace('-', '')}_{batch_id}"

@@ -18,7 +18,7 @@ from ordermill.jobs.dashboard import publish_snapshot
 from ordermill.jobs.validation import read_report, validate
 from ordermill.operators.checks import MERGE_TASK
 from ordermill.plans import loads_sql
-from ordermill.schemas import ANALYTICS, EVENTS, ORDERS, TASK_RUNS
+from ordermill.schemas import ANALYTICS, EVENTS, INVENTORY, LINES, ORDERS, TASK_RUNS
 from tests.awkward_tables import write_awkward
 from tests.builders import NOW, SOLD, at, bag, crash_before_commit, event, frame, order, payload
 from tests.compare import assert_matches_sql
@@ -63,6 +63,15 @@ def test_loading_csv_files_twice_equals_loading_them_once(warehouse, data):
     assert {row.reason.split(":")[0] for row in rejects.collect()} == {"field_count", "unreadable", "constraint"}
 
 
+def test_an_omitted_stock_is_kept_an_empty_one_cleared_and_a_blank_one_refused(spark, warehouse):
+    known = [(key, "Mug", None, Decimal(5), 7, SOLD, SOLD) for key in (1, 2, 3)]
+    warehouse.inventory.replace(frame(spark, INVENTORY, known))
+    texts = ["header", "1,Mug,,5", "2,Mug,,5,", "3,Mug,,5,  ", "4,Mug,,5"]
+    loads.load_inventory(warehouse, frame(spark, LINES, [("file", n, text) for n, text in enumerate(texts, 1)]))
+    expected = [(1, 7, SOLD, NOW), (2, None, SOLD, NOW), (3, 7, SOLD, SOLD), (4, 0, NOW, NOW)]
+    assert bag(warehouse.inventory.read(), "product_id", "stock_quantity", "created_at", "updated_at") == bag(expected)
+
+
 def test_fit_and_unfit_orders_add_up_to_the_input(warehouse, data):
     loads.screen_orders(warehouse, data["orders_analytics"])
     parts = [bag(table.read(), *ANALYTICS.names) for table in (warehouse.fit_orders, warehouse.unfit_orders)]
