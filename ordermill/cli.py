@@ -24,7 +24,7 @@ from ordermill.sources.csv_files import CsvFolder
 from ordermill.sources.topics import KafkaTopic, Topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.alerts import BurstWatch, LandingWatch, QualityWatch
-from ordermill.streaming.consumer import Consumer
+from ordermill.streaming.consumer import LANDING, Consumer
 from ordermill.streaming.figures import LiveDailyRevenue, LiveKpis, LiveTopProducts
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
@@ -46,7 +46,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one subcommand and return its exit code."""
     args = _parser().parse_args(argv)
     clock = (lambda: as_utc(args.as_of)) if args.as_of else utc_now
-    return args.command(Warehouse(spark or build_session(args.master), args.warehouse, clock), args) or 0
+    spark = spark or build_session(args.master, {"spark.log.level": args.log_level})
+    return args.command(Warehouse(spark, args.warehouse, clock), args) or 0
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -183,6 +184,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--warehouse", default="warehouse", help="the warehouse's root folder (default: %(default)s)")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to treat as now; UTC without a zone")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set one")
+    parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
     parser.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of the warehouse's own topic")
     parser.add_argument("--topic", default="orders_topic", help="the Kafka topic (default: %(default)s)")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: %(default)s)")
@@ -207,7 +209,7 @@ def _parser() -> ArgumentParser:
     add(load_extract, "the Parquet files")
     add(replay, "the CSV files", streams=True).add_argument("--max-files", type=int, help="most files per trigger")
     consuming = add(consume, streams=True)
-    consuming.add_argument("--group", default="landing", help="the consumer group (default: %(default)s)")
+    consuming.add_argument("--group", default=LANDING, help="the consumer group (default: %(default)s)")
     consuming.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for a new group")
     add(merge, streams=True).add_argument("--upsert", action="store_true", help="also update known orders")
     add(ingest, "the CSV files")

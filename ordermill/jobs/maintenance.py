@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import measured, persisted
+from ordermill.operators.frames import estimated_bytes, measured, persisted
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, rows_of_repeated_keys
-from ordermill.operators.profiles import storage_size
 from ordermill.schemas import EVENTS, LONG, ORDERS, field, layout
 from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
@@ -63,6 +62,6 @@ def compact_events(events: DataFrame, target: Table, file_bytes: int = 64 * 2**2
 
     ``events`` must be read straight from files, whose size decides how many files are written.
     """
-    file_count = max(1, math.ceil(storage_size(events).first().size_bytes / file_bytes))
+    file_count = max(1, math.ceil(estimated_bytes(events) / file_bytes))
     first = first_per_key(events, ["event_id"], [*ARRIVAL_ORDER, "event_type"], copies=F.count("*"))
     target.replace(first.repartition(file_count, "event_id").sortWithinPartitions("created_at"))

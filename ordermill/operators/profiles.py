@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.labels import first_label
 from ordermill.functions.times import seconds_between, time_literal
 from ordermill.operators import documents
-from ordermill.operators.frames import materialize
+from ordermill.operators.frames import materialize, side_by_side
 from ordermill.operators.ordering import Ordering, top_rows
 
 # The JSON type behind the first word of a variant's schema; any other word stands for a number.
@@ -40,13 +40,12 @@ def time_span(rows: DataFrame, time_column: str, as_of: datetime) -> DataFrame:
     return span.withColumn("age_seconds", seconds_between(F.col("latest_record"), time_literal(as_of)).cast("double"))
 
 
-def storage_size(scan: DataFrame) -> DataFrame:
-    """One row with the rows, data files and bytes of a table read straight from files. No column is decoded."""
-    files = scan.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    return files.agg(
-        F.zeroifnull(F.sum("count")).alias("row_count"),
-        F.count("*").alias("file_count"),
-        F.zeroifnull(F.sum("file_size")).alias("size_bytes"),
+def storage_size(rows: DataFrame, path: str) -> DataFrame:
+    """One row with the rows, data files and bytes of the table stored at a path. No column is decoded."""
+    files = rows.sparkSession.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return side_by_side(
+        rows.agg(F.count("*").alias("row_count")),
+        files.agg(F.count("*").alias("file_count"), F.zeroifnull(F.sum("length")).alias("size_bytes")),
     )
 
 

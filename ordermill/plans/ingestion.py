@@ -15,7 +15,7 @@ from ordermill.operators.events import ORDER_COLUMNS
 from ordermill.operators.frames import labelled, stack
 from ordermill.operators.reconcile import POSITION
 from ordermill.plans.trial import EXPORTED_AT, exported_topic, trial_warehouse
-from ordermill.schemas import CSV_RECORDS, EVENTS, LINES, MESSAGES, ORDER_RECORD, layout
+from ordermill.schemas import CSV_RECORDS, EVENTS, LINES, ORDER_RECORD
 from ordermill.sources.dataset import Dataset
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.consumer import Consumer, group_offsets
@@ -81,12 +81,10 @@ def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume(spark: SparkSession, data_dir: str, group: str = "archive") -> DataFrame:
     """What became of each message when a stopped consumer group went on from its commits."""
-    warehouse = trial_warehouse(spark)
     start = group_offsets(Dataset(spark, data_dir)["consumer_commits"], group)
-    archive = warehouse.table(f"raw/{group}_events", layout(*EVENTS, MESSAGES["msg_key"]))
-    consumer = Consumer(warehouse, exported_topic(spark, data_dir), group, start, raw=archive).drain()
+    consumer = Consumer(trial_warehouse(spark), exported_topic(spark, data_dir), group, start).drain()
     outcomes = {
-        "landed": archive.read().withColumnsRenamed(dict(zip(["source_partition", "source_offset"], POSITION))),
+        "landed": consumer.raw.read().withColumnsRenamed(dict(zip(["source_partition", "source_offset"], POSITION))),
         "rejected": consumer.rejects.read(),
     }
     return labelled("outcome", outcomes).select(*POSITION, "msg_key", "outcome", "event_type")

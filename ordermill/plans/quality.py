@@ -103,7 +103,7 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each warehouse table takes up in storage."""
     data = Dataset(spark, data_dir)
     names = ("orders_events", "prod_orders", "customers", "inventory", "orders_analytics")
-    return labelled("table_name", {name: profiles.storage_size(data[name]) for name in names})
+    return labelled("table_name", {name: profiles.storage_size(data[name], data.source(name).path) for name in names})
 
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:

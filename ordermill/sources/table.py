@@ -121,9 +121,10 @@ class Table:
             self._files.remove(staged)
 
     def _scan(self, *folders: str | None) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*filter(None, folders), recursiveFileLookup=True)
-        # Spark drops joins with a relation that it knows to be empty.
-        return rows if any(folders) else rows.limit(0)
+        if any(folders):
+            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        # The limit tells Spark that the table is empty, so that it drops joins with it.
+        return self.spark.range(0).select().to(self.schema.toNullable()).limit(0)
 
     def _next_version(self) -> str:
         current = self.location()

@@ -11,13 +11,16 @@ from ordermill.functions.times import time_literal
 from ordermill.operators.events import raw_rows, screen_messages
 from ordermill.operators.frames import persisted
 from ordermill.operators.monitoring import committed_positions
-from ordermill.schemas import COMMITS, LONG, MESSAGES, TEXT, field, layout
+from ordermill.schemas import COMMITS, EVENTS, LONG, MESSAGES, TEXT, field, layout
 from ordermill.sources.files import FileSystem
-from ordermill.sources.table import Table
 from ordermill.sources.topics import Start, Topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
 
+# The group that feeds the warehouse's raw table. Any other gets a raw table of its own, with the messages' keys.
+LANDING = "landing"
+
+_KEYED_EVENTS = layout(*EVENTS, MESSAGES["msg_key"])
 _COUNTS = ("received", "processed", "failed", "value_bytes")
 _BATCHES = layout(*COMMITS, field("batch", TEXT), *[field(name, LONG) for name in (*_COUNTS, "first_offset")])
 
@@ -37,19 +40,12 @@ class Consumer(StreamJob):
 
     interval = "5 seconds"
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        topic: Topic,
-        group: str = "landing",
-        start: Start = "earliest",
-        raw: Table | None = None,
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, topic: Topic, group: str = LANDING, start: Start = "earliest") -> None:
         super().__init__(warehouse, f"consumer-{group}")
         self.topic = topic
         self.group = group
         self._start = start
-        self.raw = raw or warehouse.events
+        self.raw = warehouse.events if group == LANDING else warehouse.table(f"raw/{group}_copy", _KEYED_EVENTS)
         self.rejects = warehouse.quarantine(f"{group}_messages", MESSAGES)
         self.batches = warehouse.table(f"ops/{group}_batches", _BATCHES)
 

@@ -77,8 +77,9 @@ def test_a_group_starts_at_its_newest_commit_or_else_at_the_end_as_it_was_then(s
     publish(warehouse, message(1), message(2), message(7, partition=1))
     Consumer(warehouse, warehouse.topic, "archive", start).drain()
     publish(warehouse, message(8, partition=1), message(0, partition=2))
-    Consumer(warehouse, warehouse.topic, "archive", start).drain()
-    assert bag(warehouse.events.read(), "source_partition", "source_offset") == bag([(0, 2), (1, 8), (2, 0)])
+    archive = Consumer(warehouse, warehouse.topic, "archive", start).drain().raw
+    assert bag(archive.read(), "source_partition", "source_offset") == bag([(0, 2), (1, 8), (2, 0)])
+    assert warehouse.events.read().isEmpty()
 
 
 def test_stages_run_side_by_side_until_they_are_stopped(warehouse):

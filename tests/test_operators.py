@@ -17,9 +17,10 @@ from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, last_per_key
 from ordermill.operators.merge import near_keys, new_rows, upsert
 from ordermill.operators.ordering import number_rows, running_total
-from ordermill.schemas import CUSTOMERS, INVENTORY, ORDERS
+from ordermill.operators.profiles import payload_fields
+from ordermill.schemas import CUSTOMERS, EVENTS, INVENTORY, ORDERS
 from tests.awkward_tables import write_awkward
-from tests.builders import NOW, at, bag, frame, order
+from tests.builders import NOW, at, bag, event, frame, order
 
 PAIRS = "key long, value long"
 
@@ -94,6 +95,13 @@ def test_latest_orders_are_found_behind_any_number_of_newer_orphans(spark):
     assert bag(named, "position", "order_id") == bag([(1, 2), (2, 1)])
 
 
+def test_payload_members_are_found_at_any_depth(spark):
+    depth = 110
+    found = payload_fields(frame(spark, EVENTS, [event(1, '{"a":' * depth + "1" + "}" * depth)]))
+    expected = [(".".join("a" * level), "number" if level == depth else "object") for level in range(1, depth + 1)]
+    assert bag(found, "path", "json_type") == bag(expected)
+
+
 def lowest_reachable(nodes, edges) -> dict:
     lowest = {node: node for node in nodes}
     while any(lowest[a] != lowest[b] for a, b in edges):
