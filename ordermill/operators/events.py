@@ -60,7 +60,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     reason = first_label(
         {
             "empty": F.zeroifnull(F.length("msg_value")) == 0,
-            "not_utf8": ~F.is_valid_utf8(F.col("msg_value").cast("string")),
+            "not_utf8": F.isnull("document") & ~F.is_valid_utf8(F.col("msg_value").cast("string")),
             "not_json": F.isnull("document"),
             "not_object": ~documents.is_object(),
             "bad_event_type": ~F.coalesce(type_fits, documents.member("event_type").isNull()),

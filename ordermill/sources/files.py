@@ -41,6 +41,10 @@ class FileSystem:
         """The paths that match a pattern, in name order."""
         return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or [])
 
+    def count(self, pattern: str) -> int:
+        """How many paths match a pattern, without fetching them."""
+        return len(self._hadoop.globStatus(self._path(pattern)) or [])
+
     def size(self, path: str) -> int:
         """The bytes stored at or under a path."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()

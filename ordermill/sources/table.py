@@ -3,10 +3,10 @@
 Rows are written to a hidden folder, which is then renamed into place::
 
     orders/
-        v000001/                        superseded by a rewrite
-        v000002/                        the current version: plain Parquet for any reader
-            base-<token>/               the rewrite that began it
-            load-<number>-<token>/      one folder per append
+        v000001/                              superseded by a rewrite
+        v000002/                              the current version: plain Parquet for any reader
+            base-<token>/                     the rewrite that began it
+            load-<number>-<token>/            one folder per append
             _changes/set-<number>-<token>/    upserts that are not folded in yet
 
 A token names the work behind a write, such as a micro-batch or a delivery. A write whose token the table already holds
@@ -43,6 +43,7 @@ class Table:
         self._files = FileSystem(spark, path)
         self._sparse = sparse
         self._own_versions: list[str] = []
+        self._own_names: set[str] = set()
         self._expected_writes: list[str] | None = None
 
     def location(self) -> str | None:
@@ -52,7 +53,7 @@ class Table:
     def create(self) -> str:
         """Make the table if it is missing, and return its location."""
         if self.location() is None:
-            self._files.make_folder(self._next_version())
+            self._files.make_folder(self._version(1))
         return self.location()
 
     def read(self) -> DataFrame:
@@ -82,17 +83,19 @@ class Table:
             return
         with self._staged(rows, self.schema) as staged:
             version = self.create()
-            number = len(self._files.glob(f"{version}/load-*")) + 1
+            number = self._files.count(f"{version}/load-*") + 1
             self._files.rename(staged, f"{version}/load-{number:09d}-{token or uuid4().hex}")
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Begin a new version with these rows, which may be derived from the current one."""
         if self.holds(token):
             return
-        with self._staged(rows, self.schema, subfolder=f"base-{token or uuid4().hex}") as staged:
+        base = self._own_name("base", token)
+        with self._staged(rows, self.schema, subfolder=base) as staged:
             if self._expected_writes is not None and self._writes() != self._expected_writes:
                 raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and try again")
-            version = self._next_version()
+            current = self.location()
+            version = self._version(_version_number(current) + 1 if current else 1)
             self._files.rename(staged, version)
         self._own_versions.append(version)
         self._drop_own_stale_version()
@@ -126,9 +129,14 @@ class Table:
         # The limit tells Spark that the table is empty, so that it drops joins with it.
         return self.spark.range(0).select().to(self.schema.toNullable()).limit(0)
 
-    def _next_version(self) -> str:
-        current = self.location()
-        return f"{self.path}/v{(_version_number(current) if current else 0) + 1:06d}"
+    def _version(self, number: int) -> str:
+        return f"{self.path}/v{number:06d}"
+
+    def _own_name(self, kind: str, token: str | None) -> str:
+        """Name a folder that this object may remove again once its version is stale."""
+        name = f"{kind}-{token or uuid4().hex}"
+        self._own_names.add(name)
+        return name
 
     def _drop_own_stale_version(self) -> None:
         """Keep a job that rewrites a table in every batch from filling the disk.
@@ -138,18 +146,21 @@ class Table:
         """
         if len(self._own_versions) > 2:
             stale = self._own_versions.pop(0)
-            if len(self._files.glob(f"{stale}/[^_]*")) == 1:
+            names = {path.rpartition("/")[2] for path in self._files.glob(f"{stale}/{{[^_]*,_changes/*}}")}
+            if names <= self._own_names:
                 self._files.remove(stale)
+            self._own_names -= names
 
 
 class KeyedTable(Table):
     """A table that also takes updates and deletes by key.
 
     Rewriting a large table for every small batch would cost far more than the batch. So ``merge`` stores only the
-    changed rows, ``read`` applies them, and they are folded into a new version once they have grown.
+    changed rows, ``read`` applies them, and they are folded into a new version once they have grown to a share of
+    the table. Until then, every hundredth set of changes gathers those before it, so a read never opens more sets.
     """
 
-    FOLD_AT_SETS = 100
+    GATHER_EVERY = 100
     FOLD_AT_SHARE = 0.25
     FOLD_FROM_BYTES = 32 * 2**20
 
@@ -165,10 +176,7 @@ class KeyedTable(Table):
         rows, change_sets = self._scan(version), self._change_sets(version)
         if not change_sets:
             return rows
-        changes = self.spark.read.schema(self._change_schema).parquet(*change_sets)
-        if len(change_sets) > 1:
-            changes = last_per_key(changes, self.key, ["_set_no"])
-        rows, changes = rows.withColumn("_deleted", F.lit(False)), changes.drop("_set_no")
+        rows, changes = rows.withColumn("_deleted", F.lit(False)), self._net_changes(change_sets).drop("_set_no")
         merged = upsert_unique(rows, changes, self.key) if self._unique else upsert(rows, changes, *self.key)
         return merged.where(~F.col("_deleted")).drop("_deleted")
 
@@ -184,15 +192,18 @@ class KeyedTable(Table):
         if version is None:
             self.replace(rows, token)
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
+        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None:
             deletes = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(deletes, allowMissingColumns=True)
-        number = len(self._change_sets(version)) + 1
+        earlier = self._change_sets(version)
+        number = len(earlier) + 1
+        if number % self.GATHER_EVERY == 0:
+            changes = upsert_unique(self._net_changes(earlier).drop("_set_no"), changes, self.key)
         with self._staged(changes.withColumn("_set_no", F.lit(number)), self._change_schema) as staged:
-            self._files.rename(staged, f"{version}/_changes/set-{number:09d}-{token or uuid4().hex}")
+            self._files.rename(staged, f"{version}/_changes/{self._own_name(f'set-{number:09d}', token)}")
         worth_folding = max(self.FOLD_AT_SHARE * self._files.size(version), self.FOLD_FROM_BYTES)
-        if number >= self.FOLD_AT_SETS or self._files.size(f"{version}/_changes") >= worth_folding:
+        if self._files.size(f"{version}/_changes") >= worth_folding:
             self.fold()
 
     def fold(self) -> None:
@@ -204,6 +215,12 @@ class KeyedTable(Table):
     def _change_sets(self, version: str | None) -> list[str]:
         return self._files.glob(f"{version}/_changes/set-*") if version else []
 
+    def _net_changes(self, change_sets: list[str]) -> DataFrame:
+        """Each changed key's latest change."""
+        since_gathering = change_sets[-(len(change_sets) % self.GATHER_EVERY + 1) :]
+        changes = self.spark.read.schema(self._change_schema).parquet(*since_gathering)
+        return changes if len(since_gathering) == 1 else last_per_key(changes, self.key, ["_set_no"])
+
 
 def _version_number(folder: str) -> int:
     return int(folder.rpartition("/v")[2])

@@ -127,11 +127,13 @@ class LandingWatch(StreamJob):
         landed = sightings.select(*POSITION, "created_at").dropna().distinct()
         messages = sightings.where(F.isnotnull("published_at")).select(*_MESSAGE.names)
         unmatched = stack([_join_in_time(messages, landed, "left_anti"), landed.join(messages, POSITION, "left_anti")])
-        is_overdue = (_deadline() < time_literal(self.warehouse.clock())).eqNullSafe(True)
+        is_overdue = _deadline() < time_literal(self.warehouse.clock())
         with persisted(unmatched):
             disproved = _join_in_time(self._alerts.read(), landed, "left_semi")
             self._alerts.merge(unmatched.where(is_overdue).withColumn("deadline", _deadline()), token, disproved)
-            self._open.replace(unmatched.where(~is_overdue), token)
+            # What was stored decides, not the clock, which has moved on if this batch is a repeat.
+            alerted = self._alerts.read().select(*POSITION, "published_at")
+            self._open.replace(unmatched.join(alerted, alerted.columns, "left_anti"), token)
 
     def close(self) -> Self:
         """Once both streams have ended, also raise the alerts of the last messages, whose deadline is still ahead."""

@@ -6,13 +6,15 @@ are known.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
 from ordermill.operators.checks import MERGE_TASK
 from ordermill.operators.events import ARRIVAL_ORDER, inserted_events, screen_events, usable_orders
-from ordermill.operators.frames import persisted
+from ordermill.operators.frames import concurrently, persisted
 from ordermill.operators.keys import first_per_key, last_per_key
 from ordermill.operators.merge import near_keys, new_rows
 from ordermill.sources.dataset import Source
@@ -37,13 +39,16 @@ class MergeTask(StreamJob):
         return inserted_events(self.changes.read_stream())
 
     def process(self, batch: DataFrame, token: str) -> None:
+        rejects = self.warehouse.rejected_events
         with recorded_run(self.warehouse, MERGE_TASK) as run, persisted(screen_events(batch)) as screened:
             received, unusable = screened.agg(F.count("*"), F.count("reason")).first()
+            writes = []
             if unusable:
-                self.warehouse.rejected_events.append(screened.where(F.isnotnull("reason")), token)
+                writes.append(partial(rejects.append, screened.where(F.isnotnull("reason")), token))
             if received > unusable:
-                self.apply(usable_orders(screened), token)
-            if not received:
+                writes.append(partial(self.apply, usable_orders(screened), token))
+            concurrently(batch.sparkSession, writes)
+            if not writes:
                 run.state = "SKIPPED"
 
     def apply(self, arrivals: DataFrame, token: str) -> None:

@@ -105,3 +105,12 @@ def test_a_message_is_alerted_only_once_its_deadline_has_passed(spark, warehouse
     warehouse.events.append(frame(spark, EVENTS, [event(1, "{}", NOW + timedelta(minutes=5))]))
     alerts = LandingWatch(warehouse, warehouse.topic, warehouse.events).drain().read()
     assert bag(alerts, "topic_offset", "deadline") == bag([(2, NOW + timedelta(minutes=5))])
+
+
+def test_a_deadline_that_passes_between_a_crash_and_its_retry_is_not_missed(spark, warehouse):
+    warehouse.topic.log.append(frame(spark, MESSAGES, [message(1)]))
+    with crash_before_commit("open_landings"):
+        LandingWatch(warehouse, warehouse.topic, warehouse.events).drain()
+    warehouse.clock = lambda: NOW + timedelta(minutes=6)
+    alerts = LandingWatch(warehouse, warehouse.topic, warehouse.events).drain().close().read()
+    assert bag(alerts, "topic_offset") == bag([(1,)])

@@ -85,9 +85,21 @@ def test_small_merges_do_not_rewrite_the_table_until_they_are_folded(spark, ware
     assert plain.count() == 20_000
 
 
+def test_many_small_merges_are_gathered_without_rewriting_the_table(warehouse, notes):
+    table = warehouse.keyed_table("notes", NOTES, ["key"])
+    table.GATHER_EVERY = 3
+    table.replace(notes((0, "a"), (1, "a")))
+    table.merge(notes((2, "b")), deleted=notes((0, None)))
+    for note in "cde":
+        table.merge(notes((1, note)))
+    assert bag(table.read()) == bag([(1, "e"), (2, "b")])
+    assert versions(table) == ["v000001"]
+    assert len({Path(file).parent for file in table.read().inputFiles() if "_changes" in file}) == 2
+
+
 def test_changes_are_folded_in_once_they_pile_up(warehouse, notes):
     table = warehouse.keyed_table("notes", NOTES, ["key"])
-    table.FOLD_AT_SETS = 2
+    table.FOLD_FROM_BYTES = 0
     for key in range(3):
         table.merge(notes((key, "a")), token=f"batch_{key}")
     table.merge(notes((2, "repeated")), token="batch_2")
