@@ -187,6 +187,8 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--log-level", default="ERROR", help="Spark's log level (default: %(default)s)")
     parser.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of the warehouse's own topic")
     parser.add_argument("--topic", default="orders_topic", help="the Kafka topic (default: %(default)s)")
+    parser.add_argument("--partitions", type=int, default=3, help="the Kafka topic's partitions (default: %(default)s)")
+    parser.add_argument("--max-messages", type=int, help="most Kafka messages per micro-batch")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -229,7 +231,9 @@ def _parser() -> ArgumentParser:
 
 
 def _topic(warehouse: Warehouse, args: Namespace) -> Topic:
-    return KafkaTopic(warehouse.spark, args.kafka, args.topic) if args.kafka else warehouse.topic
+    if args.kafka:
+        return KafkaTopic(warehouse.spark, args.kafka, args.topic, args.partitions, args.max_messages)
+    return warehouse.topic
 
 
 def _run(job: StreamJob, args: Namespace) -> None:

@@ -26,7 +26,8 @@ class DailyRevenue:
     """Order count and revenue per sale date.
 
     Every write stamps its rows with the ingestion time up to which the table is then complete. The figures and that
-    mark change in one step, so no failure can make a refresh count an order twice.
+    mark change in one step, so no failure can make a refresh count an order twice. This suits an orders table that is
+    only added to, with rising ingestion times; after upserts or a repair, ``rebuild`` it.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:

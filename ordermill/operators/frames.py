@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ordermill.session import work_folder
 
+Result = TypeVar("Result")
+
 _SCAN_TASK_BYTES = 4 * 2**20
 _LEAST_TASK_BYTES = 128 * 2**10
 _MOST_SPREAD_TASKS = 16
@@ -67,7 +70,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks >= 2 * (size // _SCAN_TASK_BYTES + 1) else rows
 
 
-def concurrently[Result](spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, and return their results once all have ended."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

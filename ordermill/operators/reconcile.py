@@ -37,8 +37,8 @@ def topic_against_raw(messages: DataFrame, events: DataFrame) -> DataFrame:
         F.bool_or("on_topic").alias("on_topic"), F.count_if(~F.col("on_topic")).alias("landings")
     )
     unusual = positions.where(~F.col("on_topic") | (F.col("landings") != 1))
-    # One row per partition of the topic, whose number is a setting.
-    progress = F.broadcast(landed.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_landed")))
+    progress = measured(landed.groupBy("topic_partition").agg(F.max("topic_offset").alias("last_landed")), "progress")
+    unusual = lookup(unusual, progress, "topic_partition", "left", origin=messages)
     status = first_label(
         {
             "expired": ~F.col("on_topic"),
@@ -47,7 +47,7 @@ def topic_against_raw(messages: DataFrame, events: DataFrame) -> DataFrame:
         },
         "pending",
     )
-    return unusual.join(progress, "topic_partition", "left").select(*POSITION, "landings", status.alias("status"))
+    return unusual.select(*POSITION, "landings", status.alias("status"))
 
 
 def raw_against_orders(events: DataFrame, orders: DataFrame) -> DataFrame:

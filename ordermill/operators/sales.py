@@ -28,6 +28,11 @@ def newest_first() -> list[Column | str]:
     return [F.desc("sold_at"), "order_id", "product_id", "customer_id", "quantity", "unit_price"]
 
 
+def best_earning_first() -> list[Column | str]:
+    """Products by descending ``revenue``. Wide decimals compare slowly, so they only break ties of the doubles."""
+    return [F.col("revenue").cast("double").desc(), F.desc("revenue"), "product_id"]
+
+
 def kpis(orders: DataFrame) -> DataFrame:
     """One row of headline figures, with exact distinct counts, and the labels that a dashboard shows."""
     figures = orders.agg(
@@ -155,7 +160,7 @@ def top_products_per_category(orders: DataFrame, inventory: DataFrame, limit: in
 
     group = ["sale_month", "category"]
     totals = sold.groupBy(*group).agg(F.sum("revenue").alias("category_revenue"))
-    best = top_rows_per_group(sold, group, [F.desc("revenue"), "product_id"], limit)
+    best = top_rows_per_group(sold, group, best_earning_first(), limit)
     share = ratio(F.col("revenue"), F.col("category_revenue")).alias("revenue_share")
     return best.join(totals, group).select(*group, "position", "product_id", "product_name", "revenue", share)
 

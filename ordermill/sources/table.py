@@ -180,9 +180,9 @@ class KeyedTable(Table):
         merged = upsert_unique(rows, changes, self.key) if self._unique else upsert(rows, changes, *self.key)
         return merged.where(~F.col("_deleted")).drop("_deleted")
 
-    def read_matching(self, probe: DataFrame, columns: list[str]) -> DataFrame:
-        """The rows that agree with some probe row in these columns, of which the first is an id or a date."""
-        return near_keys(self.read(), probe, columns[0]).join(probe, columns, "left_semi")
+    def read_matching(self, probe: DataFrame, column: str) -> DataFrame:
+        """The rows whose id or date occurs in the probe's column of the same name."""
+        return near_keys(self.read(), probe, column).join(probe, column, "left_semi")
 
     def merge(self, rows: DataFrame, token: str | None = None, deleted: DataFrame | None = None) -> None:
         """Update or insert ``rows`` and delete the keys in ``deleted``. No key may be null or appear twice."""

@@ -14,6 +14,7 @@ from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orde
 from ordermill.operators.frames import persisted, stack
 from ordermill.operators.keys import last_per_key
 from ordermill.operators.ordering import top_rows_per_group
+from ordermill.operators.sales import best_earning_first
 from ordermill.schemas import DATE, EVENTS, LONG, MONEY, TEXT, TIME, field, layout
 from ordermill.sources.dataset import Source
 from ordermill.sources.warehouse import Warehouse
@@ -113,7 +114,7 @@ class LiveDailyRevenue(StreamJob):
         contribution = {"order_date": date_of("sold_at"), "amount": line_total()}
         orders = usable_orders(screen_events(batch)).withColumns(contribution)
         with persisted(last_per_key(orders.select(*_CONTRIBUTIONS.names), ["order_id"], ARRIVAL_ORDER)) as arrived:
-            old = self._contributions.read_matching(arrived, ["order_id"])
+            old = self._contributions.read_matching(arrived, "order_id")
             new = last_per_key(arrived.unionByName(old), ["order_id"], ARRIVAL_ORDER)
             signed = [
                 rows.select("order_date", F.lit(sign).alias("order_count"), amount.alias("daily_revenue"))
@@ -150,18 +151,17 @@ class LiveTopProducts(StreamJob):
         return self.orders.read_stream().withColumns(sale).select(*_PRODUCT_DAYS.names)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with persisted(self._summed(batch)) as added:
-            earlier = self._totals.read_matching(added, self._totals.key)
-            self._totals.merge(self._summed(added.unionByName(earlier)), token)
+        key = self._totals.key
+        with persisted(batch.select("order_date").distinct()) as dates:
+            sold = batch.select(*key).distinct()
+            earlier = self._totals.read_matching(dates, "order_date").join(sold, key, "left_semi")
+            totals = batch.unionByName(earlier).groupBy(*key)
+            self._totals.merge(totals.agg(*[F.sum(name).alias(name) for name in ("revenue", "order_count")]), token)
 
-            touched = self._totals.read_matching(added.select("order_date").distinct(), ["order_date"])
-            named = touched.join(self.inventory.select("product_id", "product_name"), "product_id")
-            best = top_rows_per_group(named, ["order_date"], [F.desc("revenue"), "product_id"], self.limit)
-            self._ranking.merge(best, token)
+            names = self.inventory.select("product_id", "product_name")
+            named = self._totals.read_matching(dates, "order_date").join(names, "product_id")
+            self._ranking.merge(top_rows_per_group(named, ["order_date"], best_earning_first(), self.limit), token)
 
     def read(self) -> DataFrame:
         """The ranking of every day that has sales of known products."""
         return self._ranking.read()
-
-    def _summed(self, sales: DataFrame) -> DataFrame:
-        return sales.groupBy(*self._totals.key).agg(*[F.sum(name).alias(name) for name in ("revenue", "order_count")])

@@ -191,8 +191,10 @@ class _Maker(Random):
             "orders": [key, "1", "2", count, price, f" {self.field(GOOD_TIMES, BAD_TIMES)}"],
         }[entity]
         fields = self.mostly([fields], [fields[:-1], [*fields, ""], [], [" "]])
-        quoted = [f'"{text.replace('"', '""')}"' if "," in text or self.random() < 0.1 else text for text in fields]
-        return ",".join(quoted)
+        return ",".join(map(self.maybe_quoted, fields))
+
+    def maybe_quoted(self, text):
+        return '"' + text.replace('"', '""') + '"' if "," in text or self.random() < 0.1 else text
 
     def csv_lines(self):
         return [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from decimal import Decimal
+from threading import Event
 
 import pytest
 
@@ -99,6 +100,23 @@ def test_stages_run_side_by_side_until_they_are_stopped(warehouse):
     assert bag(warehouse.orders.read(), "order_id") == bag([(1,), (2,)])
 
 
+def test_a_stop_request_lets_the_open_batch_finish(warehouse):
+    is_open = Event()
+
+    class SignallingConsumer(Consumer):
+        def process(self, batch, token):
+            is_open.set()
+            super().process(batch, token)
+
+    publish(warehouse, message(1), message(2))
+    consumer = SignallingConsumer(warehouse, warehouse.topic)
+    consumer.start()
+    assert is_open.wait(timeout=60)
+    consumer.stop()
+    assert consumer.status().items() >= {"running": False, "processed": 2}.items()
+    assert Consumer(warehouse, warehouse.topic).drain().raw.read().count() == 2
+
+
 def test_the_merge_task_records_each_run_and_recovers_from_a_failed_one(spark, warehouse):
     warehouse.orders.replace(frame(spark, ORDERS, [order(1), order(1)]))
     land(warehouse, event(1, payload(1, quantity=7)), event(2, payload(2)), event(3, "{}"))
