@@ -58,10 +58,11 @@ def near_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def _known_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Anti and semi joins can broadcast only their right side, so a large target is cut down to the source's keys."""
+    """Anti and semi joins can broadcast only their right side, so a large target is cut to a small source's keys."""
     held, offered = target.select(key), source.select(key)
     if fits_broadcast(held):
         return held
-    known = held.distinct().join(offered, key, "left_semi")
-    # Spark does not see that these are no more than the offered keys.
-    return F.broadcast(known) if fits_broadcast(offered) else known
+    if fits_broadcast(offered):
+        # The known keys are among the offered ones, so they fit too.
+        return F.broadcast(held.join(F.broadcast(offered), key, "left_semi").distinct())
+    return held.distinct()

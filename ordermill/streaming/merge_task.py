@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
 from ordermill.operators.checks import MERGE_TASK
-from ordermill.operators.events import ARRIVAL_ORDER, inserted_events, screen_events, usable_orders
+from ordermill.operators.events import ARRIVAL_ORDER, ORDER_COLUMNS, inserted_events, screen_events, usable_orders
 from ordermill.operators.frames import concurrently, persisted
 from ordermill.operators.keys import first_per_key, last_per_key
 from ordermill.operators.merge import near_keys, new_rows
@@ -54,9 +54,9 @@ class MergeTask(StreamJob):
     def apply(self, arrivals: DataFrame, token: str) -> None:
         """Bring the orders table up to date with a batch's usable orders."""
         orders = self.warehouse.orders
-        first = first_per_key(arrivals, ["order_id"], self.order)
-        unknown = new_rows(near_keys(orders.read(), arrivals, "order_id"), first, "order_id")
-        orders.append(unknown.withColumn("ingested_at", time_literal(self.warehouse.clock())), token)
+        with persisted(first_per_key(arrivals, ["order_id"], self.order).select(*ORDER_COLUMNS)) as first:
+            unknown = new_rows(near_keys(orders.read(), first, "order_id"), first, "order_id")
+            orders.append(unknown.withColumn("ingested_at", time_literal(self.warehouse.clock())), token)
 
 
 class UpsertTask(MergeTask):

@@ -70,6 +70,11 @@ def test_a_small_merge_does_not_shuffle_the_target(data):
     assert "SortMergeJoin" not in plan_of(upsert(orders, changes, "order_id"))
 
 
+def test_a_large_merge_shuffles_each_target_key_once_per_task(without_broadcasts, data):
+    orders, changes = Dataset(without_broadcasts, data.folder).read("prod_orders", "orders_analytics")
+    assert re.search(r"(?s)HashAggregate.*prod_orders", below_last_shuffle(new_rows(orders, changes, "order_id")))
+
+
 def test_nothing_is_broadcast_beyond_the_sessions_limit(without_broadcasts, data):
     star = Dataset(without_broadcasts, data.folder).star()
     for query in (sales.wide_orders, sales.category_channel_revenue, quality.orphan_orders):
