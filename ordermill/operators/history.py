@@ -5,70 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import start_of
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import materialize
+from ordermill.operators.frames import materialize, persisted
+from ordermill.operators.ordering import sorted_ranges
 from ordermill.schemas import ORDER_VALUES
 
-_SLICE = ["order_id", "minute"]
+# The events of one order that fall into one sorted range.
+_SLICE = ["order_id", "range_no"]
+_VERSION = ["order_id", "version_no", *ORDER_VALUES.names]
 
 
 def order_versions(events: DataFrame) -> DataFrame:
     """One row per unbroken run of an order's events with equal values, numbered and with its time of validity.
 
-    A faulty producer can send a large share of all events under one id. So an order's events are compared within each
-    landing minute, in parallel, and the minutes are then stitched together from one summary row each.
+    A faulty producer can send a large share of all events under one id, so no window spans a whole order. The events
+    are sorted into even ranges and compared within each. Only the orders that cross a range's edge are then stitched.
     """
-    runs = materialize(_runs_within_minutes(events), "order-runs")
-    stitched = runs.join(_stitches(runs), _SLICE)
-    version_no = (F.col("versions_before") + F.col("run_no")).alias("version_no")
-    versions = stitched.groupBy("order_id", version_no, *ORDER_VALUES.names)
-    ended_at = F.coalesce("next_run_at", "next_slice_at")
-    return versions.agg(
-        F.min("started_at").alias("valid_from"),
-        F.when(F.bool_and(ended_at.isNotNull()), F.max(ended_at)).alias("valid_to"),
-        F.sum("events").alias("event_count"),
-    )
+    with persisted(usable_orders(screen_events(events.where(F.isnotnull("created_at"))))) as timed:
+        in_order = sorted_ranges(timed, ["order_id", *map(F.asc_nulls_last, ARRIVAL_ORDER)])
+        runs = materialize(_versions_within_slices(in_order), "order-runs")
+
+    # One row per shuffle partition: an order that crosses an edge opens the range after it.
+    opening_orders = F.broadcast(runs.groupBy("range_no").agg(F.min("order_id").alias("order_id")).select("order_id"))
+    whole = runs.join(opening_orders, "order_id", "left_anti").drop("range_no")
+    return whole.unionByName(_stitched(runs.join(opening_orders, "order_id", "left_semi")))
 
 
-def _runs_within_minutes(events: DataFrame) -> DataFrame:
-    timed = usable_orders(screen_events(events.where(F.isnotnull("created_at"))))
-    timed = timed.withColumn("minute", start_of("minute", F.col("created_at")))
+def _versions_within_slices(in_order: DataFrame) -> DataFrame:
     values = F.struct(*ORDER_VALUES.names)
-    by_arrival = Window.partitionBy(*_SLICE).orderBy(*[F.asc_nulls_last(name) for name in ARRIVAL_ORDER])
+    by_arrival = Window.partitionBy(*_SLICE).orderBy("row_no")
     whole_slice = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = timed.withColumns(
+    marked = in_order.withColumns(
         {
-            "event_no": F.row_number().over(by_arrival),
-            "slice_size": F.count("*").over(whole_slice),
-            "starts_run": ~values.eqNullSafe(F.lag(values).over(by_arrival)),
+            "slice_end": F.max("row_no").over(whole_slice) + 1,
+            "is_new": ~values.eqNullSafe(F.lag(values).over(by_arrival)),
         }
     )
-    next_start = F.coalesce(F.lead("event_no").over(by_arrival), F.col("slice_size") + 1)
-    return marked.where("starts_run").select(
+    return marked.where("is_new").select(
         *_SLICE,
+        F.row_number().over(by_arrival).cast("bigint").alias("version_no"),
         *ORDER_VALUES.names,
-        F.row_number().over(by_arrival).alias("run_no"),
-        F.col("created_at").alias("started_at"),
-        F.lead("created_at").over(by_arrival).alias("next_run_at"),
-        (next_start - F.col("event_no")).alias("events"),
+        F.col("created_at").alias("valid_from"),
+        F.lead("created_at").over(by_arrival).alias("valid_to"),
+        (F.coalesce(F.lead("row_no").over(by_arrival), "slice_end") - F.col("row_no")).alias("event_count"),
     )
 
 
-def _stitches(runs: DataFrame) -> DataFrame:
-    """For each slice, the number of versions that ended before its first run, and when the next slice begins."""
+def _stitched(runs: DataFrame) -> DataFrame:
+    """Number an order's versions across its slices, and join up those that an edge cut in two."""
     values = F.struct(*ORDER_VALUES.names)
     slices = runs.groupBy(*_SLICE).agg(
         F.count("*").alias("runs"),
-        F.min("started_at").alias("started_at"),
-        F.min_by(values, "run_no").alias("opening"),
-        F.max_by(values, "run_no").alias("closing"),
+        F.min("valid_from").alias("begins_at"),
+        F.min_by(values, "version_no").alias("opening"),
+        F.max_by(values, "version_no").alias("closing"),
     )
-    by_minute = Window.partitionBy("order_id").orderBy("minute")
-    carries_over = F.col("opening").eqNullSafe(F.lag("closing").over(by_minute)).cast("int")
-    slices = slices.withColumn("new_versions", F.col("runs") - carries_over)
-    return slices.select(
+    by_range = Window.partitionBy("order_id").orderBy("range_no")
+    carries_over = F.col("opening").eqNullSafe(F.lag("closing").over(by_range)).cast("int")
+    # At most two rows per shuffle partition.
+    seams = slices.withColumn("new_versions", F.col("runs") - carries_over).select(
         *_SLICE,
-        (F.sum("new_versions").over(by_minute) - F.col("runs")).alias("versions_before"),
-        F.lead("started_at").over(by_minute).alias("next_slice_at"),
+        (F.sum("new_versions").over(by_range) - F.col("runs")).alias("versions_before"),
+        F.lead("begins_at").over(by_range).alias("next_slice_at"),
+    )
+    renumbered = runs.join(F.broadcast(seams), _SLICE)
+    renumbered = renumbered.withColumn("version_no", F.col("versions_before") + F.col("version_no"))
+    ends_at = F.coalesce("valid_to", "next_slice_at")
+    return renumbered.groupBy(*_VERSION).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.when(F.bool_and(ends_at.isNotNull()), F.max(ends_at)).alias("valid_to"),
+        F.sum("event_count").alias("event_count"),
     )

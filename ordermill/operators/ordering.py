@@ -25,22 +25,24 @@ def top_rows_per_group(rows: DataFrame, group: list[str], order_by: Ordering, li
     return best.withColumn("position", F.col("position").cast("bigint"))
 
 
-def number_rows(rows: DataFrame, order_by: Ordering) -> DataFrame:
-    """All rows with their ``position``, counted from 1 without gaps.
+def sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """Sort rows into even ranges. Add each row's ``range_no``, and a ``row_no`` that is consecutive within a range.
 
-    The rows are sorted in ranges and numbered within each, then shifted by the sizes of the ranges before. Range
-    bounds come from sampling, so the sorted rows are stored before they are counted. The input partition is the last
-    sort key, which lets a large run of equal rows span several ranges.
+    Spark may choose other bounds for each action, so store the result before using it twice. The input partition is the
+    last sort key, which lets a large run of equal rows span several ranges.
     """
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin").drop("_origin")
-    placed = in_order.withColumns({"_range": F.spark_partition_id(), "_row_no": F.monotonically_increasing_id()})
-    placed = materialize(placed, "sorted")
+    return in_order.withColumns({"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
+
 
+def number_rows(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """All rows with their ``position``, counted from 1: the place in their range plus the sizes of those before."""
+    placed = materialize(sorted_ranges(rows, order_by), "sorted")
     # One row per shuffle partition.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.max("_row_no").alias("last"))
-    shifts = ranges.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
-    position = F.col("_row_no") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_range").select(position.alias("position"), *rows.columns)
+    ranges = placed.groupBy("range_no").agg(F.count("*").alias("size"), F.max("row_no").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("range_no")) - F.col("last")
+    shifted = placed.join(F.broadcast(ranges.select("range_no", shift.alias("_shift"))), "range_no")
+    return shifted.select((F.col("row_no") + F.col("_shift")).alias("position"), *rows.columns)
 
 
 def running_total(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import groupby
+from operator import itemgetter
 from random import Random
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill import Dataset
 from ordermill.operators import sales
 from ordermill.operators.constraints import apply_defaults
+from ordermill.operators.history import order_versions
 from ordermill.operators.identity import connected_components, identity_groups
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, last_per_key
@@ -20,7 +23,7 @@ from ordermill.operators.ordering import number_rows, running_total
 from ordermill.operators.profiles import payload_fields
 from ordermill.schemas import CUSTOMERS, EVENTS, INVENTORY, ORDERS
 from tests.awkward_tables import write_awkward
-from tests.builders import NOW, at, bag, event, frame, order
+from tests.builders import NOW, at, bag, event, frame, order, payload
 
 PAIRS = "key long, value long"
 
@@ -95,6 +98,22 @@ def test_latest_orders_are_found_behind_any_number_of_newer_orphans(spark):
     assert bag(named, "position", "order_id") == bag([(1, 2), (2, 1)])
 
 
+def test_versions_of_an_order_that_spans_many_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    quantities = [1, 1, 2] * 40 + [3] * 300 + [1] * 100
+    sent = [event(turn, payload(1, quantity=quantity), at(turn // 50)) for turn, quantity in enumerate(quantities)]
+    others = [event(0, payload(key), at(0), partition=1) for key in (0, 2)]
+    found = order_versions(frame(session, EVENTS, sent + [sent[-1]] * 300 + others).repartition(4))
+
+    runs = [(quantity, [turn for turn, _ in run]) for quantity, run in groupby(enumerate(quantities), itemgetter(1))]
+    runs[-1][1].extend([len(sent) - 1] * 300)
+    starts = [at(turns[0] // 50) for _, turns in runs] + [None]
+    expected = [(1, n + 1, quantity, *starts[n : n + 2], len(turns)) for n, (quantity, turns) in enumerate(runs)]
+    expected += [(key, 1, 1, at(0), None, 1) for key in (0, 2)]
+    assert bag(found, "order_id", "version_no", "quantity", "valid_from", "valid_to", "event_count") == bag(expected)
+
+
 def test_payload_members_are_found_at_any_depth(spark):
     depth = 110
     found = payload_fields(frame(spark, EVENTS, [event(1, '{"a":' * depth + "1" + "}" * depth)]))
