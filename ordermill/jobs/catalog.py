@@ -33,11 +33,12 @@ def set_up(warehouse: Warehouse, prefix: str = "") -> None:
     Running it again keeps all rows and points each catalog table at its current version, so run it after a rewrite.
     """
     spark = warehouse.spark
+    root = FileSystem(spark, warehouse.root).absolute(warehouse.root)
     warehouse.orders.fold()
     for layer in LAYERS:
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": prefix + layer, "folder": f"{warehouse.root}/{layer}"},
+            {"name": prefix + layer, "folder": f"{root}/{layer}"},
         )
     for name, table in declared_tables(warehouse).items():
         target = {"name": prefix + name, "folder": table.create()}

@@ -26,8 +26,8 @@ def ingest_files(warehouse: Warehouse, lines: Source, topic: Topic, max_files: i
 
 def validate_warehouse(warehouse: Warehouse) -> Report:
     """Validate the warehouse's own tables as of now, and save the report in its ``reports`` folder."""
-    tables = (warehouse.events, warehouse.orders, warehouse.task_runs)
-    return validate(warehouse.spark, *tables, warehouse.clock(), f"{warehouse.root}/reports")
+    readers = [table.read_existing for table in (warehouse.events, warehouse.orders, warehouse.task_runs)]
+    return validate(warehouse.spark, *readers, warehouse.clock(), f"{warehouse.root}/reports")
 
 
 def ingest_and_report(warehouse: Warehouse, topic: Topic) -> DataFrame:
@@ -35,6 +35,8 @@ def ingest_and_report(warehouse: Warehouse, topic: Topic) -> DataFrame:
 
     The figures are those that the validation has just measured on the written orders table.
     """
+    warehouse.events.create()
+    warehouse.orders.create()
     consumer = Consumer(warehouse, topic).drain()
     MergeTask(warehouse, order=INTERLEAVED_ORDER).drain()
     report = validate_warehouse(warehouse)

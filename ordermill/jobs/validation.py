@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import as_utc
 from ordermill.operators import checks
 from ordermill.operators.frames import concurrently
-from ordermill.sources.dataset import Source
 from ordermill.sources.files import FileSystem
 
+Reader = Callable[[], DataFrame]
+
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # A report as one row: each column, the member that it comes from, and its type.
@@ -58,7 +59,7 @@ class Report:
 
 
 def validate(
-    spark: SparkSession, events: Source, orders: Source, task_runs: Source, as_of: datetime, folder: str
+    spark: SparkSession, events: Reader, orders: Reader, task_runs: Reader, as_of: datetime, folder: str
 ) -> Report:
     """Run the five checks and the summary side by side, and save the report in ``folder``.
 
@@ -66,12 +67,12 @@ def validate(
     an ERROR; a WARN does not fail it.
     """
     sections = {
-        "raw_vs_prod_counts": lambda: checks.check_counts(events.read(), orders.read()),
-        "duplicates": lambda: checks.check_duplicates(events.read(), orders.read()),
-        "data_quality": lambda: checks.check_quality(events.read()),
-        "recent_activity": lambda: checks.check_activity(events.read(), as_of),
-        "task_status": lambda: checks.check_task(task_runs.read()),
-        "summary": lambda: checks.summary(events.read(), orders.read()),
+        "raw_vs_prod_counts": lambda: checks.check_counts(events(), orders()),
+        "duplicates": lambda: checks.check_duplicates(events(), orders()),
+        "data_quality": lambda: checks.check_quality(events()),
+        "recent_activity": lambda: checks.check_activity(events(), as_of),
+        "task_status": lambda: checks.check_task(task_runs()),
+        "summary": lambda: checks.summary(events(), orders()),
     }
     results = dict(zip(sections, concurrently(spark, [partial(_as_json, build) for build in sections.values()])))
     summary = results.pop("summary")
@@ -96,11 +97,11 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _as_json(build: Callable[[], DataFrame]) -> str:
+def _as_json(build: Reader) -> str:
     """A one-row result as JSON text. Spark writes it, because Python's encoder cannot keep decimals exact."""
     try:
         return build().select(F.to_json(F.struct("*"), _JSON_OPTIONS)).first()[0]
-    except (PySparkException, Py4JJavaError) as error:
+    except (PySparkException, Py4JJavaError, OSError) as error:
         cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
         return json.dumps({"status": "ERROR", "message": str(cause).partition("\n")[0]})
 

@@ -17,8 +17,8 @@ from ordermill.sources.dataset import Dataset
 
 def validation_report(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The saved report of all ingestion checks, as one row."""
-    sources = map(Dataset(spark, data_dir).source, ("orders_events", "prod_orders", "task_runs"))
-    return read_report(spark, validate(spark, *sources, as_of, work_folder(spark, "reports")).path)
+    readers = [Dataset(spark, data_dir).source(name).read for name in ("orders_events", "prod_orders", "task_runs")]
+    return read_report(spark, validate(spark, *readers, as_of, work_folder(spark, "reports")).path)
 
 
 def check_counts(spark: SparkSession, data_dir: str) -> DataFrame:

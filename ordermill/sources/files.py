@@ -31,6 +31,9 @@ class FileSystem:
     def _hadoop(self):
         return self._path(self._root).getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    def absolute(self, path: str) -> str:
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 

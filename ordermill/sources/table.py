@@ -60,6 +60,12 @@ class Table:
         """The rows as they are now; later writes do not show in the returned DataFrame."""
         return self._scan(self.location())
 
+    def read_existing(self) -> DataFrame:
+        """``read``, for callers to whom a missing table is an error."""
+        if self.location() is None:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.read()
+
     def read_appended(self, last_only: bool = False) -> DataFrame:
         """The rows of all appends, or of the latest one, as they were written."""
         loads = self._files.glob(f"{self.path}/v*/load-*")

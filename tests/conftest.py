@@ -12,7 +12,7 @@ from tests.builders import NOW
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session without the library's recommended settings and outside UTC, since no result may depend on them."""
+    """A session outside UTC and with Spark's default planning, since no result may depend on the session."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -148,14 +148,20 @@ def test_a_warning_does_not_fail_the_report(spark, warehouse):
 @pytest.mark.parametrize("damage", [Path.unlink, lambda path: path.write_text("corrupted on purpose for the test")])
 def test_an_unreadable_table_fails_only_its_own_checks(spark, data, tmp_path, damage):
     damage(tmp_path / "prod_orders.parquet")
-    sources = map(data.source, ("orders_events", "prod_orders", "task_runs"))
-    report = validate(spark, *sources, NOW, str(tmp_path / "reports"))
+    readers = [data.source(name).read for name in ("orders_events", "prod_orders", "task_runs")]
+    report = validate(spark, *readers, NOW, str(tmp_path / "reports"))
     row = read_report(spark, report.path).first()
     assert (row.counts_status, row.duplicates_status, row.prod_count) == ("ERROR", "ERROR", None)
     assert (row.quality_status, row.activity_status, row.status) == ("FAIL", "PASS", "FAIL")
     assert "prod_orders" in report.content["checks"]["duplicates"]["message"]
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_table(warehouse):
+    warehouse.events.create()
+    checks = validate_warehouse(warehouse).content["checks"]
+    assert (checks["raw_vs_prod_counts"]["status"], checks["data_quality"]["status"]) == ("ERROR", "PASS")
+
+
 def test_catalog_tables_have_defaults_and_follow_rewrites(spark, warehouse):
     catalog.set_up(warehouse, "shop_")
     spark.sql("INSERT INTO shop_prod.inventory (product_id, product_name, unit_price) VALUES (1, 'Mug', 5)")
