@@ -14,6 +14,7 @@ from ordermill.operators.ordering import running_total
 from ordermill.schemas import COMMITS, LONG, TIME
 
 _OFFSET_BLOCK_BITS = 16
+_END_OF_TIME = "TIMESTAMP_NTZ '+100000-01-01'"
 
 
 def throughput_per_minute(messages: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -122,17 +123,17 @@ def task_outages(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     each start and each end are counted along one time line, and the two counts are subtracted.
     """
     outages = materialize(_failure_streaks(task_runs), "outages")
+    end = F.coalesce("recovered_at", F.expr(_END_OF_TIME)).alias("end")
+    bounds = outages.unpivot(outages.columns, [F.col("first_failed").alias("start"), end], "bound", "time")
+
     landings = events.select(F.col("created_at").alias("time"), F.lit(1).alias("events")).dropna()
-    bounds = outages.select(F.explode(F.array("first_failed", "recovered_at")).alias("time"), F.lit(0).alias("events"))
-    moments = landings.unionByName(bounds.dropna()).groupBy("time")
-    moments = moments.agg(F.sum("events").alias("events"), (F.min("events") == 0).alias("is_bound"))
+    moments = landings.unionByName(bounds.select("time", F.lit(0).alias("events"))).groupBy("time")
+    moments = moments.agg(F.sum("events").alias("events"))
     counted = running_total(moments, "up_to", F.col("events"), ["time"], start_of("minute", F.col("time")))
-    before = counted.where("is_bound").select("time", F.col("up_to") - F.col("events"))
 
-    bounded = outages.join(before.toDF("first_failed", "before_start"), "first_failed")
-    bounded = bounded.join(before.toDF("recovered_at", "before_end"), "recovered_at", "left")
-    before_end = F.coalesce("before_end", landings.agg(F.count("*")).scalar())
-    return bounded.select(*outages.columns, (before_end - F.col("before_start")).alias("events_landed"))
+    before = F.col("up_to") - F.col("events")
+    between = F.sum(F.when(F.col("bound") == "end", before).otherwise(-before))
+    return bounds.join(counted, "time").groupBy(*outages.columns).agg(between.alias("events_landed"))
 
 
 def _waiting_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
