@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import signal
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from threading import Event
@@ -179,6 +179,10 @@ def query(warehouse: Warehouse, args: Namespace) -> None:
     _print(function(warehouse.spark, args.folder, **({"as_of": warehouse.clock()} if timed else {})), args)
 
 
+def _query_catalogue() -> str:
+    return "\n".join(f"{name:30}{function.__doc__}" for name, function in ready_made_queries().items())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ordermill", description="Retail order pipeline and analytics on Apache Spark.")
     parser.add_argument("--warehouse", default="warehouse", help="the warehouse's root folder (default: %(default)s)")
@@ -226,7 +230,8 @@ def _parser() -> ArgumentParser:
     for command in (backfill, repair, rebuild, compact):
         add(command)
     querying = add(query, "the exported tables")
-    querying.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="%(choices)s")
+    querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those below")
+    querying.epilog, querying.formatter_class = _query_catalogue(), RawDescriptionHelpFormatter
     return parser
 
 

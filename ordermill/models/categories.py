@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import first_label
@@ -21,10 +21,7 @@ def impute_categories(inventory: DataFrame, hold_out_every: int = 5) -> DataFram
     ``role`` says whether a product's category is ``missing``, was held out to ``test`` the model, or helped ``train``.
     """
     role = first_label({"missing": F.isnull("category"), "test": F.col("product_id") % hold_out_every == 0}, "train")
-    products = spread(inventory).select("product_id", "category", role.alias("role"), _clues().alias("clues"))
-    products = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(
-        products
-    )
+    products = _with_features(spread(inventory).withColumn("role", role))
     examples = products.where(F.col("role") == "train").select("features", F.col("category").alias("known"))
     if examples.isEmpty():
         predicted = products.withColumn("predicted_category", F.lit(None).cast("string"))
@@ -36,8 +33,10 @@ def impute_categories(inventory: DataFrame, hold_out_every: int = 5) -> DataFram
     return predicted.select("product_id", "category", "role", "predicted_category")
 
 
-def _clues() -> Column:
-    """The words of the whole name, and the price's band on a logarithmic scale."""
-    words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+def _with_features(products: DataFrame) -> DataFrame:
+    """Hash the words of the whole name, and the price's band on a logarithmic scale as one more word."""
     band = F.floor(F.log2(F.greatest(F.col("unit_price"), F.lit(0)) + 1) * _PRICE_BANDS_PER_DOUBLING)
-    return F.array_append(words, F.concat(F.lit("price:"), band))
+    described = products.withColumn("text", F.concat("product_name", F.lit(" price_"), band))
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\w+", gaps=False)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.transform(words.transform(described))
