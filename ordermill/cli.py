@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import json
+import logging
 import signal
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
@@ -45,6 +46,8 @@ _WATCHES: dict[str, Callable[[Warehouse, Topic], StreamJob]] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one subcommand and return its exit code."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ordermill").setLevel(logging.INFO)
     clock = (lambda: as_utc(args.as_of)) if args.as_of else utc_now
     spark = spark or build_session(args.master, {"spark.log.level": args.log_level})
     return args.command(Warehouse(spark, args.warehouse, clock), args) or 0

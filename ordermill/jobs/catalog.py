@@ -87,9 +87,10 @@ def run_sql(
 
 
 def _column_definition(column: StructField) -> str:
-    definition = f"{column.name} {column.dataType.simpleString()}"
-    if "default" not in column.metadata:
-        return definition
-    default = column.metadata["default"]
-    value = "convert_timezone('UTC', localtimestamp())" if default == NOW else default
-    return f"{definition} DEFAULT {value}"
+    max_length, default = column.metadata.get("max_length"), column.metadata.get("default")
+    words = [column.name, f"VARCHAR({max_length})" if max_length else column.dataType.simpleString()]
+    if not column.nullable:
+        words.append("NOT NULL")
+    if default is not None:
+        words += ["DEFAULT", "convert_timezone('UTC', localtimestamp())" if default == NOW else str(default)]
+    return " ".join(words)

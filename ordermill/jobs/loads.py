@@ -62,6 +62,7 @@ def screen_orders(warehouse: Warehouse, analytics: DataFrame) -> None:
 
 
 def _typed_deliveries(extract: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each delivery's number and typed rows, oldest first. Only the numbers are fetched."""
     typed = type_extract(extract)
     for batch_no in sorted(row.batch_no for row in extract.select("batch_no").distinct().collect()):
         yield batch_no, typed.where(F.col("batch_no") == batch_no)

@@ -33,7 +33,7 @@ FROM (
 WHERE moment IS NOT NULL GROUP BY minute_start"""
 
 LAYER_LATENCY = f"""WITH {_JOURNEYS}
-SELECT hop, created_at::DATE AS landing_date, count(*) AS samples, avg(micros) / 1e6 AS avg_seconds,
+SELECT hop, created_at::DATE AS landing_date, count(*) AS samples, sum(micros) / 1e6 / count(*) AS avg_seconds,
     max(micros) / 1e6 AS max_seconds
 FROM (
     SELECT 'publish_to_raw' AS hop, created_at,

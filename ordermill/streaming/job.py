@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from threading import Lock
 from typing import Self
@@ -13,6 +15,8 @@ from ordermill.operators.frames import persisted
 from ordermill.session import PERSIST_SETTINGS
 from ordermill.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A checkpointed query that writes each micro-batch to tables of a warehouse.
@@ -78,12 +82,14 @@ class StreamJob(ABC):
         # The query id lives in the checkpoint. A new checkpoint counts batches from 0 again, but under a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         token = f"{query_id.replace('-', '')}_{batch_id}"
+        started = time.monotonic()
         with self._open_batch:
             if self.output_mode == "append":
                 self.process(batch, token)
-                return
-            # An aggregate saves its state while its rows are read, so they are read exactly once, even if the writes
-            # are skipped or there are several.
-            with persisted(batch):
-                batch.count()
-                self.process(batch, token)
+            else:
+                # An aggregate saves its state while its rows are read, so they are read exactly once, even if the
+                # writes are skipped or there are several.
+                with persisted(batch):
+                    batch.count()
+                    self.process(batch, token)
+        _log.info("%s wrote batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)

@@ -26,6 +26,10 @@ def fetch(data_dir: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         relation = connection.sql(sql)

@@ -168,6 +168,8 @@ def test_catalog_tables_have_defaults_and_follow_rewrites(spark, warehouse):
     catalog.set_up(warehouse, "shop_")
     product = warehouse.inventory.read().first()
     assert product.stock_quantity == 0 and abs(product.created_at - utc_now()) < timedelta(minutes=5)
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        spark.sql("INSERT INTO shop_prod.customers (customer_id, name, email) VALUES (1, repeat('x', 256), '')")
 
     warehouse.inventory.replace(warehouse.inventory.read().replace("Mug", "Cup"))
     catalog.set_up(warehouse, "shop_")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from ordermill.cli import ready_made_queries
 from ordermill.plans import ingestion_sql, live_sql, loads_sql, monitoring_sql, quality_sql, sales_sql
 from tests.awkward_tables import write_awkward, write_empty
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -33,6 +34,7 @@ UNSTATED_COLUMNS = {
 
 def check(spark, folder: str, name: str) -> None:
     result = QUERIES[name](spark, folder)
+    assert not re.search("NestedLoop|Cartesian|EvalPython", plan_of(result))
     if name in SQL:
         assert_matches_sql(result.drop(*UNSTATED_COLUMNS.get(name, [])), folder, SQL[name])
     else:

@@ -13,6 +13,7 @@ from ordermill.operators.keys import first_per_key
 from ordermill.operators.merge import new_rows, upsert
 from ordermill.schemas import ORDER_RECORD
 from tests.builders import NOW
+from tests.compare import plan_of
 
 
 @pytest.fixture
@@ -23,10 +24,6 @@ def data(spark, data_root) -> Dataset:
     return Dataset(session, str(data_root / "sf0.01"))
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def below_last_shuffle(rows) -> str:
     return plan_of(rows).rpartition("Exchange hashpartitioning")[2]
 
