@@ -34,9 +34,9 @@ def in_last_days(column: str, days: int, as_of: datetime) -> Column:
     return F.col(column) >= time_literal(datetime.combine(as_utc(as_of) - timedelta(days=days), time.min))
 
 
-def days_since(column: str, as_of: datetime) -> Column:
+def days_since(moment: Column, as_of: datetime) -> Column:
     """Calendar days from a time's date to that of ``as_of``; negative for later dates."""
-    return F.datediff(time_literal(as_of).cast("date"), date_of(column)).cast("bigint")
+    return F.datediff(time_literal(as_of).cast("date"), moment.cast("date")).cast("bigint")
 
 
 def date_of(column: str) -> Column:

@@ -13,7 +13,8 @@ from ordermill.functions.parsing import iso_time
 from ordermill.functions.times import time_literal
 from ordermill.operators import generate
 from ordermill.operators.events import encode_orders
-from ordermill.operators.frames import concurrently, spread, stack
+from ordermill.operators.frames import concurrently, measured, spread, stack
+from ordermill.operators.joins import lookup
 from ordermill.schemas import CSV_RECORDS, ORDER_RECORD
 from ordermill.sources.csv_files import read_csv, read_header, write_csv
 from ordermill.sources.topics import Topic
@@ -55,9 +56,10 @@ def audit_seed(spark: SparkSession, output: str) -> DataFrame:
     """
     tables = {entity: read_csv(spark, f"{output}/{entity}", schema) for entity, schema in CSV_RECORDS.items()}
     buyers = tables["customers"].select("customer_id", F.lit(True).alias("has_customer")).distinct()
-    prices = tables["inventory"].select("product_id", "unit_price", F.lit(True).alias("has_price")).distinct()
-    with_buyers = tables["orders"].join(buyers, "customer_id", "left")
-    tables["orders"] = with_buyers.join(prices, ["product_id", "unit_price"], "left")
+    prices = tables["inventory"].groupBy("product_id").agg(F.min("unit_price").alias("list_price"))
+    exported = tables["orders"]
+    for key, known in (("customer_id", buyers), ("product_id", prices)):
+        tables["orders"] = lookup(tables["orders"], measured(known, "seed-ids"), key, "left", origin=exported)
 
     def audit(entity: str) -> DataFrame:
         key, *others = CSV_RECORDS[entity].names
@@ -78,7 +80,7 @@ def audit_seed(spark: SparkSession, output: str) -> DataFrame:
 def _order_rules() -> list[Column]:
     return [
         F.col("has_customer"),
-        F.col("has_price"),
+        F.col("unit_price") == F.col("list_price"),
         F.col("quantity").isin(*generate.QUANTITY_SHARES),
         F.col("sold_at").like("__________T________.000000Z"),
         iso_time(F.col("sold_at")).between(time_literal(generate.SALES_START), time_literal(generate.SALES_END)),

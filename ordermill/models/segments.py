@@ -21,7 +21,7 @@ def customer_segments(
 ) -> DataFrame:
     """Cluster the customers who have ordered, by k-means on the standardised logarithms of the three measures."""
     buyers = orders.groupBy("customer_id").agg(
-        F.greatest(F.min(days_since("sold_at", as_of)), F.lit(0)).alias("recency_days"),
+        F.greatest(days_since(F.max("sold_at"), as_of), F.lit(0)).alias("recency_days"),
         F.count("*").alias("order_count"),
         revenue().alias("revenue"),
     )

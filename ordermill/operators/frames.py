@@ -80,7 +80,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes use them. Lost blocks are recomputed."""
-    rows.persist()
+    # Persisting what is known to be empty would hide that from the optimizer.
+    if estimated_bytes(rows.select("*")) > 0:
+        rows.persist()
     try:
         yield rows
     finally:

@@ -178,7 +178,7 @@ def customer_value(orders: DataFrame, customers: DataFrame, as_of: datetime) ->
     everyone = everyone.fillna(0, ["order_count", "revenue", "unique_products"])
     listed = number_rows(everyone, [F.desc("revenue"), "customer_id"])
     ranks = listed.groupBy("revenue").agg(F.min("position").alias("revenue_rank"))
-    recency = days_since("last_sold_at", as_of).alias("days_since_last")
+    recency = days_since(F.col("last_sold_at"), as_of).alias("days_since_last")
     return lookup(listed, ranks, "revenue").select(*everyone.columns, recency, "revenue_rank")
 
 

@@ -80,7 +80,7 @@ class BurstWatch(StreamJob):
         earliest = batch.groupBy("msg_key").agg(F.min("published_at").alias("earliest"))
         stored = self._bursts.read().join(earliest, "msg_key")
         within_reach = stored.where(_within_a_minute(F.col("burst_end"), F.col("earliest")))
-        with persisted(_join_spans(stack([spans, within_reach]).select(*_BURSTS.names))) as bursts:
+        with persisted(within_reach), persisted(_join_spans(stack([spans, within_reach]))) as bursts:
             self._bursts.merge(bursts, token, deleted=within_reach.join(bursts, self._bursts.key, "left_anti"))
 
     def read(self) -> DataFrame:

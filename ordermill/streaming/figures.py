@@ -113,8 +113,10 @@ class LiveDailyRevenue(StreamJob):
     def process(self, batch: DataFrame, token: str) -> None:
         contribution = {"order_date": date_of("sold_at"), "amount": line_total()}
         orders = usable_orders(screen_events(batch)).withColumns(contribution)
-        with persisted(last_per_key(orders.select(*_CONTRIBUTIONS.names), ["order_id"], ARRIVAL_ORDER)) as arrived:
-            old = self._contributions.read_matching(arrived, "order_id")
+        with (
+            persisted(last_per_key(orders.select(*_CONTRIBUTIONS.names), ["order_id"], ARRIVAL_ORDER)) as arrived,
+            persisted(self._contributions.read_matching(arrived, "order_id")) as old,
+        ):
             new = last_per_key(arrived.unionByName(old), ["order_id"], ARRIVAL_ORDER)
             signed = [
                 rows.select("order_date", F.lit(sign).alias("order_count"), amount.alias("daily_revenue"))
