@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct(), "links")
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges), "links")
     return edges
 
 
@@ -70,7 +71,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_lowest_neighbours(edges), "high")
+    joined = lookup(edges, _lowest_neighbours(edges), "high")
     return joined.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -124,7 +124,7 @@ class LandingWatch(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         sightings = batch.unionByName(self._open.read())
-        landed = sightings.select(*POSITION, "created_at").dropna().distinct()
+        landed = _telling_landings(sightings.where(F.isnotnull("created_at")))
         messages = sightings.where(F.isnotnull("published_at")).select(*_MESSAGE.names)
         unmatched = stack([_join_in_time(messages, landed, "left_anti"), landed.join(messages, POSITION, "left_anti")])
         is_overdue = _deadline() < time_literal(self.warehouse.clock())
@@ -147,6 +147,13 @@ class LandingWatch(StreamJob):
         return self._alerts.read()
 
 
+def _telling_landings(landed: DataFrame) -> DataFrame:
+    """A position's first and last landing in each minute. If any landing is timely, so is one of these."""
+    per_minute = landed.groupBy(*POSITION, start_of("minute", F.col("created_at")))
+    ends = per_minute.agg(F.min("created_at").alias("first"), F.max("created_at").alias("last"))
+    return ends.select(*POSITION, F.explode(F.array_distinct(F.array("first", "last"))).alias("created_at"))
+
+
 def _allowance() -> Column:
     return F.expr("INTERVAL 5 MINUTES")
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ordermill import Dataset
 from ordermill.operators import sales
 from ordermill.operators.constraints import apply_defaults
+from ordermill.operators.frames import spread
 from ordermill.operators.history import order_versions
 from ordermill.operators.identity import connected_components, identity_groups
 from ordermill.operators.joins import lookup
@@ -69,6 +70,12 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(without_broadcasts):
     assert largest_task_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_only_an_input_that_would_leave_cores_idle_is_spread(spark):
+    tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (100, 300_000, 10**9))
+    assert spread(tiny) is tiny and spread(large) is large
+    assert spread(small).rdd.getNumPartitions() == min(16, spark.sparkContext.defaultParallelism)
+
+
 def test_positions_have_no_gaps_across_ranges_and_runs_of_equal_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

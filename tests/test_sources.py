@@ -9,6 +9,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from ordermill import Dataset
+from ordermill.plans.ingestion import stream_metrics
 from ordermill.schemas import LONG, MESSAGES, TEXT, field, layout
 from ordermill.session import work_folder
 from ordermill.sources.csv_files import CsvFolder, read_csv, write_csv
@@ -107,6 +109,18 @@ def test_changes_are_folded_in_once_they_pile_up(warehouse, notes):
     assert bag(table.read()) == bag([(0, "a"), (1, "a"), (2, "a")])
 
 
+def test_a_few_rejects_from_many_tasks_make_one_file(spark, warehouse):
+    rejects = warehouse.quarantine("notes", NOTES)
+    rejects.append(spark.range(40, numPartitions=40).selectExpr("id AS key", "'' AS note", "'late' AS reason"))
+    assert (rejects.read().count(), len(rejects.read().inputFiles())) == (40, 1)
+
+
+def test_a_table_of_an_export_may_be_a_folder_of_files(spark, data_root, tmp_path):
+    sample = str(data_root / "sf0.001")
+    Dataset(spark, sample)["topic_messages"].repartition(3).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    assert bag(stream_metrics(spark, str(tmp_path))) == bag(stream_metrics(spark, sample))
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
