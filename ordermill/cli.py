@@ -92,6 +92,12 @@ def load_extract(warehouse: Warehouse, args: Namespace) -> None:
     loads.append_sales(warehouse, extract)
 
 
+def screen(warehouse: Warehouse, args: Namespace) -> None:
+    """Split the analytics table into rows fit for the orders table and rows that break its constraints."""
+    loads.screen_orders(warehouse, warehouse.analytics.read())
+    _print(warehouse.unfit_orders.read().groupBy("reason").count(), args)
+
+
 def replay(warehouse: Warehouse, args: Namespace) -> None:
     """Publish order CSV files to the topic."""
     _run(Replay(warehouse, CsvFolder(warehouse.spark, args.folder), _topic(warehouse, args), args.max_files), args)
@@ -112,6 +118,11 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
     chain.ingest_files(warehouse, CsvFolder(warehouse.spark, args.folder), _topic(warehouse, args))
 
 
+def catch_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Consume, merge and validate once, and show each stage's count and the headline figures."""
+    _print(chain.ingest_and_report(warehouse, _topic(warehouse, args)), args)
+
+
 def watch(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a live figure or an alert table current."""
     job = _WATCHES[args.what](warehouse, _topic(warehouse, args))
@@ -230,7 +241,7 @@ def _parser() -> ArgumentParser:
     asking.add_argument("statement")
     asking.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="the value of :NAME")
     add(export, "where to write")
-    for command in (backfill, repair, rebuild, compact):
+    for command in (screen, catch_up, backfill, repair, rebuild, compact):
         add(command)
     querying = add(query, "the exported tables")
     querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those below")

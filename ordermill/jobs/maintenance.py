@@ -1,7 +1,7 @@
 """Jobs that rewrite a table. A failure leaves the previous version in place.
 
-To work in place, take the input from ``target.rewriting()``.
-Repair and compaction also count each key's rows, in a column that is stored if the target's layout has it.
+To work in place, take the input from ``target.rewriting()``. Repair and compaction also count each key's rows, in a
+column that is stored if the target's layout has it.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ def test_from_seed_files_to_a_validated_dashboard(spark, run, warehouse, tmp_pat
         ("replay", seed / "orders"),
         ("consume",),
         ("merge",),
+        ("catch-up",),
         ("export", tmp_path / "export"),
         ("backfill",),
         ("consume",),
@@ -47,6 +48,13 @@ def test_from_seed_files_to_a_validated_dashboard(spark, run, warehouse, tmp_pat
     assert "|123 " in capsys.readouterr().out
 
 
+def test_an_extract_is_loaded_and_screened(run, warehouse, data_root):
+    assert run("load-extract", data_root / "sf0.001" / "orders_extract.parquet") == run("screen") == 0
+    tables = (warehouse.fit_orders, warehouse.unfit_orders, warehouse.analytics, warehouse.sales)
+    fit, unfit, loaded, appended = (table.read().count() for table in tables)
+    assert 0 < fit < fit + unfit == loaded < appended
+
+
 def test_a_ready_made_query_takes_the_given_time(run, data_root, capsys):
     run("--as-of", "2030-01-01T00:00:00+02:00", "query", data_root / "sf0.001", "check_activity")
     assert "WARN" in capsys.readouterr().out
