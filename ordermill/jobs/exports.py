@@ -16,14 +16,14 @@ from ordermill.operators.events import encode_orders
 from ordermill.operators.frames import concurrently, measured, spread, stack
 from ordermill.operators.joins import lookup
 from ordermill.schemas import CSV_RECORDS, ORDER_RECORD
-from ordermill.sources.csv_files import read_csv, read_header, write_csv
+from ordermill.sources.csv_files import current_files, read_csv, read_header, write_csv
 from ordermill.sources.topics import Topic
 
 
 def export_orders(orders: DataFrame, output: str) -> str:
     """Write typed orders as CSV files that the replay can read, and return their folder under ``output``."""
     write_csv(_as_records(spread(orders)), f"{output}/orders")
-    return f"{output}/orders"
+    return current_files(orders.sparkSession, f"{output}/orders")
 
 
 def backfill_topic(orders: DataFrame, topic: Topic, published_at: datetime) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from fnmatch import fnmatch
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,33 +15,44 @@ from ordermill.operators.frames import materialize, measured
 from ordermill.schemas import LINES, TEXT, TIME, field, layout
 from ordermill.sources.files import FileSystem, file_stream
 
-_EXPORT_FILES = ("part-*.csv", "_SUCCESS", "_temporary", ".*.crc")
+# The export that this run last wrote to each folder.
+_own_exports: dict[str, str] = {}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export rows in parallel, each file with a header and with times as ISO text.
 
-    An earlier export in the folder is overwritten. A folder that holds anything else is refused.
+    The files go to the next subfolder ``export-<number>``, which takes the place of the earlier export once it is
+    complete. That one is removed if this run wrote it; otherwise it stays on disk and is no longer read.
     """
     files = FileSystem(rows.sparkSession, folder)
-    names = [path.rpartition("/")[2] for path in files.glob(f"{folder}/*")]
-    if files.is_file(folder) or not all(any(fnmatch(name, known) for known in _EXPORT_FILES) for name in names):
-        raise FileExistsError(f"{folder} holds something other than an earlier export")
+    staged = f"{folder}/_staging/{uuid4().hex}"
     times = {column.name: iso_text(F.col(column.name)) for column in rows.schema if column.dataType == TIME}
     rows.withColumns(times).write.csv(
-        folder, mode="overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT
+        staged, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT
     )
+    number = max((int(path.rpartition("-")[2]) for path in _exports(files, folder)), default=0) + 1
+    export = f"{folder}/export-{number:06d}"
+    files.rename(staged, export)
+    if _own_exports.get(folder, export) != export:
+        files.remove(_own_exports[folder])
+    _own_exports[folder] = export
+
+
+def current_files(spark: SparkSession, folder: str) -> str:
+    """Where a folder's CSV files are: in its latest export, or else in the folder itself."""
+    return max(_exports(FileSystem(spark, folder), folder), default=folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back with its declared schema. Times stay the text written, and a wrong header is an error."""
     written = layout(*[field(column.name, TEXT if column.dataType == TIME else column.dataType) for column in schema])
-    return spark.read.csv(folder, schema=written, header=True, enforceSchema=False, **DIALECT)
+    return spark.read.csv(current_files(spark, folder), schema=written, header=True, enforceSchema=False, **DIALECT)
 
 
 def read_header(spark: SparkSession, folder: str) -> str:
     """The header line of an export."""
-    return spark.read.text(folder).first()[0]
+    return spark.read.text(current_files(spark, folder)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -52,12 +63,13 @@ class CsvFolder:
     path: str
 
     def read(self) -> DataFrame:
+        lines = _located(self.spark.read.text(current_files(self.spark, self.path)))
         # Stored, because Spark may cut the files into other blocks for a later action if executors come or go.
-        return _with_line_no(materialize(_with_read_no(_located(self.spark.read.text(self.path))), "lines"))
+        return _with_line_no(materialize(_with_read_no(lines), "lines"))
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the folder, oldest file first. Pass each micro-batch through ``numbered``."""
-        return _located(file_stream(self.spark, max_files).text(self.path))
+        return _located(file_stream(self.spark, max_files).text(current_files(self.spark, self.path)))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -65,6 +77,10 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines if "line_no" in lines.columns else _with_line_no(_with_read_no(lines))
 
 
+def _exports(files: FileSystem, folder: str) -> list[str]:
+    return files.glob(f"{folder}/export-{'[0-9]' * 6}")
+
+
 def _with_read_no(lines: DataFrame) -> DataFrame:
     return lines.withColumn("read_no", F.monotonically_increasing_id())
 

@@ -103,11 +103,12 @@ def test_a_seed_export_is_as_large_as_the_shop(spark, data_root):
 
 def test_the_audit_finds_each_kind_of_bad_order(spark, tmp_path):
     export_seed(spark, str(tmp_path), customers=5, products=5, orders=50)
-    header, record = next(tmp_path.glob("orders/*.csv")).read_text().splitlines()[:2]
+    exported = next(tmp_path.glob("orders/export-*/*.csv"))
+    header, record = exported.read_text().splitlines()[:2]
     fields = record.split(",")
     # One field of each copy is corrupted on purpose.
     defects = ["", "99", "99", "6", "0.01", "2023-01-01T00:00:00.000000Z"]
     copies = [",".join([*fields[:index], defect, *fields[index + 1 :]]) for index, defect in enumerate(defects)]
-    (tmp_path / "orders" / "part-extra.csv").write_text("\n".join([header, *copies]))
+    exported.with_name("part-extra.csv").write_text("\n".join([header, *copies]))
     audit = audit_seed(spark, str(tmp_path)).where("entity = 'orders'")
     assert bag(audit, "records", "distinct_ids", "bad_records") == bag([(56, 50, 6)])

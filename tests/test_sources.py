@@ -132,18 +132,21 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
     assert bag(found) == bag((name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1))
 
 
-def test_an_export_replaces_an_earlier_export_and_nothing_else(spark, tmp_path, notes):
-    folder = tmp_path / "export"
+def test_an_export_replaces_earlier_ones_but_removes_only_that_of_this_run(spark, tmp_path, notes):
+    folder = tmp_path / "notes"
+    foreign = [folder / "export-000001" / "part-0.csv", folder / "budget.csv"]
+    for path in foreign:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("key,note\n8,not from this run\n")
     rows = [(1, ' say "hi", twice '), (2, None)]
     write_csv(notes((9, "old")), str(folder))
     write_csv(notes(*rows), str(folder))
-    assert bag(read_csv(spark, str(folder), NOTES)) == bag(rows)
+    with crash_before_commit("notes"):
+        write_csv(notes((7, "unfinished")), str(folder))
 
-    (folder / "budget.csv").write_text("someone's own file")
-    for target in (folder, folder / "budget.csv"):
-        with pytest.raises(FileExistsError):
-            write_csv(notes(), str(target))
-    assert (folder / "budget.csv").exists()
+    assert bag(read_csv(spark, str(folder), NOTES)) == bag(rows)
+    assert sorted(path.name for path in folder.glob("export-*")) == ["export-000001", "export-000003"]
+    assert all(path.exists() for path in foreign)
 
 
 def test_a_topic_keeps_each_keys_messages_in_one_partition_and_in_order(spark, warehouse):
