@@ -7,18 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.session import work_folder
+from ordermill.session import setting, work_folder
+from ordermill.sources.files import FileSystem
 
 Result = TypeVar("Result")
 
 _SCAN_TASK_BYTES = 4 * 2**20
 _LEAST_TASK_BYTES = 128 * 2**10
 _MOST_SPREAD_TASKS = 16
+# What Spark reports for rows whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -37,9 +41,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true size of the rows, so a
     join broadcasts them if they are under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them otherwise.
     """
-    spark = rows.sparkSession
+    return _stored_in(work_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``materialize`` whose files are removed when the block ends, so nothing that outlives it may read them."""
     folder = work_folder(spark, label)
-    rows.write.parquet(folder)
+    try:
+        yield lambda rows: _stored_in(f"{folder}/{uuid4().hex}", rows)
+    finally:
+        FileSystem(spark, folder).remove(folder)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    # The shuffle files behind stored rows are of no more use, and would otherwise wait for a garbage collection.
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -48,6 +67,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that a DataFrame reads. Unlike ``estimated_bytes``, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size())]
+    return max((size for size in sizes if size < _UNKNOWN_BYTES), default=0)
+
+
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the rows, or each of several even parts, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= parts * rows.sparkSession._jconf.autoBroadcastJoinThreshold()

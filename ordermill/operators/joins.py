@@ -7,14 +7,14 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.frames import estimated_bytes, fits_broadcast
+from ordermill.operators.frames import fits_broadcast, input_bytes
 
 # With this many counters, a frequent value's count is off by less than 0.1% of all rows.
 _COUNTERS = 4000
 # The tasks' sketches are merged in two levels, so that no task has to read those of a whole large scan.
 _SKETCHES_PER_MERGE = 1000
 _HOT_SHARE = 0.005
-_PROBED_BYTES = 2**20
+_PROBED_BYTES = 4 * 2**20
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
@@ -51,7 +51,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    is_hot = F.col(key).isin(_hot_keys(rows if origin is None else origin, key))
+    is_hot = F.col(key).isin(hot_keys(rows if origin is None else origin, key))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several salts per partition, since hashing them fills the partitions unevenly.
     salts = 4 * partitions
@@ -65,8 +65,7 @@ def lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> list:
     """At most 200 keys. They are estimated from a part of the column, which decides only where rows are joined."""
-    keys = rows.select(key)
-    probed = keys.sample(min(1.0, _PROBED_BYTES / (estimated_bytes(keys) + 1)), seed=0)
+    probed = rows.select(key).sample(fraction=min(1.0, _PROBED_BYTES / (input_bytes(rows) + 1)), seed=1)
     return [hot.item for hot in frequent_values(probed, key, _HOT_SHARE).collect()]
