@@ -18,15 +18,14 @@ _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"^(?!0000)(\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d{{1,6}})?)(?:Z|[+-]{_HOUR_MINUTE})?\z"
 
 
-def whole_number(text: Column, is_float: Column | bool = False) -> Column:
-    """A 64-bit integer; ``2.0`` counts and ``2.5`` does not. An exponent is accepted only where ``is_float``."""
-    is_whole = text.rlike(_WHOLE_NUMBER) | (F.lit(is_float) & (text.try_cast("double") % 1 == 0))
-    return F.when(is_whole, text.try_cast("decimal(19,0)").try_cast("bigint"))
+def whole_number(text: Column) -> Column:
+    """A 64-bit integer; ``2.0`` counts and ``2.5`` does not."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint"))
 
 
-def amount(text: Column, data_type: DecimalType, is_float: Column | bool = False) -> Column:
-    """A decimal, rounded half-up to ``data_type``. An exponent is accepted only where ``is_float``."""
-    return F.when(text.rlike(_NUMBER) | F.lit(is_float), text.try_cast(data_type.simpleString()))
+def amount(text: Column, data_type: DecimalType) -> Column:
+    """A decimal, rounded half-up to ``data_type``."""
+    return F.when(text.rlike(_NUMBER), text.try_cast(data_type.simpleString()))
 
 
 def iso_time(text: Column) -> Column:
@@ -37,16 +36,16 @@ def iso_time(text: Column) -> Column:
     return local_time - F.coalesce(offset, F.expr("INTERVAL '0:0' HOUR TO MINUTE"))
 
 
-def parse_as(text: Column, data_type: DataType, is_float: Column | bool = False) -> Column:
+def parse_as(text: Column, data_type: DataType) -> Column:
     """Read text as a value of a declared column type."""
     if data_type == TEXT:
         return text
     if data_type == LONG:
-        return whole_number(text, is_float)
+        return whole_number(text)
     if data_type == TIME:
         return iso_time(text)
     if isinstance(data_type, DecimalType):
-        return amount(text, data_type, is_float)
+        return amount(text, data_type)
     raise TypeError(f"cannot read text as {data_type.simpleString()}")
 
 

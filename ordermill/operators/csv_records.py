@@ -15,8 +15,7 @@ from ordermill.schemas import TEXT
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 DIALECT = {"escape": '"'}
 LINE_ORDER = ["file_name", "line_no"]
-# Spark's CSV parser fails the whole job, rather than the line, a little beyond this many fields.
-_MAX_FIELDS = 20_000
+_QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -26,15 +25,14 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     fields, which nulls them all. The last field may be left out if it has a default; ``is_short`` then says so.
     """
     body = spread(lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")))
-    split = body.withColumn("fields", _split(schema.names))
-    is_complete = F.isnull("fields.wrong_count")
-    if "default" in schema.fields[-1].metadata:
-        is_short = ~is_complete & _split(schema.names[:-1])["wrong_count"].isNull()
-    else:
-        is_short = F.lit(False)
-    split = split.withColumn("is_short", is_short)
-    fields = F.when(is_complete | F.col("is_short"), F.col("fields"))
-    split = compute_once(split, {"fields": fields, "is_short": F.col("is_short")})
+    # Spaces before an opening quote would be part of a text, but they may surround a number or a time.
+    indent = "" if any(column.dataType == TEXT for column in schema) else " *+"
+    field = f',((?:{indent}"{_QUOTED_TEXT}"?)?+[^,]*+)'
+    split = compute_once(body, {"fields": F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(field))})
+    missing = len(schema) - F.size("fields")
+    is_short = (missing == 1) & F.lit("default" in schema.fields[-1].metadata)
+    texts = [_unquoted(F.get("fields", place), indent).alias(name) for place, name in enumerate(schema.names)]
+    split = compute_once(split, {"fields": F.when((missing == 0) | is_short, F.struct(*texts)), "is_short": is_short})
 
     values, unreadable = {}, {}
     for column in schema:
@@ -54,12 +52,12 @@ def enforce_constraints(records: DataFrame, schema: StructType) -> DataFrame:
     return records.withColumn("reason", F.coalesce("reason", violations))
 
 
-def _split(names: list[str]) -> Column:
-    """A line's fields as text. Text always parses, so the line is corrupt only if it has too few or too many."""
-    fields = ", ".join(f"{name} string" for name in [*names, "wrong_count"])
-    line = F.col("line_text")
-    is_readable = (F.octet_length(line) < _MAX_FIELDS) | (F.regexp_count(line, F.lit(",")) < _MAX_FIELDS)
-    return F.from_csv(F.when(is_readable, line), fields, {**DIALECT, "columnNameOfCorruptRecord": "wrong_count"})
+def _unquoted(field: Column, indent: str) -> Column:
+    """A field's text, or null if it is empty. A field whose quotes do not enclose it is taken as it stands."""
+    quoted = f'^{indent}"({_QUOTED_TEXT})" *\\z'
+    inner = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    text = F.when(field.contains('"') & field.rlike(quoted), inner).otherwise(field)
+    return F.when(text != "", text)
 
 
 def _prefixed(kind: str, names: Column) -> Column:

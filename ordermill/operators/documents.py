@@ -6,6 +6,8 @@ A path names nested members, such as ``order.id``, and the empty path is the doc
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -13,6 +15,22 @@ from pyspark.sql.types import DataType
 from ordermill.functions.parsing import parse_as
 from ordermill.operators.frames import compute_once, spread
 
+# An SQL function that writes a JSON number without its exponent, by moving the point within the padded digits. Moving
+# it more than 40 places past the first digit would make no difference to any column type.
+_PLAIN_DIGITS = r"""number -> transform(
+    array(named_struct(
+        'digits', ltrim('0', replace(regexp_extract(number, r'[\d.]+', 0), '.')),
+        'shift', nvl(try_cast(regexp_extract(number, '[eE](.*)') AS double), 0)
+            - length(regexp_extract(number, r'\.(\d+)'))
+    )),
+    parts -> regexp_extract(number, '^-?', 0) || overlay(
+        repeat('0', 40) || parts.digits || repeat('0', 40),
+        '.',
+        41 + int(greatest(-40, least(40, length(parts.digits) + parts.shift))),
+        0
+    )
+)[0]"""
+
 
 def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``document``, which is null unless the text is exactly one standard JSON value.
@@ -54,13 +72,40 @@ def string_at(path: str) -> Column:
     return F.when(is_string(path), member(path, "string"))
 
 
+def with_exact_texts(rows: DataFrame, text: str, found: Mapping[str, tuple[Column, Column]]) -> DataFrame:
+    """Add the JSON text of some members, each given as a variant with its path in the column ``text``.
+
+    A variant holds a number with an exponent, or with more than 38 digits, as a double. Such a number is read again
+    from the document's text, and is written out in plain digits.
+    """
+    variants, paths = zip(*found.values())
+    is_double = F.array(*[F.schema_of_variant(variant) == "DOUBLE" for variant in variants])
+    texts = F.array(*map(F.to_json, variants))
+    first = compute_once(rows, {"_texts": texts, "_is_double": is_double, "_paths": F.array(*paths)})
+    # Evaluated only for the rare documents that need it.
+    reread = F.expr(
+        f"""CASE WHEN array_contains(_is_double, true) THEN transform(_texts, (json, place) -> IF(
+            _is_double[place],
+            transform(array(get_json_object({_numbers_quoted(text)}, '$.' || _paths[place])), {_PLAIN_DIGITS})[0],
+            json
+        )) ELSE _texts END"""
+    )
+    exact = compute_once(first, {"_texts": reread})
+    columns = {name: F.col("_texts")[place] for place, name in enumerate(found)}
+    return exact.withColumns(columns).drop("_texts", "_is_double", "_paths")
+
+
 def typed_value(json_text: Column, data_type: DataType) -> Column:
-    """Read one member's JSON text as a number, quoted or not, or as an ISO time; anything else gives null."""
-    unquoted = F.replace(json_text, F.lit('"'), F.lit(""))
-    return parse_as(unquoted, data_type, is_float=json_text.contains("E") & ~json_text.startswith('"'))
+    """Read a text of ``with_exact_texts`` as a number, quoted or not, or as an ISO time; anything else gives null."""
+    return parse_as(F.replace(json_text, F.lit('"'), F.lit("")), data_type)
 
 
-def with_typed_member(rows: DataFrame, name: str, path: str, data_type: DataType) -> DataFrame:
-    """Add a column with the ``typed_value`` of one member."""
-    as_text = rows.withColumn(name, F.to_json(member(path)))
+def with_typed_member(rows: DataFrame, text: str, name: str, path: str, data_type: DataType) -> DataFrame:
+    """Add a column with the ``typed_value`` of one member of the document that was parsed from ``text``."""
+    as_text = with_exact_texts(rows, text, {name: (member(path), F.lit(path))})
     return compute_once(as_text, {name: typed_value(F.col(name), data_type)})
+
+
+def _numbers_quoted(text: str) -> str:
+    """SQL for a JSON document with quotes around every number outside strings."""
+    return rf"""regexp_replace({text}, r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)', '$1"$2"')"""

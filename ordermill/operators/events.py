@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.labels import all_labels, first_label
@@ -112,13 +112,14 @@ def extract_orders(events: DataFrame) -> DataFrame:
     parsed = parsed.withColumn("record", F.coalesce("wrapped", bare))
 
     fields = dict(zip(ORDER_COLUMNS, ORDER_RECORD))
-    as_text = parsed.select(
-        *events.columns,
-        first_label({"envelope": F.isnotnull("wrapped"), "flat": F.isnotnull("record")}, "other").alias("layout"),
-        *[F.to_json(f"record.{field.name}").alias(column) for column, field in fields.items()],
-    )
+    prefix = F.when(F.isnotnull("wrapped"), "order.").otherwise("")
+    found = {
+        column: (F.col(f"record.{field.name}"), F.concat(prefix, F.lit(field.name))) for column, field in fields.items()
+    }
+    layout = first_label({"envelope": F.isnotnull("wrapped"), "flat": F.isnotnull("record")}, "other")
+    as_text = documents.with_exact_texts(parsed.withColumn("layout", layout), "payload", found)
     values = {column: documents.typed_value(F.col(column), field.dataType) for column, field in fields.items()}
-    typed = compute_once(as_text, {"layout": F.col("layout"), **values})
+    typed = compute_once(as_text.select(*events.columns, "layout", *fields), {"layout": F.col("layout"), **values})
     return typed.withColumn("bad_fields", all_labels({field.name: F.isnull(name) for name, field in fields.items()}))
 
 
@@ -137,6 +138,11 @@ def usable_orders(screened: DataFrame, *extra_columns: str) -> DataFrame:
     return screened.where(F.isnull("reason")).select(*ORDER_COLUMNS, *ARRIVAL_ORDER, *extra_columns)
 
 
+def payload_hash() -> Column:
+    """What stands for an event's payload where it is only told apart from others."""
+    return F.xxhash64("payload")
+
+
 def inserted_events(changes: DataFrame) -> DataFrame:
     """The events that a change feed inserts. A feed without ``change_action`` holds nothing but inserts."""
     inserts = changes.where(F.col("change_action") == "INSERT") if "change_action" in changes.columns else changes

@@ -31,7 +31,7 @@ def throughput_per_minute(messages: DataFrame, events: DataFrame, orders: DataFr
 def layer_latency(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Each landing date's delay from publishing to the raw table (per event) and on to the typed table (per order)."""
     landed = _landed_order_ids(events)
-    landed = documents.with_typed_member(landed, "published_at", "timestamp", TIME)
+    landed = documents.with_typed_member(landed, "payload", "published_at", "timestamp", TIME)
     # Both hops need the payloads; storing these three columns spares a second parse.
     landed = materialize(landed.select("order_id", "published_at", "created_at"), "landings")
     journeys = _first_landings(landed).join(_first_ingestions(orders), "order_id")
@@ -176,7 +176,7 @@ def _minute_of(time_column: str) -> Column:
 
 def _landed_order_ids(events: DataFrame) -> DataFrame:
     parsed = documents.with_document(events.where(F.isnotnull("created_at")), F.col("payload"))
-    return documents.with_typed_member(parsed, "order_id", "order.id", LONG)
+    return documents.with_typed_member(parsed, "payload", "order_id", "order.id", LONG)
 
 
 def _first_landings(landed: DataFrame) -> DataFrame:

@@ -23,11 +23,12 @@ PAYLOAD_RULES = {
 
 def flag_payloads(events: DataFrame) -> DataFrame:
     """Add one boolean column per payload rule. Flat and malformed payloads lack both ids."""
-    read = documents.with_document(events, F.col("payload")).select(
+    price = {"price_json": (documents.member("order.unit_price"), F.lit("order.unit_price"))}
+    read = documents.with_exact_texts(documents.with_document(events, F.col("payload")), "payload", price).select(
         *events.columns,
         documents.is_missing("order.id").alias("null_order_id"),
         documents.is_missing("order.product_id").alias("null_product_id"),
-        F.to_json(documents.member("order.unit_price")).alias("price_json"),
+        "price_json",
     )
     is_negative = F.coalesce(documents.typed_value(F.col("price_json"), PRICE) < 0, F.lit(False))
     return read.withColumn("negative_price", is_negative).drop("price_json")

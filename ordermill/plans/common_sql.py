@@ -67,9 +67,11 @@ def order_at(doc: str, path: str) -> str:
 
 def csv_fields(entity: str) -> str:
     """An entity's lines without headers and empty lines, each with the list ``f`` of its unquoted fields."""
+    indent, inner = " *" if entity == "orders" else "", '(?:[^"]|"")*'
     return f"""SELECT *, [
-            nullif(CASE WHEN part LIKE ',"%"' THEN replace(part[3:-2], '""', '"') ELSE part[2:] END, '')
-            FOR part IN regexp_extract_all(',' || line_text, ',("([^"]|"")*"[^,]*|[^,]*)')
+            nullif(CASE WHEN regexp_full_match(part, ',{indent}"{inner}" *')
+                THEN replace(trim(part[2:], ' ')[2:-2], '""', '"') ELSE part[2:] END, '')
+            FOR part IN regexp_extract_all(',' || line_text, ',(?:{indent}"{inner}"?)?[^,]*')
         ] AS f
         FROM csv_lines WHERE entity = '{entity}' AND line_no <> 1 AND line_text <> ''"""
 

@@ -149,6 +149,20 @@ def test_unusable_events_name_their_defect(spark):
     assert dict(screened.select("payload", "reason").collect()) == reasons
 
 
+def test_json_numbers_are_read_exactly_whatever_their_form(spark):
+    numbers = ["9007199254740993e0", "1e-400", "1.004" + "9" * 40, "2." + "0" * 50, "1E+400", "0e999", "-0.0e-1"]
+    numbers += examples(st.from_regex(r"\A-?(0|[1-9][0-9]{0,19})(\.[0459]{1,4})?[eE][+-]?[0-2]?[0-9]\Z"))
+    texts = [(number, f'{{"id": {number}, "unit_price": {number}}}') for number in numbers]
+    texts += [(number, f'{{"note": "a \\" 1e5", "order": {flat}}}') for number, flat in texts]
+    extracted = extract_orders(frame(spark, "number string, payload string", texts))
+    for text, order_id, price in extracted.select("number", "order_id", "unit_price").collect():
+        number = Decimal(text)
+        with localcontext(prec=500):
+            cents = number.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert order_id == (number if number == int(number) and -(2**63) <= number < 2**63 else None), text
+        assert price == (cents if abs(cents) < 10**8 else None), text
+
+
 def test_csv_text_comes_back_as_it_was_written(spark):
     records = examples(st.lists(st.text('a ,"\\#\té😀', max_size=5), min_size=4, max_size=4))
     lines = []
@@ -166,6 +180,9 @@ def test_malformed_order_lines(spark):
         "1,2,3,4,5,,": (*[None] * 6, "field_count"),
         '1,2,"3,4,5,': (*[None] * 6, "field_count"),
         "," * 30_000: (*[None] * 6, "field_count"),
+        f'1, "2" ,3,4,5, "{SOLD}"': (1, 2, 3, 4, Decimal(5), SOLD, None),
+        f'1,2,"{"," * 30_000}",4,5,{SOLD}': (1, 2, None, 4, Decimal(5), SOLD, "unreadable:customer_id"),
+        '1,2,"' + '"",' * 30_000 + '",4,5,': (1, 2, None, 4, Decimal(5), None, "unreadable:customer_id"),
     }
     lines = frame(spark, LINES, [("file", 2, text) for text in [*outcomes, ""]] + [("file", 1, "a header")])
     parsed = parse_lines(lines, ORDER_RECORD).select("line_text", *ORDER_RECORD.names, "reason")

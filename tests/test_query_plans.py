@@ -48,7 +48,7 @@ def test_text_is_parsed_once_however_it_is_filtered(data):
     ):
         assert plan_of(rows).count("parseJson") == 1 and "Python" not in plan_of(rows)
     lines = parse_lines(data.delivered_lines("orders").read(), ORDER_RECORD)
-    assert plan_of(lines.where("reason IS NULL AND id > 0")).count("from_csv") == 1
+    assert plan_of(lines.where("reason IS NULL AND id > 0")).count("regexp_extract_all") == 1
     assert plan_of(extracts.clean_extract(data["orders_extract"])).count("regexp_extract") == 1
 
 
