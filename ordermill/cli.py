@@ -14,10 +14,11 @@ from threading import Event
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import as_utc, utc_now
-from ordermill.jobs import catalog, chain, dashboard, exports, loads, maintenance
+from ordermill.jobs import catalog, chain, dashboard, exports, loads, maintenance, recovery
+from ordermill.jobs.archive import archive_events, archive_messages
 from ordermill.jobs.daily_revenue import DailyRevenue
 from ordermill.operators.generate import DEFAULT_SEED
-from ordermill.plans import ingestion, insights, live, monitoring, quality, sales, stand_ins
+from ordermill.plans import ingestion, insights, live, monitoring, quality, sales, stand_ins, upkeep
 from ordermill.plans import loads as load_plans
 from ordermill.schemas import EXTRACT
 from ordermill.session import build_session
@@ -57,7 +58,7 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``ordermill.plans``, by name."""
     return {
         name: function
-        for module in (ingestion, insights, live, load_plans, monitoring, quality, sales, stand_ins)
+        for module in (ingestion, insights, live, load_plans, monitoring, quality, sales, stand_ins, upkeep)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -105,12 +106,19 @@ def replay(warehouse: Warehouse, args: Namespace) -> None:
 
 def consume(warehouse: Warehouse, args: Namespace) -> None:
     """Land the topic in the raw table."""
-    _run(Consumer(warehouse, _topic(warehouse, args), args.group, args.start), args)
+    _run(Consumer(warehouse, _topic(warehouse, args), args.group, args.start, args.max_messages), args)
 
 
 def merge(warehouse: Warehouse, args: Namespace) -> None:
     """Merge new raw events into the orders table."""
-    _run(UpsertTask(warehouse) if args.upsert else MergeTask(warehouse), args)
+    _run((UpsertTask if args.upsert else MergeTask)(warehouse, max_bytes=args.max_megabytes * 2**20), args)
+
+
+def waiting(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the raw rows that the merge has not consumed, without consuming them."""
+    rows = MergeTask(warehouse).waiting()
+    print(json.dumps({"waiting": rows.count()}))
+    _print(rows, args)
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -142,13 +150,15 @@ def validate(warehouse: Warehouse, args: Namespace) -> int:
 def snapshot(warehouse: Warehouse, args: Namespace) -> None:
     """Publish the dashboard's data."""
     star = [table.read() for table in (warehouse.orders, warehouse.customers, warehouse.inventory)]
-    _print(dashboard.publish_snapshot(warehouse, *star, warehouse.clock(), args.range), args)
+    panels = dashboard.publish_snapshot(warehouse, *star, warehouse.clock(), args.range, warehouse.orders.read_since)
+    _print(panels, args)
 
 
 def refresh_revenue(warehouse: Warehouse, args: Namespace) -> None:
     """Add newly ingested orders to the daily revenue table."""
     daily = DailyRevenue(warehouse)
-    daily.refresh(warehouse.orders.read())
+    since = daily.covered_until()
+    daily.refresh(warehouse.orders.read_since("ingested_at", since) if since else warehouse.orders.read())
     _print(daily.read().orderBy("order_date", ascending=False), args)
 
 
@@ -181,13 +191,26 @@ def rebuild(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Rewrite the raw table in large files, with each event once."""
+    """Rewrite the raw table in large files with each event once, and gather the small files of the orders."""
     with warehouse.events.rewriting() as events:
         maintenance.compact_events(events, warehouse.events)
+    for table in (warehouse.orders, warehouse.task_runs, warehouse.consumer_batches):
+        maintenance.gather_files(table)
+
+
+def archive(warehouse: Warehouse, args: Namespace) -> None:
+    """Move old raw rows and messages that every job has consumed to the archive."""
+    archive_events(warehouse, warehouse.clock(), args.keep_days)
+    archive_messages(warehouse, warehouse.clock(), args.keep_days)
+
+
+def recover(warehouse: Warehouse, args: Namespace) -> None:
+    """Land the messages that the warehouse's topic lost on the way, merge skipped orders, and audit each stage."""
+    _print(recovery.recover(warehouse, warehouse.topic), args)
 
 
 def query(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a ready-made query over a folder of exported tables."""
+    """Run a ready-made query over a folder of exported tables, or over the root of a warehouse."""
     function = ready_made_queries()[args.name]
     timed = args.as_of and "as_of" in inspect.signature(function).parameters
     _print(function(warehouse.spark, args.folder, **({"as_of": warehouse.clock()} if timed else {})), args)
@@ -206,7 +229,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of the warehouse's own topic")
     parser.add_argument("--topic", default="orders_topic", help="the Kafka topic (default: %(default)s)")
     parser.add_argument("--partitions", type=int, default=3, help="the Kafka topic's partitions (default: %(default)s)")
-    parser.add_argument("--max-messages", type=int, help="most Kafka messages per micro-batch")
+    parser.add_argument("--max-messages", type=int, help="most messages per batch of the consumer")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -231,7 +254,10 @@ def _parser() -> ArgumentParser:
     consuming = add(consume, streams=True)
     consuming.add_argument("--group", default=LANDING, help="the consumer group (default: %(default)s)")
     consuming.add_argument("--start", choices=["earliest", "latest"], default="earliest", help="for a new group")
-    add(merge, streams=True).add_argument("--upsert", action="store_true", help="also update known orders")
+    merging = add(merge, streams=True)
+    merging.add_argument("--upsert", action="store_true", help="also update known orders")
+    merging.add_argument("--max-megabytes", type=int, default=16384, help="per batch (default: %(default)s)")
+    add(archive).add_argument("--keep-days", type=int, default=7, help="default: %(default)s")
     add(ingest, "the CSV files")
     add(watch, streams=True).add_argument("what", choices=_WATCHES)
     add(validate)
@@ -241,9 +267,9 @@ def _parser() -> ArgumentParser:
     asking.add_argument("statement")
     asking.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="the value of :NAME")
     add(export, "where to write")
-    for command in (screen, catch_up, backfill, repair, rebuild, compact):
+    for command in (screen, catch_up, waiting, backfill, repair, rebuild, compact, recover):
         add(command)
-    querying = add(query, "the exported tables")
+    querying = add(query, "the exported tables, or a warehouse")
     querying.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of those below")
     querying.epilog, querying.formatter_class = _query_catalogue(), RawDescriptionHelpFormatter
     return parser
@@ -267,8 +293,8 @@ def _run_until_signalled(job: StreamJob, every: str) -> None:
     stop_requested = Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop_requested.set())
-    running = job.start(every)
-    while not running.awaitTermination(1):
+    job.start(every)
+    while not job.wait(1):
         if stop_requested.is_set():
             job.stop()
 

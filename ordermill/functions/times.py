@@ -31,7 +31,12 @@ def in_last_hours(column: str, hours: int, as_of: datetime) -> Column:
 
 def in_last_days(column: str, days: int, as_of: datetime) -> Column:
     """Whether a time lies at or after the midnight that began ``days`` before ``as_of``. Post-dated rows count."""
-    return F.col(column) >= time_literal(datetime.combine(as_utc(as_of) - timedelta(days=days), time.min))
+    return F.col(column) >= time_literal(midnight_before(as_of, days))
+
+
+def midnight_before(as_of: datetime, days: int) -> datetime:
+    """The start of the day that lies ``days`` before that of ``as_of``."""
+    return datetime.combine(as_utc(as_of) - timedelta(days=days), time.min)
 
 
 def days_since(moment: Column, as_of: datetime) -> Column:

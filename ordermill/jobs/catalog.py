@@ -31,11 +31,10 @@ def declared_tables(warehouse: Warehouse) -> dict[str, Table]:
 def set_up(warehouse: Warehouse, prefix: str = "") -> None:
     """Create the layers, as databases named ``prefix`` + layer, and their typed tables where they are missing.
 
-    Running it again keeps all rows and points each catalog table at its current version, so run it after a rewrite.
+    From then on, every finished write shows in the catalog at once. Running it again changes nothing.
     """
     spark = warehouse.spark
     root = FileSystem(spark, warehouse.root).absolute(warehouse.root)
-    warehouse.orders.fold()
     for layer in LAYERS:
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
@@ -43,15 +42,14 @@ def set_up(warehouse: Warehouse, prefix: str = "") -> None:
         )
     for name, table in declared_tables(warehouse).items():
         target = {"name": prefix + name, "folder": table.create()}
-        if spark.catalog.tableExists(prefix + name):
-            spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
-        else:
+        if not spark.catalog.tableExists(prefix + name):
             columns = ", ".join(map(_column_definition, table.schema))
             spark.sql(
                 f"CREATE TABLE IDENTIFIER(:name) ({columns}) "
                 "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :folder",
                 target,
             )
+        table.register(prefix + name)
 
 
 def list_tables(spark: SparkSession, prefix: str = "") -> DataFrame:

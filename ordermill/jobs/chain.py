@@ -9,7 +9,7 @@ from ordermill.jobs.validation import Report, validate
 from ordermill.operators.events import INTERLEAVED_ORDER
 from ordermill.operators.frames import side_by_side
 from ordermill.schemas import MONEY
-from ordermill.sources.dataset import Source
+from ordermill.sources.parquet import Source
 from ordermill.sources.topics import Topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.consumer import Consumer

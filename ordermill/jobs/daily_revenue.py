@@ -31,7 +31,8 @@ class DailyRevenue:
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._days = warehouse.keyed_table("marts/daily_revenue", _DAYS, ["order_date"])
+        self._days = warehouse.table("marts/daily_revenue", _DAYS)
+        self._clock = warehouse.clock
 
     def rebuild(self, orders: DataFrame, until: datetime) -> None:
         """Recompute the table from the orders ingested before ``until`` or at an unknown time."""
@@ -39,11 +40,19 @@ class DailyRevenue:
         marks = {"added_orders": F.lit(0), "added_revenue": F.lit(0), "covered_until": time_literal(until)}
         self._days.replace(daily_totals(covered).withColumns(marks))
 
-    def refresh(self, orders: DataFrame) -> None:
-        """Add the orders ingested since the last write, however old their sales, restating only their dates."""
-        stored = self._days.read()
-        since = stored.agg(F.max("covered_until")).first()[0]
-        fresh = orders if since is None else orders.where(F.col("ingested_at") >= time_literal(since))
+    def covered_until(self) -> datetime | None:
+        """The ingestion time from which the next refresh goes on; None before the first write."""
+        return self._days.read().agg(F.max("covered_until")).first()[0]
+
+    def refresh(self, orders: DataFrame, until: datetime | None = None) -> None:
+        """Add the orders ingested since the last write, however old their sales, restating only their dates.
+
+        Orders ingested at or after ``until``, by default now, are left for a later refresh. So a post-dated order
+        cannot move the mark past orders that are still to come.
+        """
+        stored, since, ingested_at = self._days.read(), self.covered_until(), F.col("ingested_at")
+        due = orders.where(F.isnull(ingested_at) | (ingested_at < time_literal(until or self._clock())))
+        fresh = due if since is None else due.where(ingested_at >= time_literal(since))
         added = daily_totals(fresh, F.max("ingested_at")).toDF("order_date", "added_orders", "added_revenue", "newest")
         # The window sees one row per sale date.
         newest = F.coalesce(F.max("newest").over(Window.partitionBy()), time_literal(datetime.min))
@@ -53,7 +62,7 @@ class DailyRevenue:
             "daily_revenue": F.zeroifnull("daily_revenue") + F.col("added_revenue"),
             "covered_until": newest + F.expr("INTERVAL 1 MICROSECOND"),
         }
-        self._days.merge(touched.withColumns(restated))
+        self._days.upsert(touched.withColumns(restated), ["order_date"])
 
     def read(self) -> DataFrame:
         """Each date's figures, and what the latest refresh added to them."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import midnight_before
 from ordermill.operators import sales
 from ordermill.operators.frames import labelled
 from ordermill.schemas import DATE, LONG, MONEY, TEXT, TIME, field, layout
@@ -45,21 +47,24 @@ def publish_snapshot(
     inventory: DataFrame,
     as_of: datetime,
     time_range: str = "7d",
+    read_since: Callable[[str, datetime], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace the stored snapshot with the dashboard's four panels, and return it.
 
     ``kpis`` and ``top_products`` cover all time; ``recent_orders`` and ``daily_orders`` cover the range. The panels
-    are one table and one write, so a reader never sees panels of different moments.
+    are one table and one write, so a reader never sees panels of different moments. With the ``read_since`` of the
+    orders' table, the panels of the range skip all older files.
     """
     if time_range not in RANGE_DAYS:
         raise ValueError(f"the range must be one of {', '.join(RANGE_DAYS)}, not {time_range!r}")
     days = RANGE_DAYS[time_range]
+    recent = read_since("sold_at", midnight_before(as_of, days)) if read_since else orders
     day_no = F.row_number().over(Window.orderBy("order_date"))
     panels = {
         "kpis": sales.kpis(orders).withColumn("position", F.lit(1)),
         "top_products": sales.top_products(orders, inventory),
-        "recent_orders": sales.recent_orders(orders, customers, inventory, as_of, hours=24 * days),
-        "daily_orders": sales.daily_orders(orders, as_of, days).withColumn("position", day_no),
+        "recent_orders": sales.recent_orders(recent, customers, inventory, as_of, hours=24 * days),
+        "daily_orders": sales.daily_orders(recent, as_of, days).withColumn("position", day_no),
     }
     snapshot = warehouse.table("marts/dashboard", _SNAPSHOT)
     snapshot.replace(labelled("panel", {name: rows.withColumnsRenamed(_RENAMED) for name, rows in panels.items()}))

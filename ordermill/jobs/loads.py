@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,36 +9,38 @@ from pyspark.sql.types import StructType
 from ordermill import schemas
 from ordermill.operators.constraints import apply_defaults, default_value, with_violations
 from ordermill.operators.csv_records import LINE_ORDER, enforce_constraints, parse_lines
-from ordermill.operators.extracts import latest_versions, type_extract
-from ordermill.operators.frames import persisted
+from ordermill.operators.extracts import type_extract
+from ordermill.operators.frames import measured, persisted
+from ordermill.operators.joins import lookup
 from ordermill.operators.keys import last_per_key
-from ordermill.operators.merge import upsert_unique
+from ordermill.operators.merge import upsert
 from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
 
 
 def load_extract(warehouse: Warehouse, extract: DataFrame) -> None:
-    """Stage each delivery in turn and upsert it into the analytics table; rows without an id are set aside.
+    """Stage the deliveries and upsert them, in order, into the analytics table; rows without an id are set aside.
 
-    The table is rewritten once at the end, not once per delivery. Loading an extract again changes nothing.
+    The extract is typed once, into one partition of the staging table per delivery. Then one write replaces the ranges
+    of ids that it touches. Loading an extract again changes nothing.
     """
     rejects = warehouse.rejected_extract_rows
     without_id = extract.where(F.isnull("id")).join(rejects.read(), ["batch_no", "row_id"], "left_anti")
     rejects.append(without_id.withColumn("reason", F.lit("missing_id")))
 
-    warehouse.analytics.create()
-    for _, delivery in _typed_deliveries(extract):
-        warehouse.staged_orders.replace(latest_versions(delivery))
-        warehouse.analytics.merge(warehouse.staged_orders.read())
-    warehouse.analytics.fold()
+    typed = type_extract(extract.where(F.isnotnull("id")))
+    warehouse.staged_orders.replace(last_per_key(typed, ["batch_no", "order_id"], ["row_id"]))
+    staged = warehouse.staged_orders.read(hidden=True)
+    latest = last_per_key(staged, ["order_id"], ["batch_no"]).drop("batch_no")
+    warehouse.analytics.restate(staged, lambda stored: upsert(stored, latest, "order_id"))
 
 
 def append_sales(warehouse: Warehouse, extract: DataFrame) -> None:
     """Append every typed row of each delivery to the keyless sales table, unless that delivery is already there."""
-    warehouse.sales.create()
-    for batch_no, delivery in _typed_deliveries(extract):
-        rows = apply_defaults(delivery, schemas.SALES, warehouse.clock())
-        warehouse.sales.append(rows, token=f"delivery_{batch_no}".replace("-", "minus"))
+    loaded = warehouse.sales.read_near(extract, "batch_no", hidden=True).select("batch_no").distinct()
+    fresh = lookup(extract, measured(loaded, "deliveries"), "batch_no", "left_anti")
+    loaded_at = default_value(schemas.SALES["_ingested_at"], warehouse.clock())
+    warehouse.sales.append(type_extract(fresh).withColumn("_ingested_at", loaded_at))
 
 
 def load_customers(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -61,13 +61,6 @@ def screen_orders(warehouse: Warehouse, analytics: DataFrame) -> None:
         warehouse.fit_orders.replace(checked.where(is_fit))
 
 
-def _typed_deliveries(extract: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each delivery's number and typed rows, oldest first. Only the numbers are fetched."""
-    typed = type_extract(extract)
-    for batch_no in sorted(row.batch_no for row in extract.select("batch_no").distinct().collect()):
-        yield batch_no, typed.where(F.col("batch_no") == batch_no)
-
-
 def _load_dimension(warehouse: Warehouse, table: Table, entity: str, record: StructType, lines: DataFrame) -> None:
     key, now = record.names[0], warehouse.clock()
     with persisted(enforce_constraints(parse_lines(lines, record), record)) as records:
@@ -75,9 +68,9 @@ def _load_dimension(warehouse: Warehouse, table: Table, entity: str, record: Str
         rejects = warehouse.rejected_lines
         rejects.append(bad.join(rejects.read(), schemas.DELIVERED_LINES.names, "left_anti"))
 
-        current = table.read()
         good = records.where(F.isnull("reason")).select(*record.names, "is_short", *LINE_ORDER)
         last = last_per_key(good, [key], LINE_ORDER)
+        current = table.read_near(good, key)
         matched = last.join(current.select(key, F.struct("*").alias("stored")), key, "left")
 
         def stored_or_default(name: str) -> Column:
@@ -90,4 +83,5 @@ def _load_dimension(warehouse: Warehouse, table: Table, entity: str, record: Str
                 omissible: F.when(F.col("is_short"), stored_or_default(omissible)).otherwise(F.col(omissible)),
             }
         )
-        table.replace(upsert_unique(current, apply_defaults(completed, table.schema, now), [key]))
+        with persisted(apply_defaults(completed, table.schema, now)) as rows:
+            table.upsert(rows, [key])

@@ -7,13 +7,14 @@ column that is stored if the target's layout has it.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import estimated_bytes, measured, persisted
+from ordermill.operators.frames import estimated_bytes, measured, persisted, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, rows_of_repeated_keys
 from ordermill.schemas import EVENTS, LONG, ORDERS, field, layout
@@ -43,7 +44,7 @@ def repair_orders(orders: DataFrame, target: Table, removed: Table) -> None:
         token = sha256("\n".join(sorted(input_files)).encode()).hexdigest()
         removed.append(surplus.where(F.col("copies") > 0), token if input_files else None)
         single = lookup(orders, kept, "order_id", "left_anti").withColumn("removed_rows", F.lit(0))
-        target.replace(single.unionByName(kept))
+        target.replace(stack([single, kept]))
 
 
 def rebuild_orders(warehouse: Warehouse, events: DataFrame) -> None:
@@ -65,3 +66,14 @@ def compact_events(events: DataFrame, target: Table, file_bytes: int = 64 * 2**2
     file_count = max(1, math.ceil(estimated_bytes(events) / file_bytes))
     first = first_per_key(events, ["event_id"], [*ARRIVAL_ORDER, "event_type"], copies=F.count("*"))
     target.replace(first.repartition(file_count, "event_id").sortWithinPartitions("created_at"))
+
+
+def gather_files(table: Table) -> None:
+    """Rewrite each partition that several writes have added to, and file the rows inserted by SQL. No row changes.
+
+    This is for tables such as the orders. A stream would miss the moved rows that it has not read yet.
+    """
+    version, parts = table.location(), table.parts()
+    writes = Counter(part.rpartition("/")[0] for part in parts)
+    if scattered := [part for part in parts if (folder := part.rpartition("/")[0]) == version or writes[folder] > 1]:
+        table.replace_parts(scattered, table.scan(scattered, hidden=True))

@@ -28,6 +28,11 @@ def last_per_key(rows: DataFrame, key: list[str], order_by: list[str], **aggrega
     return _extreme_per_key(F.max, rows, key, order_by, aggregates)
 
 
+def nulls_last(order_by: list[str]) -> list[Column]:
+    """The fields of a struct that sorts by these columns, with nulls after all values."""
+    return [part for name in order_by for part in (F.isnull(name).alias(f"{name}_is_null"), F.col(name))]
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of a column that stand on more than one row."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
@@ -46,10 +51,9 @@ def _extreme_per_key(
     order_by: list[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
-    ordering = [part for name in order_by for part in (F.isnull(name).alias(f"{name}_is_null"), name)]
     others = [name for name in rows.columns if name not in key and name not in order_by]
     chosen = rows.groupBy(*key).agg(
-        extreme(F.struct(*ordering, *others)).alias("chosen"),
+        extreme(F.struct(*nulls_last(order_by), *others)).alias("chosen"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
     return chosen.select(*[name if name in key else f"chosen.{name}" for name in rows.columns], *aggregates)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.frames import fits_broadcast
 from ordermill.operators.joins import lookup
+from ordermill.schemas import TIME
 
 
 def new_rows(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
@@ -46,12 +47,12 @@ def upsert_unique(target: DataFrame, source: DataFrame, key: list[str]) -> DataF
 
 
 def near_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
-    """Narrow the target to value ranges that cover the source's ids or dates, so that the scan skips other row groups.
+    """Narrow the target to value ranges that cover the source's ids or names, so that the scan skips other row groups.
 
-    There is one range per number of digits, twenty at most. A stray low id thus does not stretch the range of the new,
-    high ids over the whole history. A small target is not worth the extra pass over the source.
+    There is one range per number of digits. A stray low id thus does not stretch the range of the new, high ids over
+    the whole history. A small target is not worth the extra pass over the source, and Spark skips nothing by a time.
     """
-    if fits_broadcast(target):
+    if fits_broadcast(target) or target.schema[key].dataType == TIME:
         return target
     ranges = source.groupBy(F.length(key)).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
     return target.where(reduce(or_, [F.col(key).between(span.low, span.high) for span in ranges], F.lit(False)))

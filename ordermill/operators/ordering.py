@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +36,11 @@ def sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
     return in_order.withColumns({"range_no": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()})
 
 
-def number_rows(rows: DataFrame, order_by: Ordering) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order_by: Ordering, store: Callable[[DataFrame], DataFrame] = partial(materialize, label="sorted")
+) -> DataFrame:
     """All rows with their ``position``, counted from 1: the place in their range plus the sizes of those before."""
-    placed = materialize(sorted_ranges(rows, order_by), "sorted")
+    placed = store(sorted_ranges(rows, order_by))
     # One row per shuffle partition.
     ranges = placed.groupBy("range_no").agg(F.count("*").alias("size"), F.max("row_no").alias("last"))
     shift = F.sum("size").over(Window.orderBy("range_no")) - F.col("last")

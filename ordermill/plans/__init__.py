@@ -1,4 +1,4 @@
-"""Ready-made queries over an exported copy of the shop's tables (see ``ordermill.sources.dataset``).
+"""Ready-made queries over an export of the shop's tables or a live warehouse (see ``ordermill.sources.dataset``).
 
 Each takes a session and the export's folder and returns a DataFrame. One that runs a job does so in a fresh warehouse
 under the shared work folder and returns what the job stored; the export itself is never changed. Beside each module

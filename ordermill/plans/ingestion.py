@@ -12,12 +12,11 @@ from ordermill.jobs.exports import backfill_topic
 from ordermill.operators import documents, events
 from ordermill.operators.csv_records import LINE_ORDER, enforce_constraints, parse_lines
 from ordermill.operators.events import ORDER_COLUMNS
-from ordermill.operators.frames import labelled, stack
+from ordermill.operators.frames import stack
 from ordermill.operators.reconcile import POSITION
-from ordermill.plans.trial import EXPORTED_AT, exported_topic, trial_warehouse
+from ordermill.plans.trial import EXPORTED_AT, copied_warehouse, exported_topic, trial_warehouse
 from ordermill.schemas import CSV_RECORDS, EVENTS, LINES, ORDER_RECORD
 from ordermill.sources.dataset import Dataset
-from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.consumer import Consumer, group_offsets
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
 from ordermill.streaming.replay import Replay
@@ -83,11 +82,7 @@ def stream_resume(spark: SparkSession, data_dir: str, group: str = "archive") ->
     """What became of each message when a stopped consumer group went on from its commits."""
     start = group_offsets(Dataset(spark, data_dir)["consumer_commits"], group)
     consumer = Consumer(trial_warehouse(spark), exported_topic(spark, data_dir), group, start).drain()
-    outcomes = {
-        "landed": consumer.raw.read().withColumnsRenamed(dict(zip(["source_partition", "source_offset"], POSITION))),
-        "rejected": consumer.rejects.read(),
-    }
-    return labelled("outcome", outcomes).select(*POSITION, "msg_key", "outcome", "event_type")
+    return consumer.outcomes().select(*POSITION, "msg_key", "outcome", "event_type")
 
 
 def payload_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,21 +99,21 @@ def unusable_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The orders table after the merge task has consumed the whole raw table."""
-    warehouse = _with_exported_orders(spark, data_dir, as_of)
+    warehouse = copied_warehouse(spark, data_dir, "prod_orders", as_of=as_of)
     MergeTask(warehouse, Dataset(spark, data_dir).source("orders_events")).drain()
     return warehouse.orders.read()
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The orders that one run of the merge task adds from the waiting change feed."""
-    warehouse = _with_exported_orders(spark, data_dir, as_of)
+    warehouse = copied_warehouse(spark, data_dir, "prod_orders", as_of=as_of)
     MergeTask(warehouse, Dataset(spark, data_dir).source("orders_stream")).drain()
     return warehouse.orders.read_appended()
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after every order has been brought to its latest raw event."""
-    warehouse = _with_exported_orders(spark, data_dir, EXPORTED_AT)
+    warehouse = copied_warehouse(spark, data_dir, "prod_orders")
     UpsertTask(warehouse, Dataset(spark, data_dir).source("orders_events")).drain()
     return warehouse.orders.read()
 
@@ -132,14 +127,9 @@ def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The counts of each stage and the new headline figures, after landing, merging and validating the topic."""
-    return chain.ingest_and_report(_with_exported_orders(spark, data_dir, as_of), exported_topic(spark, data_dir))
+    warehouse = copied_warehouse(spark, data_dir, "prod_orders", as_of=as_of)
+    return chain.ingest_and_report(warehouse, exported_topic(spark, data_dir))
 
 
 def _drained_consumer(spark: SparkSession, data_dir: str) -> Consumer:
     return Consumer(trial_warehouse(spark), exported_topic(spark, data_dir)).drain()
-
-
-def _with_exported_orders(spark: SparkSession, data_dir: str, as_of: datetime) -> Warehouse:
-    warehouse = trial_warehouse(spark, as_of)
-    warehouse.orders.replace(Dataset(spark, data_dir)["prod_orders"])
-    return warehouse

@@ -35,7 +35,7 @@ _ORDER_LINES = f"""split AS (
     FROM typed
 )"""
 
-_MESSAGES = f"""texts AS MATERIALIZED (SELECT *, try(decode(msg_value)) AS payload FROM topic_messages),
+SCREENED_MESSAGES = f"""texts AS MATERIALIZED (SELECT *, try(decode(msg_value)) AS payload FROM topic_messages),
 documents AS MATERIALIZED (SELECT *, {document("payload")} AS doc FROM texts),
 messages AS (
     SELECT *, coalesce(doc ->> '$.event_type', 'unknown') AS event_type, CASE
@@ -48,7 +48,7 @@ messages AS (
     FROM documents
 )"""
 
-_NEW_ORDERS = f"""SELECT order_id, {ORDER_VALUES}, {NOW} AS ingested_at
+NEW_ORDERS = f"""SELECT order_id, {ORDER_VALUES}, {NOW} AS ingested_at
 FROM usable WHERE order_id NOT IN (SELECT order_id FROM prod_orders)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {ARRIVAL}) = 1"""
 
@@ -131,7 +131,7 @@ SELECT order_id::TEXT AS msg_key,
     order_id, {ORDER_VALUES}
 FROM prod_orders"""
 
-VALIDATE_ENVELOPE = f"""WITH {_MESSAGES}
+VALIDATE_ENVELOPE = f"""WITH {SCREENED_MESSAGES}
 SELECT topic_partition, topic_offset,
     json_type(doc) IS NOT DISTINCT FROM 'OBJECT' AS is_object,
     json_type(doc, '$.event_type') IS NOT DISTINCT FROM 'VARCHAR' AS type_ok,
@@ -140,23 +140,23 @@ SELECT topic_partition, topic_offset,
     type_ok AND timestamp_ok AND order_ok AS is_valid
 FROM messages"""
 
-STREAM_INGEST = f"""WITH {_MESSAGES}
+STREAM_INGEST = f"""WITH {SCREENED_MESSAGES}
 SELECT topic_partition AS source_partition, topic_offset AS source_offset,
     md5(topic_partition || ':' || topic_offset)::UUID::TEXT AS event_id, event_type, payload,
     {string_at("doc", "$.order.sold_at")} AS sold_at_text
 FROM messages WHERE reason IS NULL"""
 
-STREAM_REJECTS = f"""WITH {_MESSAGES}
+STREAM_REJECTS = f"""WITH {SCREENED_MESSAGES}
 SELECT topic_partition, topic_offset, msg_key, published_at, reason, coalesce(octet_length(msg_value), 0) AS value_bytes
 FROM messages WHERE reason IS NOT NULL"""
 
-STREAM_METRICS = f"""WITH {_MESSAGES}
+STREAM_METRICS = f"""WITH {SCREENED_MESSAGES}
 SELECT topic_partition, count(*) AS received, count(*) - count(reason) AS processed, count(reason) AS failed,
     coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
     min(topic_offset) AS first_offset, max(topic_offset) AS last_offset
 FROM messages GROUP BY topic_partition"""
 
-STREAM_RESUME = f"""WITH {_MESSAGES}, positions AS (
+STREAM_RESUME = f"""WITH {SCREENED_MESSAGES}, positions AS (
     SELECT * FROM consumer_commits WHERE group_id = 'archive'
     QUALIFY row_number() OVER (PARTITION BY topic_partition ORDER BY committed_at DESC, committed_offset DESC) = 1
 )
@@ -186,12 +186,12 @@ SELECT event_id, event_type, payload, created_at, source_partition, source_offse
         AS reason
 FROM ({_EXTRACTED_EVENTS}) WHERE layout <> 'envelope' OR bad_fields <> ''"""
 
-STREAM_MERGE = f"WITH {USABLE_EVENTS} SELECT * FROM prod_orders UNION ALL BY NAME ({_NEW_ORDERS})"
+STREAM_MERGE = f"WITH {USABLE_EVENTS} SELECT * FROM prod_orders UNION ALL BY NAME ({NEW_ORDERS})"
 
 MERGE_CHANGE_FEED = f"""WITH parsed AS MATERIALIZED (
     SELECT *, {document("payload")} AS doc FROM orders_stream WHERE change_action = 'INSERT'
 ), {USABLE}
-{_NEW_ORDERS}"""
+{NEW_ORDERS}"""
 
 STREAM_UPSERT = f"""WITH {USABLE_EVENTS}, latest AS (
     SELECT order_id, {ORDER_VALUES}, created_at AS ingested_at FROM usable
@@ -204,7 +204,7 @@ STREAM_END_TO_END = f"""WITH {_ORDER_LINES}
 SELECT order_id, {ORDER_VALUES} FROM order_lines WHERE {IS_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY file_name, line_no) = 1"""
 
-TOPIC_TO_DASHBOARD = f"""WITH {_MESSAGES}, parsed AS (SELECT * FROM messages WHERE reason IS NULL), {USABLE},
+TOPIC_TO_DASHBOARD = f"""WITH {SCREENED_MESSAGES}, parsed AS (SELECT * FROM messages WHERE reason IS NULL), {USABLE},
 inserted AS (
     SELECT order_id, {ORDER_VALUES} FROM usable WHERE order_id NOT IN (SELECT order_id FROM prod_orders)
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY topic_offset, topic_partition) = 1

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +14,11 @@ from ordermill.jobs.exports import export_orders
 from ordermill.operators.extracts import clean_extract
 from ordermill.operators.frames import concurrently
 from ordermill.operators.generate import with_list_prices
-from ordermill.plans.trial import EXPORTED_AT, trial_warehouse
+from ordermill.plans.trial import EXPORTED_AT, set_up_trial, trial_warehouse
 from ordermill.schemas import ORDER_RECORD
 from ordermill.session import work_folder
 from ordermill.sources.csv_files import read_csv
-from ordermill.sources.dataset import Dataset
+from ordermill.sources.dataset import Dataset, live_tables
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +73,9 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's listing of a new warehouse that was set up, filled from the export and set up once more."""
     data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark)
-    prefix = f"trial_{uuid4().hex}_"
-    catalog.set_up(warehouse, prefix)
-    targets = {
-        "orders_events": warehouse.events,
-        "customers": warehouse.customers,
-        "inventory": warehouse.inventory,
-        "prod_orders": warehouse.orders,
-    }
-    concurrently(spark, [partial(table.append, data[name], "initial_load") for name, table in targets.items()])
+    prefix, tables = set_up_trial(warehouse), live_tables(warehouse)
+    names = ("orders_events", "customers", "inventory", "prod_orders")
+    concurrently(spark, [partial(tables[name].append, data[name], "initial_load") for name in names])
     catalog.set_up(warehouse, prefix)
     return catalog.list_tables(spark, prefix)
 
@@ -116,9 +109,9 @@ def compact_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_daily_revenue(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
-    """Yesterday's daily revenue table, refreshed with the orders ingested since."""
+    """Yesterday's daily revenue table, refreshed with all orders ingested since, post-dated ones included."""
     orders = Dataset(spark, data_dir)["prod_orders"]
     daily = DailyRevenue(trial_warehouse(spark, as_of))
     daily.rebuild(orders, until=as_of - timedelta(days=1))
-    daily.refresh(orders)
+    daily.refresh(orders, until=datetime.max)
     return daily.read()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,8 @@ def check_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_activity(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Whether events are still landing."""
-    return checks.check_activity(Dataset(spark, data_dir)["orders_events"], as_of)
+    recent = Dataset(spark, data_dir).source("orders_events").read_since("created_at", as_of - timedelta(hours=1))
+    return checks.check_activity(recent, as_of)
 
 
 def check_task(spark: SparkSession, data_dir: str) -> DataFrame:

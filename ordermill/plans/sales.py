@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.functions.times import midnight_before
 from ordermill.jobs.catalog import run_sql
 from ordermill.jobs.dashboard import publish_snapshot
 from ordermill.operators import sales, trends
@@ -59,7 +60,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_orders(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """The last day's twenty newest orders, named."""
-    return sales.recent_orders(*Dataset(spark, data_dir).star(), as_of)
+    return sales.recent_orders(*Dataset(spark, data_dir).star(sold_since=midnight_before(as_of, 1)), as_of)
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def sorted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_orders(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
     """Orders and revenue on each day of the last week."""
-    return sales.daily_orders(Dataset(spark, data_dir)["prod_orders"], as_of)
+    recent = Dataset(spark, data_dir).source("prod_orders").read_since("sold_at", midnight_before(as_of, 7))
+    return sales.daily_orders(recent, as_of, days=7)
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,9 @@ def dashboard_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT, time_range: str = "7d"
 ) -> DataFrame:
     """The dashboard's four panels, as published."""
-    return publish_snapshot(trial_warehouse(spark, as_of), *Dataset(spark, data_dir).star(), as_of, time_range)
+    data = Dataset(spark, data_dir)
+    read_since = data.source("prod_orders").read_since
+    return publish_snapshot(trial_warehouse(spark, as_of), *data.star(), as_of, time_range, read_since)
 
 
 def sql_query(

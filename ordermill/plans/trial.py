@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from ordermill.jobs import catalog
+from ordermill.operators.frames import concurrently
 from ordermill.session import work_folder
-from ordermill.sources.dataset import Dataset
+from ordermill.sources.dataset import Dataset, live_tables
 from ordermill.sources.topics import FileTopic
 from ordermill.sources.warehouse import Warehouse
 
@@ -20,6 +24,20 @@ def trial_warehouse(spark: SparkSession, as_of: datetime = EXPORTED_AT) -> Wareh
     return Warehouse(spark, work_folder(spark, "warehouse"), clock=lambda: as_of)
 
 
+def copied_warehouse(spark: SparkSession, data_dir: str, *names: str, as_of: datetime = EXPORTED_AT) -> Warehouse:
+    """A ``trial_warehouse`` with a copy of some of the export's tables."""
+    data, warehouse = Dataset(spark, data_dir), trial_warehouse(spark, as_of)
+    concurrently(spark, [partial(live_tables(warehouse)[name].replace, data[name]) for name in names])
+    return warehouse
+
+
+def set_up_trial(warehouse: Warehouse) -> str:
+    """Enter a trial warehouse in the catalog under a prefix of its own, and return that."""
+    prefix = f"trial_{uuid4().hex}_"
+    catalog.set_up(warehouse, prefix)
+    return prefix
+
+
 def exported_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """The export's messages as a topic to read from."""
     return FileTopic(Dataset(spark, data_dir).source("topic_messages"))

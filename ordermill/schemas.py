@@ -95,6 +95,14 @@ EVENTS = layout(
     field("source_partition", LONG),
     field("source_offset", LONG),
 )
+CONSUMER_COUNTS = ("received", "processed", "failed", "value_bytes")
+CONSUMER_BATCHES = layout(
+    *COMMITS, field("batch", TEXT), *[field(name, LONG) for name in (*CONSUMER_COUNTS, "first_offset")]
+)
+# Which event an order's values come from. All of it is null for an order that was loaded in another way.
+ARRIVAL = layout(
+    field("created_at", TIME), EVENTS["source_partition"], EVENTS["source_offset"], field("payload_hash", LONG)
+)
 EVENT_CHANGES = layout(*EVENTS, field("change_action", TEXT), field("is_update", BooleanType()))
 TASK_RUNS = layout(
     field("task_name", TEXT, required=True),

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,46 +15,51 @@ from ordermill.functions.times import iso_text
 from ordermill.operators.csv_records import DIALECT
 from ordermill.operators.frames import materialize, measured
 from ordermill.schemas import LINES, TEXT, TIME, field, layout
-from ordermill.sources.files import FileSystem, file_stream
+from ordermill.sources.files import FileSystem, delivery_stream
 
-# The export that this run last wrote to each folder.
-_own_exports: dict[str, str] = {}
+# An export holds this file with its name, and this run has made these exports.
+_MARK = "_EXPORT"
+_own_exports: set[str] = set()
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export rows in parallel, each file with a header and with times as ISO text.
 
-    The files go to the next subfolder ``export-<number>``, which takes the place of the earlier export once it is
-    complete. That one is removed if this run wrote it; otherwise it stays on disk and is no longer read.
+    Once it is complete, the export takes the place of an earlier one, so the folder holds one copy. An earlier export
+    of this run is removed, and that of another run is kept in ``_superseded`` beside the folder. A folder with any
+    other files is refused.
     """
     files = FileSystem(rows.sparkSession, folder)
-    staged = f"{folder}/_staging/{uuid4().hex}"
+    parent, _, name = files.absolute(folder).rpartition("/")
+    earlier = files.read_text(f"{folder}/{_MARK}", default="")
+    exported = files.glob(f"{folder}/{{part-*.csv,_SUCCESS,{_MARK}}}") if earlier else []
+    if others := sorted(set(files.glob(f"{folder}/*")) - set(exported)):
+        raise FileExistsError(f"{folder} holds files that are not part of an export, such as {others[0]}")
+
+    export = f"{name}-{uuid4().hex}"
+    staged, superseded = f"{parent}/_staging/{export}", f"{parent}/_superseded/before-{export}"
     times = {column.name: iso_text(F.col(column.name)) for column in rows.schema if column.dataType == TIME}
     rows.withColumns(times).write.csv(
         staged, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **DIALECT
     )
-    number = max((int(path.rpartition("-")[2]) for path in _exports(files, folder)), default=0) + 1
-    export = f"{folder}/export-{number:06d}"
-    files.rename(staged, export)
-    if _own_exports.get(folder, export) != export:
-        files.remove(_own_exports[folder])
-    _own_exports[folder] = export
-
-
-def current_files(spark: SparkSession, folder: str) -> str:
-    """Where a folder's CSV files are: in its latest export, or else in the folder itself."""
-    return max(_exports(FileSystem(spark, folder), folder), default=folder)
+    files.write_text(f"{staged}/{_MARK}", export)
+    if files.exists(folder):
+        files.rename(folder, superseded)
+    files.rename(staged, folder)
+    _own_exports.add(export)
+    if earlier in _own_exports:
+        files.remove(superseded)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back with its declared schema. Times stay the text written, and a wrong header is an error."""
     written = layout(*[field(column.name, TEXT if column.dataType == TIME else column.dataType) for column in schema])
-    return spark.read.csv(current_files(spark, folder), schema=written, header=True, enforceSchema=False, **DIALECT)
+    return spark.read.csv(folder, schema=written, header=True, enforceSchema=False, **DIALECT)
 
 
 def read_header(spark: SparkSession, folder: str) -> str:
     """The header line of an export."""
-    return spark.read.text(current_files(spark, folder)).first()[0]
+    return spark.read.text(folder).first()[0]
 
 
 @dataclass(frozen=True)
@@ -63,13 +70,20 @@ class CsvFolder:
     path: str
 
     def read(self) -> DataFrame:
-        lines = _located(self.spark.read.text(current_files(self.spark, self.path)))
-        # Stored, because Spark may cut the files into other blocks for a later action if executors come or go.
-        return _with_line_no(materialize(_with_read_no(lines), "lines"))
+        return self._read([self.path])
+
+    def read_near(self, probe: DataFrame, column: str) -> DataFrame:
+        """The lines of the files that the probe names."""
+        return self._read([unquote(row[0]) for row in probe.select(column).distinct().collect()], literal=True)
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """Follow the folder, oldest file first. Pass each micro-batch through ``numbered``."""
-        return _located(file_stream(self.spark, max_files).text(current_files(self.spark, self.path)))
+    def read_stream(self, checkpoint: str, max_bytes: int | None = None) -> DataFrame:
+        """Follow the folder. Pass each micro-batch through ``numbered``."""
+        return _located(delivery_stream(self.spark, max_bytes).text(self.path))
+
+    def _read(self, paths: list[str], literal: bool = False) -> DataFrame:
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths] if literal else paths
+        # Stored, because Spark may cut the files into other blocks for a later action if executors come or go.
+        return _with_line_no(materialize(_with_read_no(_located(self.spark.read.text(patterns))), "lines"))
 
 
 def numbered(lines: DataFrame) -> DataFrame:
@@ -77,10 +91,6 @@ def numbered(lines: DataFrame) -> DataFrame:
     return lines if "line_no" in lines.columns else _with_line_no(_with_read_no(lines))
 
 
-def _exports(files: FileSystem, folder: str) -> list[str]:
-    return files.glob(f"{folder}/export-{'[0-9]' * 6}")
-
-
 def _with_read_no(lines: DataFrame) -> DataFrame:
     return lines.withColumn("read_no", F.monotonically_increasing_id())
 

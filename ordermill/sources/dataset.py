@@ -1,16 +1,18 @@
-"""Read-only access to an exported copy of the shop's tables."""
+"""Read-only access to the shop's tables, in an export or in a live warehouse."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ordermill import schemas
-from ordermill.sources.files import FileSystem, file_stream
+from ordermill.sources.parquet import ParquetSource
+from ordermill.sources.table import Table
+from ordermill.sources.warehouse import Warehouse
 
 TABLES = {
     "customers": schemas.CUSTOMERS,
@@ -27,41 +29,12 @@ TABLES = {
 }
 
 
-class Source(Protocol):
-    """Rows that can be read at once or followed as they arrive."""
-
-    def read(self) -> DataFrame: ...
-
-    def read_stream(self, max_files: int | None = None) -> DataFrame: ...
-
-
-@dataclass(frozen=True)
-class ParquetSource:
-    """A Parquet file, or a folder of them, optionally narrowed to the rows that meet a condition."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    condition: Column | None = None
-
-    def read(self) -> DataFrame:
-        return self._narrowed(self.spark.read.schema(self.schema).parquet(self.path))
-
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        path = self.path
-        if FileSystem(self.spark, path).is_file(path):
-            # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return self._narrowed(file_stream(self.spark, max_files).schema(self.schema).parquet(path))
-
-    def _narrowed(self, rows: DataFrame) -> DataFrame:
-        return rows if self.condition is None else rows.where(self.condition)
-
-
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds each of ``TABLES`` as ``<name>.parquet``. ``dataset[name]`` reads one."""
+    """An export that holds each of ``TABLES`` as ``<name>.parquet``, or the root of a warehouse.
+
+    ``dataset[name]`` reads a table. A warehouse has all but the delivered inputs and the change feed.
+    """
 
     spark: SparkSession
     folder: str
@@ -71,19 +44,40 @@ class Dataset:
 
     def names(self) -> list[str]:
         """The tables that the folder holds."""
-        files = FileSystem(self.spark, self.folder)
-        return [name for name in TABLES if files.exists(self.source(name).path)]
+        return [name for name in TABLES if self.source(name).location()]
 
     def read(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
 
-    def star(self) -> list[DataFrame]:
-        """The orders, the customers and the inventory."""
-        return self.read("prod_orders", "customers", "inventory")
+    def star(self, sold_since: datetime | None = None) -> list[DataFrame]:
+        """The orders, or those sold since some time, the customers and the inventory."""
+        orders = self.source("prod_orders")
+        sales = orders.read_since("sold_at", sold_since) if sold_since else orders.read()
+        return [sales, *self.read("customers", "inventory")]
 
-    def source(self, name: str, condition: Column | None = None) -> ParquetSource:
-        return ParquetSource(self.spark, f"{self.folder}/{name}.parquet", TABLES[name], condition)
+    def source(self, name: str) -> ParquetSource | Table:
+        return self._live_tables.get(name) or ParquetSource(self.spark, f"{self.folder}/{name}.parquet", TABLES[name])
 
     def delivered_lines(self, entity: str) -> ParquetSource:
         """The lines of the CSV files delivered for ``orders``, ``customers`` or ``inventory``."""
-        return self.source("csv_lines", F.col("entity") == entity)
+        path = f"{self.folder}/csv_lines.parquet"
+        return ParquetSource(self.spark, path, TABLES["csv_lines"], F.col("entity") == entity)
+
+    @cached_property
+    def _live_tables(self) -> dict[str, Table]:
+        warehouse = Warehouse(self.spark, self.folder)
+        return live_tables(warehouse) if warehouse.exists() else {}
+
+
+def live_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """A warehouse's tables by their names in an export."""
+    return {
+        "customers": warehouse.customers,
+        "inventory": warehouse.inventory,
+        "prod_orders": warehouse.orders,
+        "topic_messages": warehouse.topic.log,
+        "consumer_commits": warehouse.consumer_batches,
+        "orders_events": warehouse.events,
+        "task_runs": warehouse.task_runs,
+        "orders_analytics": warehouse.analytics,
+    }

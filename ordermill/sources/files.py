@@ -5,15 +5,19 @@ from __future__ import annotations
 from functools import cached_property
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
-def file_stream(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
-    """A reader that takes each new file once, oldest first, and at most ``max_files`` per micro-batch."""
-    # By default Spark silently skips a file that is a week older than the newest, as a late delivery can be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+def file_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes each new file once, oldest first, and about ``max_bytes`` per micro-batch at most."""
+    return spark.readStream.option("maxBytesPerTrigger", max_bytes) if max_bytes else spark.readStream
+
+
+def delivery_stream(spark: SparkSession, max_bytes: int | None = None) -> DataStreamReader:
+    """``file_stream`` for files made elsewhere. Spark would silently skip one that is a week older than the newest."""
+    return file_stream(spark, max_bytes).option("maxFileAge", "36500d")
 
 
 class FileSystem:
@@ -44,14 +48,6 @@ class FileSystem:
         """The paths that match a pattern, in name order."""
         return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or [])
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a pattern, without fetching them."""
-        return len(self._hadoop.globStatus(self._path(pattern)) or [])
-
-    def size(self, path: str) -> int:
-        """The bytes stored at or under a path."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 
@@ -61,13 +57,38 @@ class FileSystem:
         if self.exists(target) or not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
+    def move(self, source: str, target: str) -> None:
+        """``rename``, unless the source is gone because an earlier attempt or another process has moved it."""
+        try:
+            self.rename(source, target)
+        except (OSError, Py4JJavaError):
+            if self.exists(source):
+                raise
+
+    def read_mark(self, name: str) -> str | None:
+        """The value last given to ``set_mark``."""
+        return next((path.rpartition("=")[2] for path in self.glob(f"{name}/value=*")), None)
+
+    def set_mark(self, name: str, value: str) -> None:
+        """Keep a short value as the name of an empty folder, which one rename changes."""
+        earlier = self.read_mark(name)
+        if earlier is None:
+            self.make_folder(f"{name}/value={value}")
+        elif earlier != value:
+            self.rename(f"{name}/value={earlier}", f"{name}/value={value}")
+
     def remove(self, path: str) -> None:
         """Remove a folder that the caller itself wrote earlier in this run."""
         self._hadoop.delete(self._path(path), True)
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._hadoop.open(self._path(path))
+    def read_text(self, path: str, default: str | None = None) -> str:
+        """The content of a small UTF-8 file, or ``default``, if one is given, for a missing file."""
+        try:
+            stream = self._hadoop.open(self._path(path))
+        except Py4JJavaError:
+            if default is None or self.exists(path):
+                raise
+            return default
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

@@ -1,64 +1,80 @@
-"""Parquet tables whose writes are all-or-nothing and safe to retry.
+"""Partitioned Parquet tables whose writes are safe to retry.
 
-Rows are written to a hidden folder, which is then renamed into place::
-
-    orders/
-        v000001/                              superseded by a rewrite
-        v000002/                              the current version: plain Parquet for any reader
-            base-<token>/                     the rewrite that began it
-            load-<number>-<token>/            one folder per append
-            _changes/set-<number>-<token>/    upserts that are not folded in yet
-
-A token names the work behind a write, such as a micro-batch or a delivery. A write whose token the table already holds
-is skipped. This needs a file system that renames folders atomically, and one job at a time that changes a table;
-only appends may run side by side.
+A token names the work behind a write, such as a micro-batch. A write whose token the table already holds is skipped.
+This needs a file system that renames folders atomically, and one job at a time that rewrites a table; only appends may
+run side by side.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from uuid import uuid4
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructField, StructType
 
-from ordermill.operators.keys import last_per_key
-from ordermill.operators.merge import near_keys, upsert, upsert_unique
-from ordermill.schemas import LONG, field, layout
-from ordermill.sources.dataset import ParquetSource
-from ordermill.sources.files import FileSystem
+from ordermill.functions.times import time_literal
+from ordermill.operators.merge import near_keys, upsert_unique
+from ordermill.schemas import layout
+from ordermill.sources.commits import APPENDED, REWRITTEN, WRITE, TableFolder, is_rewritten
+from ordermill.sources.files import file_stream
+from ordermill.sources.followers import Follower
+from ordermill.sources.partitions import Level
 
 
 class Table:
-    """A stored table that can be appended to and replaced. One that was never written reads as empty."""
+    """A stored table. One that was never written reads as empty.
+
+    Its files lie in folders by ``levels``, sorted by the first level's column. ``hidden`` columns are stored if a write
+    brings them, and are read only on request. With ``gather``, appended rows are shuffled into few files per folder;
+    pass it if they spread over many folders, or are a few rows from each of many tasks.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, sparse: bool = False) -> None:
-        """Pass ``sparse`` if writes pick a few rows from many tasks; they are then gathered into few files."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        *levels: Level,
+        hidden: Sequence[StructField] = (),
+        gather: bool = False,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._files = FileSystem(spark, path)
-        self._sparse = sparse
-        self._own_versions: list[str] = []
-        self._own_names: set[str] = set()
-        self._expected_writes: list[str] | None = None
+        self.levels = levels
+        self.folder = TableFolder(spark, path, len(levels))
+        self._hidden = hidden
+        self._gather = gather
+        self._expected_parts: list[str] | None = None
 
     def location(self) -> str | None:
         """The folder of the current version, or None if the table does not exist."""
-        return max(self._files.glob(f"{self.path}/v[0-9]*"), default=None, key=_version_number)
+        return next(reversed(self.folder.versions()), None)
 
     def create(self) -> str:
         """Make the table if it is missing, and return its location."""
-        if self.location() is None:
-            self._files.make_folder(self._version(1))
-        return self.location()
+        return self.folder.create()
+
+    def parts(self) -> list[str]:
+        """The folders and loose files that hold the rows now. Each was made by one write, within one partition."""
+        version = self.location()
+        return self.folder.parts(version) + self.folder.loose_files(version) if version else []
 
-    def read(self) -> DataFrame:
+    def scan(self, paths: Sequence[str], hidden: bool = False) -> DataFrame:
+        """The rows under some of the table's paths."""
+        schema = layout(*self.schema, *(self._hidden if hidden else ()))
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # The limit tells Spark that there are no rows, so that it drops joins with them.
+        return self.spark.range(0).select().to(schema.toNullable()).limit(0)
+
+    def read(self, hidden: bool = False) -> DataFrame:
         """The rows as they are now; later writes do not show in the returned DataFrame."""
-        return self._scan(self.location())
+        return self.scan(self.folder.versions()[-1:], hidden)
 
     def read_existing(self) -> DataFrame:
         """``read``, for callers to whom a missing table is an error."""
@@ -66,167 +82,127 @@ class Table:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.read()
 
-    def read_appended(self, last_only: bool = False) -> DataFrame:
-        """The rows of all appends, or of the latest one, as they were written."""
-        loads = self._files.glob(f"{self.path}/v*/load-*")
-        return self._scan(*(loads[-1:] if last_only else loads))
+    def read_appended(self) -> DataFrame:
+        """The appended rows that no rewrite has touched."""
+        return self.scan([part for part in self.parts() if not is_rewritten(part)])
+
+    def read_since(self, column: str, moment: datetime) -> DataFrame:
+        """The rows whose time in a column is ``moment`` or later. Folders of earlier times are not even listed."""
+        level = next((level for level in self.levels if level.column == column), None)
+        rows = self.read_within(column, level.number_at(moment)) if level else self.read()
+        return rows.where(F.col(column) >= time_literal(moment))
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The table's change stream: every appended row once. Rewrites do not show as new rows."""
-        return ParquetSource(self.spark, f"{self.path}/v*/load-*", self.schema).read_stream(max_files)
+    def read_within(self, column: str, least: int, greatest: float = math.inf) -> DataFrame:
+        """The loose files, and the folders of a column's level whose numbers lie in a range."""
+        version = self.location()
+        if not version:
+            return self.read()
+        levels = self.levels[: [level.column for level in self.levels].index(column) + 1]
+        folders = self.folder.files.glob("/".join([version, *(f"{level.name}=*" for level in levels)]))
+        numbers = {folder: levels[-1].number_in(folder) for folder in folders}
+        wanted = [folder for folder, number in numbers.items() if number is not None and least <= number <= greatest]
+        return self.scan(wanted + self.folder.loose_files(version))
+
+    def read_near(self, probe: DataFrame, column: str, hidden: bool = False) -> DataFrame:
+        """The folders and row groups that may hold a value of the probe's column of the same name."""
+        version = self.location()
+        if not version or not self.levels or self.levels[0].column != column:
+            return near_keys(self.read(hidden), probe, column)
+        folders = [f"{version}/{name}" for name in _partitions_of(probe, self.levels[:1])]
+        paths = [*filter(self.folder.files.exists, folders), *self.folder.loose_files(version)]
+        return near_keys(self.scan(paths, hidden), probe, column)
+
+    def read_stream(self, checkpoint: str, max_bytes: int | None = None) -> DataFrame:
+        """The rows that the table held when a job first started, and then every appended row once."""
+        reader = file_stream(self.spark, max_bytes).schema(self.schema)
+        files = reader.parquet(f"{self.path}/v[0-9]*", recursiveFileLookup=True)
+        return files.where(Follower(self.folder, checkpoint).begin().takes(F.col("_metadata.file_path")))
+
+    def read_waiting(self, checkpoint: str) -> DataFrame:
+        """The rows of ``read_stream`` that the job has not consumed yet. Its position stays as it is."""
+        return self.scan([f"{self.path}/{name}" for name in Follower(self.folder, checkpoint).waiting_files()])
 
     def holds(self, token: str | None) -> bool:
         """Whether a write with this token has completed."""
-        if token is None:
-            return False
-        if not re.fullmatch(r"\w+", token):
-            raise ValueError(f"a token consists of letters, digits and underscores: {token!r}")
-        return bool(self._writes(token))
+        return token is not None and self.folder.holds(token)
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows, leaving the existing files alone."""
-        if self.holds(token):
-            return
-        with self._staged(rows, self.schema) as staged:
-            version = self.create()
-            number = self._files.count(f"{version}/load-*") + 1
-            self._files.rename(staged, f"{version}/load-{number:09d}-{token or uuid4().hex}")
+        """Add rows, leaving the existing files alone. The cost does not depend on how many there are."""
+        if not self.holds(token):
+            with self._staged(rows, APPENDED) as staged:
+                self.folder.commit_parts(staged, [], token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Begin a new version with these rows, which may be derived from the current one."""
+        if not self.holds(token):
+            with self._staged(rows, REWRITTEN) as staged:
+                if self._expected_parts is not None and self.parts() != self._expected_parts:
+                    raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and retry")
+                self.folder.commit_version(staged, token)
+
+    def replace_parts(self, parts: list[str], rows: DataFrame, token: str | None = None) -> None:
+        """Put rows in the place of some of the ``parts``. All other files stay as they are."""
+        if not self.holds(token):
+            with self._staged(rows, REWRITTEN) as staged:
+                self.folder.commit_parts(staged, parts, token)
+
+    def restate(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
+        """Rewrite the partitions in which the ``touched`` rows belong, with ``change`` applied to their stored rows."""
         if self.holds(token):
             return
-        base = self._own_name("base", token)
-        with self._staged(rows, self.schema, subfolder=base) as staged:
-            if self._expected_writes is not None and self._writes() != self._expected_writes:
-                raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and try again")
-            current = self.location()
-            version = self._version(_version_number(current) + 1 if current else 1)
-            self._files.rename(staged, version)
-        self._own_versions.append(version)
-        self._drop_own_stale_version()
+        version = self.location()
+        if not version or not self.levels:
+            self.replace(change(self.read(hidden=True)), token)
+        elif partitions := _partitions_of(touched, self.levels):
+            parts = [part for partition in partitions for part in self.folder.parts(version, partition)]
+            parts += self.folder.loose_files(version)
+            self.replace_parts(parts, change(self.scan(parts, hidden=True)), token)
+
+    def upsert(self, rows: DataFrame, key: list[str], token: str | None = None) -> None:
+        """Update or insert rows by a unique key that decides their partition."""
+        self.restate(rows, lambda stored: upsert_unique(stored, rows.select(stored.columns), key), token)
 
     @contextmanager
     def rewriting(self) -> Iterator[DataFrame]:
         """Read the rows for a rewrite. If another job writes meanwhile, ``replace`` fails rather than lose its rows."""
-        self._expected_writes = self._writes()
+        self._expected_parts = self.parts()
         try:
-            yield self.read()
+            yield self.read(hidden=True)
         finally:
-            self._expected_writes = None
-
-    def _writes(self, token: str = "*") -> list[str]:
-        return self._files.glob(f"{self.path}/v*/{{base,load-*,_changes/set-*}}-{token}")
+            self._expected_parts = None
+
+    def register(self, catalog_name: str) -> None:
+        """From now on, let every write by any job bring this table of the catalog up to date."""
+        self.folder.files.make_folder(f"{self.path}/_catalog/{catalog_name}")
+        self._update_catalog(moved=True)
+
+    def _update_catalog(self, moved: bool) -> None:
+        for mark in self.folder.files.glob(f"{self.path}/_catalog/*"):
+            name = mark.rpartition("/")[2]
+            if self.spark.catalog.tableExists(name):
+                if moved:
+                    target = {"name": name, "folder": self.location()}
+                    self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
+                self.spark.catalog.refreshTable(name)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, schema: StructType, subfolder: str = "") -> Iterator[str]:
-        """Write rows to a new hidden folder, and remove it again unless the caller renames it."""
-        staged = f"{self.path}/_staging/{uuid4().hex}"
-        typed = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema])
-        try:
-            (typed.hint("rebalance") if self._sparse else typed).write.parquet(f"{staged}/{subfolder}")
+    def _staged(self, rows: DataFrame, kind: str) -> Iterator[str]:
+        """Write rows to a hidden folder for the caller to commit, and then tell the catalog."""
+        stored = [*self.schema, *(column for column in self._hidden if column.name in rows.columns)]
+        typed = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in stored])
+        names = [level.name for level in self.levels]
+        placed = typed.selectExpr("*", *[f"{level.number} AS {level.name}" for level in self.levels])
+        if self._gather or (names and kind == REWRITTEN):
+            placed = placed.hint("rebalance", *names)
+        with self.folder.staging(kind) as (staged, write):
+            placed = placed.withColumn(WRITE, F.lit(write))
+            if names:
+                placed = placed.sortWithinPartitions(*names, WRITE, self.levels[0].column)
+            placed.write.partitionBy(*names, WRITE).parquet(staged)
             yield staged
-        finally:
-            self._files.remove(staged)
-
-    def _scan(self, *folders: str | None) -> DataFrame:
-        if any(folders):
-            return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-        # The limit tells Spark that the table is empty, so that it drops joins with it.
-        return self.spark.range(0).select().to(self.schema.toNullable()).limit(0)
-
-    def _version(self, number: int) -> str:
-        return f"{self.path}/v{number:06d}"
-
-    def _own_name(self, kind: str, token: str | None) -> str:
-        """Name a folder that this object may remove again once its version is stale."""
-        name = f"{kind}-{token or uuid4().hex}"
-        self._own_names.add(name)
-        return name
-
-    def _drop_own_stale_version(self) -> None:
-        """Keep a job that rewrites a table in every batch from filling the disk.
-
-        The previous version stays for readers that are under way. So does anything that this object did not write,
-        and any version with appended rows, which a change stream may not have read yet.
-        """
-        if len(self._own_versions) > 2:
-            stale = self._own_versions.pop(0)
-            names = {path.rpartition("/")[2] for path in self._files.glob(f"{stale}/{{[^_]*,_changes/*}}")}
-            if names <= self._own_names:
-                self._files.remove(stale)
-            self._own_names -= names
-
-
-class KeyedTable(Table):
-    """A table that also takes updates and deletes by key.
-
-    Rewriting a large table for every small batch would cost far more than the batch. So ``merge`` stores only the
-    changed rows, ``read`` applies them, and they are folded into a new version once they have grown to a share of
-    the table. Until then, every hundredth set of changes gathers those before it, so a read never opens more sets.
-    """
+        self._update_catalog(moved=kind == REWRITTEN)
 
-    GATHER_EVERY = 100
-    FOLD_AT_SHARE = 0.25
-    FOLD_FROM_BYTES = 32 * 2**20
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: list[str], unique: bool = True) -> None:
-        """Pass ``unique=False`` if the one key column can repeat a value; an update then changes each such row."""
-        super().__init__(spark, path, schema)
-        self.key = key
-        self._unique = unique
-        self._change_schema = layout(*schema, field("_deleted", BooleanType()), field("_set_no", LONG))
-
-    def read(self) -> DataFrame:
-        version = self.location()
-        rows, change_sets = self._scan(version), self._change_sets(version)
-        if not change_sets:
-            return rows
-        rows, changes = rows.withColumn("_deleted", F.lit(False)), self._net_changes(change_sets).drop("_set_no")
-        merged = upsert_unique(rows, changes, self.key) if self._unique else upsert(rows, changes, *self.key)
-        return merged.where(~F.col("_deleted")).drop("_deleted")
-
-    def read_matching(self, probe: DataFrame, column: str) -> DataFrame:
-        """The rows whose id or date occurs in the probe's column of the same name."""
-        return near_keys(self.read(), probe, column).join(probe, column, "left_semi")
-
-    def merge(self, rows: DataFrame, token: str | None = None, deleted: DataFrame | None = None) -> None:
-        """Update or insert ``rows`` and delete the keys in ``deleted``. No key may be null or appear twice."""
-        if self.holds(token):
-            return
-        version = self.location()
-        if version is None:
-            self.replace(rows, token)
-            return
-        changes = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
-        if deleted is not None:
-            deletes = deleted.select(*self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletes, allowMissingColumns=True)
-        earlier = self._change_sets(version)
-        number = len(earlier) + 1
-        if number % self.GATHER_EVERY == 0:
-            changes = upsert_unique(self._net_changes(earlier).drop("_set_no"), changes, self.key)
-        with self._staged(changes.withColumn("_set_no", F.lit(number)), self._change_schema) as staged:
-            self._files.rename(staged, f"{version}/_changes/{self._own_name(f'set-{number:09d}', token)}")
-        worth_folding = max(self.FOLD_AT_SHARE * self._files.size(version), self.FOLD_FROM_BYTES)
-        if self._files.size(f"{version}/_changes") >= worth_folding:
-            self.fold()
-
-    def fold(self) -> None:
-        """Rewrite the table with its pending changes, so that readers of the plain files see them too."""
-        if self._change_sets(self.location()):
-            with self.rewriting() as rows:
-                self.replace(rows)
-
-    def _change_sets(self, version: str | None) -> list[str]:
-        return self._files.glob(f"{version}/_changes/set-*") if version else []
-
-    def _net_changes(self, change_sets: list[str]) -> DataFrame:
-        """Each changed key's latest change."""
-        since_gathering = change_sets[-(len(change_sets) % self.GATHER_EVERY + 1) :]
-        changes = self.spark.read.schema(self._change_schema).parquet(*since_gathering)
-        return changes if len(since_gathering) == 1 else last_per_key(changes, self.key, ["_set_no"])
-
-
-def _version_number(folder: str) -> int:
-    return int(folder.rpartition("/v")[2])
+def _partitions_of(rows: DataFrame, levels: Sequence[Level]) -> list[str]:
+    """The folders that rows belong in. Only their names are fetched."""
+    return [row[0] for row in rows.select(F.concat_ws("/", *[level.folder() for level in levels])).distinct().collect()]

@@ -10,18 +10,24 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.sources.dataset import Source
+from ordermill.sources.parquet import Source
+from ordermill.sources.partitions import by_range
 from ordermill.sources.table import Table
 
 # Where a new reader begins: at either end of the topic, or at a given offset in each partition.
 Start = Literal["earliest", "latest"] | Mapping[int, int]
+# Each task that publishes to a file topic numbers its messages within its own 2 ** 33 offsets.
+_TASK_BITS = 33
+# So a folder of the topic holds the messages of at most 128 tasks.
+_RANGE_BITS = _TASK_BITS + 7
+OFFSET_RANGES = by_range("topic_offset", _RANGE_BITS)
 
 
 class Topic(Protocol):
     """A partitioned log of keyed messages."""
 
     def arrange(self, rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-        """Lay rows out so that the messages made from those of one key are published in this order."""
+        """Lay messages out so that those of one key are published in this order."""
 
     def publish(self, messages: DataFrame, token: str | None = None) -> None:
         """Send ``msg_key``, ``msg_value`` and ``published_at``. Equal keys go to the same partition."""
@@ -29,8 +35,11 @@ class Topic(Protocol):
     def resolve(self, start: Start) -> Start:
         """Pin down what ``start`` means now. A partition that given offsets leave out starts at its end."""
 
-    def read_stream(self, start: Start = "earliest") -> DataFrame:
-        """Follow the topic from a resolved ``start``."""
+    def read_stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
+        """Follow the topic from a resolved ``start``, for the job with this checkpoint."""
+
+    def read_between(self, first: Mapping[int, int], last: Mapping[int, int]) -> DataFrame:
+        """The messages from a first to a last offset in each of some partitions."""
 
 
 @dataclass(frozen=True)
@@ -63,26 +72,42 @@ class FileTopic:
         ends = dict(self.read().groupBy("topic_partition").agg(F.max("topic_offset") + 1).collect())
         return ends if start == "latest" else {**ends, **start}
 
-    def read_stream(self, start: Start = "earliest") -> DataFrame:
-        messages = self.log.read_stream()
+    def read_stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
+        messages = self.log.read_stream(checkpoint)
         return messages if start == "earliest" or not start else messages.where(_at_or_after(start))
 
+    def read_between(self, first: Mapping[int, int], last: Mapping[int, int]) -> DataFrame:
+        lowest, highest = min(first.values()), max(last.values())
+        if isinstance(self.log, Table):
+            messages = self.log.read_within("topic_offset", lowest >> _RANGE_BITS, highest >> _RANGE_BITS)
+        else:
+            messages = self.log.read()
+        partition, offset = F.col("topic_partition"), F.col("topic_offset")
+        is_wanted = offset.between(_by_partition(first)[partition], _by_partition(last)[partition])
+        return messages.where(offset.between(lowest, highest) & is_wanted)
+
     def _next_offset(self) -> int:
-        if self.log.location() is None:
+        """The start of the next task's offsets. Only the newest folder is read."""
+        version = self.log.location()
+        ranges = self.log.folder.files.glob(f"{version}/{OFFSET_RANGES.name}=*") if version else []
+        if not ranges:
             return 0
-        for last_only in (True, False):
-            last = self.log.read_appended(last_only).agg(F.max("topic_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
+        newest = max(ranges, key=OFFSET_RANGES.number_in)
+        last = self.log.scan([newest]).agg(F.max("topic_offset")).first()[0]
+        if last is None:
+            return (OFFSET_RANGES.number_in(newest) + 1) << _RANGE_BITS
+        return ((last >> _TASK_BITS) + 1) << _TASK_BITS
+
+
+def _by_partition(offsets: Mapping[int, int]) -> Column:
+    return F.create_map(*[F.lit(number).cast("bigint") for pair in offsets.items() for number in pair])
 
 
 def _at_or_after(offsets: Mapping[int, int]) -> Column:
     """Messages from their partition's offset on, and all of a partition that was added later."""
     partition, offset = F.col("topic_partition"), F.col("topic_offset")
-    first_offset = F.create_map(*[F.lit(number).cast("bigint") for pair in offsets.items() for number in pair])
     # The comparison with the lowest offset is implied, but unlike the lookup it lets the scan skip row groups.
-    is_due = (offset >= min(offsets.values())) & (offset >= first_offset[partition])
+    is_due = (offset >= min(offsets.values())) & (offset >= _by_partition(offsets)[partition])
     return is_due | ~partition.isin(*offsets)
 
 
@@ -113,10 +138,18 @@ class KafkaTopic:
     def resolve(self, start: Start) -> Start:
         return start if isinstance(start, str) else {**dict.fromkeys(range(self.partitions), self.END), **start}
 
-    def read_stream(self, start: Start = "earliest") -> DataFrame:
+    def read_stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.read_options(start))
         return self.from_records(reader.load())
 
+    def read_between(self, first: Mapping[int, int], last: Mapping[int, int]) -> DataFrame:
+        return self.from_records(self.spark.read.format("kafka").options(**self.range_options(first, last)).load())
+
+    def range_options(self, first: Mapping[int, int], last: Mapping[int, int]) -> dict[str, str]:
+        ends = {partition: offset + 1 for partition, offset in last.items()}
+        bounds = {"assign": list(first), "startingOffsets": dict(first), "endingOffsets": ends}
+        return {**{name: json.dumps({self.name: value}) for name, value in bounds.items()}, **self._connection()}
+
     def write_options(self) -> dict[str, str]:
         delivery = {"kafka.acks": "all", "kafka.retries": "3", "kafka.compression.type": "gzip"}
         return {"topic": self.name, **delivery, **self._connection()}

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ordermill import schemas
 from ordermill.functions.times import utc_now
 from ordermill.schemas import LONG, TEXT, field, layout
-from ordermill.sources.table import KeyedTable, Table
-from ordermill.sources.topics import FileTopic
+from ordermill.sources.files import FileSystem
+from ordermill.sources.followers import Follower
+from ordermill.sources.partitions import Level, by_day, by_month, by_range
+from ordermill.sources.table import Table
+from ordermill.sources.topics import OFFSET_RANGES, FileTopic
+
+# The file that an archived row was moved from.
+_ORIGIN = [field("origin", TEXT)]
+# The batch of the consumer that landed a row.
+_BATCH = [schemas.CONSUMER_BATCHES["batch"]]
 
 
 class Warehouse:
@@ -26,17 +34,24 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.clock = clock
 
-        self.topic = FileTopic(self.table("topics/orders", schemas.MESSAGES))
-        self.events = self.table("raw/orders_events", schemas.EVENTS)
-        self.staged_orders = self.table("staging/orders_stg", schemas.ANALYTICS)
+        # Ids come first, so that a merge lists only the ranges of ids in its batch.
+        order_levels = by_range("order_id"), by_month("sold_at"), by_month("ingested_at")
+        by_delivery, delivery = by_range("batch_no", bits=0), [schemas.EXTRACT["batch_no"]]
+
+        self.topic = FileTopic(self.table("topics/orders", schemas.MESSAGES, OFFSET_RANGES))
+        self.archived_messages = self.table("archive/topic", schemas.MESSAGES, by_day("published_at"), hidden=_ORIGIN)
+        self.events = self.table("raw/orders_events", schemas.EVENTS, by_day("created_at"), hidden=_BATCH)
+        self.archived_events = self.table("archive/events", schemas.EVENTS, by_day("created_at"), hidden=_ORIGIN)
+        self.staged_orders = self.table("staging/orders_stg", schemas.ANALYTICS, by_delivery, hidden=delivery)
         self.fit_orders = self.table("staging/fit_orders", schemas.ANALYTICS)
-        self.customers = self.table("prod/customers", schemas.CUSTOMERS)
-        self.inventory = self.table("prod/inventory", schemas.INVENTORY)
-        self.orders = self.keyed_table("prod/orders", schemas.ORDERS, ["order_id"], unique=False)
-        self.analytics = self.keyed_table("prod/orders_analytics", schemas.ANALYTICS, ["order_id"], unique=False)
-        self.sales = self.table("prod/sales", schemas.SALES)
+        self.customers = self.table("prod/customers", schemas.CUSTOMERS, by_range("customer_id"))
+        self.inventory = self.table("prod/inventory", schemas.INVENTORY, by_range("product_id"))
+        self.orders = self.table("prod/orders", schemas.ORDERS, *order_levels, hidden=schemas.ARRIVAL, gather=True)
+        self.analytics = self.table("prod/orders_analytics", schemas.ANALYTICS, by_range("order_id"))
+        self.sales = self.table("prod/sales", schemas.SALES, by_delivery, hidden=delivery)
         self.rebuilt_orders = self.table("prod/rebuilt_orders", layout(*schemas.ORDERS, field("layout", TEXT)))
-        self.task_runs = self.table("ops/task_runs", schemas.TASK_RUNS)
+        self.task_runs = self.table("ops/task_runs", schemas.TASK_RUNS, by_day("scheduled_time"))
+        self.consumer_batches = self.table("ops/consumer_batches", schemas.CONSUMER_BATCHES, by_day("committed_at"))
 
         self.rejected_lines = self.quarantine("lines", schemas.DELIVERED_LINES)
         self.rejected_events = self.quarantine("events", schemas.EVENTS)
@@ -48,16 +63,24 @@ class Warehouse:
         """The shared tables, by attribute name."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
-    def table(self, name: str, schema: StructType) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema)
+    def exists(self) -> bool:
+        """Whether any job has written to the root folder."""
+        return bool(FileSystem(self.spark, self.root).glob(f"{self.root}/{{topics,raw,prod}}"))
 
-    def keyed_table(self, name: str, schema: StructType, key: list[str], unique: bool = True) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", schema, key, unique)
+    def table(
+        self, name: str, schema: StructType, *levels: Level, hidden: Sequence[StructField] = (), gather: bool = False
+    ) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, *levels, hidden=hidden, gather=gather)
 
-    def quarantine(self, name: str, schema: StructType) -> Table:
+    def quarantine(self, name: str, schema: StructType, hidden: Sequence[StructField] = ()) -> Table:
         """A table for rows that a job set aside, each with its ``reason``."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}", layout(*schema, field("reason", TEXT)), sparse=True)
+        return self.table(f"quarantine/{name}", layout(*schema, field("reason", TEXT)), hidden=hidden, gather=True)
 
     def checkpoint(self, job_name: str) -> str:
         """The folder in which a streaming job keeps its position."""
         return f"{self.root}/checkpoints/{job_name}"
+
+    def followers(self, table: Table) -> list[Follower]:
+        """The streaming jobs that have ever begun to read a table."""
+        jobs = [Follower(table.folder, checkpoint) for checkpoint in table.folder.files.glob(self.checkpoint("*"))]
+        return [job for job in jobs if job.has_begun()]

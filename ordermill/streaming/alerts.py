@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,8 @@ from ordermill.operators.frames import persisted, stack
 from ordermill.operators.quality import PAYLOAD_RULES, flag_payloads
 from ordermill.operators.reconcile import POSITION, landings
 from ordermill.schemas import LONG, TEXT, TIME, field, layout
-from ordermill.sources.dataset import Source
+from ordermill.sources.parquet import Source
+from ordermill.sources.partitions import by_day, by_month
 from ordermill.sources.topics import Topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.job import StreamJob
@@ -26,8 +28,7 @@ _WINDOWS = layout(
 _BURSTS = layout(field("msg_key", TEXT), field("burst_start", TIME), field("burst_end", TIME), field("messages", LONG))
 _MESSAGE = layout(*[field(name, LONG) for name in POSITION], field("msg_key", TEXT), field("published_at", TIME))
 _ALERTS = layout(*_MESSAGE, field("deadline", TIME))
-# A message has a published_at, and a landing has a created_at.
-_SIGHTINGS = layout(*_MESSAGE, field("created_at", TIME))
+_LANDING = layout(*[field(name, LONG) for name in POSITION], field("created_at", TIME))
 
 
 class QualityWatch(StreamJob):
@@ -38,10 +39,10 @@ class QualityWatch(StreamJob):
     def __init__(self, warehouse: Warehouse, events: Source) -> None:
         super().__init__(warehouse, "quality-watch")
         self.events = events
-        self._windows = warehouse.keyed_table("ops/quality_windows", _WINDOWS, ["window_start"])
+        self._windows = warehouse.table("ops/quality_windows", _WINDOWS, by_month("window_start"))
 
     def stream(self) -> DataFrame:
-        flagged = flag_payloads(self.events.read_stream())
+        flagged = flag_payloads(self.events.read_stream(self.checkpoint))
         counts = flagged.groupBy(F.window("created_at", "1 hour", "15 minutes")).agg(
             F.count("*").alias("event_count"), *[F.count_if(rule).alias(rule) for rule in PAYLOAD_RULES]
         )
@@ -49,7 +50,7 @@ class QualityWatch(StreamJob):
         return counts.withColumns({"window_start": F.col("window.start"), "status": status})
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self._windows.merge(batch, token)
+        self._windows.upsert(batch, ["window_start"], token)
 
     def read(self) -> DataFrame:
         """The counts and the status of every window with events."""
@@ -61,15 +62,16 @@ class BurstWatch(StreamJob):
 
     Spark's session windows would drop late messages and sort all of a busy key's messages in one task. Here messages
     are first reduced to one span per key and clock minute, and the spans are joined up with the key's stored bursts.
+    Those are stored by the day of their end, and days before a batch's earliest message are not read.
     """
 
     def __init__(self, warehouse: Warehouse, topic: Topic) -> None:
         super().__init__(warehouse, "burst-watch")
         self.topic = topic
-        self._bursts = warehouse.keyed_table("ops/resend_bursts", _BURSTS, ["msg_key", "burst_start"])
+        self._bursts = warehouse.table("ops/resend_bursts", _BURSTS, by_day("burst_end"))
 
     def stream(self) -> DataFrame:
-        return self.topic.read_stream().select("msg_key", "published_at").dropna()
+        return self.topic.read_stream(self.checkpoint).select("msg_key", "published_at").dropna()
 
     def process(self, batch: DataFrame, token: str) -> None:
         spans = batch.groupBy("msg_key", start_of("minute", F.col("published_at"))).agg(
@@ -77,11 +79,19 @@ class BurstWatch(StreamJob):
             F.max("published_at").alias("burst_end"),
             F.count("*").alias("messages"),
         )
-        earliest = batch.groupBy("msg_key").agg(F.min("published_at").alias("earliest"))
-        stored = self._bursts.read().join(earliest, "msg_key")
-        within_reach = stored.where(_within_a_minute(F.col("burst_end"), F.col("earliest")))
-        with persisted(within_reach), persisted(_join_spans(stack([spans, within_reach]))) as bursts:
-            self._bursts.merge(bursts, token, deleted=within_reach.join(bursts, self._bursts.key, "left_anti"))
+        with persisted(spans):
+            first_time = spans.agg(F.min("burst_start")).first()[0]
+            if first_time is None:
+                return
+            earliest = spans.groupBy("msg_key").agg(F.min("burst_start").alias("earliest"))
+            recent = self._bursts.read_since("burst_end", first_time - timedelta(minutes=1)).join(earliest, "msg_key")
+            within_reach = recent.where(_within_a_minute(F.col("burst_end"), F.col("earliest")))
+            with persisted(within_reach), persisted(_join_spans(stack([spans, within_reach]))) as bursts:
+                self._bursts.restate(
+                    stack([within_reach, bursts]),
+                    lambda stored: stack([stored.join(within_reach, ["msg_key", "burst_start"], "left_anti"), bursts]),
+                    token,
+                )
 
     def read(self) -> DataFrame:
         """The bursts of at least two messages. Single messages are stored too, since a late one may join them."""
@@ -107,45 +117,57 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 class LandingWatch(StreamJob):
     """Raises one alert for each message that has no raw row within five minutes of its publishing.
 
-    Only what is still open is carried from batch to batch: messages whose deadline has not passed, and landings that
-    have met no message. If the raw stream lags and a timely landing shows up after the alert, the alert is withdrawn.
+    Only messages whose deadline has not passed are carried from batch to batch. Landings that have met no message are
+    filed by day, and read only when messages of that day arrive. If the raw stream lags and a timely landing shows up
+    after the alert, the alert is withdrawn. Deadlines are checked at every trigger, even if both streams are silent.
     """
 
     def __init__(self, warehouse: Warehouse, topic: Topic, events: Source) -> None:
         super().__init__(warehouse, "landing-watch")
         self.topic = topic
         self.events = events
-        self._open = warehouse.table("state/open_landings", _SIGHTINGS)
-        self._alerts = warehouse.keyed_table("ops/landing_alerts", _ALERTS, POSITION)
+        self._open = warehouse.table("state/open_landings", _MESSAGE)
+        self._unclaimed = warehouse.table("state/unclaimed_landings", _LANDING, by_day("created_at"), gather=True)
+        self._alerts = warehouse.table("ops/landing_alerts", _ALERTS, by_day("published_at"))
 
     def stream(self) -> DataFrame:
-        messages = self.topic.read_stream().select(*_MESSAGE.names)
-        return stack([messages, landings(self.events.read_stream()).dropna()])
+        messages = self.topic.read_stream(self.checkpoint).select(*_MESSAGE.names)
+        heartbeat = self.warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        return stack([messages, landings(self.events.read_stream(self.checkpoint)).dropna(), heartbeat.select()])
 
     def process(self, batch: DataFrame, token: str) -> None:
-        sightings = batch.unionByName(self._open.read())
-        landed = _telling_landings(sightings.where(F.isnotnull("created_at")))
-        messages = sightings.where(F.isnotnull("published_at")).select(*_MESSAGE.names)
-        unmatched = stack([_join_in_time(messages, landed, "left_anti"), landed.join(messages, POSITION, "left_anti")])
-        is_overdue = _deadline() < time_literal(self.warehouse.clock())
-        with persisted(unmatched):
-            disproved = _join_in_time(self._alerts.read(), landed, "left_semi")
-            self._alerts.merge(unmatched.where(is_overdue).withColumn("deadline", _deadline()), token, disproved)
+        messages = batch.where(F.isnotnull("published_at")).select(*_MESSAGE.names).unionByName(self._open.read())
+        arrived = _telling_landings(batch.where(F.isnotnull("created_at")))
+        filed = self._unclaimed.read_near(_around(messages, "published_at", "created_at"), "created_at")
+        standing = self._alerts.read_near(_around(arrived, "created_at", "published_at"), "published_at")
+        with persisted(_join_in_time(messages, arrived.unionByName(filed), "left_anti")) as unmatched:
+            overdue = unmatched.where(_deadline() < time_literal(self.warehouse.clock()))
+            self._raise(overdue, token, withdrawn=_join_in_time(standing, arrived, "left_semi"))
+            self._unclaimed.append(arrived.join(messages, POSITION, "left_anti"), token)
             # What was stored decides, not the clock, which has moved on if this batch is a repeat.
-            alerted = self._alerts.read().select(*POSITION, "published_at")
+            alerted = self._alerts.read_near(unmatched, "published_at").select(*POSITION, "published_at")
             self._open.replace(unmatched.join(alerted, alerted.columns, "left_anti"), token)
 
     def close(self) -> Self:
         """Once both streams have ended, also raise the alerts of the last messages, whose deadline is still ahead."""
         still_open = self._open.read()
-        self._alerts.merge(still_open.where(F.isnotnull("published_at")).withColumn("deadline", _deadline()))
-        self._open.replace(still_open.where(F.isnull("published_at")))
+        self._raise(still_open, None, withdrawn=still_open.limit(0))
+        self._open.replace(still_open.limit(0))
         return self
 
     def read(self) -> DataFrame:
         """The standing alerts."""
         return self._alerts.read()
 
+    def _raise(self, messages: DataFrame, token: str | None, withdrawn: DataFrame) -> None:
+        alerts, touched = messages.withColumn("deadline", _deadline()), stack([messages, withdrawn])
+        self._alerts.restate(touched, lambda old: stack([old.join(touched, POSITION, "left_anti"), alerts]), token)
+
+
+def _around(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """The earliest and the latest time that are within the allowance of each row's time."""
+    return rows.select(F.explode(F.array(F.col(column) - _allowance(), F.col(column) + _allowance())).alias(name))
+
 
 def _telling_landings(landed: DataFrame) -> DataFrame:
     """A position's first and last landing in each minute. If any landing is timely, so is one of these."""

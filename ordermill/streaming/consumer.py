@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
 from ordermill.operators.events import raw_rows, screen_messages
-from ordermill.operators.frames import persisted
+from ordermill.operators.frames import labelled, persisted
 from ordermill.operators.monitoring import committed_positions
-from ordermill.schemas import COMMITS, EVENTS, LONG, MESSAGES, TEXT, field, layout
+from ordermill.operators.reconcile import POSITION
+from ordermill.schemas import CONSUMER_BATCHES, CONSUMER_COUNTS, EVENTS, MESSAGES, layout
 from ordermill.sources.files import FileSystem
+from ordermill.sources.partitions import by_day
 from ordermill.sources.topics import Start, Topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.job import StreamJob
+from ordermill.streaming.job import BoundedJob
 
 # The group that feeds the warehouse's raw table. Any other gets a raw table of its own, with the messages' keys.
 LANDING = "landing"
 
 _KEYED_EVENTS = layout(*EVENTS, MESSAGES["msg_key"])
-_COUNTS = ("received", "processed", "failed", "value_bytes")
-_BATCHES = layout(*COMMITS, field("batch", TEXT), *[field(name, LONG) for name in (*_COUNTS, "first_offset")])
 
 
 def group_offsets(commits: DataFrame, group: str) -> dict[int, int]:
@@ -31,32 +31,46 @@ def group_offsets(commits: DataFrame, group: str) -> dict[int, int]:
     return dict(positions.select("topic_partition", "committed_offset").collect())
 
 
-class Consumer(StreamJob):
+class Consumer(BoundedJob):
     """Lands whole events in an append-only raw table, and keeps the messages that cannot land with their reasons.
 
     ``start`` applies to a group's first run; later runs go on from its checkpoint. After each batch is written, its
-    counts and the group's new positions are added to ``batches``, which is thus also the group's log of commits.
+    counts and the group's new positions are added to ``batches``, which is thus also the log of commits. A batch holds
+    at most ``max_messages``, taken by ascending offset.
     """
 
     interval = "5 seconds"
 
-    def __init__(self, warehouse: Warehouse, topic: Topic, group: str = LANDING, start: Start = "earliest") -> None:
-        super().__init__(warehouse, f"consumer-{group}")
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        topic: Topic,
+        group: str = LANDING,
+        start: Start = "earliest",
+        max_messages: int | None = None,
+    ) -> None:
+        super().__init__(warehouse, f"consumer-{group}", ["topic_offset", "topic_partition"], max_messages)
         self.topic = topic
         self.group = group
         self._start = start
-        self.raw = warehouse.events if group == LANDING else warehouse.table(f"raw/{group}_copy", _KEYED_EVENTS)
-        self.rejects = warehouse.quarantine(f"{group}_messages", MESSAGES)
-        self.batches = warehouse.table(f"ops/{group}_batches", _BATCHES)
+        batch = [CONSUMER_BATCHES["batch"]]
+        copy = warehouse.table(f"raw/{group}_copy", _KEYED_EVENTS, by_day("created_at"), hidden=batch)
+        self.raw = warehouse.events if group == LANDING else copy
+        self.rejects = warehouse.quarantine(f"{group}_messages", MESSAGES, hidden=batch)
+        self.batches = warehouse.consumer_batches
 
     def stream(self) -> DataFrame:
-        return self.topic.read_stream(self._first_start())
+        return self.topic.read_stream(self.checkpoint, self._first_start())
+
+    def rows_of(self, units: DataFrame) -> DataFrame:
+        spans = units.groupBy("topic_partition").agg(F.min("topic_offset"), F.max("topic_offset")).collect()
+        return self.topic.read_between(*({span[0]: span[end] for span in spans} for end in (1, 2)))
 
     def process(self, batch: DataFrame, token: str) -> None:
         now = self.warehouse.clock()
         with persisted(screen_messages(batch)) as screened:
-            self.raw.append(raw_rows(screened, now), token)
-            self.rejects.append(screened.where(F.isnotnull("reason")), token)
+            self.raw.append(raw_rows(screened, now).withColumn("batch", F.lit(token)), token)
+            self.rejects.append(screened.where(F.isnotnull("reason")).withColumn("batch", F.lit(token)), token)
             counts = screened.groupBy("topic_partition").agg(
                 F.count("*").alias("received"),
                 F.count_if(F.isnull("reason")).alias("processed"),
@@ -70,17 +84,26 @@ class Consumer(StreamJob):
 
     def totals(self) -> DataFrame:
         """For each partition, the counts and the range of offsets over all runs."""
-        by_partition = self.batches.read().groupBy("topic_partition")
+        by_partition = self._own_batches().groupBy("topic_partition")
         return by_partition.agg(
-            *[F.sum(name).alias(name) for name in _COUNTS],
+            *[F.sum(name).alias(name) for name in CONSUMER_COUNTS],
             F.min("first_offset").alias("first_offset"),
             (F.max("committed_offset") - 1).alias("last_offset"),
         )
 
+    def outcomes(self) -> DataFrame:
+        """Each consumed message's position, whether its ``outcome`` is landed or rejected, and its ``batch``."""
+        positions = dict(zip(["source_partition", "source_offset"], POSITION))
+        landed = self.raw.read(hidden=True).withColumnsRenamed(positions)
+        return labelled("outcome", {"landed": landed, "rejected": self.rejects.read(hidden=True)})
+
     def status(self) -> dict[str, object]:
-        totals = self.batches.read().agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS])
+        totals = self._own_batches().agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in CONSUMER_COUNTS])
         return {**super().status(), **totals.first().asDict()}
 
+    def _own_batches(self) -> DataFrame:
+        return self.batches.read().where(F.col("group_id") == self.group)
+
     def _first_start(self) -> Start:
         """Where the group began. It is saved, because "latest" would name other offsets after every restart."""
         path = f"{self.checkpoint}/start.json"

@@ -5,6 +5,8 @@ None of these jobs has a watermark: however late a sale arrives, it counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,14 @@ from ordermill.functions.money import line_total
 from ordermill.functions.times import date_of
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
 from ordermill.operators.frames import persisted, stack
-from ordermill.operators.keys import last_per_key
 from ordermill.operators.ordering import top_rows_per_group
 from ordermill.operators.sales import best_earning_first
-from ordermill.schemas import DATE, EVENTS, LONG, MONEY, TEXT, TIME, field, layout
-from ordermill.sources.dataset import Source
+from ordermill.schemas import ARRIVAL, DATE, LONG, MONEY, TEXT, TIME, field, layout
+from ordermill.sources.parquet import Source
+from ordermill.sources.partitions import by_month, by_range
+from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.arrivals import counting_events, stored_orders
 from ordermill.streaming.job import StreamJob
 
 _KPIS = layout(
@@ -28,12 +32,7 @@ _KPIS = layout(
     field("last_sold_at", TIME),
 )
 _DAILY_REVENUE = layout(field("order_date", DATE), field("order_count", LONG), field("daily_revenue", MONEY))
-_CONTRIBUTIONS = layout(
-    field("order_id", LONG),
-    field("order_date", DATE),
-    field("amount", MONEY),
-    *[EVENTS[name] for name in ARRIVAL_ORDER],
-)
+_CONTRIBUTIONS = layout(field("order_id", LONG), field("order_date", DATE), field("amount", MONEY), *ARRIVAL)
 _PRODUCT_DAYS = layout(
     field("order_date", DATE), field("product_id", LONG), field("revenue", MONEY), field("order_count", LONG)
 )
@@ -47,7 +46,28 @@ _RANKING = layout(
 )
 
 
-class LiveKpis(StreamJob):
+class _OrderFigures(StreamJob):
+    """A job that adds up the rows of an orders table: those that it holds at first, and then those appended.
+
+    An upsert or a repair changes rows that were counted. So the job's checkpoint and tables belong to the table's
+    generation: a running job fails after a rewrite, and its next start counts the table as it is then.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, orders: Source) -> None:
+        self.orders = orders
+        self._generation = self._current_generation()
+        super().__init__(warehouse, f"{name}-{self._generation}")
+
+    def _parts(self, batch: DataFrame, token: str) -> Iterator[tuple[DataFrame, str]]:
+        if self._current_generation() != self._generation:
+            raise RuntimeError("the orders were rewritten; start the job again to count them anew")
+        return super()._parts(batch, token)
+
+    def _current_generation(self) -> str:
+        return self.orders.folder.generation() if isinstance(self.orders, Table) else "first"
+
+
+class LiveKpis(_OrderFigures):
     """Keeps the headline figures of a stream of typed orders, with exact distinct counts.
 
     Spark's state holds one entry per customer, one per product and one for the totals. An id whose first and latest
@@ -58,14 +78,13 @@ class LiveKpis(StreamJob):
     _DISTINCT = {"unique_customers": "customer_id", "unique_products": "product_id"}
 
     def __init__(self, warehouse: Warehouse, orders: Source) -> None:
-        super().__init__(warehouse, "live-kpis")
-        self.orders = orders
-        self._figures = warehouse.table("marts/live_kpis", _KPIS)
+        super().__init__(warehouse, "live-kpis", orders)
+        self._figures = warehouse.table(f"marts/live_kpis/{self._generation}", _KPIS)
 
     def stream(self) -> DataFrame:
         counted = {"totals": F.lit(0).cast("bigint"), **{name: F.col(key) for name, key in self._DISTINCT.items()}}
         entries = [F.struct(F.lit(name).alias("figure"), key.alias("id")) for name, key in counted.items()]
-        sightings = self.orders.read_stream().select(
+        sightings = self.orders.read_stream(self.checkpoint).select(
             "*", F.inline(F.array(*entries)), F.current_timestamp().alias("batch_time")
         )
         is_totals = F.col("figure") == "totals"
@@ -105,19 +124,19 @@ class LiveDailyRevenue(StreamJob):
         super().__init__(warehouse, "live-daily-revenue")
         self.events = events
         self._days = warehouse.table("marts/live_daily_revenue", _DAILY_REVENUE)
-        self._contributions = warehouse.keyed_table("state/order_contributions", _CONTRIBUTIONS, ["order_id"])
+        self._contributions = warehouse.table("state/order_contributions", _CONTRIBUTIONS, by_range("order_id", 22))
 
     def stream(self) -> DataFrame:
-        return self.events.read_stream()
+        return self.events.read_stream(self.checkpoint)
 
     def process(self, batch: DataFrame, token: str) -> None:
         contribution = {"order_date": date_of("sold_at"), "amount": line_total()}
         orders = usable_orders(screen_events(batch)).withColumns(contribution)
         with (
-            persisted(last_per_key(orders.select(*_CONTRIBUTIONS.names), ["order_id"], ARRIVAL_ORDER)) as arrived,
-            persisted(self._contributions.read_matching(arrived, "order_id")) as old,
+            persisted(orders.select("order_id", *contribution, *ARRIVAL_ORDER)) as arrived,
+            persisted(stored_orders(self._contributions, arrived)) as old,
+            counting_events(arrived, old, self.events, ARRIVAL_ORDER, latest=True) as new,
         ):
-            new = last_per_key(arrived.unionByName(old), ["order_id"], ARRIVAL_ORDER)
             signed = [
                 rows.select("order_date", F.lit(sign).alias("order_count"), amount.alias("daily_revenue"))
                 for rows, sign, amount in ((new, 1, F.col("amount")), (old, -1, -F.col("amount")))
@@ -126,14 +145,14 @@ class LiveDailyRevenue(StreamJob):
             days = days.agg(F.sum("order_count").alias("order_count"), F.sum("daily_revenue").alias("daily_revenue"))
             # The days come first: a repeat of this batch must still find the old contributions.
             self._days.replace(days.where(F.col("order_count") > 0), token)
-            self._contributions.merge(new, token)
+            self._contributions.upsert(new.where("is_new"), ["order_id"], token)
 
     def read(self) -> DataFrame:
         """Order count and revenue of each date that has orders."""
         return self._days.read()
 
 
-class LiveTopProducts(StreamJob):
+class LiveTopProducts(_OrderFigures):
     """Keeps each day's best-earning products.
 
     Refunds can push a product out of a day's list and let any other in, so the totals of all products are stored, and
@@ -141,28 +160,27 @@ class LiveTopProducts(StreamJob):
     """
 
     def __init__(self, warehouse: Warehouse, orders: Source, inventory: DataFrame, limit: int = 5) -> None:
-        super().__init__(warehouse, "live-top-products")
-        self.orders = orders
+        super().__init__(warehouse, "live-top-products", orders)
         self.inventory = inventory
         self.limit = limit
-        self._totals = warehouse.keyed_table("state/product_days", _PRODUCT_DAYS, ["order_date", "product_id"])
-        self._ranking = warehouse.keyed_table("marts/live_top_products", _RANKING, ["order_date", "position"])
+        self._totals = warehouse.table(f"state/product_days/{self._generation}", _PRODUCT_DAYS, by_month("order_date"))
+        self._ranking = warehouse.table(f"marts/live_top_products/{self._generation}", _RANKING)
 
     def stream(self) -> DataFrame:
         sale = {"order_date": date_of("sold_at"), "revenue": line_total(), "order_count": F.lit(1)}
-        return self.orders.read_stream().withColumns(sale).select(*_PRODUCT_DAYS.names)
+        return self.orders.read_stream(self.checkpoint).withColumns(sale).select(*_PRODUCT_DAYS.names)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        key = self._totals.key
+        def with_batch(stored: DataFrame) -> DataFrame:
+            totals = stored.unionByName(batch).groupBy("order_date", "product_id")
+            return totals.agg(*[F.sum(name).alias(name) for name in ("revenue", "order_count")])
+
         with persisted(batch.select("order_date").distinct()) as dates:
-            sold = batch.select(*key).distinct()
-            earlier = self._totals.read_matching(dates, "order_date").join(sold, key, "left_semi")
-            totals = batch.unionByName(earlier).groupBy(*key)
-            self._totals.merge(totals.agg(*[F.sum(name).alias(name) for name in ("revenue", "order_count")]), token)
-
-            names = self.inventory.select("product_id", "product_name")
-            named = self._totals.read_matching(dates, "order_date").join(names, "product_id")
-            self._ranking.merge(top_rows_per_group(named, ["order_date"], best_earning_first(), self.limit), token)
+            self._totals.restate(dates, with_batch, token)
+            sold = self._totals.read_near(dates, "order_date").join(dates, "order_date", "left_semi")
+            named = sold.join(self.inventory.select("product_id", "product_name"), "product_id")
+            ranked = top_rows_per_group(named, ["order_date"], best_earning_first(), self.limit)
+            self._ranking.upsert(ranked, ["order_date", "position"], token)
 
     def read(self) -> DataFrame:
         """The ranking of every day that has sales of known products."""

@@ -5,14 +5,19 @@ from __future__ import annotations
 import logging
 import time
 from abc import ABC, abstractmethod
-from threading import Lock
+from collections.abc import Iterator
+from threading import Event, Lock
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.operators.frames import persisted
+from ordermill.operators.frames import persisted, scratch
+from ordermill.operators.ordering import number_rows
 from ordermill.session import PERSIST_SETTINGS
+from ordermill.sources.files import FileSystem
 from ordermill.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -34,6 +39,7 @@ class StreamJob(ABC):
         self.checkpoint = warehouse.checkpoint(name)
         self._query: StreamingQuery | None = None
         self._open_batch = Lock()
+        self._stopping = Event()
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -45,15 +51,26 @@ class StreamJob(ABC):
 
     def drain(self) -> Self:
         """Process everything that has arrived, then stop."""
-        self._launch(availableNow=True).awaitTermination()
+        self._launch(availableNow=True)
+        self.wait()
         return self
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Keep running in the background, looking for new rows at an interval such as ``"5 seconds"``."""
         return self._launch(processingTime=every or self.interval)
 
+    def wait(self, seconds: int | None = None) -> bool:
+        """Wait for the job to end, raising its error if it failed, and say whether it has ended."""
+        try:
+            return self._query.awaitTermination(seconds) is not False
+        except StreamingQueryException:
+            if not self._stopping.is_set():
+                raise
+            return True
+
     def stop(self) -> None:
         """Let the open batch finish, then stop. A batch that begins in between is repeated by the next run."""
+        self._stopping.set()
         with self._open_batch:
             query = self._query
         if query:
@@ -62,7 +79,7 @@ class StreamJob(ABC):
     def status(self) -> dict[str, object]:
         """Whether the job is running, what it is doing, and the error that ended it, if any."""
         query = self._query
-        error = query and query.exception()
+        error = query and not self._stopping.is_set() and query.exception()
         return {
             "job": self.name,
             "running": bool(query and query.isActive),
@@ -70,7 +87,12 @@ class StreamJob(ABC):
             "error": str(error) if error else None,
         }
 
+    def _parts(self, batch: DataFrame, token: str) -> Iterator[tuple[DataFrame, str]]:
+        """The rows and tokens with which a micro-batch is processed."""
+        yield batch, token
+
     def _launch(self, **trigger: str | bool) -> StreamingQuery:
+        self._stopping.clear()
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         self._query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         return self._query
@@ -81,15 +103,55 @@ class StreamJob(ABC):
             batch.sparkSession.conf.set(name, value)
         # The query id lives in the checkpoint. A new checkpoint counts batches from 0 again, but under a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        token = f"{query_id.replace('-', '')}_{batch_id}"
-        started = time.monotonic()
-        with self._open_batch:
-            if self.output_mode == "append":
-                self.process(batch, token)
-            else:
-                # An aggregate saves its state while its rows are read, so they are read exactly once, even if the
-                # writes are skipped or there are several.
-                with persisted(batch):
-                    batch.count()
-                    self.process(batch, token)
-        _log.info("%s wrote batch %d in %.1f s", self.name, batch_id, time.monotonic() - started)
+        for rows, token in self._parts(batch, f"{query_id.replace('-', '')}_{batch_id}"):
+            started = time.monotonic()
+            with self._open_batch:
+                if self._stopping.is_set():
+                    # Returning instead would commit the whole micro-batch.
+                    raise InterruptedError(f"{self.name} was asked to stop")
+                if self.output_mode == "append":
+                    self.process(rows, token)
+                else:
+                    # An aggregate saves its state while its rows are read, so they are read exactly once, even if the
+                    # writes are skipped or there are several.
+                    with persisted(rows):
+                        rows.count()
+                        self.process(rows, token)
+            _log.info("%s wrote batch %s in %.1f s", self.name, token.partition("_")[2], time.monotonic() - started)
+
+
+class BoundedJob(StreamJob):
+    """A job that takes at most ``limit`` units, such as messages or files, per batch, in the order of their keys.
+
+    Spark's file streams can limit a micro-batch only to whole files, taken by modification time. So each micro-batch
+    is cut into parts here. The bounds of the open part are kept in the checkpoint, and a restart goes on from there,
+    even with another limit.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, unit_key: list[str], limit: int | None) -> None:
+        if limit is not None and limit < 1:
+            raise ValueError(f"a batch cannot be limited to {limit}")
+        super().__init__(warehouse, name)
+        self._unit_key = unit_key
+        self._limit = limit
+
+    @abstractmethod
+    def rows_of(self, units: DataFrame) -> DataFrame:
+        """Read the rows of the units with these keys from the source, without scanning the others."""
+
+    def _parts(self, batch: DataFrame, token: str) -> Iterator[tuple[DataFrame, str]]:
+        files, mark = FileSystem(self.warehouse.spark, self.checkpoint), f"{self.checkpoint}/open-part"
+        marked_token, *bounds = (files.read_mark(mark) or "").split("-")
+        # An end of 0 stands for the whole micro-batch.
+        start, end = map(int, bounds) if marked_token == token else (0, self._limit or 0)
+        if not end:
+            files.set_mark(mark, f"{token}-0-0")
+            yield batch, token
+            return
+        with scratch(batch.sparkSession, "backlog") as store:
+            units = store(number_rows(store(batch.select(*self._unit_key).distinct()), self._unit_key, store))
+            total = units.count()
+            while start < total:
+                files.set_mark(mark, f"{token}-{start}-{end}")
+                yield self.rows_of(units.where(F.col("position").between(start + 1, end))), f"{token}_{start}"
+                start, end = end, end + (self._limit or total)

@@ -1,7 +1,7 @@
 """From the raw table to the typed orders table.
 
 Sales arrive up to years late, so there is no watermark and no streaming state: the orders table itself says which ids
-are known.
+are known, and which event each row came from.
 """
 
 from __future__ import annotations
@@ -13,30 +13,51 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.times import time_literal
 from ordermill.operators.checks import MERGE_TASK
-from ordermill.operators.events import ARRIVAL_ORDER, ORDER_COLUMNS, inserted_events, screen_events, usable_orders
-from ordermill.operators.frames import concurrently, persisted
-from ordermill.operators.keys import first_per_key, last_per_key
-from ordermill.operators.merge import near_keys, new_rows
-from ordermill.sources.dataset import Source
+from ordermill.operators.events import ARRIVAL_ORDER, inserted_events, screen_events, usable_orders
+from ordermill.operators.frames import concurrently, persisted, stack
+from ordermill.operators.merge import upsert
+from ordermill.schemas import ARRIVAL
+from ordermill.sources.parquet import Source
 from ordermill.sources.warehouse import Warehouse
+from ordermill.streaming.arrivals import counting_events, stored_orders
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.run_history import recorded_run
 
 
 class MergeTask(StreamJob):
-    """Inserts the first usable event of each order that the orders table lacks. Existing rows never change.
+    """Inserts the first usable event of each order that the orders table lacks.
 
     ``changes`` is the warehouse's raw table by default; it may be any source of raw events, or a change feed of them.
-    ``order`` says which event is first. Unusable events are kept with a reason, and every run is recorded.
+    A batch takes about ``max_bytes`` of its files at most. Unusable events are kept with a reason, and every run is
+    recorded.
+
+    ``order`` says which event is first, whatever the batches: should one turn up after a later event of its order has
+    been inserted, it takes that one's place. No other row ever changes.
     """
 
-    def __init__(self, warehouse: Warehouse, changes: Source | None = None, order: list[str] = ARRIVAL_ORDER) -> None:
+    _keeps_latest = False
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        changes: Source | None = None,
+        order: list[str] = ARRIVAL_ORDER,
+        max_bytes: int | None = 16 * 2**30,
+    ) -> None:
         super().__init__(warehouse, "merge")
         self.changes = changes or warehouse.events
         self.order = order
+        self.max_bytes = max_bytes
 
     def stream(self) -> DataFrame:
-        return inserted_events(self.changes.read_stream())
+        return inserted_events(self.changes.read_stream(self.checkpoint, self.max_bytes))
+
+    def waiting(self) -> DataFrame:
+        """The warehouse's raw rows that the task has not consumed, as changes. Looking consumes nothing."""
+        return self.warehouse.events.read_waiting(self.checkpoint).withColumn("change_action", F.lit("INSERT"))
+
+    def has_waiting(self) -> bool:
+        return not self.waiting().isEmpty()
 
     def process(self, batch: DataFrame, token: str) -> None:
         rejects = self.warehouse.rejected_events
@@ -53,15 +74,27 @@ class MergeTask(StreamJob):
 
     def apply(self, arrivals: DataFrame, token: str) -> None:
         """Bring the orders table up to date with a batch's usable orders."""
+        stored = stored_orders(self.warehouse.orders, arrivals).select("order_id", *ARRIVAL.names)
+        with counting_events(arrivals, stored, self.changes, self.order, self._keeps_latest) as counting:
+            self._store(counting.where("is_new"), token)
+
+    def _store(self, changed: DataFrame, token: str) -> None:
+        stamped = changed.withColumn("ingested_at", time_literal(self.warehouse.clock()))
+        self.warehouse.orders.append(stamped.where(~F.col("is_known")), token)
+        if stamped.where("is_known").count():
+            self._upsert(stamped.where("is_known"), f"{token}_overtaken")
+
+    def _upsert(self, rows: DataFrame, token: str) -> None:
+        """Rewrite the partitions that these orders leave or enter."""
         orders = self.warehouse.orders
-        with persisted(first_per_key(arrivals, ["order_id"], self.order).select(*ORDER_COLUMNS)) as first:
-            unknown = new_rows(near_keys(orders.read(), first, "order_id"), first, "order_id")
-            orders.append(unknown.withColumn("ingested_at", time_literal(self.warehouse.clock())), token)
+        touched = stack([stored_orders(orders, rows), rows])
+        orders.restate(touched, lambda stored: upsert(stored, rows.select(stored.columns), "order_id"), token)
 
 
 class UpsertTask(MergeTask):
     """A merge task that keeps each order at its last usable event, whose landing time becomes ``ingested_at``."""
 
-    def apply(self, arrivals: DataFrame, token: str) -> None:
-        last = last_per_key(arrivals, ["order_id"], self.order)
-        self.warehouse.orders.merge(last.withColumnRenamed("created_at", "ingested_at"), token)
+    _keeps_latest = True
+
+    def _store(self, changed: DataFrame, token: str) -> None:
+        self._upsert(changed.withColumn("ingested_at", F.col("created_at")), token)

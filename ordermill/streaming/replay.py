@@ -2,45 +2,58 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.operators.csv_records import LINE_ORDER, parse_lines
 from ordermill.operators.events import encode_orders
 from ordermill.operators.frames import persisted
+from ordermill.operators.joins import lookup
 from ordermill.schemas import LONG, ORDER_RECORD, TEXT, field, layout
 from ordermill.sources.csv_files import numbered
-from ordermill.sources.dataset import Source
+from ordermill.sources.parquet import Source
 from ordermill.sources.topics import Topic
 from ordermill.sources.warehouse import Warehouse
-from ordermill.streaming.job import StreamJob
+from ordermill.streaming.job import BoundedJob
 
 _BATCHES = layout(field("batch", TEXT), field("sent", LONG), field("failed", LONG))
 
 
-class Replay(StreamJob):
+class Replay(BoundedJob):
     """Publishes one keyed event per well-formed line, in line order, and sets the other lines aside.
 
-    ``max_files`` is the rate limit: at most that many files are published per trigger.
+    ``max_files`` is the rate limit: at most that many files are published per interval, in the order of their names.
     """
 
     interval = "5 seconds"
 
     def __init__(self, warehouse: Warehouse, lines: Source, topic: Topic, max_files: int | None = None) -> None:
-        super().__init__(warehouse, "replay")
+        super().__init__(warehouse, "replay", ["file_name"], max_files)
         self.lines = lines
         self.topic = topic
-        self.max_files = max_files
+        self._pause = 0.0
         self.batches = warehouse.table("ops/replay_batches", _BATCHES)
 
     def stream(self) -> DataFrame:
-        return self.lines.read_stream(self.max_files)
+        return self.lines.read_stream(self.checkpoint)
+
+    def rows_of(self, units: DataFrame) -> DataFrame:
+        return lookup(self.lines.read_near(units, "file_name"), units, "file_name", "left_semi")
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        trigger = self.warehouse.spark._jvm.org.apache.spark.sql.streaming.Trigger
+        self._pause = trigger.ProcessingTime(every or self.interval).intervalMs() / 1000
+        return super().start(every)
 
     def process(self, batch: DataFrame, token: str) -> None:
         is_sound = F.isnull("reason")
         with persisted(parse_lines(numbered(batch), ORDER_RECORD)) as records:
-            in_order = self.topic.arrange(records.where(is_sound), "id", LINE_ORDER)
-            self.topic.publish(encode_orders(in_order, self.warehouse.clock()), token)
+            # Encoded before they are arranged, which may give all messages of a key to one task.
+            messages = encode_orders(records.where(is_sound), self.warehouse.clock())
+            self.topic.publish(self.topic.arrange(messages, "msg_key", LINE_ORDER), token)
             self.warehouse.rejected_lines.append(records.where(~is_sound).withColumn("entity", F.lit("orders")), token)
             counts = records.agg(F.count_if(is_sound).alias("sent"), F.count_if(~is_sound).alias("failed"))
             self.batches.append(counts.withColumn("batch", F.lit(token)), token)
@@ -51,3 +64,8 @@ class Replay(StreamJob):
 
     def status(self) -> dict[str, object]:
         return {**super().status(), **self.totals().first().asDict()}
+
+    def _parts(self, batch: DataFrame, token: str) -> Iterator[tuple[DataFrame, str]]:
+        for number, part in enumerate(super()._parts(batch, token)):
+            self._stopping.wait(self._pause if number else 0)
+            yield part

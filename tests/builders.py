@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -63,12 +64,12 @@ def message(offset: int, value: str | bytes | None = "{}", key="1", published_at
 
 
 @contextmanager
-def crash_before_commit(table_name: str) -> Iterator[None]:
-    """Expect the enclosed job to fail at the moment it would make a write to the named table visible."""
-    rename = FileSystem.rename
+def crash_before_commit(table_name: str, after_renames: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to fail when it would make a write to the named table visible, or some renames later."""
+    rename, renames = FileSystem.rename, count()
 
     def failing_rename(self: FileSystem, source: str, target: str) -> None:
-        if f"/{table_name}/" in target:
+        if f"/{table_name}/" in f"{target}/" and "/_staging/" not in target and next(renames) >= after_renames:
             raise OSError("crash made up for the test")
         rename(self, source, target)
 

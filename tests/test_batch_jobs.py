@@ -100,7 +100,7 @@ def test_a_rebuild_replaces_the_earlier_one(warehouse, data):
 
 
 def test_compaction_sizes_its_files_by_the_data(warehouse, data):
-    raw = warehouse.events
+    raw = warehouse.table("raw/events", EVENTS)
     raw.append(data["orders_events"].repartition(20))
     maintenance.compact_events(raw.read(), raw, file_bytes=30_000)
     assert 1 < len(raw.read().inputFiles()) < 10
@@ -120,6 +120,16 @@ def test_a_refresh_reads_only_new_orders_and_restates_only_their_dates(spark, wa
     assert bag(daily.read()) == bag((day.date(), *row) for day, row in zip(days, figures))
 
 
+def test_a_post_dated_order_hides_no_later_one(spark, warehouse):
+    orders = [order(1, ingested_at=at(0)), order(2, ingested_at=NOW + timedelta(days=9))]
+    daily = DailyRevenue(warehouse)
+    daily.refresh(frame(spark, ORDERS, orders))
+    later = frame(spark, ORDERS, [*orders, order(3, ingested_at=at(1))])
+    for until, count in ((NOW, 2), (NOW + timedelta(days=10), 3)):
+        daily.refresh(later, until)
+        assert bag(daily.read(), "order_count") == bag([(count,)])
+
+
 def test_a_snapshot_replaces_the_previous_one_and_follows_its_range(warehouse, data):
     for time_range, days in (("30d", 30), ("24h", 1)):
         snapshot = publish_snapshot(warehouse, *data.star(), NOW, time_range)
@@ -172,7 +182,6 @@ def test_catalog_tables_have_defaults_and_follow_rewrites(spark, warehouse):
         spark.sql("INSERT INTO shop_prod.customers (customer_id, name, email) VALUES (1, repeat('x', 256), '')")
 
     warehouse.inventory.replace(warehouse.inventory.read().replace("Mug", "Cup"))
-    catalog.set_up(warehouse, "shop_")
     assert bag(spark.table("shop_prod.inventory"), "product_name") == bag([("Cup",)])
 
 

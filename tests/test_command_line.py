@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from ordermill.cli import main
+from ordermill.schemas import MESSAGES
+from tests.builders import bag, frame, message, payload
 
 
 @pytest.fixture
@@ -31,6 +33,8 @@ def test_from_seed_files_to_a_validated_dashboard(spark, run, warehouse, tmp_pat
         ("merge", "--upsert"),
         ("repair",),
         ("rebuild",),
+        ("recover",),
+        ("archive",),
         ("refresh-revenue",),
         ("watch", "kpis"),
         ("validate",),
@@ -48,6 +52,29 @@ def test_from_seed_files_to_a_validated_dashboard(spark, run, warehouse, tmp_pat
     assert "|123 " in capsys.readouterr().out
 
 
+def test_waiting_rows_and_ready_made_checks_on_a_live_warehouse(spark, run, warehouse, tmp_path, capsys):
+    def printed(*arguments) -> str:
+        capsys.readouterr()
+        assert run(*arguments) == 0
+        return capsys.readouterr().out
+
+    def checked(name: str, *columns: str):
+        assert run("--save", tmp_path / name, "query", warehouse.root, name) == 0
+        return bag(spark.read.parquet(str(tmp_path / name)), *columns)
+
+    warehouse.topic.log.append(frame(spark, MESSAGES, [message(key, payload(key)) for key in range(3)]))
+    printed("--max-messages", 2, "consume")
+    assert '"waiting": 3' in printed("waiting") and '"waiting": 3' in printed("waiting")
+    printed("merge")
+    assert '"waiting": 0' in printed("waiting")
+
+    warehouse.topic.log.append(frame(spark, MESSAGES, [message(3)]))
+    assert checked("layer_counts", "record_count") == bag([(3,), (3,)])
+    assert checked("orphan_orders", "missing") == bag([("customer",), ("product",)] * 3)
+    assert checked("consumer_lag", "group_id", "committed_offset") == bag([("landing", 3)])
+    assert checked("reconcile_topic_to_raw", "topic_offset", "status") == bag([(3, "pending")])
+
+
 def test_an_extract_is_loaded_and_screened(run, warehouse, data_root):
     assert run("load-extract", data_root / "sf0.001" / "orders_extract.parquet") == run("screen") == 0
     tables = (warehouse.fit_orders, warehouse.unfit_orders, warehouse.analytics, warehouse.sales)

@@ -4,26 +4,32 @@ from __future__ import annotations
 
 import os
 from decimal import Decimal
+from itertools import groupby
 from threading import Event
 
 import pytest
 
+from ordermill import Dataset
 from ordermill.jobs.chain import ingest_and_report, ingest_files
 from ordermill.operators.monitoring import consumer_lag
+from ordermill.plans import ingestion_sql
 from ordermill.schemas import COMMITS, EVENTS, MESSAGES, ORDER_RECORD, ORDERS
 from ordermill.sources.csv_files import CsvFolder
 from ordermill.streaming.consumer import Consumer, group_offsets
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
 from ordermill.streaming.replay import Replay
+from tests.awkward_tables import write_awkward
 from tests.builders import NOW, SOLD, at, bag, crash_before_commit, event, frame, message, order, payload
+from tests.compare import assert_matches_sql
 
 
 def deliver(folder, number: int, *lines: str) -> None:
     folder.mkdir(exist_ok=True)
-    path = folder / f"orders_{number}.csv"
+    path = folder / f"orders {number} [é].csv"
     path.write_text("\n".join([",".join(ORDER_RECORD.names), *lines]))
-    month = 30 * 86400
-    os.utime(path, (number * month, number * month))
+    # The files' times run against their names, and lie months apart.
+    modified = (9 - number) * 30 * 86400
+    os.utime(path, (modified, modified))
 
 
 def line(order_id, quantity) -> str:
@@ -46,7 +52,7 @@ def test_the_first_good_line_wins_across_batches_crashes_and_replays(spark, ware
     with crash_before_commit("replay_batches"):
         ingest_files(warehouse, files, warehouse.topic, max_files=1)
     ingest_files(warehouse, files, warehouse.topic, max_files=1)
-    deliver(folder, 1, line(2, 9), line(3, 1), line(1, 3))
+    deliver(folder, 4, line(2, 9), line(3, 1), line(1, 3))
     ingest_files(warehouse, files, warehouse.topic)
 
     assert bag(warehouse.orders.read(), "order_id", "quantity") == bag([(1, 3), (2, 1), (3, 1)])
@@ -57,7 +63,7 @@ def test_the_first_good_line_wins_across_batches_crashes_and_replays(spark, ware
     assert replay.status().items() >= {"sent": 8, "failed": 1, "running": False}.items()
 
 
-@pytest.mark.parametrize("failing_table", ["orders_events", "landing_messages", "landing_batches"])
+@pytest.mark.parametrize("failing_table", ["orders_events", "landing_messages", "consumer_batches"])
 def test_a_consumer_that_crashes_at_any_write_loses_and_repeats_nothing(warehouse, failing_table):
     publish(warehouse, message(3), message(5, "not json"), message(9))
     with crash_before_commit(failing_table):
@@ -126,7 +132,7 @@ def test_the_merge_task_records_each_run_and_recovers_from_a_failed_one(spark, w
         MergeTask(warehouse).drain()
     MergeTask(warehouse).drain()
     MergeTask(warehouse).drain()
-    land(warehouse)
+    warehouse.events.replace(warehouse.events.read())
     MergeTask(warehouse).drain()
 
     assert bag(warehouse.orders.read()) == bag([order(1), order(1), order(2, ingested_at=NOW)])
@@ -166,3 +172,60 @@ def test_running_the_whole_chain_again_adds_nothing(warehouse):
     figures = (4, 3, 2, 1, 1, Decimal(20), 1, 1, 0)
     assert bag(ingest_and_report(warehouse, warehouse.topic)) == bag([figures])
     assert bag(ingest_and_report(warehouse, warehouse.topic)) == bag([figures])
+
+
+@pytest.mark.parametrize(
+    ("task", "sql"),
+    [(MergeTask, ingestion_sql.STREAM_MERGE), (UpsertTask, ingestion_sql.STREAM_UPSERT)],
+    ids=["insert", "upsert"],
+)
+def test_shuffled_batches_of_limited_size_merge_like_one_batch(spark, warehouse, tmp_path, task, sql):
+    write_awkward(tmp_path)
+    data = Dataset(spark, str(tmp_path))
+    warehouse.orders.replace(data["prod_orders"])
+    for batch in (2, 0, 1):
+        warehouse.events.append(frame(spark, EVENTS, data["orders_events"].collect()[batch::3]).coalesce(1))
+    third = sum(file.stat().st_size for file in tmp_path.glob("warehouse/raw/**/*.parquet")) // 3
+    task(warehouse, max_bytes=third).drain()
+    assert warehouse.task_runs.read().count() >= 3
+    assert_matches_sql(warehouse.orders.read(), str(tmp_path), sql)
+
+
+@pytest.mark.parametrize(("task", "quantities"), [(MergeTask, (3, 4, 4)), (UpsertTask, (9, 5, 5))])
+def test_arrival_order_decides_even_against_the_order_of_batches(warehouse, task, quantities):
+    land(warehouse, event(1, payload(1, quantity=9), None), *(event(2, payload(k, quantity=k + 2)) for k in (2, 3)))
+    task(warehouse).drain()
+    land(warehouse, event(3, payload(1, quantity=3)), *(event(2, payload(k, quantity=7 - k)) for k in (2, 3)))
+    task(warehouse).drain()
+    assert bag(warehouse.orders.read(), "order_id", "quantity") == bag(enumerate(quantities, 1))
+
+
+@pytest.mark.parametrize(
+    ("first_limit", "second_limit", "sizes"), [(3, 4, [3, 4, 3]), (3, None, [3, 7]), (None, 3, [10])]
+)
+def test_a_bounded_consumer_resumes_with_another_limit(warehouse, first_limit, second_limit, sizes):
+    publish(warehouse, *(message(n // 2, "{}" if n % 3 else "not json", partition=n % 2) for n in range(10)))
+    with crash_before_commit("landing_messages"):
+        Consumer(warehouse, warehouse.topic, max_messages=first_limit).drain()
+    consumer = Consumer(warehouse, warehouse.topic, max_messages=second_limit).drain()
+
+    outcomes = consumer.outcomes().orderBy("topic_offset", "topic_partition").collect()
+    assert [row.outcome for row in outcomes] == ["landed" if number % 3 else "rejected" for number in range(10)]
+    assert [len(list(rows)) for _, rows in groupby(outcomes, lambda row: row.batch)] == sizes
+
+
+def test_a_stop_request_ends_a_backlog_between_two_batches(warehouse):
+    is_open = Event()
+
+    class SignallingConsumer(Consumer):
+        def process(self, batch, token):
+            is_open.set()
+            super().process(batch, token)
+
+    publish(warehouse, *map(message, range(6)))
+    consumer = SignallingConsumer(warehouse, warehouse.topic, max_messages=2)
+    consumer.start()
+    assert is_open.wait(timeout=60)
+    consumer.stop()
+    assert consumer.wait() and consumer.status().items() >= {"processed": 2, "error": None}.items()
+    assert bag(Consumer(warehouse, warehouse.topic).drain().raw.read(), "source_offset") == bag(zip(range(6)))

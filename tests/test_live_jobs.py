@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from threading import Event
 
 import pytest
 
@@ -11,6 +12,7 @@ from ordermill.plans import live_sql
 from ordermill.schemas import EVENTS, MESSAGES, ORDERS
 from ordermill.streaming.alerts import BurstWatch, LandingWatch, QualityWatch
 from ordermill.streaming.figures import LiveDailyRevenue, LiveKpis, LiveTopProducts
+from ordermill.streaming.merge_task import UpsertTask
 from tests.awkward_tables import write_awkward
 from tests.builders import NOW, SOLD, at, bag, crash_before_commit, event, frame, message, order, payload
 from tests.compare import assert_matches_sql
@@ -114,3 +116,35 @@ def test_a_deadline_that_passes_between_a_crash_and_its_retry_is_not_missed(spar
     warehouse.clock = lambda: NOW + timedelta(minutes=6)
     alerts = LandingWatch(warehouse, warehouse.topic, warehouse.events).drain().close().read()
     assert bag(alerts, "topic_offset") == bag([(1,)])
+
+
+def test_an_overdue_message_is_alerted_although_nothing_arrives(spark, warehouse):
+    warehouse.topic.log.append(frame(spark, MESSAGES, [message(1), message(2, published_at=NOW + timedelta(hours=6))]))
+    assert LandingWatch(warehouse, warehouse.topic, warehouse.events).drain().read().isEmpty()
+    warehouse.clock = lambda: NOW + timedelta(hours=5)
+    watch = LandingWatch(warehouse, warehouse.topic, warehouse.events).drain()
+    assert bag(watch.read(), "topic_offset") == bag([(1,)])
+
+    is_checked = Event()
+    warehouse.clock = lambda: is_checked.set() or NOW + timedelta(hours=7)
+    watch.start("100 milliseconds")
+    assert is_checked.wait(timeout=60)
+    watch.stop()
+    assert bag(watch.read(), "topic_offset") == bag([(1,), (2,)])
+
+
+def test_live_figures_count_the_table_as_it_is_after_loads_and_rewrites(spark, warehouse):
+    def live_figures():
+        return bag(LiveKpis(warehouse, warehouse.orders).drain().read(), "total_orders", "total_revenue")
+
+    warehouse.orders.append(frame(spark, ORDERS, [order(9)]))
+    warehouse.orders.replace(frame(spark, ORDERS, [order(1), order(2)]))
+    warehouse.orders.append(frame(spark, ORDERS, [order(3)]))
+    assert live_figures() == bag([(3, 30)])
+
+    outdated = LiveKpis(warehouse, warehouse.orders)
+    warehouse.events.append(frame(spark, EVENTS, [event(1, payload(1, quantity=5))]))
+    UpsertTask(warehouse).drain()
+    with pytest.raises(Exception, match="rewritten"):
+        outdated.drain()
+    assert live_figures() == bag([(3, 70)])

@@ -8,14 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from ordermill.cli import ready_made_queries
-from ordermill.plans import ingestion_sql, live_sql, loads_sql, monitoring_sql, quality_sql, sales_sql
+from ordermill.plans import ingestion_sql, live_sql, loads_sql, monitoring_sql, quality_sql, sales_sql, upkeep_sql
 from tests.awkward_tables import write_awkward, write_empty
 from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = ready_made_queries()
 SQL = {
     name: getattr(module, name.upper())
-    for module in (ingestion_sql, live_sql, loads_sql, monitoring_sql, quality_sql, sales_sql)
+    for module in (ingestion_sql, live_sql, loads_sql, monitoring_sql, quality_sql, sales_sql, upkeep_sql)
     for name in QUERIES
     if hasattr(module, name.upper())
 } | {
@@ -23,12 +23,16 @@ SQL = {
     "stream_replay": ingestion_sql.REPLAYED_MESSAGES,
     "price_lookup": loads_sql.LIST_PRICES,
     "table_sizes": quality_sql.TABLE_ROW_COUNTS,
+    "layout_warehouse": upkeep_sql.LAID_OUT_ORDERS,
+    "stream_bounded_catchup": upkeep_sql.MESSAGE_OUTCOMES,
 }
 # Other tests cover the columns that SQL cannot state.
 UNSTATED_COLUMNS = {
     "stream_replay": ["topic_partition"],
     "price_lookup": ["unit_price"],
     "table_sizes": ["file_count", "size_bytes"],
+    "layout_warehouse": ["data_file"],
+    "stream_bounded_catchup": ["batch_no"],
 }
 
 
@@ -47,7 +51,9 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward(awkward)
     write_empty(empty)
-    folders = {"sample": data_root / "sf0.001", "awkward": awkward, "empty": empty}
+    # Where there is a copy of the sample tables with nulls and repeats, it is the harder test.
+    sample = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.001"
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
     sessions = {export: spark.newSession() for export in folders}
     # The awkward export also takes the paths that are meant for tables too large to broadcast.
     sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -13,7 +13,10 @@ from ordermill import Dataset
 from ordermill.plans.ingestion import stream_metrics
 from ordermill.schemas import LONG, MESSAGES, TEXT, field, layout
 from ordermill.session import work_folder
+from ordermill.sources import csv_files
 from ordermill.sources.csv_files import CsvFolder, read_csv, write_csv
+from ordermill.sources.files import FileSystem
+from ordermill.sources.partitions import by_range
 from ordermill.sources.topics import KafkaTopic
 from tests.builders import NOW, bag, crash_before_commit, frame
 
@@ -49,7 +52,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(warehouse, notes):
     with crash_before_commit("notes"):
         table.append(notes((3, "c")))
     assert bag(table.read()) == bag([(1, "a"), (2, "b")])
-    assert not list(Path(table.path).glob("_staging/*/*.parquet"))
+    assert not list(Path(table.path).glob("_staging/**/*.parquet"))
 
 
 def test_a_rewrite_does_not_swallow_rows_that_another_job_appends(warehouse, notes):
@@ -68,45 +71,50 @@ def test_a_table_removes_only_stale_versions_that_it_wrote_itself(warehouse, not
     table.append(notes((2, "not yet streamed")))
     for _ in range(3):
         table.replace(notes())
-    assert versions(table) == ["v000001", "v000002", "v000004", "v000005"]
+    assert versions(table) == ["v000002", "v000004", "v000005"]
+    [kept] = Path(table.path).glob("_superseded/*/v*")
+    assert bag(table.scan([str(kept)])) == bag([(1, "from an earlier run")])
 
 
-@pytest.mark.parametrize("unique", [True, False])
-def test_small_merges_do_not_rewrite_the_table_until_they_are_folded(spark, warehouse, notes, unique):
-    table = warehouse.keyed_table("notes", NOTES, ["key"], unique)
+def test_an_upsert_rewrites_only_its_partitions_and_shows_in_the_plain_files(spark, warehouse, notes):
+    table = warehouse.table("notes", NOTES, by_range("key", bits=10))
     table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS note"))
-    table.merge(notes((1, "first"), (2, None), (-1, "new")))
-    table.merge(notes((1, "second")), deleted=notes((0, None), (-5, None)))
-    expected = bag([(-1, "new"), (1, "second"), (2, None)])
-    assert versions(table) == ["v000001"]
-    assert bag(table.read().where("key < 3")) == expected
-
-    table.fold()
-    plain = spark.read.parquet(table.location(), recursiveFileLookup=True)
-    assert bag(plain.where("key < 3")) == expected
-    assert plain.count() == 20_000
-
-
-def test_many_small_merges_are_gathered_without_rewriting_the_table(warehouse, notes):
-    table = warehouse.keyed_table("notes", NOTES, ["key"])
-    table.GATHER_EVERY = 3
-    table.replace(notes((0, "a"), (1, "a")))
-    table.merge(notes((2, "b")), deleted=notes((0, None)))
-    for note in "cde":
-        table.merge(notes((1, note)))
-    assert bag(table.read()) == bag([(1, "e"), (2, "b")])
-    assert versions(table) == ["v000001"]
-    assert len({Path(file).parent for file in table.read().inputFiles() if "_changes" in file}) == 2
-
-
-def test_changes_are_folded_in_once_they_pile_up(warehouse, notes):
-    table = warehouse.keyed_table("notes", NOTES, ["key"])
-    table.FOLD_FROM_BYTES = 0
-    for key in range(3):
-        table.merge(notes((key, "a")), token=f"batch_{key}")
-    table.merge(notes((2, "repeated")), token="batch_2")
-    assert not Path(table.location().removeprefix("file:"), "_changes").exists()
-    assert bag(table.read()) == bag([(0, "a"), (1, "a"), (2, "a")])
+    before = set(table.read().inputFiles())
+    table.upsert(notes((1, "first"), (2, None), (-1, "new")), ["key"], token="batch_1")
+    table.upsert(notes((1, "second")), ["key"])
+    table.upsert(notes((1, "repeated")), ["key"], token="batch_1")
+
+    for rows in (table.read(), spark.read.parquet(table.location())):
+        assert bag(rows.where("key < 3 AND key <> 0"), "key", "note") == bag([(-1, "new"), (1, "second"), (2, None)])
+        assert rows.count() == 20_001
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (20, 1)
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_an_upsert_that_fails_between_any_two_moves_shows_wholly_or_not_at_all(warehouse, notes, renames):
+    def open_table():
+        return warehouse.table("notes", NOTES, by_range("key", bits=0))
+
+    old, new = [(1, "old"), (2, "old")], [(1, "new"), (2, "new")]
+    open_table().replace(notes(*old))
+    with crash_before_commit("notes", renames):
+        open_table().upsert(notes(*new), ["key"], token="batch")
+    assert (open_table().holds("batch"), bag(open_table().read())) == (renames > 1, bag(new if renames > 1 else old))
+
+
+def test_an_append_lists_no_more_after_twenty_thousand_others(warehouse, notes, monkeypatch):
+    listed, glob = [], FileSystem.glob
+    monkeypatch.setattr(FileSystem, "glob", lambda *given: listed.extend(found := glob(*given)) or found)
+    table = warehouse.table("notes", NOTES)
+    table.append(notes((1, "a")), token="first")
+    counts = []
+    for earlier in (10, 20_000):
+        for number in range(earlier):
+            Path(table.path, "v000001", f"write=load-{number}").mkdir(exist_ok=True)
+        listed.clear()
+        table.append(notes((2, "b")), token=f"after_{earlier}")
+        counts.append(len(listed))
+    assert counts[0] == counts[1] < 10
 
 
 def test_a_few_rejects_from_many_tasks_make_one_file(spark, warehouse):
@@ -132,21 +140,31 @@ def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_
     assert bag(found) == bag((name, n, text) for name, lines in contents.items() for n, text in enumerate(lines, 1))
 
 
-def test_an_export_replaces_earlier_ones_but_removes_only_that_of_this_run(spark, tmp_path, notes):
-    folder = tmp_path / "notes"
-    foreign = [folder / "export-000001" / "part-0.csv", folder / "budget.csv"]
-    for path in foreign:
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_text("key,note\n8,not from this run\n")
-    rows = [(1, ' say "hi", twice '), (2, None)]
-    write_csv(notes((9, "old")), str(folder))
-    write_csv(notes(*rows), str(folder))
-    with crash_before_commit("notes"):
-        write_csv(notes((7, "unfinished")), str(folder))
+def test_an_export_replaces_earlier_ones_but_removes_only_that_of_this_run(spark, tmp_path, notes, monkeypatch):
+    folder, rows = str(tmp_path / "notes"), [(1, ' say "hi", twice '), (2, None)]
+    write_csv(notes((8, "from an earlier run")), folder)
+    monkeypatch.setattr(csv_files, "_own_exports", set())
+    write_csv(notes((9, "old")), folder)
+    write_csv(notes(*rows), folder)
+    with crash_before_commit("_superseded"):
+        write_csv(notes((7, "unfinished")), folder)
+
+    assert bag(read_csv(spark, folder, NOTES)) == bag(rows)
+    assert spark.read.csv(folder, header=True).count() == 2
+    [kept] = tmp_path.glob("_superseded/*")
+    assert bag(read_csv(spark, str(kept), NOTES)) == bag([(8, "from an earlier run")])
+
 
-    assert bag(read_csv(spark, str(folder), NOTES)) == bag(rows)
-    assert sorted(path.name for path in folder.glob("export-*")) == ["export-000001", "export-000003"]
-    assert all(path.exists() for path in foreign)
+@pytest.mark.parametrize("beside_export", [False, True])
+def test_an_export_refuses_a_folder_with_delivered_files(tmp_path, notes, beside_export):
+    delivered = tmp_path / "notes" / "budget.csv"
+    delivered.parent.mkdir()
+    if beside_export:
+        write_csv(notes((1, "a")), str(delivered.parent))
+    delivered.write_text("key,note\n8,delivered\n")
+    with pytest.raises(FileExistsError, match="budget.csv"):
+        write_csv(notes((2, "b")), str(delivered.parent))
+    assert delivered.exists()
 
 
 def test_a_topic_keeps_each_keys_messages_in_one_partition_and_in_order(spark, warehouse):
@@ -177,6 +195,8 @@ def test_kafka_options(spark):
     assert json.loads(reading["startingOffsets"]) == {"orders": {"0": -1, "1": 40, "2": -1}}
     assert (reading["subscribe"], reading["maxOffsetsPerTrigger"]) == ("orders", "10")
     assert topic.read_options(topic.resolve("latest"))["startingOffsets"] == "latest"
+    ranged = topic.range_options({1: 40}, {1: 49})
+    assert (ranged["assign"], ranged["endingOffsets"]) == ('{"orders": [1]}', '{"orders": {"1": 50}}')
     writing = topic.write_options()
     assert (writing["kafka.acks"], writing["kafka.bootstrap.servers"]) == ("all", "broker.example:9092")
 
