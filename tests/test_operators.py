@@ -17,7 +17,7 @@ from ordermill.operators.constraints import apply_defaults
 from ordermill.operators.frames import spread
 from ordermill.operators.history import order_versions
 from ordermill.operators.identity import connected_components, identity_groups
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import hot_keys, lookup
 from ordermill.operators.keys import first_per_key, last_per_key
 from ordermill.operators.merge import near_keys, new_rows, upsert
 from ordermill.operators.ordering import number_rows, running_total
@@ -70,6 +70,14 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(without_broadcasts):
     assert largest_task_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_a_hot_key_is_found_in_rows_that_come_from_a_join(without_broadcasts, data_root):
+    orders, inventory = Dataset(without_broadcasts, str(data_root / "sf0.1")).read("prod_orders", "inventory")
+    without_broadcasts.conf.set("spark.sql.shuffle.partitions", "40")
+    upserted = upsert(orders, orders.where("order_id % 20 = 0").dropDuplicates(["order_id"]), "order_id")
+    assert 1000 in hot_keys(upserted, "product_id")
+    assert largest_task_share(lookup(upserted, inventory.select("product_id"), "product_id")) < 0.06
+
+
 def test_only_an_input_that_would_leave_cores_idle_is_spread(spark):
     tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (100, 300_000, 10**9))
     assert spread(tiny) is tiny and spread(large) is large
