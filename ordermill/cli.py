@@ -26,7 +26,7 @@ from ordermill.sources.csv_files import CsvFolder
 from ordermill.sources.topics import KafkaTopic, Topic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.alerts import BurstWatch, LandingWatch, QualityWatch
-from ordermill.streaming.consumer import LANDING, Consumer
+from ordermill.streaming.consumer import LANDING, MAX_MESSAGES, Consumer
 from ordermill.streaming.figures import LiveDailyRevenue, LiveKpis, LiveTopProducts
 from ordermill.streaming.job import StreamJob
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
@@ -229,7 +229,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--kafka", metavar="SERVERS", help="use these brokers instead of the warehouse's own topic")
     parser.add_argument("--topic", default="orders_topic", help="the Kafka topic (default: %(default)s)")
     parser.add_argument("--partitions", type=int, default=3, help="the Kafka topic's partitions (default: %(default)s)")
-    parser.add_argument("--max-messages", type=int, help="most messages per batch of the consumer")
+    parser.add_argument("--max-messages", type=int, default=MAX_MESSAGES, help="per batch (default: %(default)s)")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: %(default)s)")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to this new Parquet folder instead")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")

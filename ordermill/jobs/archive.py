@@ -65,14 +65,15 @@ def _move(table: Table, archive: Table, parts: list[str], before: datetime, wait
     if not parts:
         return
     column = archive.levels[0].column
-    held_back = waiting and measured(waiting.select("event_id", F.lit(True).alias("waits")).distinct(), "waiting")
+    if waiting is not None:
+        waiting = measured(waiting.select("event_id", F.lit(True).alias("waits")).distinct(), "waiting")
 
     def marked(paths: list[str]) -> DataFrame:
         rows = table.scan(paths).withColumn("origin", F.regexp_extract("_metadata.file_path", WITHIN_TABLE, 1))
         is_old = (F.col(column) < time_literal(before)).eqNullSafe(True)
-        if held_back is None:
+        if waiting is None:
             return rows.withColumn("goes", is_old)
-        return lookup(rows, held_back, "event_id", "left").withColumn("goes", is_old & F.isnull("waits"))
+        return lookup(rows, waiting, "event_id", "left").withColumn("goes", is_old & F.isnull("waits"))
 
     files = {row.origin for row in marked(parts).where("goes").select("origin").distinct().collect()}
     affected = files | {name.rpartition("/")[0] for name in files}

@@ -104,7 +104,9 @@ def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each warehouse table takes up in storage."""
     data = Dataset(spark, data_dir)
     names = ("orders_events", "prod_orders", "customers", "inventory", "orders_analytics")
-    return labelled("table_name", {name: profiles.storage_size(data[name], data.source(name).path) for name in names})
+    folders = {name: data.source(name).location() for name in names}
+    sizes = {name: profiles.storage_size(data[name], folder) for name, folder in folders.items() if folder}
+    return labelled("table_name", sizes)
 
 
 def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:

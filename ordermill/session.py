@@ -48,12 +48,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a session setting at a value while a block runs."""
     before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before != value:
-            spark.conf.set(name, before)
+        spark.conf.set(name, before)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

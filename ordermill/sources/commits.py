@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -81,11 +81,13 @@ class TableFolder:
     def commit_version(self, staged: str, token: str | None) -> None:
         """Make staged files the whole table. The version before stays in place for readers that are under way."""
         versions = self.versions()
+        for mark in self.files.glob(f"{versions[-1]}/_token_*") if versions else []:
+            self.files.move(mark, self._done(mark.rpartition("/_token_")[2]))
         if token:
             self.files.make_folder(f"{staged}/_token_{token}")
-        self._next_generation()
         version = self._version(version_number(versions[-1]) + 1 if versions else 1)
-        self.files.rename(staged, version)
+        with self._new_generation():
+            self.files.rename(staged, version)
         self._own_names.add(within_table(version))
         for stale in versions[:-1]:
             # Appended rows stay too, since a stream may not have read them yet.
@@ -97,10 +99,9 @@ class TableFolder:
         version = self.create()
         if replaced:
             self.files.write_text(f"{staged}/_replaces", "\n".join(path[len(version) + 1 :] for path in replaced))
-        if is_rewritten(staged):
-            self._next_generation()
-        self.files.rename(staged, f"{self.path}/_ready/{token or uuid4().hex}.{version.rpartition('/')[2]}")
-        self._finish_ready()
+        with self._new_generation() if is_rewritten(staged) else nullcontext():
+            self.files.rename(staged, f"{self.path}/_ready/{token or uuid4().hex}.{within_table(version)}")
+            self._finish_ready()
 
     def retire(self, path: str) -> None:
         """Take a version or a part out of the table. It is kept in ``_superseded`` unless this object wrote it."""
@@ -116,7 +117,11 @@ class TableFolder:
         """A name that changes whenever rows are rewritten, and not when they are appended."""
         return self.files.read_mark(f"{self.path}/_generation") or "first"
 
-    def _next_generation(self) -> None:
+    @contextmanager
+    def _new_generation(self) -> Iterator[None]:
+        """Change it before a rewrite, in case that fails halfway, and after it, for those who looked in between."""
+        self.files.set_mark(f"{self.path}/_generation", uuid4().hex)
+        yield
         self.files.set_mark(f"{self.path}/_generation", uuid4().hex)
 
     def _finish_ready(self) -> None:

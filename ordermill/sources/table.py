@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from ordermill.functions.times import time_literal
 from ordermill.operators.merge import near_keys, upsert_unique
 from ordermill.schemas import layout
-from ordermill.sources.commits import APPENDED, REWRITTEN, WRITE, TableFolder, is_rewritten
+from ordermill.sources.commits import APPENDED, REWRITTEN, WRITE, TableFolder, is_rewritten, within_table
 from ordermill.sources.files import file_stream
 from ordermill.sources.followers import Follower
 from ordermill.sources.partitions import Level
@@ -128,13 +128,13 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows, leaving the existing files alone. The cost does not depend on how many there are."""
-        if not self.holds(token):
+        if self._is_due(token):
             with self._staged(rows, APPENDED) as staged:
                 self.folder.commit_parts(staged, [], token)
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Begin a new version with these rows, which may be derived from the current one."""
-        if not self.holds(token):
+        if self._is_due(token):
             with self._staged(rows, REWRITTEN) as staged:
                 if self._expected_parts is not None and self.parts() != self._expected_parts:
                     raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and retry")
@@ -142,13 +142,13 @@ class Table:
 
     def replace_parts(self, parts: list[str], rows: DataFrame, token: str | None = None) -> None:
         """Put rows in the place of some of the ``parts``. All other files stay as they are."""
-        if not self.holds(token):
+        if self._is_due(token):
             with self._staged(rows, REWRITTEN) as staged:
                 self.folder.commit_parts(staged, parts, token)
 
     def restate(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], token: str | None = None) -> None:
         """Rewrite the partitions in which the ``touched`` rows belong, with ``change`` applied to their stored rows."""
-        if self.holds(token):
+        if not self._is_due(token):
             return
         version = self.location()
         if not version or not self.levels:
@@ -174,15 +174,25 @@ class Table:
     def register(self, catalog_name: str) -> None:
         """From now on, let every write by any job bring this table of the catalog up to date."""
         self.folder.files.make_folder(f"{self.path}/_catalog/{catalog_name}")
-        self._update_catalog(moved=True)
+        self._update_catalog()
 
-    def _update_catalog(self, moved: bool) -> None:
-        for mark in self.folder.files.glob(f"{self.path}/_catalog/*"):
-            name = mark.rpartition("/")[2]
+    def _is_due(self, token: str | None) -> bool:
+        """Whether a write is still to be done. If not, its first attempt may have failed before telling the catalog."""
+        if self.holds(token):
+            self._update_catalog()
+            return False
+        return True
+
+    def _update_catalog(self) -> None:
+        """Each registration is a mark with the version that its catalog table points at."""
+        files = self.folder.files
+        for mark in files.glob(f"{self.path}/_catalog/*"):
+            name, version = mark.rpartition("/")[2], self.location()
             if self.spark.catalog.tableExists(name):
-                if moved:
-                    target = {"name": name, "folder": self.location()}
+                if files.read_mark(mark) != within_table(version):
+                    target = {"name": name, "folder": version}
                     self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", target)
+                    files.set_mark(mark, within_table(version))
                 self.spark.catalog.refreshTable(name)
 
     @contextmanager
@@ -200,7 +210,7 @@ class Table:
                 placed = placed.sortWithinPartitions(*names, WRITE, self.levels[0].column)
             placed.write.partitionBy(*names, WRITE).parquet(staged)
             yield staged
-        self._update_catalog(moved=kind == REWRITTEN)
+        self._update_catalog()
 
 
 def _partitions_of(rows: DataFrame, levels: Sequence[Level]) -> list[str]:

@@ -21,6 +21,8 @@ from ordermill.streaming.job import BoundedJob
 
 # The group that feeds the warehouse's raw table. Any other gets a raw table of its own, with the messages' keys.
 LANDING = "landing"
+# Some 10 GB of payloads.
+MAX_MESSAGES = 50_000_000
 
 _KEYED_EVENTS = layout(*EVENTS, MESSAGES["msg_key"])
 
@@ -47,7 +49,7 @@ class Consumer(BoundedJob):
         topic: Topic,
         group: str = LANDING,
         start: Start = "earliest",
-        max_messages: int | None = None,
+        max_messages: int | None = MAX_MESSAGES,
     ) -> None:
         super().__init__(warehouse, f"consumer-{group}", ["topic_offset", "topic_partition"], max_messages)
         self.topic = topic

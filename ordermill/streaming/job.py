@@ -143,7 +143,10 @@ class BoundedJob(StreamJob):
         files, mark = FileSystem(self.warehouse.spark, self.checkpoint), f"{self.checkpoint}/open-part"
         marked_token, *bounds = (files.read_mark(mark) or "").split("-")
         # An end of 0 stands for the whole micro-batch.
-        start, end = map(int, bounds) if marked_token == token else (0, self._limit or 0)
+        if marked_token == token:
+            start, end = map(int, bounds)
+        else:
+            start, end = 0, self._limit if self._limit and batch.count() > self._limit else 0
         if not end:
             files.set_mark(mark, f"{token}-0-0")
             yield batch, token
