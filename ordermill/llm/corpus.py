@@ -8,11 +8,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ordermill.llm.arrays import bounds_of
 from ordermill.operators.frames import materialize
 
 # Working arrays take some tens of times the size of the text. A longer document makes a slice of its own size.
@@ -32,6 +33,7 @@ def annotate(docs: DataFrame, describe: Callable[..., Sequence], columns: str, *
     Only the texts travel to Python, and only the new columns travel back. Spark broadcasts ``describe`` along with any
     model that it refers to, so such a model must be of bounded size.
     """
+    _limit_batches(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = to_arrow_schema(schema)
 
@@ -48,6 +50,7 @@ def annotate(docs: DataFrame, describe: Callable[..., Sequence], columns: str, *
 
 def scan(docs: DataFrame, derive: Callable[..., Sequence], columns: str, *more: Column | str) -> DataFrame:
     """Any number of new rows for each slice of documents. ``derive(texts, *more)`` gives one array for each column."""
+    _limit_batches(docs.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,9 +84,15 @@ def match_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFr
     return matched.select(*map(_quoted, docs.columns))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches to that of a slice; their buffers lie outside the executors' heap."""
+    if spark._jconf.arrowMaxBytesPerBatch() > SLICE_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(SLICE_BYTES))
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = pc.binary_length(batch["text"]).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts, len(batch)]):
         part = batch.slice(start, end - start)
         yield part.set_column(0, "text", part["text"].cast(pa.string()))

@@ -68,7 +68,7 @@ def benchmark_folder(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", OPERATORS)
 def test_extra_columns_and_slice_sizes_change_nothing_and_empty_tables_stay_empty(spark, name, monkeypatch):
-    operator, docs = OPERATORS[name], odd_documents(spark)
+    operator, docs = OPERATORS[name], odd_documents(spark.newSession())
     plain = operator(docs)
     expected = contents(plain)
     monkeypatch.setattr(slicing, "SLICE_BYTES", 1)
