@@ -90,10 +90,21 @@ def ngram_hashes(
     """
     sizes = np.diff(bounds)
     counts = np.maximum(sizes - n + 1, (sizes > 0) & keep_short)
-    starts = ranges(bounds[:-1], counts)
-    lengths = np.repeat(sizes, counts)
-    grams = np.zeros(len(starts), np.uint64)
+    padded = np.concatenate((hashes, np.zeros(n, np.uint64)))
+    short = np.flatnonzero((sizes < n) & (counts > 0))
+    running, of_short = np.zeros(len(hashes), np.uint64), np.zeros(len(short), np.uint64)
     for step in range(n):
-        grams *= _GOLDEN
-        grams += hashes.take(starts + step, mode="clip") * (step < lengths)
-    return scramble(grams), bounds_of(counts)
+        running *= _GOLDEN
+        running += padded[step : step + len(hashes)]
+        of_short = np.where(step < sizes[short], running[bounds[short]], of_short)
+    running[bounds[short]] = of_short
+    return scramble(running[ranges(bounds[:-1], counts)]), bounds_of(counts)
+
+
+def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive hashes, the index of the least by its upper half, and the first of ties."""
+    least, covered = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least.astype(np.uint32).astype(np.int64)

@@ -3,7 +3,8 @@
 1. Winnowing (Schleimer et al., 2003) picks as a seed the n-gram with the least hash, its anchor, in every window of
    threshold length. Equal windows pick equal seeds, so joining documents on anchors misses no repeat.
 2. Each later seed of an anchor is matched with the first one, and the match is extended word by word in both
-   directions. An anchor with n seeds thus gives n - 1 matches, not all pairs.
+   directions. An anchor with n seeds thus gives n - 1 matches, not all pairs. A seed that recurs in its own document
+   with all its surroundings is matched there at once.
 3. Two later seeds may agree where both differ from the first. Such windows are matched among themselves by hash.
 4. Matches that continue each other are chained into maximal repeats.
 
@@ -12,14 +13,24 @@ Words and windows are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import as_lists, as_strings, bounds_of, ngram_hashes, owners, ranges, utf8_bytes
+from ordermill.llm.arrays import (
+    as_lists,
+    as_strings,
+    bounds_of,
+    ngram_hashes,
+    ranges,
+    scramble,
+    sliding_argmin,
+    utf8_bytes,
+)
 from ordermill.llm.corpus import annotate, one_per_id, scan
 from ordermill.llm.words import Words
 from ordermill.operators.frames import materialize, scratch
@@ -50,36 +61,51 @@ def find_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) -> D
     """For documents with distinct ids, the repeats of ``min_words`` or more, which cover every repeated window.
 
     The ``length`` words from ``start`` (counted from 0) of ``doc_id`` equal those from ``source_start`` of
-    ``source_id``, where each of their windows first occurs. ``seed_words`` changes the cost, never the result.
+    ``source_id``, which is earlier. ``seed_words`` changes the cost, never the result.
     """
     if not 0 < seed_words <= min_words:
         raise ValueError("a seed has from 1 to min_words words")
     docs = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     slack = min_words - seed_words
     with scratch(docs.sparkSession, "seeds") as store:
-        extended = _extend(docs, store(_shared_seeds(docs, min_words, seed_words, store)), seed_words, slack)
-        extended = materialize(extended, "matches")
-
-    left, right = F.col("left"), F.col("right")
-    with_first = extended.where(left + right >= slack).select(
+        within_documents, shared = _seeds(docs, min_words, seed_words, store)
+        extended = store(_extend(docs, shared, seed_words, slack))
+        left, right = F.col("left"), F.col("right")
+        with_first = extended.where(left + right >= slack).select(*_match(left, seed_words, right))
+
+        windows = extended.select("doc_id", F.inline("unmatched"))
+        holders = lookup(windows, _first_places(windows, "window", "start"), "window")
+        among_later = holders.where(~_is_source("start")).withColumn("length", F.lit(min_words))
+        matches = within_documents.union(with_first).union(among_later.select(with_first.columns))
+        return materialize(_chain(matches), "repeats")
+
+
+def _seeds(
+    docs: DataFrame, min_words: int, seed_words: int, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The matches within documents, and the other seeds whose anchor recurs. Only hashes and positions are shuffled."""
+    columns = "anchor long, doc_id long, position int, before int, after int, distance int"
+    with scratch(docs.sparkSession, "anchors") as hold:
+        seeds = hold(scan(docs, lambda *batch: _winnow(*batch, min_words, seed_words), columns, "doc_id"))
+        source = {"source_id": F.col("doc_id"), "source_position": F.col("position") - F.col("distance")}
+        echoes = seeds.where("distance > 0").withColumns(source)
+        seeds = seeds.where("distance = 0").drop("distance")
+        shared = lookup(seeds, hold(_first_places(seeds, "anchor", "position")), "anchor")
+        return (
+            store(echoes.select(*_match(F.col("before"), seed_words, F.col("after")))),
+            store(shared.select(*seeds.columns, "holders", _is_source("position").alias("is_first"))),
+        )
+
+
+def _match(left: Column, seed_words: int, right: Column) -> list[Column | str]:
+    """The columns of a match that reaches so far to either side of a seed."""
+    return [
         "doc_id",
         (F.col("position") - left).alias("start"),
         (left + seed_words + right).alias("length"),
         "source_id",
         (F.col("source_position") - left).alias("source_start"),
-    )
-    windows = extended.select("doc_id", F.inline("unmatched"))
-    holders = lookup(windows, _first_places(windows, "window", "start"), "window")
-    among_later = holders.where(~_is_source("start")).withColumn("length", F.lit(min_words))
-    return _chain(with_first.unionByName(among_later.select(*with_first.columns)))
-
-
-def _shared_seeds(docs: DataFrame, min_words: int, seed_words: int, store) -> DataFrame:
-    """The seeds whose anchor occurs more than once. Only hashes and positions are shuffled to find them."""
-    columns = "anchor long, doc_id long, position int, before int, after int"
-    seeds = store(scan(docs, lambda *batch: _winnow(*batch, min_words, seed_words), columns, "doc_id"))
-    shared = lookup(seeds, store(_first_places(seeds, "anchor", "position")), "anchor")
-    return shared.select(*seeds.columns, "holders", _is_source("position").alias("is_first"))
+    ]
 
 
 def _first_places(rows: DataFrame, key: str, position: str) -> DataFrame:
@@ -168,19 +194,27 @@ def _chain(matches: DataFrame) -> DataFrame:
 
 
 def _winnow(texts: pa.Array, doc_ids: pa.Array, min_words: int, seed_words: int) -> list:
-    """Each seed, with the number of words ``before`` and ``after`` it that its windows span."""
+    """Each seed, with the number of words ``before`` and ``after`` it that its windows span.
+
+    ``distance`` is how far back its document has a seed with the very same span, or 0.
+    """
     words = Words.of(texts)
     grams, bounds = ngram_hashes(words.hashes(), words.bounds, seed_words)
     slack = min_words - seed_words
     windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - slack, 0))
-    if not len(windows):
-        return [[]] * 5
-    picked = windows + sliding_window_view(grams, slack + 1).argmin(axis=1)[windows]
-    seeds, first, count = np.unique(picked, return_index=True, return_counts=True)
-    before = seeds - windows[first]
-    document = owners(bounds)[seeds]
+    picked = sliding_argmin(grams, slack + 1)[windows]
+    runs = np.flatnonzero(np.diff(picked, prepend=-1, append=-1))
+    seeds, first, last = picked[runs[:-1]], windows[runs[:-1]], windows[runs[1:] - 1] + slack
+    document = np.searchsorted(bounds, seeds, side="right") - 1
+
+    spans = scramble((document * 2 * min_words + last - first).astype(np.uint64))
+    for step in range(0, 2 * slack + seed_words, seed_words):
+        spans = scramble(spans + grams[np.minimum(first + step, last)])
+    order = np.argsort(spans, kind="stable")
+    distance = np.zeros(len(seeds), np.int64)
+    distance[order[1:]] = np.diff(seeds[order]) * (np.diff(spans[order]) == 0)
     anchors = grams[seeds].view(np.int64)
-    return [anchors, doc_ids.take(document), seeds - bounds[document], before, slack - before + count - 1]
+    return [anchors, doc_ids.take(document), seeds - bounds[document], seeds - first, last - seeds, distance]
 
 
 def _contexts(texts: pa.Array, lists: pa.ListArray, seed_words: int) -> list:
@@ -212,4 +246,5 @@ def _cut(texts: pa.Array, repeats: pa.ListArray) -> list:
     for start, end in zip(word_starts[first].tolist(), ends.tolist()):
         is_kept[start:end] = False
     removed = np.diff(bounds_of(~is_kept[word_starts[:-1]])[word_bounds])
-    return [np.diff(word_bounds), removed, as_strings(data[is_kept], bounds_of(is_kept)[text_bounds])]
+    sizes = [np.count_nonzero(part) for part in np.split(is_kept, text_bounds[1:-1])]
+    return [np.diff(word_bounds), removed, as_strings(data[is_kept], bounds_of(sizes))]
