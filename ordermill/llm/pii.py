@@ -7,11 +7,9 @@ from typing import NamedTuple
 
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.llm.checksums import digits_of, is_card, is_ipv4, is_ipv6, is_social_security_number, passes_mod97
-from ordermill.llm.corpus import annotate
-from ordermill.llm.spans import spans_where
+from ordermill.llm.spans import with_spans
 
 
 class Recognizer(NamedTuple):
@@ -86,29 +84,28 @@ _DOUBTS = {"version", "release", "build", "isbn", "serial", "sku", "order", "inv
 _CONTEXT_CHARACTERS = 40
 _CONTEXT_WEIGHT = 0.3
 _TRIGGER = "[0-9@]|[A-Fa-f]{4}:"
-_COLUMNS = "pii array<struct<kind string, start int, end int, score double>>"
+_COLUMN = "pii array<struct<kind string, start int, end int, score double>>"
 
 
-def find_pii(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def find_pii(docs: DataFrame, min_score: float = 0.5, mask: str | None = None) -> DataFrame:
     """Add ``pii``: spans (``kind``, ``start``, ``end``, ``score``) in ``RECOGNIZERS`` order, then by start.
 
     Matches are leftmost and do not overlap within a kind, and one that its validator refuses is not tried again in
     part. The ``CORE_KINDS`` are always reported. Other kinds need ``min_score``, which the weaker ones reach only
-    beside a cue such as "phone", and must not lie within an earlier span. A null or empty text has no spans.
+    beside a cue such as "phone", and must not lie within an earlier span. A null or empty text has no spans. With a
+    ``mask``, ``masked_text`` is added, which has it in place of the spans.
     """
-    proposed = annotate(docs, lambda texts: [spans_where(texts, _TRIGGER, _confirmed_spans)], _COLUMNS)
-    return proposed.withColumn(
-        "pii", F.filter("pii", lambda span: span.kind.isin(*CORE_KINDS) | (span.score >= min_score))
-    )
+    return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _pii_in(text, min_score), mask)
 
 
-def _confirmed_spans(text: str) -> list[tuple]:
+def _pii_in(text: str, min_score: float) -> list[tuple]:
     found, covered = [], bytearray(len(text))
     for recognizer in RECOGNIZERS:
         for start, end in _confirmed(recognizer, text):
-            if recognizer.kind in CORE_KINDS or not all(covered[start:end]):
+            score = _score(recognizer, text, start, end)
+            if recognizer.kind in CORE_KINDS or (score >= min_score and not all(covered[start:end])):
                 covered[start:end] = b"\1" * (end - start)
-                found.append((recognizer.kind, start, end, _score(recognizer, text, start, end)))
+                found.append((recognizer.kind, start, end, score))
     return found
 
 

@@ -9,13 +9,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.corpus import annotate
 from ordermill.llm.guess_cost import COMMON_WORDS, LONGEST_WORD, cheapest_segments
-from ordermill.llm.spans import spans_where
+from ordermill.llm.spans import with_spans
 from ordermill.llm.words import word_counts
 
 # Each shape, whose group 1 is the secret, with the least length of that group.
@@ -36,10 +34,12 @@ _CONTEXTS = [
     re.compile(r"://[^\s:/@]+:([^\s/@]+)@"),
 ]
 _TRIGGER = f"(?i:{_NAMES}|bearer|authorization)|://|AKIA|[0-9a-f]{{24}}"
-_COLUMNS = "secrets array<struct<kind string, start int, end int, bits double, patterns string>>"
+_COLUMN = "secrets array<struct<kind string, start int, end int, bits double, patterns string>>"
 
 
-def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 36.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, words: Sequence[str] = (), min_bits: float = 36.0, mask: str | None = None
+) -> DataFrame:
     """Add ``secrets``: spans (``kind``, ``start``, ``end``, ``bits``, ``patterns``) by start, then in ``KINDS`` order.
 
     A span covers the secret value, not the name before it. ``bits`` is its guess cost and ``patterns`` the cheapest
@@ -47,15 +47,12 @@ def find_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 3
     context is a ``credential`` if it costs ``min_bits`` or more.
 
     ``words`` extends the attacker's word list, the likeliest first; ``frequent_words`` makes one from the corpus, so
-    that ordinary prose after "the password is" counts as cheap. A null or empty text has no spans.
+    that ordinary prose after "the password is" counts as cheap. A null or empty text has no spans. With a ``mask``,
+    ``masked_text`` is added, which has it in place of the secrets.
     """
     ranked = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
     ranks = docs.sparkSession.sparkContext.broadcast(ranked)
-
-    def describe(texts: pa.Array) -> list:
-        return [spans_where(texts, _TRIGGER, lambda text: _secrets_in(text, ranks.value, min_bits))]
-
-    return annotate(docs, describe, _COLUMNS)
+    return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _secrets_in(text, ranks.value, min_bits), mask)
 
 
 def frequent_words(docs: DataFrame, limit: int = 30_000) -> list[str]:

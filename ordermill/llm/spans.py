@@ -1,4 +1,4 @@
-"""Column expressions for arrays of spans: structs with ``kind``, ``start`` and ``end``.
+"""Arrays of spans in a text: structs that begin with ``kind``, ``start`` and ``end``.
 
 Positions count code points from 0, and the end is exclusive.
 """
@@ -9,14 +9,32 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.corpus import annotate
 
-def spans_where(texts: pa.Array, trigger: str, find: Callable[[str], list]) -> list[list]:
-    """``find`` for each text. Texts without a match of ``trigger``, which every span implies, never reach Python."""
-    suspect = pc.match_substring_regex(texts, trigger).to_pylist()
-    return [find(texts[row].as_py()) if hit else [] for row, hit in enumerate(suspect)]
+
+def with_spans(
+    docs: DataFrame, column: str, trigger: str, find: Callable[[str], list[tuple]], mask: str | None = None
+) -> DataFrame:
+    """Add ``column`` (DDL) with the spans that ``find`` gives. It sees only the texts that match ``trigger``.
+
+    With a ``mask``, also add ``masked_text``, which has the mask in place of each span. Spans that overlap or touch
+    share one mask, and a null text stays null.
+    """
+
+    def describe(texts: pa.Array) -> list:
+        suspects = pc.if_else(pc.match_substring_regex(texts, trigger), texts, None).to_pylist()
+        spans = [find(text) if text else [] for text in suspects]
+        if mask is None:
+            return [spans]
+        return [spans, [_masked(text, found, mask) if found else None for text, found in zip(suspects, spans)]]
+
+    if mask is None:
+        return annotate(docs, describe, column)
+    masked = annotate(docs, describe, f"{column}, masked_text string")
+    return masked.withColumn("masked_text", F.coalesce("masked_text", "text"))
 
 
 def listing(spans: Column) -> Column:
@@ -28,20 +46,9 @@ def count_kind(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
 
 
-def redact(text: Column, spans: Column, mask: str = "[REDACTED]") -> Column:
-    """The text with ``mask`` in place of each span. Spans that overlap or touch share one mask; null stays null."""
-
-    def masked(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), places.to_pylist())
-        return pa.array([whole and _masked(whole, found, mask) for whole, found in rows], pa.string())
-
-    affected = F.when(F.size(spans) > 0, F.make_valid_utf8(text))
-    return F.coalesce(F.arrow_udf(masked, "string")(affected, spans), text)
-
-
-def _masked(text: str, spans: list[dict], mask: str) -> str:
+def _masked(text: str, spans: list[tuple], mask: str) -> str:
     kept, reached = [], 0
-    for start, end in sorted((span["start"], span["end"]) for span in spans):
+    for start, end in sorted(span[1:3] for span in spans):
         if start > reached or not kept:
             kept.append(text[reached:start])
         reached = max(reached, end)

@@ -9,12 +9,10 @@ from functools import cache
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ordermill.llm.guess_cost import character_bits, cheapest_segments, pattern_segments
 from ordermill.llm.queries import secret_scan
 from ordermill.llm.secrets import find_secrets, frequent_words
-from ordermill.llm.spans import redact
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, digest, stored_column
 
 RANKS = {"password": 1, "dragon": 20, "summer": 300}
@@ -83,9 +81,9 @@ def test_words_of_the_corpus_are_cheap_to_guess(spark):
 
 
 def test_overlapping_spans_share_one_mask(spark):
-    found = find_secrets(corpus(spark, [f"é token={'a1' * 15}Z and {'0f' * 12}", "nothing", None, ""]))
-    masked = by_id(found.withColumn("text", redact(F.col("text"), F.col("secrets"), "#")))
-    assert [masked[doc_id].text for doc_id in range(4)] == ["é token=# and #", "nothing", None, ""]
+    docs = corpus(spark, [f"é token={'a1' * 15}Z and {'0f' * 12}", "nothing", None, ""])
+    masked = by_id(find_secrets(docs, mask="#"))
+    assert [masked[doc_id].masked_text for doc_id in range(4)] == ["é token=# and #", "nothing", None, ""]
 
 
 def test_report_follows_the_definition_of_the_shapes(spark, data_root, tmp_path):
