@@ -16,7 +16,6 @@ from ordermill.llm.language import UNDETERMINED, fit_languages, identify_languag
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.queries import read_benchmark, read_documents
 from ordermill.llm.secrets import find_secrets, frequent_words
-from ordermill.llm.spans import redact
 from ordermill.llm.tokens import load_encoder
 from ordermill.operators.frames import materialize
 
@@ -48,11 +47,10 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and correct ``n_chars`` where the text changed. All rows stay, and a null text stays null."""
-    found = find_secrets(_wrapped(docs), frequent_words(docs))
-    masked = found.withColumn("text", redact(F.col("text"), F.col("secrets")))
-    row = F.col("row").withField("text", F.col("text"))
+    masked = find_secrets(_wrapped(docs), frequent_words(docs), mask="[REDACTED]")
+    row = F.col("row").withField("text", F.col("masked_text"))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        length = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(F.size("secrets") > 0, length).otherwise(F.col("row.n_chars")))
     return masked.select(row.alias("row")).select("row.*")
 
