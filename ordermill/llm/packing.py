@@ -13,6 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,15 +56,12 @@ def pack_documents(
     )
     # Stored, so that each piece keeps its number when a task is retried.
     pieces = materialize(pieces.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
-    layout = pieces.drop("ids")
-    full, short = layout.where(F.col("length") == capacity), layout.where(F.col("length") < capacity)
+    full, short = pieces.where(F.col("length") == capacity), pieces.where(F.col("length") < capacity)
+    alone = full.withColumns({"sequence_id": F.col("piece_no"), "offset": F.lit(0).cast("long")})
     shards = max(1, ceil(short.count() / shard_pieces))
-    packed = short.withColumn("shard", F.pmod(F.xxhash64("piece_no"), F.lit(shards))).groupBy("shard")
-    placed = packed.applyInArrow(
-        lambda shard: _place(shard.drop_columns("shard"), capacity),
-        f"{_PIECE}, piece_no long, sequence_id long, offset long",
-    ).unionByName(full.withColumns({"sequence_id": F.col("piece_no"), "offset": F.lit(0).cast("long")}))
-    return (placed.join(pieces.select("piece_no", "ids"), "piece_no") if with_ids else placed).drop("piece_no")
+    dealt = short.withColumn("shard", F.pmod(F.xxhash64("piece_no"), F.lit(shards))).groupBy("shard")
+    packed = dealt.applyInArrow(lambda shard: _place(shard.drop_columns("shard"), capacity), alone.schema.toNullable())
+    return packed.unionByName(alone).drop("piece_no")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -143,11 +141,11 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, doc_ids: pa.Array, capacity: int,
 
 def _place(shard: pa.Table, capacity: int) -> pa.Table:
     """Give a shard's pieces their places. A sequence is named after the number of its first piece."""
-    shard = shard.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece_no")])
+    by_length = pc.sort_indices(shard, [(name, "ascending") for name in ("length", "doc_id", "piece_no")])
     bins = list(best_two_fit(shard["length"].to_pylist(), capacity))
     slots, bounds = np.concatenate(bins), bounds_of([len(chosen) for chosen in bins])
     # The k-th shortest slot takes the k-th shortest piece.
-    in_slots = shard.take(np.argsort(np.argsort(slots, kind="stable")))
+    in_slots = shard.take(by_length.take(np.argsort(np.argsort(slots, kind="stable"))))
     first_slot = bounds[owners(bounds)]
     filled = bounds_of(slots)
     with_sequence = in_slots.append_column("sequence_id", in_slots["piece_no"].take(first_slot))

@@ -65,13 +65,13 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
 
 
 def truncated_totals(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """For each ``context_limit``: the ``cut_docs`` that exceed it, and the corpus's ``kept_tokens`` and ``lost_tokens``."""
+    """For each ``context_limit``: the ``cut_docs`` that exceed it, the ``kept_tokens`` and the ``lost_tokens``."""
     limit = F.col("context_limit")
     asked = histogram.withColumn("context_limit", F.explode(F.lit(list(limits)).cast("array<long>")))
     # Suffix sums fall as the length grows, so the greatest are those of the first length over the limit.
-    docs_over, tokens_over = (
-        F.max(F.when(F.col("length") > limit, F.col(name)).otherwise(0)) for name in ("docs_at_least", "tokens_at_least")
-    )
+    is_over = F.col("length") > limit
+    docs_over = F.max(F.when(is_over, F.col("docs_at_least")).otherwise(0))
+    tokens_over = F.max(F.when(is_over, F.col("tokens_at_least")).otherwise(0))
     lost = tokens_over - limit * docs_over
     return asked.groupBy(limit).agg(
         docs_over.alias("cut_docs"), (F.max("total_tokens") - lost).alias("kept_tokens"), lost.alias("lost_tokens")

@@ -10,7 +10,8 @@ from ordermill.llm.queries import language_id
 from tests.llm.samples import corpus, stored_column
 
 # Two invented languages. The word "kakakika" belongs to the second, although its letters are those of the first.
-TRAINING = [("kaka kika kakaki kikaka " * 30, "ka"), ("lolo lulo kakakika olü " * 20, "lo"), ("zzz", None), (None, "xx")]
+TRAINING = [("kaka kika kakaki kikaka " * 30, "ka"), ("lolo lulo kakakika olü " * 20, "lo")]
+TRAINING += [("zzz", None), (None, "xx")]
 
 
 @pytest.fixture(scope="module")

@@ -74,8 +74,8 @@ def test_very_long_runs_are_scanned_in_linear_time(spark):
 
 def test_report_follows_the_definition_of_the_core_kinds(spark, data_root, tmp_path):
     draw = random.Random(6)
-    parts = ["a", "_", "@", "b.c", ".", "1.", "255.", "256", "007", " ", "-", "+4", "(", ")", "4111", "1111", "😀", "٣"]
-    texts = ["".join(draw.choices([*parts, " 4111111111111111 "], k=50)) for _ in range(2000)] + [None, ""]
+    parts = ["a", "_", "@", "b.c", ".", "1.", "255.", "256", "007", " ", "-", "+4", "(", ")", "4111", "😀", "٣"]
+    texts = ["".join(draw.choices([*parts, "1111", " 4111111111111111 "], k=50)) for _ in range(2000)] + [None, ""]
     texts += stored_column(data_root / "sf0.01").values()
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     report = by_id(pii_scan(spark, str(tmp_path)))
