@@ -7,13 +7,16 @@ their nulls, and each turns an empty table into an empty table.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill import build_session
 from ordermill.llm.decontamination import drop_contaminated
 from ordermill.llm.jaccard import Similarity, drop_near_duplicates
 from ordermill.llm.language import UNDETERMINED, fit_languages, identify_languages
-from ordermill.llm.packing import pack_documents
+from ordermill.llm.packing import pack_documents, sequences
 from ordermill.llm.queries import read_benchmark, read_documents
 from ordermill.llm.secrets import find_secrets, frequent_words
 from ordermill.llm.tokens import load_encoder
@@ -56,8 +59,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 2048, one row per piece. A null text is an end token alone."""
-    return pack_documents(docs, load_encoder(spark), capacity=2048)
+    """Place the tokens of every row in sequences of 2048, one row per piece with its ids. Null counts as empty."""
+    # With their ids, the pieces of a shard take 40 MB at most.
+    return pack_documents(docs, load_encoder(spark), capacity=2048, with_ids=True, shard_pieces=5000)
 
 
 STAGES = [
@@ -77,6 +81,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Clean a corpus and write it as packed sequences of token ids.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole ``row``, in which no column can be replaced by an operator's result."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
