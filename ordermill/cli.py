@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.functions.times import as_utc, utc_now
 from ordermill.jobs import catalog, chain, dashboard, exports, loads, maintenance, recovery
-from ordermill.jobs.archive import archive_events, archive_messages
+from ordermill.jobs.archive import archive_events, archive_messages, gather_consumed
 from ordermill.jobs.daily_revenue import DailyRevenue
 from ordermill.operators.generate import DEFAULT_SEED
 from ordermill.plans import ingestion, insights, live, monitoring, quality, sales, stand_ins, upkeep
@@ -199,9 +199,10 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:
-    """Move old raw rows and messages that every job has consumed to the archive."""
+    """Of the raw rows and messages that every job has consumed, archive the old ones and gather the others."""
     archive_events(warehouse, warehouse.clock(), args.keep_days)
     archive_messages(warehouse, warehouse.clock(), args.keep_days)
+    gather_consumed(warehouse)
 
 
 def recover(warehouse: Warehouse, args: Namespace) -> None:

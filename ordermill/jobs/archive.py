@@ -1,6 +1,7 @@
 """Keeping the raw table and the topic small, by moving old rows that every job has consumed to an archive.
 
-Streams list their table's files in every batch, so archiving is what keeps that cost from growing with the history.
+Streams list their table's files in every batch. Archiving and gathering what they have consumed is what keeps that
+cost from growing with the history.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import midnight_before, time_literal
+from ordermill.jobs.maintenance import gather_files
 from ordermill.operators.frames import measured
 from ordermill.operators.joins import lookup
 from ordermill.sources.commits import WITHIN_TABLE, within_table
@@ -45,6 +47,12 @@ def archive_messages(warehouse: Warehouse, as_of: datetime, keep_days: int = 7)
     _move(table, warehouse.archived_messages, old, midnight_before(as_of, keep_days))
 
 
+def gather_consumed(warehouse: Warehouse) -> None:
+    """Turn the consumed batches that stay in the raw table and the topic into one folder per partition."""
+    for table in (warehouse.events, warehouse.topic.log):
+        gather_files(table, _consumed(warehouse, table, awaited=[]))
+
+
 def _consumed(warehouse: Warehouse, table: Table, awaited: list[str]) -> list[str]:
     """The parts that no stream needs any more. Superseded versions that none needs are retired on the way.
 

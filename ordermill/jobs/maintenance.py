@@ -68,12 +68,12 @@ def compact_events(events: DataFrame, target: Table, file_bytes: int = 64 * 2**2
     target.replace(first.repartition(file_count, "event_id").sortWithinPartitions("created_at"))
 
 
-def gather_files(table: Table) -> None:
+def gather_files(table: Table, parts: list[str] | None = None) -> None:
     """Rewrite each partition that several writes have added to, and file the rows inserted by SQL. No row changes.
 
-    This is for tables such as the orders. A stream would miss the moved rows that it has not read yet.
+    A stream would miss moved rows that it has not read yet, so for its table pass only the ``parts`` that it has.
     """
-    version, parts = table.location(), table.parts()
+    version, parts = table.location(), table.parts() if parts is None else parts
     writes = Counter(part.rpartition("/")[0] for part in parts)
     if scattered := [part for part in parts if (folder := part.rpartition("/")[0]) == version or writes[folder] > 1]:
         table.replace_parts(scattered, table.scan(scattered, hidden=True))

@@ -12,7 +12,7 @@ import pytest
 
 from ordermill import Warehouse
 from ordermill.jobs import catalog, loads, maintenance
-from ordermill.jobs.archive import archive_events, archive_messages
+from ordermill.jobs.archive import archive_events, archive_messages, gather_consumed
 from ordermill.jobs.recovery import recover
 from ordermill.plans import quality, sales, upkeep
 from ordermill.schemas import CUSTOMERS, EVENTS, INVENTORY, LINES, MESSAGES, ORDERS
@@ -142,6 +142,17 @@ def test_a_superseded_version_leaves_the_listing_once_it_is_consumed(warehouse):
     assert bag(warehouse.orders.read(), "order_id") == bag(zip([1, 2]))
 
 
+def test_consumed_batches_leave_the_listing_and_waiting_ones_do_not(warehouse):
+    for key in range(6):
+        land(warehouse, event(key, "{}"))
+    MergeTask(warehouse).drain()
+    land(warehouse, event(9, payload(9)))
+    gather_consumed(warehouse)
+    assert (len(files_of(warehouse.events)), warehouse.events.read().count()) == (2, 7)
+    MergeTask(warehouse).drain()
+    assert (warehouse.orders.read().count(), warehouse.rejected_events.read().count()) == (1, 6)
+
+
 def test_archiving_the_topic_keeps_its_offsets_rising(spark, warehouse):
     offsets = [0, 2**40, 2**41]
     warehouse.topic.log.append(frame(spark, MESSAGES, [message(each, published_at=days_ago(9)) for each in offsets]))
