@@ -29,9 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts in which no language of the corpus is likelier than all others together.
 
     Languages are learned from the rows that have a ``lang``; rows without one are judged like any other. Null and
-    letterless texts go, and repeated rows share their fate.
+    letterless texts go, and repeated rows share their fate. If no row has a language, all other texts stay.
     """
-    judged = identify_languages(_wrapped(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_wrapped(docs), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
 
 
