@@ -93,6 +93,11 @@ def test_stages_pass_odd_rows_and_extra_columns_on(spark, benchmark_folder, stag
     assert Counter(row.doc_id for row in result.collect()) == Counter(kept)
 
 
+def test_a_corpus_without_language_labels_loses_only_its_letterless_texts(spark, benchmark_folder):
+    docs = corpus(spark, [None, "123", "words"]).withColumn("lang", F.lit(None).cast("string"))
+    assert list(by_id(corpus_pipeline.keep_known_languages(spark, docs, benchmark_folder))) == [2]
+
+
 def test_the_decisions_of_each_stage_take_effect(spark, benchmark_folder):
     draw = random.Random(11)
     prose = [" ".join(draw.choices(["alpha", "beta", "gamma", "delta", "omega", "sigma"], k=200)) for _ in range(4)]
