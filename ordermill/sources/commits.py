@@ -72,7 +72,8 @@ class TableFolder:
     def staging(self, kind: str) -> Iterator[tuple[str, str]]:
         """A new hidden folder to write to, and the write's name. The folder is removed unless it is committed."""
         name = f"{kind}-{uuid4().hex}"
-        self._own_names.add(name)
+        if kind == REWRITTEN:
+            self._own_names.add(name)
         try:
             yield f"{self.path}/_staging/{name}", name
         finally:
@@ -104,7 +105,7 @@ class TableFolder:
             self._finish_ready()
 
     def retire(self, path: str) -> None:
-        """Take a version or a part out of the table. It is kept in ``_superseded`` unless this object wrote it."""
+        """Take a version or a part out of the table. It is kept in ``_superseded`` unless this object rewrote it."""
         is_version = "/" not in within_table(path)
         parts = self.parts(path) + self.loose_files(path) if is_version else [path]
         names = {part.rpartition(f"/{WRITE}=")[2] for part in parts} | ({within_table(path)} if is_version else set())
@@ -112,6 +113,8 @@ class TableFolder:
         self.files.move(path, kept)
         if names <= self._own_names:
             self.files.remove(kept.removesuffix(within_table(path)))
+        if is_version:
+            self._own_names -= names
 
     def generation(self) -> str:
         """A name that changes whenever rows are rewritten, and not when they are appended."""

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.times import as_utc
 
 # Spark's name for the partition of null values.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+_ID_BITS = (22, 28, 36, 44, 52, 56, 60)
+# Ids may occupy a few ranges, or more if these hold so many rows on average.
+_FEW_RANGES, _ROWS_PER_RANGE = 20, 250_000
 
 
 @dataclass(frozen=True)
@@ -22,6 +25,7 @@ class Level:
     column: str
     number: str
     time_format: str | None = None
+    is_fitted: bool = False
 
     def folder(self) -> Column:
         """The name of a row's folder."""
@@ -45,6 +49,19 @@ def by_month(column: str) -> Level:
     return Level(f"{column}_month", column, f"year({column}) * 100 + month({column})", "%Y%m")
 
 
-def by_range(column: str, bits: int = 24) -> Level:
-    """Ranges of 2 ** ``bits`` numbers. This suits ids that are counted up; random ones would each get a folder."""
+def by_range(column: str, bits: int) -> Level:
+    """Ranges of 2 ** ``bits`` numbers."""
     return Level(f"{column}_range", column, f"shiftright({column}, {bits})")
+
+
+def by_id(column: str) -> Level:
+    """Ranges whose width a table chooses by ``id_bits`` whenever it begins a version. This must be its first level."""
+    return replace(by_range(column, _ID_BITS[0]), is_fitted=True)
+
+
+def id_bits(rows: DataFrame, column: str) -> int:
+    """The narrowest ranges that the ids fill well. Counted ids get ranges of four million, random ones far wider."""
+    ranges = [F.approx_count_distinct(F.shiftright(column, bits), 0.2) for bits in _ID_BITS]
+    count, *occupied = rows.agg(F.count(column), *ranges).first()
+    most = max(1, min(count // 2, _FEW_RANGES), count // _ROWS_PER_RANGE)
+    return next((bits for bits, number in zip(_ID_BITS, occupied) if number <= most), 63)

@@ -22,7 +22,7 @@ from ordermill.schemas import layout
 from ordermill.sources.commits import APPENDED, REWRITTEN, WRITE, TableFolder, is_rewritten, within_table
 from ordermill.sources.files import file_stream
 from ordermill.sources.followers import Follower
-from ordermill.sources.partitions import Level
+from ordermill.sources.partitions import Level, by_range, id_bits
 
 
 class Table:
@@ -49,6 +49,7 @@ class Table:
         self.folder = TableFolder(spark, path, len(levels))
         self._hidden = hidden
         self._gather = gather
+        self._is_fitted = any(level.is_fitted for level in levels)
         self._expected_parts: list[str] | None = None
 
     def location(self) -> str | None:
@@ -108,7 +109,7 @@ class Table:
         version = self.location()
         if not version or not self.levels or self.levels[0].column != column:
             return near_keys(self.read(hidden), probe, column)
-        folders = [f"{version}/{name}" for name in _partitions_of(probe, self.levels[:1])]
+        folders = [f"{version}/{name}" for name in _partitions_of(probe, self._levels(self._id_bits())[:1])]
         paths = [*filter(self.folder.files.exists, folders), *self.folder.loose_files(version)]
         return near_keys(self.scan(paths, hidden), probe, column)
 
@@ -135,7 +136,7 @@ class Table:
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
         """Begin a new version with these rows, which may be derived from the current one."""
         if self._is_due(token):
-            with self._staged(rows, REWRITTEN) as staged:
+            with self._staged(rows, REWRITTEN, as_version=True) as staged:
                 if self._expected_parts is not None and self.parts() != self._expected_parts:
                     raise RuntimeError(f"{self.path} was written to during its rewrite; pause its writers and retry")
                 self.folder.commit_version(staged, token)
@@ -153,7 +154,7 @@ class Table:
         version = self.location()
         if not version or not self.levels:
             self.replace(change(self.read(hidden=True)), token)
-        elif partitions := _partitions_of(touched, self.levels):
+        elif partitions := _partitions_of(touched, self._levels(self._id_bits())):
             parts = [part for partition in partitions for part in self.folder.parts(version, partition)]
             parts += self.folder.loose_files(version)
             self.replace_parts(parts, change(self.scan(parts, hidden=True)), token)
@@ -176,6 +177,15 @@ class Table:
         self.folder.files.make_folder(f"{self.path}/_catalog/{catalog_name}")
         self._update_catalog()
 
+    def _id_bits(self) -> int | None:
+        """The width of the current version's ranges of ids, once it has rows in any."""
+        version = self._is_fitted and self.location()
+        bits = version and self.folder.files.read_mark(f"{version}/_id_bits")
+        return int(bits) if bits else None
+
+    def _levels(self, bits: int | None) -> Sequence[Level]:
+        return [by_range(level.column, bits) if bits and level.is_fitted else level for level in self.levels]
+
     def _is_due(self, token: str | None) -> bool:
         """Whether a write is still to be done. If not, its first attempt may have failed before telling the catalog."""
         if self.holds(token):
@@ -196,12 +206,15 @@ class Table:
                 self.spark.catalog.refreshTable(name)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, kind: str) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, kind: str, as_version: bool = False) -> Iterator[str]:
         """Write rows to a hidden folder for the caller to commit, and then tell the catalog."""
         stored = [*self.schema, *(column for column in self._hidden if column.name in rows.columns)]
         typed = rows.selectExpr(*[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in stored])
+        bits = None if as_version else self._id_bits()
+        if needs_bits := bits is None and self._is_fitted:
+            bits = id_bits(typed, self.levels[0].column)
         names = [level.name for level in self.levels]
-        placed = typed.selectExpr("*", *[f"{level.number} AS {level.name}" for level in self.levels])
+        placed = typed.selectExpr("*", *[f"{level.number} AS {level.name}" for level in self._levels(bits)])
         if self._gather or (names and kind == REWRITTEN):
             placed = placed.hint("rebalance", *names)
         with self.folder.staging(kind) as (staged, write):
@@ -209,6 +222,10 @@ class Table:
             if names:
                 placed = placed.sortWithinPartitions(*names, WRITE, self.levels[0].column)
             placed.write.partitionBy(*names, WRITE).parquet(staged)
+            if needs_bits and self.folder.files.glob(f"{staged}/{names[0]}=*"):
+                if not as_version and self._id_bits() not in (None, bits):
+                    raise RuntimeError(f"another job gave {self.path} its first rows meanwhile; retry")
+                self.folder.files.set_mark(f"{staged if as_version else self.create()}/_id_bits", str(bits))
             yield staged
         self._update_catalog()
 

@@ -13,7 +13,7 @@ from ordermill.functions.times import utc_now
 from ordermill.schemas import LONG, TEXT, field, layout
 from ordermill.sources.files import FileSystem
 from ordermill.sources.followers import Follower
-from ordermill.sources.partitions import Level, by_day, by_month, by_range
+from ordermill.sources.partitions import Level, by_day, by_id, by_month, by_range
 from ordermill.sources.table import Table
 from ordermill.sources.topics import OFFSET_RANGES, FileTopic
 
@@ -35,7 +35,7 @@ class Warehouse:
         self.clock = clock
 
         # Ids come first, so that a merge lists only the ranges of ids in its batch.
-        order_levels = by_range("order_id"), by_month("sold_at"), by_month("ingested_at")
+        order_levels = by_id("order_id"), by_month("sold_at"), by_month("ingested_at")
         by_delivery, delivery = by_range("batch_no", bits=0), [schemas.EXTRACT["batch_no"]]
 
         self.topic = FileTopic(self.table("topics/orders", schemas.MESSAGES, OFFSET_RANGES))
@@ -44,10 +44,10 @@ class Warehouse:
         self.archived_events = self.table("archive/events", schemas.EVENTS, by_day("created_at"), hidden=_ORIGIN)
         self.staged_orders = self.table("staging/orders_stg", schemas.ANALYTICS, by_delivery, hidden=delivery)
         self.fit_orders = self.table("staging/fit_orders", schemas.ANALYTICS)
-        self.customers = self.table("prod/customers", schemas.CUSTOMERS, by_range("customer_id"))
-        self.inventory = self.table("prod/inventory", schemas.INVENTORY, by_range("product_id"))
+        self.customers = self.table("prod/customers", schemas.CUSTOMERS, by_id("customer_id"))
+        self.inventory = self.table("prod/inventory", schemas.INVENTORY, by_id("product_id"))
         self.orders = self.table("prod/orders", schemas.ORDERS, *order_levels, hidden=schemas.ARRIVAL, gather=True)
-        self.analytics = self.table("prod/orders_analytics", schemas.ANALYTICS, by_range("order_id"))
+        self.analytics = self.table("prod/orders_analytics", schemas.ANALYTICS, by_id("order_id"))
         self.sales = self.table("prod/sales", schemas.SALES, by_delivery, hidden=delivery)
         self.rebuilt_orders = self.table("prod/rebuilt_orders", layout(*schemas.ORDERS, field("layout", TEXT)))
         self.task_runs = self.table("ops/task_runs", schemas.TASK_RUNS, by_day("scheduled_time"))

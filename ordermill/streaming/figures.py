@@ -18,7 +18,7 @@ from ordermill.operators.ordering import top_rows_per_group
 from ordermill.operators.sales import best_earning_first
 from ordermill.schemas import ARRIVAL, DATE, LONG, MONEY, TEXT, TIME, field, layout
 from ordermill.sources.parquet import Source
-from ordermill.sources.partitions import by_month, by_range
+from ordermill.sources.partitions import by_id, by_month
 from ordermill.sources.table import Table
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.arrivals import counting_events, stored_orders
@@ -124,7 +124,7 @@ class LiveDailyRevenue(StreamJob):
         super().__init__(warehouse, "live-daily-revenue")
         self.events = events
         self._days = warehouse.table("marts/live_daily_revenue", _DAILY_REVENUE)
-        self._contributions = warehouse.table("state/order_contributions", _CONTRIBUTIONS, by_range("order_id", 22))
+        self._contributions = warehouse.table("state/order_contributions", _CONTRIBUTIONS, by_id("order_id"))
 
     def stream(self) -> DataFrame:
         return self.events.read_stream(self.checkpoint)

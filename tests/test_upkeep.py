@@ -15,13 +15,13 @@ from ordermill.jobs import catalog, loads, maintenance
 from ordermill.jobs.archive import archive_events, archive_messages, gather_consumed
 from ordermill.jobs.recovery import recover
 from ordermill.plans import quality, sales, upkeep
-from ordermill.schemas import CUSTOMERS, EVENTS, INVENTORY, LINES, MESSAGES, ORDERS
+from ordermill.schemas import ANALYTICS, CUSTOMERS, EVENTS, INVENTORY, LINES, MESSAGES, ORDERS
 from ordermill.streaming.consumer import Consumer
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
 from tests.builders import NOW, bag, crash_before_commit, event, frame, message, order, payload
 
 # Ids this far apart lie in different folders.
-ID_RANGE = 2**24
+ID_RANGE = 2**22
 
 
 def days_ago(days: int):
@@ -44,8 +44,9 @@ def spoil(files) -> None:
 
 
 @pytest.fixture
-def shop(spark, warehouse) -> Warehouse:
+def shop(spark, warehouse, monkeypatch) -> Warehouse:
     """Twelve orders, each in a range of ids and a month of its own."""
+    monkeypatch.setattr("ordermill.sources.partitions._ROWS_PER_RANGE", 0.5)
     times = [days_ago(40 * age) for age in range(12)]
     orders = [order(age * ID_RANGE, sold_at=moment, ingested_at=moment) for age, moment in enumerate(times)]
     warehouse.orders.replace(frame(spark, ORDERS, orders))
@@ -86,6 +87,18 @@ def test_lookups_in_the_sample_layout_waste_few_rows(spark, data_root):
         assert (lookups * files["size"]).sum() / len(values) <= most * len(orders)
 
 
+@pytest.mark.parametrize(("ids", "folders"), [("id * 1000", range(5, 6)), ("xxhash64(id)", range(2, 21))])
+def test_ranges_fit_counted_and_random_ids(spark, warehouse, ids, folders):
+    orders = spark.range(20_000).selectExpr(f"{ids} AS order_id").to(ANALYTICS)
+    warehouse.analytics.create()
+    warehouse.analytics.append(orders.limit(0))
+    warehouse.analytics.append(orders.coalesce(1))
+    changed = frame(spark, ANALYTICS, [(orders.tail(1)[0].order_id, 7, *[None] * 5)])
+    Warehouse(spark, warehouse.root).analytics.upsert(changed, ["order_id"])
+    assert len(files_of(warehouse.analytics)) in folders
+    assert bag(warehouse.analytics.read().groupBy("customer_id").count()) == bag([(7, 1), (None, 19_999)])
+
+
 def test_sql_sees_every_finished_write_and_its_own_inserts_are_merged(spark, shop):
     catalog.set_up(shop, "seen_")
     later_job = Warehouse(spark, shop.root, shop.clock)
