@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.guess_cost import COMMON_WORDS, LONGEST_WORD, cheapest_segments
 from ordermill.llm.spans import with_spans
 from ordermill.llm.words import word_counts
+from ordermill.operators.frames import scratch
 
 # Each shape, whose group 1 is the secret, with the least length of that group.
 SHAPES = {
@@ -55,10 +56,16 @@ def find_secrets(
     return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _secrets_in(text, ranks.value, min_bits), mask)
 
 
-def frequent_words(docs: DataFrame, limit: int = 30_000) -> list[str]:
-    """The most frequent words of all documents, ties in alphabetical order."""
-    counted = word_counts(docs).where(F.length("word").between(2, LONGEST_WORD))
-    return [row.word for row in counted.orderBy(F.desc("count"), "word").limit(limit).collect()]
+def frequent_words(docs: DataFrame, min_frequency: float = 1e-6, min_count: int = 5) -> list[str]:
+    """The words that occur ``min_count`` times and make up ``min_frequency`` of all documents, the most frequent first.
+
+    There can be at most 1 / ``min_frequency`` of them.
+    """
+    with scratch(docs.sparkSession, "word-counts") as store:
+        counted = store(word_counts(docs).where(F.length("word").between(2, LONGEST_WORD)))
+        total = counted.agg(F.zeroifnull(F.sum("count"))).first()[0]
+        frequent = counted.where(F.col("count") >= max(min_count, min_frequency * total)).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:

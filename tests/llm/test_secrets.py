@@ -16,6 +16,7 @@ from ordermill.llm.secrets import find_secrets, frequent_words
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, digest, stored_column
 
 RANKS = {"password": 1, "dragon": 20, "summer": 300}
+FRAGMENTS = ["dragon", "Summer", "1999", "asdf", "aa", "x", "7", "İ", "!"]
 
 
 def shapes_by_definition(text: str) -> list[tuple[int, int, int]]:
@@ -42,7 +43,7 @@ def test_a_value_is_explained_by_its_cheapest_patterns(value, parts):
     assert [(kind, value[start:end]) for kind, start, end, _ in cheapest_segments(value, RANKS)] == parts
 
 
-@given(st.lists(st.sampled_from(["dragon", "Summer", "1999", "asdf", "aa", "x", "7", "İ", "!"]), max_size=6).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join))
 def test_no_segmentation_is_cheaper_than_the_one_found(value):
     patterns = list(pattern_segments(value, RANKS))
 
@@ -74,8 +75,8 @@ def test_costly_values_in_a_credential_context_are_added_and_cheap_ones_are_not(
 
 
 def test_words_of_the_corpus_are_cheap_to_guess(spark):
-    docs = corpus(spark, ["The password is unforgettable.", "An unforgettable day"])
-    assert frequent_words(docs, 2) == ["unforgettable", "an"]
+    docs = corpus(spark, ["The password is unforgettable.", *["An unforgettable!"] * 5])
+    assert frequent_words(docs) == ["unforgettable", "an"]
     assert by_id(find_secrets(docs))[0].secrets
     assert not by_id(find_secrets(docs, frequent_words(docs)))[0].secrets
 
