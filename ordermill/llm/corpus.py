@@ -56,6 +56,8 @@ def scan(docs: DataFrame, derive: Callable[..., Sequence], columns: str, *more:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_as_batch(derive(*part.columns), fields) for part in _slices(batch))
+        # The worker may now idle through shuffles that need the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(whole_text(), *more).mapInArrow(run, columns)
 
