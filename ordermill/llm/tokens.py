@@ -23,7 +23,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The last byte but one of each white-space character outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 _CHUNKS_PER_CALL = 100
-_MOST_REMEMBERED_CHUNKS = 200_000
+# With their chunks, so many ids take some 30 MB.
+_MOST_REMEMBERED_IDS = 3_000_000
 
 
 def load_encoder(spark: SparkSession, path: str | None = None) -> Encoder:
@@ -62,13 +63,16 @@ class Encoder:
 
     def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A task remembers the first chunks that it meets, among which are the frequent ones."""
-        rows = positions_in(self._chunks, chunks).copy()
+        # Looked up in this direction, the hash table is built on the fewer chunks.
+        places = positions_in(chunks, self._chunks)
+        rows = np.full(len(chunks), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = chunks.filter(rows < 0)
         rows[rows < 0] = len(self._chunks) + np.arange(len(new))
         new_ids, new_bounds = self._encode_joined(new)
         ids = np.concatenate([self._ids, new_ids])
         bounds = np.concatenate([self._bounds, new_bounds[1:] + len(self._ids)])
-        if len(self._chunks) < _MOST_REMEMBERED_CHUNKS and len(ids) < 16 * _MOST_REMEMBERED_CHUNKS:
+        if len(ids) <= _MOST_REMEMBERED_IDS:
             self._chunks, self._ids, self._bounds = pa.concat_arrays([self._chunks, new]), ids, bounds
         return take_lists(ids, bounds, rows)
 
