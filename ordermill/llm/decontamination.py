@@ -54,7 +54,8 @@ def find_leaks(
     """Add ``leaks``: the copies (``start``, ``end``, ``item_id``, ``score``) of ``items`` (``item_id``, ``text``).
 
     Positions count the document's words from 0, the end excluded, and the score is 1 for a whole, unchanged copy. Items
-    with equal texts are each reported; repeated rows of items count once, and null or empty ones match nothing.
+    with equal texts are each reported; repeated rows of items count once, and null or empty texts match nothing.
+    Every row of ``docs`` is returned, repeated or not, with all columns but an earlier ``leaks``.
 
     The items are indexed in blocks of about ``block_bytes``, which bounds each broadcast. No text is shuffled.
     """

@@ -97,7 +97,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1. Only ``text`` is looked at.
 
     A text that is null or has no letter gets ``und`` and 0, as does every text if the model learned nothing. A tie, as
-    for a text in an unknown script, goes to the language with the most training text.
+    for a text in an unknown script, goes to the language with the most training text. Every row is returned, repeated
+    or not, with all columns but those replaced.
     """
     return annotate(docs, model.predict, "lang_pred string, score double")
 

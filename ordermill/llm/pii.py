@@ -92,8 +92,10 @@ def find_pii(docs: DataFrame, min_score: float = 0.5, mask: str | None = None) -
 
     Matches are leftmost and do not overlap within a kind, and one that its validator refuses is not tried again in
     part. The ``CORE_KINDS`` are always reported. Other kinds need ``min_score``, which the weaker ones reach only
-    beside a cue such as "phone", and must not lie within an earlier span. A null or empty text has no spans. With a
-    ``mask``, ``masked_text`` is added, which has it in place of the spans.
+    beside a cue such as "phone", and must not lie within an earlier span. With a ``mask``, ``masked_text`` is added,
+    which has it in place of the spans.
+
+    A null or empty text has no spans. Every row is returned, repeated or not, with all columns but those replaced.
     """
     return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _pii_in(text, min_score), mask)
 

@@ -95,7 +95,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """Add ``score``, the probability that the text is good, and ``keep``: whether it is ``min_score`` or more.
 
-    A null or wordless text scores 0.
+    A null or wordless text scores 0. Every row is returned, repeated or not, with all columns but those replaced.
     """
 
     def describe(texts: pa.Array) -> list:

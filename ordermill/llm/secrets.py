@@ -48,8 +48,10 @@ def find_secrets(
     context is a ``credential`` if it costs ``min_bits`` or more.
 
     ``words`` extends the attacker's word list, the likeliest first; ``frequent_words`` makes one from the corpus, so
-    that ordinary prose after "the password is" counts as cheap. A null or empty text has no spans. With a ``mask``,
-    ``masked_text`` is added, which has it in place of the secrets.
+    that ordinary prose after "the password is" counts as cheap. With a ``mask``, ``masked_text`` is added, which has it
+    in place of the secrets.
+
+    A null or empty text has no spans. Every row is returned, repeated or not, with all columns but those replaced.
     """
     ranked = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
     ranks = docs.sparkSession.sparkContext.broadcast(ranked)

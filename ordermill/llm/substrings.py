@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, seed_words: int = 8) ->
     ``n_words``, ``n_removed`` and ``kept_text``, in which each remaining word keeps the white space behind it.
 
     A null text has no words. Of rows that share an id, only the one with the greatest text is judged and returned. Rows
-    without an id have no place in the order, so they are neither cut nor the cause of a cut.
+    without an id have no place in the order, so they are neither cut nor the cause of a cut. Other columns pass through
+    unless they are replaced, and an empty table gives no rows.
     """
     docs = one_per_id(docs)
     repeats = find_repeats(docs, min_words, seed_words)

@@ -30,7 +30,8 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     - ``truncated_tokens``: what is left of the corpus if every document is cut at this length.
     - ``total_docs`` and ``total_tokens``: the whole corpus.
 
-    Every row counts, repeated ones too, and a null or empty text has length 0. An empty table gives no rows.
+    Every row counts, repeated ones too, and a null or empty text has length 0. Other columns are ignored, and an empty
+    table gives no rows.
     """
 
     def count_lengths(texts) -> tuple:
