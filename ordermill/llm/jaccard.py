@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import as_lists, bounds_of, ngram_hashes, sorted_sets
+from ordermill.llm.arrays import as_lists, bounds_of, ngram_hashes, owners, sorted_sets
 from ordermill.llm.corpus import match_ids, one_per_id, scan
 from ordermill.llm.words import Words
 from ordermill.operators.frames import materialize, scratch
@@ -30,6 +30,8 @@ from ordermill.operators.joins import lookup
 _TILE = 512
 # Sets are screened on this many times the share of their shingles that may lack in a partner.
 _SCREENED_MARGIN = 1.7
+# The size, in 64-bit words, of the bitmap in which each shingle of a set flips one bit.
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
     """Every link (``high``, ``low``, ``jaccard``) between two classes, and each ``doc_id`` with its ``class_id``.
 
-    Odd rows count as in ``similar_groups``. Prefer that function where groups suffice: n near copies have n² / 2 links.
+    Odd rows count as in ``similar_groups``. Prefer that where groups suffice, since n near copies have n² / 2 links.
     """
     docs = one_per_id(docs)
     members = _members(docs, similarity)
@@ -138,15 +140,15 @@ class _PrefixIndex:
         self._store = store
         sets = scan(
             match_ids(docs, members.where("may_link")),
-            lambda texts, doc_ids: [doc_ids, as_lists(*_shingle_sets(texts, similarity.shingle_words))],
-            "doc_id long, shingles array<long>",
+            lambda texts, doc_ids: [doc_ids, *_sets_and_bitmaps(texts, similarity.shingle_words)],
+            "doc_id long, shingles array<long>, bitmap array<long>",
             _doc_id(),
         )
         self._sets = store(sets.withColumn("size", F.size("shingles").cast("long")))
         self._prefixes = store(self._cut_prefixes())
 
     def _cut_prefixes(self) -> DataFrame:
-        """Every order puts rare shingles first, by a coarser measure than the one before, and breaks ties in its own way.
+        """Each order puts rare shingles first, by a coarser measure than the one before, and has its own tie-break.
 
         A shingle is replaced by its rank: its level of frequency in the top byte, and a hash below. Shingles that only
         one set holds come first in all orders; they use up a part of the prefix and need not be listed.
@@ -168,7 +170,7 @@ class _PrefixIndex:
 
     @staticmethod
     def _entries(prefixes: DataFrame) -> DataFrame:
-        """One row per ``rank`` in a first prefix. If that is a pair's first common shingle, they share ``room`` at most."""
+        """One row per ``rank`` in a first prefix. A pair that first meets there shares ``room`` shingles at most."""
         listed = prefixes.select("*", F.posexplode(F.col("prefixes")[0]).alias("place", "rank"))
         return listed.withColumn("room", F.col("shared") - F.col("place")).drop("prefixes", "shared", "place")
 
@@ -183,28 +185,37 @@ class _PrefixIndex:
         """All candidate pairs between different groups, given the group (``low``) of each connected set (``high``).
 
         The group with the most holders of a shingle is at home there, and its members are never paired with each other.
-        The smaller set of a pair must hold the shingle early enough to link with a set of its own size.
+        The smaller set of a pair must hold the shingle early enough to link with a set of its own size. Variants of one
+        text that just fail to link pass every prefix filter, so the join also compares their bitmaps.
         """
         grouped = self._prefixes.join(roots.toDF("doc_id", "group"), "doc_id", "left")
         entries = self._entries(grouped.withColumn("group", F.coalesce("group", "doc_id")))
-        entries = entries.withColumn("early", self._similarity.reaches(F.col("room"), 2 * F.col("size") - F.col("room")))
+        is_early = self._similarity.reaches(F.col("room"), 2 * F.col("size") - F.col("room"))
+        entries = entries.withColumn("early", is_early)
         counts = entries.groupBy("rank", "group").agg(F.count("*").alias("held"), F.count_if("early").alias("led"))
-        contested = counts.groupBy("rank").agg(
-            F.max(F.struct("held", "led", "group")).alias("home"), F.sum("held").alias("held"), F.sum("led").alias("led")
-        )
+        home = F.max(F.struct("held", "led", "group")).alias("home")
+        contested = counts.groupBy("rank").agg(home, F.sum("held").alias("held"), F.sum("led").alias("led"))
         contested = contested.where((F.col("held") > F.col("home.held")) & (F.col("led") > 0))
-        entries = self._store(lookup(entries, contested, "rank", origin=self._entries(self._prefixes)))
+        entries = lookup(entries, contested, "rank", origin=self._entries(self._prefixes))
+        entries = self._store(entries.join(self._sets.select("doc_id", "bitmap"), "doc_id"))
 
         at_home, from_home = F.col("group") == F.col("home.group"), F.col("from_home")
         rows = F.ceil(F.when(from_home, F.col("home.led")).otherwise(F.col("led") - F.col("home.led")) / _TILE)
         columns = F.ceil((F.col("held") - F.when(from_home, F.col("home.held")).otherwise(0)) / _TILE)
         smaller = entries.where("early").withColumn("from_home", at_home)
         larger = entries.withColumn("from_home", F.explode(F.array_distinct(F.array(F.lit(False), ~at_home))))
-        tile, described = ["rank", "from_home", "row", "column"], ["doc_id", "size", "room", "group"]
+        tile, described = ["rank", "from_home", "row", "column"], ["doc_id", "size", "room", "group", "bitmap"]
         smaller = _tiled(smaller, "row", rows, "column", columns).select(*tile, *described)
         larger = _tiled(larger, "column", columns, "row", rows).select(*tile, F.struct(*described).alias("other"))
         is_smaller = F.struct("size", "doc_id") < F.struct("other.size", "other.doc_id")
-        return self._pairs(smaller.join(larger, tile).where(is_smaller & (F.col("group") != F.col("other.group"))))
+        met = smaller.join(larger, tile).where(is_smaller & (F.col("group") != F.col("other.group")))
+        return self._pairs(met.where(self._bitmaps_agree()))
+
+    def _bitmaps_agree(self) -> Column:
+        """Each differing bit proves a shingle that only one of two sets holds (the bitmap filter of Sandes et al.)."""
+        words = [F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word]) for word in range(_BITMAP_WORDS)]
+        unshared, both = sum(map(F.bit_count, words)), F.col("size") + F.col("other.size")
+        return self._similarity.reaches(both - unshared, both + unshared)
 
     def _pairs(self, met: DataFrame) -> DataFrame:
         """The distinct pairs of a set and its ``other`` that have room for enough common shingles."""
@@ -256,6 +267,13 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.n
     return sorted_sets(shingles.view(np.int64), bounds)
 
 
+def _sets_and_bitmaps(texts: pa.Array, shingle_words: int) -> list:
+    shingles, bounds = _shingle_sets(texts, shingle_words)
+    bitmaps = np.zeros(_BITMAP_WORDS * len(texts), np.int64)
+    np.bitwise_xor.at(bitmaps, _BITMAP_WORDS * owners(bounds) + (shingles >> 6) % _BITMAP_WORDS, 1 << shingles % 64)
+    return [as_lists(shingles, bounds), as_lists(bitmaps, _BITMAP_WORDS * np.arange(len(texts) + 1))]
+
+
 def _summarize(texts: pa.Array, doc_ids: pa.Array, shingle_words: int, share: float) -> list:
     """Each set's size, its 128-bit digest, and its shingles within a ``share`` of the range of hashes."""
     shingles, bounds = _shingle_sets(texts, shingle_words)

@@ -67,11 +67,28 @@ def test_no_link_is_lost_between_tiles(without_broadcasts, monkeypatch):
     assert {(high, low): value for high, low, value in pairs.collect()} == expected
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    compared, verified = [], jaccard._PrefixIndex.verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of candidate pairs in each pass."""
+    counts, verified = [], jaccard._PrefixIndex.verified
     monkeypatch.setattr(
-        jaccard._PrefixIndex, "verified", lambda self, pairs: compared.append(pairs.count()) or verified(self, pairs)
+        jaccard._PrefixIndex, "verified", lambda self, pairs: counts.append(pairs.count()) or verified(self, pairs)
     )
+    return counts
+
+
+def test_variants_that_just_fail_to_link_are_not_compared_pair_by_pair(spark, compared):
+    draw, texts = random.Random(3), {}
+    original = invented_words(draw, 300)
+    for doc_id in range(600):
+        changed = {place: f"own{doc_id}" for place in draw.sample(range(300), 5)}
+        texts[doc_id] = " ".join(changed.get(place, word) for place, word in enumerate(original))
+    groups = similar_groups(corpus(spark, texts), Similarity(3, 0.9))
+    assert by_id(groups.drop("class_id")) == groups_by_brute_force(texts, Similarity(3, 0.9))
+    assert sum(compared) < 15 * len(texts)
+
+
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
     draw = random.Random(3)
     original = invented_words(draw, 200)
     texts = [" ".join(edited(draw, original, draw.randrange(3))) for _ in range(1500)]
