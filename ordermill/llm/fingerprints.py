@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 _HASH_BITS = 62
 # Fingerprints are packed and compared in blocks of eight hexadecimal digits.
 _BLOCK_BITS = 32
-_EAGER_PROBES = 6
-_BATCHED_PROBES = 40
+_EAGER_PROBES = 12
 
 
 @dataclass(frozen=True)
@@ -66,16 +66,16 @@ class MinHash:
 
     def _shingle_hashes(self, text: Column) -> Column:
         def shingles(words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-            return F.transform(
-                starts,
-                lambda start: F.shiftrightunsigned(
-                    F.xxhash64(F.slice(words, start, self.shingle_words)), 64 - _HASH_BITS
-                ),
-            )
+            def starting_at(start: Column) -> Column:
+                # Places past the end are null, which the hash ignores.
+                members = [F.get(words, start + step) for step in range(self.shingle_words)]
+                return F.shiftrightunsigned(F.xxhash64(*members), 64 - _HASH_BITS)
+
+            last_start = F.greatest(F.size(words) - self.shingle_words, F.lit(0))
+            return F.transform(F.sequence(F.lit(0), last_start), starting_at)
 
         lower = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-        return _let(F.array_remove(F.split(lower, r"\s+"), ""), shingles)
+        return _let(F.transform(F.array_remove(F.split(lower, r"\s+"), ""), lambda word: F.xxhash64(word)), shingles)
 
     def _minima(self, text: Column) -> Column:
         """Each bin's least hash, or null. The top bits of a hash are its bin.
@@ -97,31 +97,30 @@ class MinHash:
     def _densified(self, minima: Column) -> Column:
         """The low bits of each bin. An empty bin probes others, in an order of its own, until it meets a filled one.
 
-        The probes are a universal hash of the bin and the attempt, with an odd stride so that they reach every bin.
+        A bin's probes are ``start + attempt * stride``, with a random odd stride so that they reach every bin. If the
+        first few fail, the filled bins are few, and it is quicker to solve for the attempt that reaches each of them.
         A value is hashed again with its bin, since bins that borrow the same value would otherwise collide together.
         """
-
-        def low_bits(minimum: Column, place: Column) -> Column:
-            def borrowed(key: Column) -> Column:
-                start, stride = key.bitwiseAND(2**30 - 1), F.shiftrightunsigned(key, 34).bitwiseOR(1)
-
-                def probe(attempt: Column) -> Column:
-                    return F.get(minima, (start + attempt * stride).bitwiseAND(self.bins - 1).cast("int"))
-
-                def first_filled(first: int, end: int) -> Column:
-                    return F.get(F.array_compact(F.transform(F.sequence(F.lit(first), F.lit(end - 1)), probe)), 0)
-
-                # Each later group of attempts is evaluated only if all before it failed.
-                return F.coalesce(
-                    *[probe(F.lit(attempt)) for attempt in range(_EAGER_PROBES)],
-                    first_filled(_EAGER_PROBES, _BATCHED_PROBES),
-                    first_filled(_BATCHED_PROBES, self.bins),
-                )
-
-            value = F.coalesce(minimum, _let(F.xxhash64(place), borrowed))
+        draws = [int.from_bytes(sha256(b"%d" % place).digest()) for place in range(self.bins)]
+        starts = [draw % self.bins for draw in draws]
+        strides = [draw // self.bins % self.bins | 1 for draw in draws]
+        inverses = [pow(stride, -1, self.bins) for stride in strides]
+        first_probes = [
+            [(start + attempt * stride) % self.bins for start, stride in zip(starts, strides)]
+            for attempt in range(_EAGER_PROBES)
+        ]
+
+        def low_bits(minimum: Column, place: Column, filled: Column) -> Column:
+            start, stride, inverse, *probes = (_entry(row, place) for row in (starts, strides, inverses, *first_probes))
+            attempts = F.transform(filled, lambda other: ((other - start) * inverse).bitwiseAND(self.bins - 1))
+            probes.append((start + F.array_min(attempts) * stride).bitwiseAND(self.bins - 1).cast("int"))
+            value = F.coalesce(minimum, *[F.get(minima, probe) for probe in probes])
             return F.xxhash64(value, place).bitwiseAND(2**self.bits - 1)
 
-        return F.transform(minima, low_bits)
+        return _let(
+            F.transform(F.array_compact(minima), lambda minimum: F.shiftright(minimum, self._value_bits)),
+            lambda filled: F.transform(minima, lambda minimum, place: low_bits(minimum, place, filled)),
+        )
 
     def _packed(self, values: Column) -> Column:
         per_block = _BLOCK_BITS // self.bits
@@ -139,6 +138,11 @@ def _blocks(fingerprint: Column) -> Column:
     return F.transform(digits, lambda block: F.conv(block, 16, 10).cast("long"))
 
 
+def _entry(numbers: list[int], place: Column) -> Column:
+    """``numbers[place]``. The list is passed as one text, which the optimizer turns into a constant array."""
+    return F.get(F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<int>"), place)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once. Named within a lambda, it would be computed for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
