@@ -33,10 +33,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the fixed shapes, all spans, and the least guess cost."""
+    """Each document's secrets with their names: counts and a digest of the fixed shapes, all spans, the least cost."""
     docs = read_documents(spark, data_dir)
     found = find_secrets(docs, frequent_words(docs))
-    return found.select(*_span_report(F.col("secrets"), list(SHAPES)), F.array_min("secrets.bits").alias("least_bits"))
+    matches = F.transform("secrets", lambda secret: secret.withField("start", secret.match_start))
+    return found.select(*_span_report(matches, list(SHAPES)), F.array_min("secrets.bits").alias("least_bits"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

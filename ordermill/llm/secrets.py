@@ -35,17 +35,17 @@ _CONTEXTS = [
     re.compile(r"://[^\s:/@]+:([^\s/@]+)@"),
 ]
 _TRIGGER = f"(?i:{_NAMES}|bearer|authorization)|://|AKIA|[0-9a-f]{{24}}"
-_COLUMN = "secrets array<struct<kind string, start int, end int, bits double, patterns string>>"
+_COLUMN = "secrets array<struct<kind string, start int, end int, match_start int, bits double, patterns string>>"
 
 
 def find_secrets(
     docs: DataFrame, words: Sequence[str] = (), min_bits: float = 36.0, mask: str | None = None
 ) -> DataFrame:
-    """Add ``secrets``: spans (``kind``, ``start``, ``end``, ``bits``, ``patterns``) by start, then in ``KINDS`` order.
+    """Add ``secrets``: the spans (``kind``, ``start``, ``end``) of secret values, by match, then in ``KINDS`` order.
 
-    A span covers the secret value, not the name before it. ``bits`` is its guess cost and ``patterns`` the cheapest
-    explanation, such as ``word+date``. The ``SHAPES`` are reported whatever they cost. Any other value in a credential
-    context is a ``credential`` if it costs ``min_bits`` or more.
+    ``match_start`` is where the name before a value begins, ``bits`` the value's guess cost and ``patterns`` its
+    cheapest explanation, such as ``word+date``. The ``SHAPES`` are reported whatever they cost. Any other value in a
+    credential context is a ``credential`` if it costs ``min_bits`` or more.
 
     ``words`` extends the attacker's word list, the likeliest first; ``frequent_words`` makes one from the corpus, so
     that ordinary prose after "the password is" counts as cheap. With a ``mask``, ``masked_text`` is added, which has it
@@ -72,17 +72,17 @@ def frequent_words(docs: DataFrame, min_frequency: float = 1e-6, min_count: int
 
 def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
     shaped = [
-        (kind, match.span(1))
+        (kind, match)
         for kind, (shape, least) in SHAPES.items()
         for match in shape.finditer(text)
         if len(match[1]) >= least
     ]
-    in_context = {match.span(1) for context in _CONTEXTS for match in context.finditer(text)}
-    in_context -= {span for _, span in shaped}
+    taken = {match.span(1) for _, match in shaped}
+    in_context = {match.span(1): match for context in _CONTEXTS for match in context.finditer(text)}
     found = []
-    for kind, (start, end) in [*shaped, *(("credential", span) for span in in_context)]:
-        segments = cheapest_segments(text[start:end], ranks)
+    for kind, match in shaped + [("credential", match) for span, match in in_context.items() if span not in taken]:
+        segments = cheapest_segments(match[1], ranks)
         bits = sum(segment.bits for segment in segments)
         if kind in SHAPES or bits >= min_bits:
-            found.append((kind, start, end, bits, "+".join(segment.kind for segment in segments)))
-    return sorted(found, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
+            found.append((kind, *match.span(1), match.start(), bits, "+".join(part.kind for part in segments)))
+    return sorted(found, key=lambda span: (span[3], KINDS.index(span[0])))

@@ -21,7 +21,7 @@ FRAGMENTS = ["dragon", "Summer", "1999", "asdf", "aa", "x", "7", "İ", "!"]
 
 def shapes_by_definition(text: str) -> list[tuple[int, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(match.start(2), 0, match.end(2)) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) > 5]
+    found = [(match.start(), 0, match.end()) for match in re.finditer(assign, text, re.I | re.A) if len(match[2]) > 5]
     found += [(match.start(), 1, match.end()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [(match.start(), 2, match.end()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found)
