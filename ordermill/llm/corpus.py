@@ -77,7 +77,7 @@ def one_per_id(docs: DataFrame) -> DataFrame:
 
 
 def match_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is (``left_semi``) or is not (``left_anti``) among stored ``ids``.
+    """The documents whose id is (``left_semi``) or is not (``left_anti``) among ``ids``, which are read twice.
 
     Up to two million ids are broadcast, which spares shuffling the texts. More are joined by a shuffle.
     """

@@ -227,8 +227,10 @@ class _PrefixIndex:
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs that meet in the prefixes of all orders and then prove to link, with their ``jaccard``."""
         meet = F.forall(F.zip_with("high_prefixes", "low_prefixes", F.arrays_overlap), lambda overlap: overlap)
-        candidates = _with_both(self._store(pairs), self._prefixes, "prefixes").where(meet).select("high", "low")
-        compared = _with_both(self._store(candidates), self._sets, "shingles")
+        candidates = _with_both(self._store(pairs), self._prefixes, "prefixes").where(meet)
+        candidates = self._store(candidates.select("high", "low"))
+        involved = candidates.select(F.explode(F.array("high", "low")).alias("doc_id")).distinct()
+        compared = _with_both(candidates, self._store(match_ids(self._sets, involved)), "shingles")
         # Through a generator, so that the filter below does not intersect the sets again.
         common = F.explode(F.array(F.size(F.array_intersect("high_shingles", "low_shingles")).cast("long")))
         both = (F.size("high_shingles").cast("long") + F.size("low_shingles")).alias("both")
