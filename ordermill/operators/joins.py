@@ -51,10 +51,11 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
-    is_hot = F.col(key).isin(hot_keys(rows if origin is None else origin, key))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several salts per partition, since hashing them fills the partitions unevenly.
     salts = 4 * partitions
+    # For a key with fewer rows than salts, the copies of its table row would outnumber them.
+    is_hot = F.col(key).isin(hot_keys(rows if origin is None else origin, key, min_rows=salts))
     # Made from another column and the input partition: unlike a random number, it is the same when a task is retried.
     salt = F.pmod(F.hash(*rows.drop(key).columns[:1], F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
@@ -65,7 +66,8 @@ def lookup(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str, min_rows: int = 1) -> list:
     """At most 200 keys. They are estimated from a part of the column, which decides only where rows are joined."""
-    probed = rows.select(key).sample(fraction=min(1.0, _PROBED_BYTES / (input_bytes(rows) + 1)), seed=1)
-    return [hot.item for hot in frequent_values(probed, key, _HOT_SHARE).collect()]
+    fraction = min(1.0, _PROBED_BYTES / (input_bytes(rows) + 1))
+    frequent = frequent_values(rows.select(key).sample(fraction=fraction, seed=1), key, _HOT_SHARE)
+    return [hot.item for hot in frequent.where(F.col("count") >= fraction * min_rows).collect()]

@@ -70,6 +70,10 @@ def test_a_lookup_spreads_a_hot_key_over_the_tasks(without_broadcasts):
     assert largest_task_share(lookup(rows, table, "key")) < 0.25
 
 
+def test_keys_with_few_rows_are_not_hot_however_large_their_share(spark):
+    assert hot_keys(frame(spark, PAIRS, [(1, 0)] * 40 + [(2, 0)] * 5), "key", min_rows=32) == [1]
+
+
 def test_a_hot_key_is_found_in_rows_that_come_from_a_join(without_broadcasts, data_root):
     orders, inventory = Dataset(without_broadcasts, str(data_root / "sf0.1")).read("prod_orders", "inventory")
     without_broadcasts.conf.set("spark.sql.shuffle.partitions", "40")
