@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,15 @@ from pyspark.sql.types import StructField, StructType
 from ordermill.functions.times import time_literal
 from ordermill.operators.merge import near_keys, upsert_unique
 from ordermill.schemas import layout
+from ordermill.session import setting
 from ordermill.sources.commits import APPENDED, REWRITTEN, WRITE, TableFolder, is_rewritten, within_table
 from ordermill.sources.files import file_stream
 from ordermill.sources.followers import Follower
 from ordermill.sources.partitions import Level, by_range, id_bits
 
+# Opening a file takes longer than writing a few thousand rows, so many small folders are worth several tasks.
+_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k"
+
 
 class Table:
     """A stored table. One that was never written reads as empty.
@@ -221,7 +225,8 @@ class Table:
             placed = placed.withColumn(WRITE, F.lit(write))
             if names:
                 placed = placed.sortWithinPartitions(*names, WRITE, self.levels[0].column)
-            placed.write.partitionBy(*names, WRITE).parquet(staged)
+            with setting(rows.sparkSession, *_SMALL_TASKS) if len(names) > 1 else nullcontext():
+                placed.write.partitionBy(*names, WRITE).parquet(staged)
             if needs_bits and self.folder.files.glob(f"{staged}/{names[0]}=*"):
                 if not as_version and self._id_bits() not in (None, bits):
                     raise RuntimeError(f"another job gave {self.path} its first rows meanwhile; retry")

@@ -103,7 +103,7 @@ def test_a_seed_export_is_as_large_as_the_shop(spark, data_root):
 
 def test_the_audit_finds_each_kind_of_bad_order(spark, tmp_path):
     export_seed(spark, str(tmp_path), customers=5, products=5, orders=50)
-    exported = next(tmp_path.glob("orders/export-*/*.csv"))
+    exported = next(tmp_path.glob("orders/*.csv"))
     header, record = exported.read_text().splitlines()[:2]
     fields = record.split(",")
     # One field of each copy is corrupted on purpose.
