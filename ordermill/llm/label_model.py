@@ -16,6 +16,7 @@ MOST_LABELLERS = 12
 # often than not, which tells the two classes apart and settles tiny corpora.
 _PRIOR_VOTES = np.array([[6.0, 3.0, 1.0], [0.1, 3.0, 6.9]])
 _PRIOR_ROWS = np.array([1.0, 1.0])
+_MOST_UNOPPOSED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,32 @@ class LabelModel:
 def fit_label_model(rows: DataFrame, votes: Column, labellers: int, max_steps: int = 500) -> LabelModel:
     """Estimate by expectation-maximisation, from the votes on all rows, how far each labeller can be trusted.
 
-    Rows with equal votes are alike to the model, so one aggregation over the corpus serves all steps.
+    Rows with equal votes are alike to the model, so one aggregation over the corpus serves all steps. Two classes
+    are found even in a corpus without bad rows. If no labeller objects to many rows of the class taken for bad, the
+    split is not about quality, and the model is fitted again with such rows held to be good.
     """
     if labellers > MOST_LABELLERS:
         raise ValueError(f"at most {MOST_LABELLERS} labellers are supported")
     counted = sorted(rows.groupBy(votes.alias("votes")).count().collect())
     patterns = np.array([pattern for pattern, _ in counted], int).reshape(-1, labellers)
     counts = np.array([count for _, count in counted], float)
-    cast = np.eye(3)[patterns]
+    is_unopposed = (patterns != BAD).all(axis=1)
+    model, good = _maximise(patterns, counts, np.zeros_like(is_unopposed), max_steps)
+    bad_rows = (1 - good) * counts
+    if bad_rows[is_unopposed].sum() > _MOST_UNOPPOSED_SHARE * bad_rows.sum():
+        model, _ = _maximise(patterns, counts, is_unopposed, max_steps)
+    return model
+
 
-    # The first guess takes any objection seriously.
+def _maximise(
+    patterns: np.ndarray, counts: np.ndarray, held_good: np.ndarray, max_steps: int
+) -> tuple[LabelModel, np.ndarray]:
+    """The model, and each pattern's probability of being good. The first guess takes any objection seriously."""
+    cast = np.eye(3)[patterns]
     good = 0.9 * 0.2 ** (patterns == BAD).sum(axis=1)
     for _ in range(max_steps):
-        by_class = np.column_stack((1 - good, good)) * counts[:, None]
+        assumed = np.maximum(good, held_good)
+        by_class = np.column_stack((1 - assumed, assumed)) * counts[:, None]
         tallies = np.einsum("pc,plv->lcv", by_class, cast) + _PRIOR_VOTES
         sizes = by_class.sum(axis=0) + _PRIOR_ROWS
         model = LabelModel(sizes / sizes.sum(), tallies / tallies.sum(axis=2, keepdims=True))
@@ -64,4 +78,4 @@ def fit_label_model(rows: DataFrame, votes: Column, labellers: int, max_steps: i
         previous, good = good, 1 / (1 + np.exp(-odds - np.einsum("plv,lv->p", cast, evidence)))
         if np.allclose(good, previous, rtol=0, atol=1e-7):
             break
-    return model
+    return model, good

@@ -49,3 +49,11 @@ def test_scores_agree_with_labels_that_the_model_never_saw(spark, data_root):
     rows = by_id(quality_scores(spark, str(data_root / "sf0.01")))
     assert mean(rows[doc_id].keep for doc_id, quality in labels.items() if quality) > 0.98
     assert mean(rows[doc_id].keep for doc_id, quality in labels.items() if not quality) < 0.1
+
+
+def test_a_corpus_without_junk_is_not_split_into_good_and_bad(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    clean = docs.join(labels.where("quality = 1"), "doc_id").select("text")
+    beginnings = clean.select(F.concat(F.substring_index("text", " ", 3), F.lit(".")).alias("text"))
+    texts = clean.union(beginnings)
+    assert score_quality(texts, fit_quality(texts)).where("keep").count() > 0.99 * texts.count()
