@@ -1,4 +1,4 @@
-"""Every ready-made query whose result SQL can state is compared with that SQL, on three very different exports."""
+"""Every ready-made query whose result SQL can state is compared with that SQL, on very different exports."""
 
 from __future__ import annotations
 
@@ -51,9 +51,7 @@ def outcomes(request, spark, data_root, tmp_path_factory):
     awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
     write_awkward(awkward)
     write_empty(empty)
-    # Where there is a copy of the sample tables with nulls and repeats, it is the harder test.
-    sample = data_root / "odd" if (data_root / "odd").exists() else data_root / "sf0.001"
-    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+    folders = {"sample": data_root / "sf0.001", "odd": data_root / "odd", "awkward": awkward, "empty": empty}
     sessions = {export: spark.newSession() for export in folders}
     # The awkward export also takes the paths that are meant for tables too large to broadcast.
     sessions["awkward"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -69,9 +67,11 @@ def outcomes(request, spark, data_root, tmp_path_factory):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("export", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(outcomes, name, export):
+def test_query_matches_its_sql(outcomes, data_root, name, export):
+    if export == "odd" and not (data_root / export).exists():
+        pytest.skip("there is no copy of the sample tables with nulls and repeats")
     outcomes[export, name].result()
 
 
