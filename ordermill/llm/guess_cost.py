@@ -7,13 +7,17 @@ bits, the base-2 logarithm of its guesses, and dynamic programming finds the che
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from itertools import chain, pairwise
+from heapq import merge
+from itertools import pairwise
 from math import log2
+from operator import attrgetter
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
+from ahocorasick import Automaton
+
 # Well-known passwords and placeholders, the likeliest first.
 COMMON_WORDS = (
     "password", "admin", "secret", "test", "example", "changeme", "your", "my", "token", "key", "api", "here", "none",
@@ -33,6 +37,13 @@ _KEY_PLACES = {
     for row, keys in enumerate(rows)
     for column, key in enumerate(keys)
 }
+# The direction from each key to each of its neighbours.
+_STEPS = {
+    (key, other): (other_row - row, other_column - column)
+    for key, (row, column) in _KEY_PLACES.items()
+    for other, (other_row, other_column) in _KEY_PLACES.items()
+    if max(abs(other_row - row), abs(other_column - column)) == 1
+}
 _LOWER_CASE = str.maketrans(ascii_uppercase, ascii_lowercase)
 # Digits and signs that commonly stand in for letters.
 _LOOK_ALIKES = str.maketrans("013457@$!", "oieastasi")
@@ -43,9 +54,10 @@ _FULL_DATES = [(_YEAR, _MONTH, _DAY), (_DAY, _MONTH, _YEAR), (_MONTH, _DAY, _YEA
 _DATES = [(re.compile(f"(?=({_YEAR}))"), 200)] + [
     (re.compile(f"(?=({'[-./]?'.join(parts)}))"), 200 * 365 * 4) for parts in _FULL_DATES
 ]
-_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
+_REPEAT = re.compile(r"(.{1,32}?)\1++", re.DOTALL)
 # For choosing which kind of pattern comes next.
 _PATTERN_BITS = 1.0
+_END = attrgetter("end")
 
 
 class Segment(NamedTuple):
@@ -55,37 +67,53 @@ class Segment(NamedTuple):
     bits: float
 
 
-def cheapest_segments(value: str, ranks: Mapping[str, int]) -> list[Segment]:
-    """The segments that cover ``value`` with the least total of bits; none if it is empty.
+def word_index(ranks: Mapping[str, int]) -> Automaton:
+    """Prepare an attacker's word list for searching. ``ranks`` gives lower-case words their place in it, from 1."""
+    index = Automaton()
+    for word, rank in ranks.items():
+        if 2 <= len(word) <= LONGEST_WORD:
+            index.add_word(word, (word, rank))
+    index.make_automaton()
+    return index
+
 
-    ``ranks`` gives lower-case words their place, from 1, in an attacker's word list. Time is linear in the length.
+def cheapest_segments(value: str, words: Automaton) -> list[Segment]:
+    """The segments that cover ``value`` with the least total of bits, given a ``word_index``; none if it is empty.
+
+    Brute force costs the same for every character, so the table holds only the prefixes whose last pattern saves more
+    bits than any cover before it.
     """
-    ending_at = defaultdict(list)
-    for segment in pattern_segments(value, ranks):
-        ending_at[segment.end].append(segment)
     per_character = character_bits(value)
-    cost, last = [0.0], [None]
-    for end in range(1, len(value) + 1):
-        options = [*ending_at.pop(end, ()), Segment("brute", end - 1, end, per_character)]
-        best = min(options, key=lambda option: cost[option.start] + option.bits)
-        cost.append(cost[best.start] + best.bits)
-        last.append(best)
+    closing, saved = [Segment("brute", 0, 0, 0.0)], [0.0]
+
+    def best_up_to(place: int) -> int:
+        return bisect_right(closing, place, key=_END) - 1
+
+    for segment in pattern_segments(value, words):
+        saving = saved[best_up_to(segment.start)] + per_character * (segment.end - segment.start) - segment.bits
+        if saving > saved[-1]:
+            closing.append(segment)
+            saved.append(saving)
 
     backwards, end = [], len(value)
     while end:
-        segment = last[end]
-        if backwards and segment.kind == backwards[-1].kind == "brute":
-            following = backwards.pop()
-            segment = Segment("brute", segment.start, following.end, segment.bits + following.bits)
+        segment = closing[best_up_to(end)]
+        if segment.end < end:
+            segment = Segment("brute", segment.end, end, per_character * (end - segment.end))
         backwards.append(segment)
         end = segment.start
     return backwards[::-1]
 
 
-def pattern_segments(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
-    """Every word, date, repeat and keyboard walk in a value."""
-    for kind, start, end, bits in chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value)):
-        yield Segment(kind, start, end, bits + _PATTERN_BITS)
+def pattern_segments(value: str, words: Automaton) -> Iterator[Segment]:
+    """The words, dates, repeats and keyboard walks in a value, by their ends.
+
+    A neighbouring word may claim the edge of a repeat or a walk, as in "password" + "fghj", so these come trimmed too.
+    """
+    lower = value.translate(_LOWER_CASE)
+    readings = [_words(value, reading, words) for reading in dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)])]
+    dates = [_dates(value, form, guesses) for form, guesses in _DATES]
+    return merge(*readings, *dates, _repeats(value, words), _walks(value), key=_END)
 
 
 def character_bits(value: str) -> float:
@@ -95,44 +123,44 @@ def character_bits(value: str) -> float:
     return log2(max(1, signs + sum(len(members) for members in classes if used.intersection(members))))
 
 
-def _words(value: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
-    lower = value.translate(_LOWER_CASE)
-    for reading in dict.fromkeys([lower, lower.translate(_LOOK_ALIKES)]):
-        for start in range(len(value) - 1):
-            for end in range(start + 2, min(start + LONGEST_WORD, len(value)) + 1):
-                if rank := ranks.get(reading[start:end]):
-                    written = value[start:end]
-                    # One bit for each capital or look-alike; all capitals count as one.
-                    written = written.capitalize() if written.isupper() else written
-                    changes = sum(a != b for a, b in zip(written, reading[start:end]))
-                    yield "word", start, end, log2(rank) + changes
+def _pattern(kind: str, start: int, end: int, bits: float) -> Segment:
+    return Segment(kind, start, end, bits + _PATTERN_BITS)
+
+
+def _words(value: str, reading: str, words: Automaton) -> Iterator[Segment]:
+    for last, (word, rank) in words.iter(reading) if words else ():
+        start, end = last + 1 - len(word), last + 1
+        written = value[start:end]
+        # One bit for each capital or look-alike; all capitals count as one.
+        written = written.capitalize() if written.isupper() else written
+        yield _pattern("word", start, end, log2(rank) + sum(a != b for a, b in zip(written, word)))
 
 
-def _dates(value: str) -> Iterator[tuple]:
-    for form, guesses in _DATES:
-        yield from (("date", *match.span(1), log2(guesses)) for match in form.finditer(value))
+def _dates(value: str, form: re.Pattern, guesses: int) -> Iterator[Segment]:
+    return (_pattern("date", *match.span(1), log2(guesses)) for match in form.finditer(value))
 
 
-def _repeats(value: str, ranks: Mapping[str, int]) -> Iterator[tuple]:
+def _repeats(value: str, words: Automaton) -> Iterator[Segment]:
+    unit_bits = {}
     for match in _REPEAT.finditer(value):
-        unit_bits = sum(segment.bits for segment in cheapest_segments(match[1], ranks))
-        yield "repeat", *match.span(), unit_bits + log2(len(match[0]) // len(match[1]))
+        if (unit := match[1]) not in unit_bits:
+            unit_bits[unit] = sum(segment.bits for segment in cheapest_segments(unit, words))
+        cuts = range(match.start(), match.end() + 1, len(unit))
+        for end in cuts[-LONGEST_WORD:]:
+            for start in cuts[:LONGEST_WORD]:
+                if (count := (end - start) // len(unit)) >= 2:
+                    yield _pattern("repeat", start, end, unit_bits[unit] + log2(count))
 
 
-def _walks(value: str) -> Iterator[tuple]:
+def _walks(value: str) -> Iterator[Segment]:
     """Three keys or more, each beside the one before. A walk costs its first key and each choice of direction."""
-    start, turns, heading = 0, 0, None
-    for end, (key, following) in enumerate(pairwise(value), 2):
-        step = _step(key, following)
-        start, turns = (start, turns + (step != heading)) if step else (end - 1, 0)
-        heading = step
-        if end - start >= 3:
-            yield "walk", start, end, log2(len(_KEY_PLACES) * (end - start)) + turns * log2(6)
-
-
-def _step(key: str, following: str) -> tuple[float, float] | None:
-    """The direction from one key to a neighbouring one."""
-    if key not in _KEY_PLACES or following not in _KEY_PLACES:
-        return None
-    down, right = (b - a for a, b in zip(_KEY_PLACES[key], _KEY_PLACES[following]))
-    return (down, right) if max(abs(down), abs(right)) == 1 else None
+    turns_before, turns, heading = {}, 0, None
+    for end, step in enumerate(map(_STEPS.get, pairwise(value)), 2):
+        turns, heading = turns + (step != heading), step
+        if not step:
+            turns_before.clear()
+        elif len(turns_before) < LONGEST_WORD:
+            turns_before[end - 2] = turns - 1
+        for start, earlier in turns_before.items():
+            if end - start >= 3:
+                yield _pattern("walk", start, end, log2(len(_KEY_PLACES) * (end - start)) + (turns - earlier) * log2(6))

@@ -7,12 +7,13 @@ guess cost: ``pwd: your_password_here`` is cheap to guess and stays, while a cos
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.guess_cost import COMMON_WORDS, LONGEST_WORD, cheapest_segments
+from ordermill.llm.guess_cost import COMMON_WORDS, LONGEST_WORD, cheapest_segments, word_index
 from ordermill.llm.spans import with_spans
 from ordermill.llm.words import word_counts
 from ordermill.operators.frames import scratch
@@ -54,8 +55,8 @@ def find_secrets(
     A null or empty text has no spans. Every row is returned, repeated or not, with all columns but those replaced.
     """
     ranked = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
-    ranks = docs.sparkSession.sparkContext.broadcast(ranked)
-    return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _secrets_in(text, ranks.value, min_bits), mask)
+    index = docs.sparkSession.sparkContext.broadcast(word_index(ranked))
+    return with_spans(docs, _COLUMN, _TRIGGER, lambda text: _secrets_in(text, index.value, min_bits), mask)
 
 
 def frequent_words(docs: DataFrame, min_frequency: float = 1e-6, min_count: int = 5) -> list[str]:
@@ -70,7 +71,7 @@ def frequent_words(docs: DataFrame, min_frequency: float = 1e-6, min_count: int
     return frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
-def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tuple]:
+def _secrets_in(text: str, words: Automaton, min_bits: float) -> list[tuple]:
     shaped = [
         (kind, match)
         for kind, (shape, least) in SHAPES.items()
@@ -81,7 +82,7 @@ def _secrets_in(text: str, ranks: Mapping[str, int], min_bits: float) -> list[tu
     in_context = {match.span(1): match for context in _CONTEXTS for match in context.finditer(text)}
     found = []
     for kind, match in shaped + [("credential", match) for span, match in in_context.items() if span not in taken]:
-        segments = cheapest_segments(match[1], ranks)
+        segments = cheapest_segments(match[1], words)
         bits = sum(segment.bits for segment in segments)
         if kind in SHAPES or bits >= min_bits:
             found.append((kind, *match.span(1), match.start(), bits, "+".join(part.kind for part in segments)))

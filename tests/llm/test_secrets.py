@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ordermill.llm.guess_cost import character_bits, cheapest_segments, pattern_segments
+from ordermill.llm.guess_cost import character_bits, cheapest_segments, pattern_segments, word_index
 from ordermill.llm.queries import secret_scan
 from ordermill.llm.secrets import find_secrets, frequent_words
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, digest, stored_column
 
-RANKS = {"password": 1, "dragon": 20, "summer": 300}
+RANKS = word_index({"password": 1, "dragon": 20, "summer": 300})
 FRAGMENTS = ["dragon", "Summer", "1999", "asdf", "aa", "x", "7", "İ", "!"]
 
 
@@ -36,6 +37,10 @@ def shapes_by_definition(text: str) -> list[tuple[int, int, int]]:
         ("qwertyuiop", [("walk", "qwertyuiop")]),
         ("k9zk9zk9zk9z", [("repeat", "k9zk9zk9zk9z")]),
         ("x7Qm!dragonzxcvbn", [("brute", "x7Qm!"), ("word", "dragon"), ("walk", "zxcvbn")]),
+        ("passwordfghjkl", [("word", "password"), ("walk", "fghjkl")]),
+        ("dragonnnnnnnn", [("word", "dragon"), ("repeat", "nnnnnnn")]),
+        ("dddddddragon", [("repeat", "dddddd"), ("word", "dragon")]),
+        ("😀İdragon", [("brute", "😀İ"), ("word", "dragon")]),
         ("", []),
     ],
 )
@@ -58,6 +63,20 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
     assert sum(segment.bits for segment in segments) == pytest.approx(least_from(0))
 
 
+@pytest.mark.parametrize("value", ["a" * 20_000, random.Random(1).randbytes(10_000).hex()], ids=["run", "dump"])
+def test_a_very_long_value_is_covered_whole_in_little_memory(value):
+    tracemalloc.start()
+    segments = cheapest_segments(value, RANKS)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert "".join(value[segment.start : segment.end] for segment in segments) == value
+    assert peak < 60 * len(value)
+
+
+def test_an_empty_word_list_leaves_the_other_patterns():
+    assert [segment.kind for segment in cheapest_segments("dragon1987", word_index({}))] == ["brute", "date"]
+
+
 def test_costly_values_in_a_credential_context_are_added_and_cheap_ones_are_not(spark):
     expected = {
         "pwd: k8#Vq!x2Lp0z.": [("credential", "k8#Vq!x2Lp0z")],
