@@ -6,7 +6,7 @@ item, which tolerates changed, added and missing words. Case and punctuation do
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -19,9 +19,13 @@ from ordermill.llm.alignment import MATCH, alignment_start, best_alignment
 from ordermill.llm.arrays import bounds_of, ngram_hashes, owners, ranges, take_lists
 from ordermill.llm.corpus import annotate, scan, whole_text
 from ordermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, positions_in
+from ordermill.operators.frames import materialize, scratch, stack
+from ordermill.operators.joins import lookup
 
 # Word frequencies are smoothed as if each of so many words had been seen once more.
 _SMOOTHING_WORDS = 50_000
+# About so many meetings of a place in a text with a place in an item are held at a time.
+_MEETINGS = 500_000
 _LEAK = "struct<start int, end int, item_id long, score double>"
 
 
@@ -57,17 +61,21 @@ def find_leaks(
     with equal texts are each reported; repeated rows of items count once, and null or empty texts match nothing.
     Every row of ``docs`` is returned, repeated or not, with all columns but an earlier ``leaks``.
 
-    The items are indexed in blocks of about ``block_bytes``, which bounds each broadcast. No text is shuffled.
+    The items are indexed in blocks of about ``block_bytes``, and only one block is held or broadcast at a time. Each
+    costs two passes over the documents. With a single block, no text is shuffled.
     """
     items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
     blocks = max(1, ceil(items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / block_bytes))
-    marked = docs.withColumn("leaks", F.array().cast(f"array<{_LEAK}>"))
-    for block in range(blocks):
+
+    def index_of(block: int) -> _SeedIndex:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         words = _plain_words(chosen["text"].combine_chunks().cast(pa.string()))
-        index = _SeedIndex(chosen["item_id"].to_pylist(), words, _word_bits(docs, words.vocabulary), rule)
-        marked = _with_more_leaks(marked, index)
-    return marked.withColumn("leaks", F.sort_array("leaks"))
+        return _SeedIndex(chosen["item_id"].to_pylist(), words, _word_bits(docs, words.vocabulary), rule)
+
+    marked = docs.withColumn("leaks", F.lit(None).cast(f"array<{_LEAK}>"))
+    if blocks > 1:
+        marked = _with_stored_leaks(docs, map(index_of, range(1, blocks)))
+    return _with_more_leaks(marked, index_of(0)).withColumn("leaks", F.sort_array("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -76,9 +84,29 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRu
     return find_leaks(wrapped, items, rule).where(F.size("leaks") == 0).select("row.*")
 
 
+def _with_stored_leaks(docs: DataFrame, indexes: Iterable[_SeedIndex]) -> DataFrame:
+    """Search with one index after another, storing only what each finds. ``leaks`` is null where none found any."""
+    digest = F.sha2(whole_text(), 256).alias("digest")
+
+    def found_by(index: _SeedIndex) -> DataFrame:
+        def derive(texts: pa.Array, digests: pa.Array) -> list:
+            found = list(index.leaks_in(texts))
+            return [[digests[row].as_py() for row, _ in found], [leak for _, leak in found]]
+
+        return scan(docs, derive, f"digest string, leak {_LEAK}", digest).distinct()
+
+    with scratch(docs.sparkSession, "leaks-by-block") as store:
+        found = stack(store(found_by(index)) for index in indexes)
+        leaks = materialize(found.groupBy("digest").agg(F.collect_list("leak").alias("leaks")), "leaks")
+    keyed = docs.drop("leaks").select(digest, F.struct("*").alias("row"))
+    # A frequent text is salted by the column behind the key, which must be of a type that can be hashed.
+    keyed = keyed.select("digest", F.spark_partition_id().alias("partition"), "row")
+    return lookup(keyed, leaks, "digest", "left").select("row.*", "leaks")
+
+
 def _with_more_leaks(docs: DataFrame, index: _SeedIndex) -> DataFrame:
     def describe(texts: pa.Array, earlier: pa.Array) -> list:
-        leaks = earlier.to_pylist()
+        leaks = [found or [] for found in earlier.to_pylist()]
         for row, leak in index.leaks_in(texts):
             leaks[row].append(leak)
         return [leaks]
@@ -147,15 +175,27 @@ class _SeedIndex:
         """Text, item and range of words for each run of seeds: where the item would lie, and half its length around."""
         grams, gram_bounds = ngram_hashes(hashes, bounds, self._seed_words)
         seed_no = positions_in(self._seeds, grams)
-        holders, hit_bounds = take_lists(self._holders, self._holder_bounds, seed_no[seed_no >= 0])
-        hits = np.flatnonzero(seed_no >= 0)[owners(hit_bounds)]
-        row = np.searchsorted(gram_bounds, hits, side="right") - 1
-        placed = np.column_stack((row, holders[:, 0], hits - gram_bounds[row] - holders[:, 1]))
-        row, item, origin = np.unique(placed, axis=0).T
-        size = np.diff(self._bounds)[item]
-
-        is_edge = np.ones(len(row) + 1, bool)
-        is_edge[1:-1] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(origin) > 2 * size[1:])
-        first, last = is_edge[:-1], is_edge[1:]
-        starts, ends = np.maximum(origin - size // 2, 0)[first], (origin + size + size // 2)[last]
-        return zip(row[first].tolist(), item[first].tolist(), starts.tolist(), ends.tolist())
+        hits = np.flatnonzero(seed_no >= 0)
+        hit_rows = np.searchsorted(gram_bounds, hits, side="right") - 1
+        for hit, item, position in self._meetings(seed_no[hits]):
+            row = hit_rows[hit]
+            placed = np.stack((hits[hit] - gram_bounds[row] - position, item, row))
+            origin, item, row = placed[:, np.lexsort(placed)]
+            size = np.diff(self._bounds)[item]
+
+            is_edge = np.ones(len(row) + 1, bool)
+            is_edge[1:-1] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(origin) > 2 * size[1:])
+            first, last = is_edge[:-1], is_edge[1:]
+            starts, ends = np.maximum(origin - size // 2, 0)[first], (origin + size + size // 2)[last]
+            yield from zip(row[first].tolist(), item[first].tolist(), starts.tolist(), ends.tolist())
+
+    def _meetings(self, seed_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each of these seeds, by its place among them, with every item and position that holds it.
+
+        Items made from one template share their seeds, so they come a share of the items at a time.
+        """
+        shares = ceil(np.diff(self._holder_bounds)[seed_no].sum() / _MEETINGS)
+        for share in range(shares):
+            is_due = self._holders[:, 0] % shares == share
+            holders, bounds = take_lists(self._holders[is_due], bounds_of(is_due)[self._holder_bounds], seed_no)
+            yield owners(bounds), *holders.T

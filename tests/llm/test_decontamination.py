@@ -3,13 +3,15 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ordermill.llm.alignment import alignment_start, best_alignment
 from ordermill.llm.decontamination import drop_contaminated, find_leaks
 from ordermill.llm.queries import decontamination
-from tests.llm.samples import ODD_TEXTS, by_id, corpus, edited, invented_words, stored_column
+from tests.llm.samples import ODD_TEXTS, by_id, corpus, edited, invented_words, stored_column, with_ids
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
@@ -33,7 +35,9 @@ def test_alignment_by_rows_equals_the_full_table(pattern, passage):
     assert score == score_by_full_table(pattern, passage) == score_by_full_table(pattern, passage[start:end])
 
 
-def test_seeds_find_what_aligning_every_pair_finds_in_several_blocks(spark):
+@pytest.mark.parametrize("meetings", [50, 500_000])
+def test_seeds_find_what_aligning_every_pair_finds_in_several_blocks(spark, monkeypatch, meetings):
+    monkeypatch.setattr("ordermill.llm.decontamination._MEETINGS", meetings)
     draw = random.Random(8)
     items = [invented_words(draw, draw.randrange(16, 40), 500) for _ in range(8)]
     texts = [invented_words(draw, 40, 500) for _ in range(40)]
@@ -51,6 +55,19 @@ def test_seeds_find_what_aligning_every_pair_finds_in_several_blocks(spark):
     assert {(row.doc_id, leak.item_id): leak.score for row in rows for leak in row.leaks} == expected
 
 
+def test_tasks_hold_one_block_of_items_and_odd_rows_get_the_same_leaks(without_broadcasts):
+    spark, draw = without_broadcasts, random.Random(10)
+    items = [" ".join(invented_words(draw, 12)) for _ in range(9)]
+    rows = [*enumerate([*ODD_TEXTS, " ".join(items)]), *[(None, items[0])] * 40, (1, items[1]), (1, items[2])]
+    clashing = dict.fromkeys(["digest", "leaks", "row", "partition", "a.b"], F.create_map(F.lit(1), F.lit(2)))
+    docs = with_ids(spark, rows).withColumns(clashing)
+    at_once, in_blocks = (find_leaks(docs, as_items(spark, items), block_bytes=size) for size in (10**6, 300))
+    assert sum(len(row.leaks) for row in at_once.collect()) == 9 + 40 + 2
+    assert sorted(map(repr, in_blocks.collect())) == sorted(map(repr, at_once.collect()))
+    assert in_blocks._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert find_leaks(docs.limit(0), as_items(spark, items), block_bytes=600).collect() == []
+
+
 def test_copies_are_located_whatever_their_case_and_punctuation(spark):
     item = "Which river runs through the old town of Élan, and why?"
     filler = "lorem " * 30_000
