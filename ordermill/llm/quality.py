@@ -16,10 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import list_sums, ngram_hashes, owners, scramble, sorted_sets, string_hashes
+from ordermill.llm.arrays import (
+    as_lists,
+    bounds_of,
+    list_sums,
+    ngram_hashes,
+    owners,
+    scramble,
+    sorted_sets,
+    string_hashes,
+)
 from ordermill.llm.corpus import annotate, whole_text
 from ordermill.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
 from ordermill.llm.words import Words
+from ordermill.operators.frames import scratch
 
 # Kinds of words, whose shares of a text are measured.
 _WORD_KINDS = {
@@ -50,7 +60,8 @@ LABELLERS = {
 
 _MEASURE_COLUMNS = ", ".join(f"{name} double" for name in MEASURES)
 _STEPS_PER_SHARE = 5
-_DOCS_PER_SHARD = 2000
+# A task fits about so many texts, or fewer if they have more than so many features in all.
+_DOCS_PER_SHARD, _FEATURES_PER_SHARD = 2000, 4_000_000
 # Steps, their size and momentum, and the weight of the L2 penalty. A feature vector has a squared length of about 11.
 _STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 150, 0.3, 0.95, 1e-4
 
@@ -79,16 +90,17 @@ def fit_quality(
     )
     labels = fit_label_model(measure(texts).where("words > 0"), votes, len(labellers))
 
-    draw, count = F.xxhash64("text"), max(docs.count(), 1)
-    drawn = texts.where(draw / 2.0**64 + 0.5 <= max_training_docs / count).distinct()
-    sample = drawn.orderBy(draw).limit(max_training_docs)
-    examples = measure(sample).where("words > 0").select("text", labels.posterior(votes).alias("good"))
+    draw, size = F.xxhash64("text").alias("draw"), 2**feature_bits
+    drawn = texts.where(draw / 2.0**64 + 0.5 <= max_training_docs / max(docs.count(), 1)).distinct()
+    labelled = measure(drawn).where("words > 0").select("text", draw, labels.posterior(votes).alias("good"))
 
-    # Each shard of the sample is fitted by its own task, and the weights are averaged (Mann et al., 2009).
-    shards, size = ceil(min(count, max_training_docs) / _DOCS_PER_SHARD), 2**feature_bits
-    sharded = examples.withColumn("shard", F.pmod(draw, F.lit(shards))).groupBy("shard")
-    fits = sharded.applyInArrow(lambda shard: _regress(shard, size), "weights array<double>").collect()
-    weights = np.mean([fit.weights for fit in fits], axis=0) if fits else np.zeros(size)
+    def describe(texts: pa.Array) -> list:
+        slots, values, bounds = _features(texts, size)
+        return [as_lists(slots, bounds), as_lists(values, bounds)]
+
+    with scratch(docs.sparkSession, "quality-examples") as store:
+        examples = store(annotate(labelled, describe, "slots array<long>, values array<double>").drop("text"))
+        weights = _fit_in_shards(examples, max_training_docs, size)
     return QualityModel(weights, dict(zip(labellers, labels.accuracies().tolist())))
 
 
@@ -111,11 +123,27 @@ def measure(docs: DataFrame) -> DataFrame:
     return annotate(docs, lambda texts: _measures(texts, Words.of(texts)), _MEASURE_COLUMNS)
 
 
+def _fit_in_shards(examples: DataFrame, limit: int, size: int) -> np.ndarray:
+    """Fit the ``limit`` examples that were drawn first, a shard per task, and average the weights (Mann et al., 2009).
+
+    An example has at most ``size`` features however long its text was, so the shards are of bounded size.
+    """
+    first = examples.select("draw", F.size("slots").alias("features")).orderBy("draw").limit(limit)
+    count, features, last_draw = first.agg(F.count("*"), F.sum("features"), F.max("draw")).first()
+    if not count:
+        return np.zeros(size)
+    shards = ceil(max(count / _DOCS_PER_SHARD, features / _FEATURES_PER_SHARD))
+    sharded = examples.where(F.col("draw") <= last_draw).withColumn("shard", F.pmod("draw", F.lit(shards)))
+    fits = sharded.groupBy("shard").applyInArrow(lambda shard: _regress(shard, size), "weights array<double>")
+    return np.stack(fits.toArrow()["weights"].to_numpy()).mean(axis=0)
+
+
 def _regress(examples: pa.Table, size: int) -> pa.Table:
     """Logistic regression on the soft labels ``good``, by accelerated gradient descent."""
-    examples = examples.sort_by("text")
-    slots, values, bounds = _features(examples["text"].combine_chunks().cast(pa.string()), size)
-    good, sizes = examples["good"].to_numpy(), np.diff(bounds)
+    examples = examples.sort_by("draw")
+    slots, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("slots", "values"))
+    good, sizes = examples["good"].to_numpy(), pc.list_value_length(examples["slots"]).to_numpy()
+    bounds = bounds_of(sizes)
     weights, velocity = np.zeros(size), np.zeros(size)
     for _ in range(_STEPS):
         ahead = weights + _MOMENTUM * velocity

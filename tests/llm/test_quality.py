@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from ordermill.llm.quality import fit_quality, measure, score_quality
+from ordermill.llm.quality import MEASURES, fit_quality, measure, score_quality
 from ordermill.llm.queries import quality_scores
 from tests.llm.samples import by_id, corpus, stored_column
 
@@ -44,6 +44,23 @@ def test_wordless_texts_teach_nothing_and_are_not_kept(spark):
     assert [(rows[doc_id].score, rows[doc_id].keep) for doc_id in range(3)] == [(0, False), (0, False), (0.5, True)]
 
 
+def test_the_scorer_learns_from_no_more_texts_than_allowed(spark):
+    docs = corpus(spark, [f"word{number}" for number in range(60)])
+    # Apart from its one word, each text has the same features.
+    learned = [np.count_nonzero(fit_quality(docs, max_training_docs=most).weights) - len(MEASURES) for most in (9, 60)]
+    assert 0 < learned[0] <= 9 and learned[1] == 60
+
+
+def test_long_texts_are_fitted_in_smaller_shards_with_the_same_verdicts(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    whole = fit_quality(docs)
+    monkeypatch.setattr("ordermill.llm.quality._FEATURES_PER_SHARD", 80_000)
+    sharded = fit_quality(docs)
+    kept, kept_too = (set(by_id(score_quality(docs, model).where("keep"))) for model in (whole, sharded))
+    assert not np.allclose(whole.weights, sharded.weights)
+    assert len(kept ^ kept_too) < 0.01 * len(kept)
+
+
 def test_scores_agree_with_labels_that_the_model_never_saw(spark, data_root):
     labels = stored_column(data_root / "sf0.01", "quality", "labels")
     rows = by_id(quality_scores(spark, str(data_root / "sf0.01")))
