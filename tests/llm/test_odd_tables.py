@@ -98,6 +98,12 @@ def test_a_corpus_without_language_labels_loses_only_its_letterless_texts(spark,
     assert list(by_id(corpus_pipeline.keep_known_languages(spark, docs, benchmark_folder))) == [2]
 
 
+def test_a_text_that_ties_between_two_languages_goes(spark, benchmark_folder):
+    rows = [(0, "kaka kika", "ka"), (1, "lolo lulo", "lo"), (2, "日本語", None), (3, "kika", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(by_id(corpus_pipeline.keep_known_languages(spark, docs, benchmark_folder))) == [0, 1, 3]
+
+
 def test_the_decisions_of_each_stage_take_effect(spark, benchmark_folder):
     draw = random.Random(11)
     prose = [" ".join(draw.choices(["alpha", "beta", "gamma", "delta", "omega", "sigma"], k=200)) for _ in range(4)]
