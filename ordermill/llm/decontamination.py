@@ -37,7 +37,7 @@ class LeakRule:
     Less than the score of ``min_words`` equal words is never enough, so an item such as "Yes." condemns no document.
 
     A seed has ``seed_words`` words. It is rare if, going by their frequencies in the corpus, they meet by chance less
-    than once in 2 ** ``seed_bits`` places, and if the items repeat it at most ``template_repeats`` times. Unlike its
+    than once in 2 ** ``seed_bits`` places, and if all items repeat it at most ``template_repeats`` times. Unlike its
     own count, this does not fail an item that has leaked very often. The rarest half of an item's seeds always counts.
     """
 
@@ -62,15 +62,19 @@ def find_leaks(
     Every row of ``docs`` is returned, repeated or not, with all columns but an earlier ``leaks``.
 
     The items are indexed in blocks of about ``block_bytes``, and only one block is held or broadcast at a time. Each
-    costs two passes over the documents. With a single block, no text is shuffled.
+    costs two passes over the documents. With a single block, no text is shuffled. The blocks do not change the result.
     """
     items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
     blocks = max(1, ceil(items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] / block_bytes))
+    repeats = _seeds_of(items, rule).groupBy("seed").count()
+    templates = materialize(repeats.where(F.col("count") > rule.template_repeats).select("seed"), "template-seeds")
 
     def index_of(block: int) -> _SeedIndex:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        shared = templates.join(_seeds_of(chosen, rule), "seed", "left_semi").toArrow()["seed"].to_numpy()
+        chosen = chosen.toArrow()
         words = _plain_words(chosen["text"].combine_chunks().cast(pa.string()))
-        return _SeedIndex(chosen["item_id"].to_pylist(), words, _word_bits(docs, words.vocabulary), rule)
+        return _SeedIndex(chosen["item_id"].to_pylist(), words, _word_bits(docs, words.vocabulary), shared, rule)
 
     marked = docs.withColumn("leaks", F.lit(None).cast(f"array<{_LEAK}>"))
     if blocks > 1:
@@ -118,6 +122,16 @@ def _plain_words(texts: pa.Array) -> Words:
     return Words.of(texts).folded(NOT_LETTERS_OR_DIGITS)
 
 
+def _seeds_of(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``seed`` at each position of each item."""
+
+    def derive(texts: pa.Array) -> list:
+        words = _plain_words(texts)
+        return [ngram_hashes(words.hashes(), words.bounds, rule.seed_words)[0].view(np.int64)]
+
+    return scan(items, derive, "seed long")
+
+
 def _word_bits(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """How surprising each of the items' words is in the whole corpus. All other words are counted together."""
     wanted = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -136,7 +150,9 @@ def _word_bits(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 class _SeedIndex:
     """The words of a block of items, and for each rare seed the items and positions that hold it."""
 
-    def __init__(self, item_ids: list, words: Words, word_bits: np.ndarray, rule: LeakRule) -> None:
+    def __init__(
+        self, item_ids: list, words: Words, word_bits: np.ndarray, template_seeds: np.ndarray, rule: LeakRule
+    ) -> None:
         self._item_ids, self._seed_words = item_ids, rule.seed_words
         self._words, self._bounds = words.hashes(), words.bounds
         self._needed = rule.needed_scores(np.diff(words.bounds))
@@ -146,8 +162,7 @@ class _SeedIndex:
         position = np.arange(len(seeds)) - bounds[item]
         starts = ranges(words.bounds[:-1], np.diff(bounds))
         bits = sum(word_bits[words.codes[starts + step]] for step in range(rule.seed_words))
-        _, seed_no, repeats = np.unique(seeds, return_inverse=True, return_counts=True)
-        is_template = repeats[seed_no] > rule.template_repeats
+        is_template = np.isin(seeds.view(np.int64), template_seeds)
         is_rare = (bits >= rule.seed_bits) & ~is_template
         rarest_first = np.lexsort((-bits, is_template, item))
         is_rare[rarest_first[2 * position < np.diff(bounds)[item]]] = True

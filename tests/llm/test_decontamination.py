@@ -85,6 +85,16 @@ def test_an_item_in_most_documents_is_caught_and_a_template_is_not(spark):
     assert list(by_id(kept)) == [0]
 
 
+@pytest.mark.parametrize("block_bytes", [10**6, 3000])
+def test_a_template_is_recognised_however_the_items_are_cut_into_blocks(spark, block_bytes):
+    draw = random.Random(9)
+    template = invented_words(draw, 15)
+    items = [" ".join(template + invented_words(draw, 20)) for _ in range(30)]
+    docs = corpus(spark, [" ".join(template), items[7]])
+    rows = by_id(find_leaks(docs, as_items(spark, items), block_bytes=block_bytes))
+    assert (rows[0].leaks, rows[1].leaks) == ([], [(0, 35, 7, 1)])
+
+
 def test_short_null_and_missing_items_condemn_nothing(spark):
     docs = corpus(spark, ODD_TEXTS)
     for items in ([], [None, "", "one", "1 2 3"]):
