@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The score of two equal elements, and the cost of a changed and of an added or missing one.
@@ -30,3 +32,19 @@ def best_alignment(pattern: np.ndarray, passage: np.ndarray) -> tuple[int, int,
 def alignment_start(pattern: np.ndarray, passage: np.ndarray, pattern_end: int, passage_end: int) -> int:
     """Where in the passage the best alignment begins, found by aligning backwards from its ends."""
     return passage_end - best_alignment(pattern[:pattern_end][::-1], passage[:passage_end][::-1])[2]
+
+
+def alignments(pattern: np.ndarray, passage: np.ndarray, needed: float) -> Iterator[tuple[int, int, int, int]]:
+    """Score, end in the pattern and range in the passage of the best alignment, and so on to either side of it."""
+    stretches = [(0, len(passage))]
+    while stretches:
+        first, last = stretches.pop()
+        stretch = passage[first:last]
+        # An alignment cannot score more than the pattern's elements that occur in the stretch at all.
+        if MATCH * sum(map(set(stretch.tolist()).__contains__, pattern.tolist())) < needed:
+            continue
+        score, pattern_end, end = best_alignment(pattern, stretch)
+        if score >= max(needed, MATCH):
+            start = alignment_start(pattern, stretch, pattern_end, end)
+            yield score, pattern_end, first + start, first + end
+            stretches += [(first, first + start), (first + end, last)]

@@ -1,7 +1,7 @@
 """Finding test items in training documents, even where they were edited.
 
-Rare word n-grams of the items serve as seeds. The passage around each seed found in a document is aligned with the
-item, which tolerates changed, added and missing words. Case and punctuation do not count.
+Every passage that shares enough close pairs of words with an item to reach the needed score is aligned with it, which
+tolerates changed, added and missing words. Case and punctuation do not count.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.alignment import MATCH, alignment_start, best_alignment
-from ordermill.llm.arrays import bounds_of, ngram_hashes, owners, ranges, take_lists
+from ordermill.llm.alignment import MATCH, alignments, best_alignment
+from ordermill.llm.arrays import ngram_hashes, owners, ranges
 from ordermill.llm.corpus import annotate, scan, whole_text
+from ordermill.llm.passages import PairIndex
 from ordermill.llm.words import NOT_LETTERS_OR_DIGITS, Words, positions_in
 from ordermill.operators.frames import materialize, scratch, stack
 from ordermill.operators.joins import lookup
@@ -26,6 +27,8 @@ from ordermill.operators.joins import lookup
 _SMOOTHING_WORDS = 50_000
 # About so many meetings of a place in a text with a place in an item are held at a time.
 _MEETINGS = 500_000
+# Equals no word of a text, not even those that no item holds.
+_NO_WORD = -2
 _LEAK = "struct<start int, end int, item_id long, score double>"
 
 
@@ -36,9 +39,12 @@ class LeakRule:
     An alignment must reach ``min_score`` of a perfect copy's score, or else the score of ``sure_words`` equal words.
     Less than the score of ``min_words`` equal words is never enough, so an item such as "Yes." condemns no document.
 
+    Every such alignment is a copy, unless it owes its whole score to a template and none of the item's rare seeds
+    stands near it. A template consists of the seeds that all items together repeat over ``template_repeats`` times.
+
     A seed has ``seed_words`` words. It is rare if, going by their frequencies in the corpus, they meet by chance less
-    than once in 2 ** ``seed_bits`` places, and if all items repeat it at most ``template_repeats`` times. Unlike its
-    own count, this does not fail an item that has leaked very often. The rarest half of an item's seeds always counts.
+    than once in 2 ** ``seed_bits`` places, and if it is not part of a template. Unlike its own count, this does not
+    fail an item that has leaked very often. The rarest half of an item's seeds always counts.
     """
 
     min_score: float = 0.5
@@ -148,16 +154,16 @@ def _word_bits(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 
 
 class _SeedIndex:
-    """The words of a block of items, and for each rare seed the items and positions that hold it."""
+    """The words of a block of items, their close pairs, and what tells each item from its template."""
 
     def __init__(
         self, item_ids: list, words: Words, word_bits: np.ndarray, template_seeds: np.ndarray, rule: LeakRule
     ) -> None:
-        self._item_ids, self._seed_words = item_ids, rule.seed_words
-        self._words, self._bounds = words.hashes(), words.bounds
+        self._item_ids, self._seed_words, self._words = item_ids, rule.seed_words, words
         self._needed = rule.needed_scores(np.diff(words.bounds))
+        self._pairs = PairIndex(words.codes, words.bounds, word_bits, self._needed)
 
-        seeds, bounds = ngram_hashes(self._words, words.bounds, rule.seed_words)
+        seeds, bounds = ngram_hashes(words.hashes(), words.bounds, rule.seed_words)
         item = owners(bounds)
         position = np.arange(len(seeds)) - bounds[item]
         starts = ranges(words.bounds[:-1], np.diff(bounds))
@@ -167,50 +173,38 @@ class _SeedIndex:
         rarest_first = np.lexsort((-bits, is_template, item))
         is_rare[rarest_first[2 * position < np.diff(bounds)[item]]] = True
 
-        chosen = np.flatnonzero(is_rare)[np.argsort(seeds[is_rare], kind="stable")]
-        distinct, holders = np.unique(seeds[chosen], return_counts=True)
-        self._seeds, self._holder_bounds = pa.array(distinct), bounds_of(holders)
-        self._holders = np.column_stack((item[chosen], position[chosen]))
+        self._starts_rare_seed, self._in_template = np.zeros((2, len(words.codes)), bool)
+        self._starts_rare_seed[starts[is_rare]] = True
+        self._in_template[starts[is_template, None] + np.arange(rule.seed_words)] = True
+        # A text without any of these words can hold nothing of an item but its template.
+        self._is_telling = ~self._in_template
+        rare = starts[is_rare, None] + np.arange(rule.seed_words)
+        self._is_telling[rare[self._in_template[rare].all(axis=1)]] = True
 
     def leaks_in(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         words = _plain_words(texts)
-        hashes = words.hashes()
-        for row, item, start, end in self._passages(hashes, words.bounds):
-            pattern = self._words[self._bounds[item] : self._bounds[item + 1]]
-            passage = hashes[words.bounds[row] : words.bounds[row + 1]][start:end]
-            # An alignment cannot score more than the item's words that occur in the passage at all.
-            if MATCH * sum(map(set(passage.tolist()).__contains__, pattern.tolist())) < self._needed[item]:
+        codes = positions_in(self._words.vocabulary, words.vocabulary)[words.codes]
+        for row, item, first, last in self._pairs.passages(codes, words.bounds, _MEETINGS):
+            text, within = codes[words.bounds[row] : words.bounds[row + 1]], slice(*self._words.bounds[item : item + 2])
+            pattern = self._words.codes[within]
+            around = text[max(first - 2 * len(pattern), 0) : last + 2 * len(pattern)]
+            if set(pattern[self._is_telling[within]].tolist()).isdisjoint(around.tolist()):
                 continue
-            score, *ends = best_alignment(pattern, passage)
-            if score >= self._needed[item]:
-                place = {"start": start + alignment_start(pattern, passage, *ends), "end": start + ends[1]}
-                yield row, {**place, "item_id": self._item_ids[item], "score": score / (MATCH * len(pattern))}
-
-    def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """Text, item and range of words for each run of seeds: where the item would lie, and half its length around."""
-        grams, gram_bounds = ngram_hashes(hashes, bounds, self._seed_words)
-        seed_no = positions_in(self._seeds, grams)
-        hits = np.flatnonzero(seed_no >= 0)
-        hit_rows = np.searchsorted(gram_bounds, hits, side="right") - 1
-        for hit, item, position in self._meetings(seed_no[hits]):
-            row = hit_rows[hit]
-            placed = np.stack((hits[hit] - gram_bounds[row] - position, item, row))
-            origin, item, row = placed[:, np.lexsort(placed)]
-            size = np.diff(self._bounds)[item]
-
-            is_edge = np.ones(len(row) + 1, bool)
-            is_edge[1:-1] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(origin) > 2 * size[1:])
-            first, last = is_edge[:-1], is_edge[1:]
-            starts, ends = np.maximum(origin - size // 2, 0)[first], (origin + size + size // 2)[last]
-            yield from zip(row[first].tolist(), item[first].tolist(), starts.tolist(), ends.tolist())
-
-    def _meetings(self, seed_no: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Each of these seeds, by its place among them, with every item and position that holds it.
-
-        Items made from one template share their seeds, so they come a share of the items at a time.
-        """
-        shares = ceil(np.diff(self._holder_bounds)[seed_no].sum() / _MEETINGS)
-        for share in range(shares):
-            is_due = self._holders[:, 0] % shares == share
-            holders, bounds = take_lists(self._holders[is_due], bounds_of(is_due)[self._holder_bounds], seed_no)
-            yield owners(bounds), *holders.T
+            for score, pattern_end, start, end in alignments(pattern, text[first:last], self._needed[item]):
+                place = {"start": first + start, "end": first + end}
+                if not self._is_only_template(within, text, score, pattern_end, **place):
+                    yield row, {**place, "item_id": self._item_ids[item], "score": score / (MATCH * len(pattern))}
+
+    def _is_only_template(
+        self, item: slice, text: np.ndarray, score: int, pattern_end: int, start: int, end: int
+    ) -> bool:
+        """Rare seeds are looked for where the item would lie, and half its length around."""
+        pattern, in_template = self._words.codes[item], self._in_template[item]
+        if not in_template.any():
+            return False
+        origin, size, n = end - pattern_end, len(pattern), self._seed_words
+        around = text[max(origin - size // 2, 0) : origin + size + size // 2].tolist()
+        rare = {tuple(pattern[at : at + n].tolist()) for at in np.flatnonzero(self._starts_rare_seed[item])}
+        if not rare.isdisjoint(zip(*(around[step:] for step in range(n)))):
+            return False
+        return best_alignment(np.where(in_template, pattern, _NO_WORD), text[start:end])[0] == score

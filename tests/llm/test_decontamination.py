@@ -8,8 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ordermill.llm.alignment import alignment_start, best_alignment
+from ordermill.llm.alignment import alignment_start, alignments, best_alignment
+from ordermill.llm.arrays import bounds_of
 from ordermill.llm.decontamination import drop_contaminated, find_leaks
+from ordermill.llm.passages import PairIndex
 from ordermill.llm.queries import decontamination
 from tests.llm.samples import ODD_TEXTS, by_id, corpus, edited, invented_words, stored_column, with_ids
 
@@ -55,6 +57,37 @@ def test_seeds_find_what_aligning_every_pair_finds_in_several_blocks(spark, monk
     assert {(row.doc_id, leak.item_id): leak.score for row in rows for leak in row.leaks} == expected
 
 
+def test_copies_without_neighbouring_unchanged_words_are_found(spark):
+    # The item and its corrupted copies are made up.
+    item = invented_words(random.Random(12), 60)
+    replaced = [["other" if place % step == 1 else word for place, word in enumerate(item)] for step in (3, 2)]
+    texts = [*map(" ".join, replaced), " other ".join(item), " ".join(item[::2]), " ".join(item * 2)]
+    rows = by_id(find_leaks(corpus(spark, texts), as_items(spark, [" ".join(item)])))
+    scores = [[round(leak.score * 120) for leak in rows[doc_id].leaks] for doc_id in range(5)]
+    assert scores == [[60], [31], [61], [31], [120, 120]]
+
+
+@pytest.mark.parametrize("vocabulary", [3, 12, 200])
+def test_passages_hold_every_alignment_of_the_whole_texts(vocabulary):
+    draw = np.random.default_rng(vocabulary)
+    patterns = [draw.integers(vocabulary, size=size) for size in range(0, 30, 3)]
+    texts = [np.repeat(np.tile(pattern, 2), draw.choice([0, 1, 1, 1, 2], 2 * len(pattern))) for pattern in patterns * 4]
+    texts = [np.where(draw.random(len(text)) < 0.3, draw.integers(-1, vocabulary, len(text)), text) for text in texts]
+    needed = np.array([8, 2, 5, 20, 12, 7.5, 16, 9, 24, 14])
+    index = PairIndex(np.concatenate(patterns), bounds_of(list(map(len, patterns))), draw.random(vocabulary), needed)
+
+    def aligned(passages) -> list:
+        return sorted(
+            (row, item, score, first + start, first + end)
+            for row, item, first, last in passages
+            for score, _, start, end in alignments(patterns[item], texts[row][first:last], needed[item])
+        )
+
+    expected = aligned((row, item, 0, None) for row, item in np.ndindex(len(texts), len(patterns)))
+    assert len(expected) > 20
+    assert aligned(index.passages(np.concatenate(texts), bounds_of(list(map(len, texts))), 500)) == expected
+
+
 def test_tasks_hold_one_block_of_items_and_odd_rows_get_the_same_leaks(without_broadcasts):
     spark, draw = without_broadcasts, random.Random(10)
     items = [" ".join(invented_words(draw, 12)) for _ in range(9)]
