@@ -1,7 +1,7 @@
 """Language identification by word-first backoff, after Jauhiainen et al., "HeLI, a Word-Based Backoff Method" (2016).
 
-A known word is scored by its log frequency in each language. Any other word is scored by its longest character n-grams
-that are known, and a text by the sum over its words.
+A word seen in training is scored by its log frequency in each language. Any other word is scored by its longest
+character n-grams that are known, and a text by the sum over its words.
 """
 
 from __future__ import annotations
@@ -15,43 +15,88 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import bounds_of, list_sums, ngram_hashes, owners, scramble, string_hashes, utf8_bytes
-from ordermill.llm.corpus import annotate, scan
+from ordermill.llm.arrays import (
+    bounds_of,
+    list_sums,
+    ngram_hashes,
+    owners,
+    scramble,
+    sorted_sets,
+    string_hashes,
+    utf8_bytes,
+)
+from ordermill.llm.corpus import annotate, scan, whole_text
 from ordermill.llm.words import NOT_LETTERS, Words, positions_in, word_counts
-from ordermill.operators.frames import scratch
+from ordermill.operators.frames import materialize, scratch, stack
+from ordermill.operators.joins import lookup
 
 UNDETERMINED = "und"
 # The level of whole words. Level n holds the n-grams of n characters.
 _WORDS = 0
+# With this lead in evidence, the other languages' share is below the precision of a double.
+_CERTAIN_LEAD = 40.0
+_VERDICT = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """For each level, the hashes of its known features and their log frequencies, one column per language."""
+class _Scorer:
+    """For each level, the hashes of its frequent features and their log frequencies, one column per language.
+
+    The log frequencies of all other words that were seen lie in ``rare_range``. Its lower end stands for a language in
+    which a word is absent.
+    """
 
     languages: list[str]
     features: list[pa.Array]
     log_frequencies: list[np.ndarray]
+    rare_range: tuple[float, float]
 
-    def predict(self, texts: pa.Array) -> list:
-        """Each text's likeliest language, and that language's share of the evidence."""
-        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+    def predict(self, texts: pa.Array, rare_words: pa.ListArray | None = None) -> list:
+        """Each text's likeliest language, and that language's share of the evidence, given the text's rare words."""
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         words = Words.of(texts).folded(NOT_LETTERS)
-        scores = self._word_scores(words.vocabulary)
-        totals = np.column_stack([list_sums(column[words.codes], words.bounds) for column in scores.T])
+        return self._verdicts(texts, words, self._word_scores(words.vocabulary, rare_words)[0])
+
+    def screen(self, texts: pa.Array) -> list:
+        """``predict`` without the rare words, and whether they could change either the language or the share."""
+        words = Words.of(texts).folded(NOT_LETTERS)
+        scores, is_frequent = self._word_scores(words.vocabulary)
+        swings = np.where(is_frequent, 0, np.maximum(np.ptp(scores, axis=1), np.ptp(self.rare_range)))
+        needed = (_CERTAIN_LEAD + log(len(self.languages))) * np.sqrt(np.diff(words.bounds))
+        totals, swing = _text_sums(scores * is_frequent[:, None], words), list_sums(swings[words.codes], words.bounds)
+        contenders = (totals >= (totals.max(axis=1) - swing - needed)[:, None]).sum(axis=1)
+        return [*self._verdicts(texts, words, scores), (contenders > 1) & (swing > 0)]
+
+    def infrequent_words(self, texts: pa.Array, keys: pa.Array) -> list:
+        """The key of each text with the hash of each of its words that is not frequent."""
+        words = Words.of(texts).folded(NOT_LETTERS)
+        hashes, bounds = sorted_sets(words.hashes(), words.bounds)
+        wanted = positions_in(self.features[_WORDS], hashes) < 0
+        return [keys.take(owners(bounds)[wanted]), hashes[wanted].view(np.int64)]
+
+    def _verdicts(self, texts: pa.Array, words: Words, scores: np.ndarray) -> list:
+        has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        totals = _text_sums(scores, words)
         # The words of a text are far from independent, so evidence counts as growing with the root of their number.
         evidence = totals / np.sqrt(np.maximum(np.diff(words.bounds), 1))[:, None]
         share = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         best = np.array(self.languages, object)[totals.argmax(axis=1)]
         return [np.where(has_letter, best, UNDETERMINED), share * has_letter]
 
-    def _word_scores(self, vocabulary: pa.Array) -> np.ndarray:
-        scores = np.zeros((len(vocabulary), len(self.languages)), np.float32)
-        rows = positions_in(self.features[_WORDS], string_hashes(vocabulary))
-        scores[rows >= 0] = self.log_frequencies[_WORDS][rows[rows >= 0]]
-        unseen = np.flatnonzero(rows < 0)
+    def _word_scores(self, vocabulary: pa.Array, rare_words: pa.ListArray | None = None) -> tuple[np.ndarray, ...]:
+        """The scores of each word, and whether it is frequent."""
+        scores, hashes = np.zeros((len(vocabulary), len(self.languages)), np.float32), string_hashes(vocabulary)
+        rows = positions_in(self.features[_WORDS], hashes)
+        is_frequent = rows >= 0
+        scores[is_frequent] = self.log_frequencies[_WORDS][rows[is_frequent]]
+        unseen = np.flatnonzero(~is_frequent)
+        if rare_words is not None:
+            features, languages, frequencies = rare_words.flatten().flatten()
+            rare = positions_in(pa.array(hashes.view(np.int64)), features)
+            scores[rare] = self.rare_range[0]
+            scores[rare, positions_in(pa.array(self.languages), languages)] = np.log(frequencies.to_numpy())
+            unseen = np.setdiff1d(unseen, rare)
         for n in range(len(self.features) - 1, 0, -1):
             if not len(unseen):
                 break
@@ -61,7 +106,19 @@ class LanguageModel:
             known = np.diff(bounds)
             scores[unseen] = list_sums(self.log_frequencies[n][rows[rows >= 0]], bounds) / np.maximum(known, 1)[:, None]
             unseen = unseen[known == 0]
-        return scores
+        return scores, is_frequent
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """The frequent features, which are broadcast, and a table of all other words if there are any."""
+
+    scorer: _Scorer
+    rare_words: DataFrame | None
+
+    @property
+    def languages(self) -> list[str]:
+        return self.scorer.languages
 
 
 def fit_languages(
@@ -69,8 +126,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all rows that have both.
 
-    A word or n-gram is known in a language if it makes up ``min_frequency`` of its level there. So a language has at
-    most 1 / ``min_frequency`` features per level, however large the corpus, and rarer words are left to the backoff.
+    A word or n-gram is frequent in a language if it makes up ``min_frequency`` of its level there. So a language adds
+    at most 1 / ``min_frequency`` features per level to the broadcast, however large the corpus. All rarer words are
+    kept in a table under ``spark.checkpoint.dir``; the backoff knows only the frequent n-grams.
     A model of more than ``max_weights`` numbers, as from a ``lang`` column of free text, raises a ValueError.
     """
     words = word_counts(docs.where(F.isnotnull("lang")), F.col("lang")).withColumnRenamed("word", "text")
@@ -83,14 +141,20 @@ def fit_languages(
     )
     with scratch(docs.sparkSession, "language-features") as store:
         counted = store(features.groupBy("lang", "level", "feature").agg(F.sum("count").alias("count")))
-        totals = counted.groupBy("lang", "level").agg(F.sum("count").alias("total"))
+        totals = store(counted.groupBy("lang", "level").agg(F.sum("count").alias("total")))
         frequency = (F.col("count") / F.col("total")).alias("frequency")
         rated = counted.join(totals, ["lang", "level"]).select("lang", "level", "feature", "total", frequency)
         known = store(rated.where(F.col("frequency") >= min_frequency))
         weights = known.agg(F.count_distinct("lang") * F.count("*")).first()[0]
         if weights > max_weights:
             raise ValueError(f"the model would hold up to {weights} weights; raise min_frequency or max_weights")
-        return _as_model(known.toArrow(), longest_gram, absent=log(min_frequency / 2))
+        others = rated.where((F.col("level") == _WORDS) & (F.col("frequency") < min_frequency))
+        frequent = known.where(F.col("level") == _WORDS).select("feature").hint("broadcast")
+        rare = others.join(frequent, "feature", "left_anti").select("feature", "lang", "frequency")
+        rare = materialize(rare, "rare-words")
+        known = stack([known, others.join(frequent, "feature", "left_semi")])
+        scorer = _as_scorer(known.toArrow(), totals.toArrow(), longest_gram, min_frequency)
+        return LanguageModel(scorer, None if rare.isEmpty() else rare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -100,7 +164,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for a text in an unknown script, goes to the language with the most training text. Every row is returned, repeated
     or not, with all columns but those replaced.
     """
-    return annotate(docs, model.predict, "lang_pred string, score double")
+    if model.rare_words is None:
+        return annotate(docs, model.scorer.predict, _VERDICT)
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    verdicts = _stored_verdicts(docs.select("text", digest), model.scorer, model.rare_words)
+    keyed = docs.drop("lang_pred", "score").select(digest, F.struct("*").alias("row"))
+    # A frequent text is salted by the column behind the key, which must be of a type that can be hashed.
+    keyed = keyed.select("digest", F.lit(0).alias("constant"), "row")
+    return lookup(keyed, verdicts, "digest", "left").select("row.*", "lang_pred", "score")
+
+
+def _stored_verdicts(texts: DataFrame, scorer: _Scorer, rare_words: DataFrame) -> DataFrame:
+    """One verdict per ``digest``. The rare words are joined to every text whose verdict they could change."""
+
+    def screen(texts: pa.Array, digests: pa.Array) -> list:
+        *verdict, is_open = scorer.screen(texts)
+        return [digests, *verdict, pc.if_else(is_open, texts, None)]
+
+    with scratch(texts.sparkSession, "screened-texts") as store:
+        screened = scan(texts, screen, f"digest string, {_VERDICT}, text string", "digest")
+        screened = store(screened.dropDuplicates(["digest"]))
+        undecided = screened.where(F.isnotnull("text"))
+        wanted = scan(undecided, scorer.infrequent_words, "digest string, feature long", "digest")
+        entries = F.collect_list(F.struct("feature", "lang", "frequency")).alias("entries")
+        found = wanted.join(rare_words, "feature").groupBy("digest").agg(entries)
+        decided = annotate(undecided.join(found, "digest", "left"), scorer.predict, _VERDICT, F.col("entries"))
+        verdicts = stack([screened.where(F.isnull("text")), decided])
+        return materialize(verdicts.select("digest", "lang_pred", "score"), "languages")
+
+
+def _text_sums(scores: np.ndarray, words: Words) -> np.ndarray:
+    return np.column_stack([list_sums(column[words.codes], words.bounds) for column in scores.T])
 
 
 def _character_grams(words: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,16 +219,18 @@ def _count_features(words: pa.Array, languages: pa.Array, counts: pa.Array, long
     return [summed[name].combine_chunks() for name in (*features, "count_sum")]
 
 
-def _as_model(known: pa.Table, longest_gram: int, absent: float) -> LanguageModel:
-    """``absent`` is the log frequency of a feature in the languages that do not know it."""
-    sizes = known.group_by("lang").aggregate([("total", "max")])
+def _as_scorer(known: pa.Table, totals: pa.Table, longest_gram: int, min_frequency: float) -> _Scorer:
+    """In a language that lacks it, a feature counts as half as frequent as the rarest that could have been kept."""
+    most_words = max(totals.filter(pc.field("level") == _WORDS)["total"].to_pylist(), default=1)
+    absent_word, absent_gram = log(min(min_frequency, 1 / most_words) / 2), log(min_frequency / 2)
+    sizes = totals.group_by("lang").aggregate([("total", "max")])
     languages = sizes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"].combine_chunks()
     features, log_frequencies = [], []
     for level in range(longest_gram + 1):
         rows = known.filter(pc.field("level") == level)
         hashes, feature_no = np.unique(rows["feature"].to_numpy().view(np.uint64), return_inverse=True)
-        weights = np.full((len(hashes), len(languages)), absent, np.float32)
+        weights = np.full((len(hashes), len(languages)), absent_word if level == _WORDS else absent_gram, np.float32)
         weights[feature_no, positions_in(languages, rows["lang"])] = np.log(rows["frequency"].to_numpy())
         features.append(pa.array(hashes))
         log_frequencies.append(weights)
-    return LanguageModel(languages.to_pylist(), features, log_frequencies)
+    return _Scorer(languages.to_pylist(), features, log_frequencies, (absent_word, log(min_frequency)))

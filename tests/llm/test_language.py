@@ -4,10 +4,11 @@ import zlib
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.llm.language import fit_languages, identify_languages
 from ordermill.llm.queries import language_id
-from tests.llm.samples import corpus, stored_column
+from tests.llm.samples import ODD_TEXTS, corpus, stored_column, with_ids
 
 # Two invented languages. The word "kakakika" belongs to the second, although its letters are those of the first.
 TRAINING = [("kaka kika kakaki kikaka " * 30, "ka"), ("lolo lulo kakakika olü " * 20, "lo")]
@@ -30,6 +31,20 @@ def test_words_come_first_and_ever_shorter_ngrams_after(spark, training):
     assert all(0.5 < score <= 1 for _, score in found.values())
 
 
+def test_words_seen_once_in_a_large_corpus_count_as_if_they_were_broadcast(without_broadcasts):
+    spark = without_broadcasts
+    rows = [("kaka kika " * 150_000 + "lolo", "ka"), ("lolo lulo " * 150_000 + "kakakika", "lo")]
+    large = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    texts = ["kakakika", "kaka " * 50 + "kakakika " * 2000, "kika " * 500 + "kakakika", "lolo", *ODD_TEXTS[:4], "zzz"]
+    clashing = dict.fromkeys(["digest", "score", "row", "a.b"], F.create_map(F.lit(1), F.lit(2)))
+    docs = with_ids(spark, [*enumerate(texts), *[(None, texts[0])] * 2]).withColumns(clashing)
+    found = identify_languages(docs, fit_languages(large)).collect()
+    languages = {row.doc_id: row.lang_pred for row in found}
+    assert [languages[doc_id] for doc_id in range(4)] == ["lo", "lo", "ka", "lo"]
+    expected = identify_languages(docs, fit_languages(large, min_frequency=1 / 300_001)).collect()
+    assert sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
 def test_texts_without_evidence(spark, training):
     found = predictions(spark, fit_languages(training), [None, "", "12 !? ́", "日本語", "zzz"])
     assert found == {**dict.fromkeys([None, "", "12 !? ́"], ("und", 0)), "日本語": ("ka", 0.5), "zzz": ("ka", 0.5)}
