@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import estimated_bytes, measured, persisted, stack
+from ordermill.operators.frames import estimated_bytes, measured, persisted, spooled, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, rows_of_repeated_keys
 from ordermill.schemas import EVENTS, LONG, ORDERS, field, layout
@@ -52,7 +52,7 @@ def rebuild_orders(warehouse: Warehouse, events: DataFrame) -> None:
 
     The orders table is left alone, since it may hold orders that came by other ways.
     """
-    with persisted(screen_events(events, accept_flat=True)) as screened:
+    with spooled(screen_events(events, accept_flat=True), "screened-events") as screened:
         warehouse.quarantine("rebuild_events", EVENTS).replace(screened.where(F.isnotnull("reason")))
         first = first_per_key(usable_orders(screened, "layout"), ["order_id"], ARRIVAL_ORDER)
         warehouse.rebuilt_orders.replace(first.withColumnRenamed("created_at", "ingested_at"))

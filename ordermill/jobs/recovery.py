@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.money import revenue
 from ordermill.functions.times import time_literal
 from ordermill.operators import events
-from ordermill.operators.frames import labelled, materialize, persisted, side_by_side
+from ordermill.operators.frames import labelled, materialize, side_by_side, spooled
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key
 from ordermill.operators.merge import new_rows
@@ -35,7 +35,8 @@ def recover(warehouse: Warehouse, topic: FileTopic) -> DataFrame:
 def land_lost_messages(warehouse: Warehouse, topic: FileTopic) -> None:
     """Append each message whose position the raw table lacks, or else keep it with the reason why it cannot land."""
     rejects = Consumer(warehouse, topic).rejects
-    with persisted(events.screen_messages(_unlanded(topic.read(), warehouse.events.read()))) as screened:
+    lost = _unlanded(topic.read(), warehouse.events.read())
+    with spooled(events.screen_messages(lost), "screened-messages") as screened:
         rejects.append(screened.where(F.isnotnull("reason")).join(rejects.read(), POSITION, "left_anti"))
         warehouse.events.append(events.raw_rows(screened, warehouse.clock()))
 
@@ -43,7 +44,7 @@ def land_lost_messages(warehouse: Warehouse, topic: FileTopic) -> None:
 def merge_skipped_orders(warehouse: Warehouse) -> None:
     """Insert the first usable raw row of each order that the orders table lacks, and keep the unusable rows."""
     orders, rejects = warehouse.orders, warehouse.rejected_events
-    with persisted(events.screen_events(warehouse.events.read())) as screened:
+    with spooled(events.screen_events(warehouse.events.read()), "screened-events") as screened:
         rejects.append(screened.where(F.isnotnull("reason")).select(*rejects.schema.names).exceptAll(rejects.read()))
         usable = events.usable_orders(screened)
         missing = materialize(_missing_ids(usable, orders.read()), "missing-orders")

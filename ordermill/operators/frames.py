@@ -54,6 +54,17 @@ def scratch(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], D
         FileSystem(spark, folder).remove(folder)
 
 
+@contextmanager
+def spooled(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``persisted``, for the wide rows of a whole table: keep them in ``scratch`` files while the block runs.
+
+    A cached partition is many times the size of the files that it came from, and a task fetches all of it to get at
+    one column. Stored rows are compressed, split among tasks by their real size, and read by column.
+    """
+    with scratch(rows.sparkSession, label) as store:
+        yield store(rows)
+
+
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     # The shuffle files behind stored rows are of no more use, and would otherwise wait for a garbage collection.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import ARRIVAL_ORDER, screen_events, usable_orders
-from ordermill.operators.frames import materialize, persisted
+from ordermill.operators.frames import materialize, spooled
 from ordermill.operators.ordering import sorted_ranges
 from ordermill.schemas import ORDER_VALUES
 
@@ -21,7 +21,7 @@ def order_versions(events: DataFrame) -> DataFrame:
     A faulty producer can send a large share of all events under one id, so no window spans a whole order. The events
     are sorted into even ranges and compared within each. Only the orders that cross a range's edge are then stitched.
     """
-    with persisted(usable_orders(screen_events(events.where(F.isnotnull("created_at"))))) as timed:
+    with spooled(usable_orders(screen_events(events.where(F.isnotnull("created_at")))), "timed-events") as timed:
         in_order = sorted_ranges(timed, ["order_id", *map(F.asc_nulls_last, ARRIVAL_ORDER)])
         runs = materialize(_versions_within_slices(in_order), "order-runs")
 

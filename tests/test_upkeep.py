@@ -14,6 +14,7 @@ from ordermill import Warehouse
 from ordermill.jobs import catalog, loads, maintenance
 from ordermill.jobs.archive import archive_events, archive_messages, gather_consumed
 from ordermill.jobs.recovery import recover
+from ordermill.operators.history import order_versions
 from ordermill.plans import quality, sales, upkeep
 from ordermill.schemas import ANALYTICS, CUSTOMERS, EVENTS, INVENTORY, LINES, MESSAGES, ORDERS
 from ordermill.streaming.consumer import Consumer
@@ -190,6 +191,19 @@ def test_a_recovery_adds_nothing_twice_after_a_failure_or_a_success(spark, shop)
     assert bag(Consumer(shop, shop.topic).rejects.read(), "reason") == bag([("not_json",)])
 
 
+def test_passes_over_the_whole_raw_table_cache_no_payloads(spark, shop, monkeypatch):
+    shop.topic.log.append(frame(spark, MESSAGES, [message(1, payload(1)), message(2, payload(2))]))
+    land(shop, event(1, payload(1)), event(7, "{}"))
+    frame_type, cached = type(spark.range(0)), set()
+    monkeypatch.setattr(frame_type, "persist", lambda rows: cached.update(rows.columns) or rows)
+    audits = recover(shop, shop.topic)
+    assert bag(audits, "stage", "order_rows") == bag([("before", 12), ("landed", 12), ("merged", 14)])
+    maintenance.rebuild_orders(shop, shop.events.read())
+    for orders in (shop.rebuilt_orders.read(), order_versions(shop.events.read())):
+        assert bag(orders, "order_id") == bag([(1,), (2,)])
+    assert not cached & {"payload", "msg_value"}
+
+
 def test_the_sample_topic_is_landed_in_five_ordered_batches(spark, data_root):
     rows = upkeep.stream_bounded_catchup(spark, str(data_root / "sf0.001")).orderBy("topic_offset", "topic_partition")
     numbers = [row.batch_no for row in rows.collect()]
