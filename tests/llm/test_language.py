@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import zlib
 from statistics import mean
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.language import fit_languages, identify_languages
 from ordermill.llm.queries import language_id
+from ordermill.operators import frames
 from tests.llm.samples import ODD_TEXTS, corpus, stored_column, with_ids
 
 # Two invented languages. The word "kakakika" belongs to the second, although its letters are those of the first.
@@ -45,6 +47,28 @@ def test_words_seen_once_in_a_large_corpus_count_as_if_they_were_broadcast(witho
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
 
 
+def test_close_calls_are_settled_without_storing_their_texts(without_broadcasts, monkeypatch):
+    spark, draw = without_broadcasts, random.Random(1)
+    # Made up for the test: two languages that share every frequent word and differ in one rare word each.
+    shared, rare = ["".join(draw.choices("aeiklou", k=8)) for _ in range(50)], {"ka": "kakika", "lo": "lolulo"}
+    rows = [(" ".join([*shared * 100, word]), language) for language, word in rare.items()]
+    twins = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    languages = {" ".join([*draw.choices(shared, k=20_000), rare[language]]): language for language in [*rare] * 10}
+    model, stored_bytes, stored_in = fit_languages(twins, min_frequency=0.01), [], frames._stored_in
+
+    def weighed(folder, rows):
+        stored = stored_in(folder, rows)
+        stored_bytes.append(frames.estimated_bytes(stored))
+        return stored
+
+    monkeypatch.setattr(frames, "_stored_in", weighed)
+    found = predictions(spark, model, list(languages))
+    assert [found[text][0] for text in languages] == list(languages.values())
+    # The rare word is twice as likely in its own language, and all other words cancel out.
+    assert [score for _, score in found.values()] == pytest.approx([1 / (1 + 0.5 ** (20_001**-0.5))] * 20)
+    assert 0 < sum(stored_bytes) < sum(map(len, languages)) / 100
+
+
 def test_texts_without_evidence(spark, training):
     found = predictions(spark, fit_languages(training), [None, "", "12 !? ́", "日本語", "zzz"])
     assert found == {**dict.fromkeys([None, "", "12 !? ́"], ("und", 0)), "日本語": ("ka", 0.5), "zzz": ("ka", 0.5)}
