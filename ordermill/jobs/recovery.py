recover_and_audit: stop repeating passes over the stored tables

Symptom: A recovery parsed the whole raw table four times and scanned the orders table ten times.
Evidence: On 392,000 raw rows and 2.06 million orders, the three audits read 24.2 of 33.7 million rows. Each parsed all payloads and made an extra pass to find hot customers, and each stage searched again for the gap its audit had just counted.
Fix: Parse each stored raw part once per run, hand an audit's lost messages and missing ids to the next stage, and sum orders per customer so that the extra pass is not needed. Audits still read the tables as they stand.
Effect: at 1 GB of input CPU 1300 -> 1043 s, shuffle 3.51 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.42 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6193 -> 4823 s, shuffle 28.34 -> 25.99 GB, spill 6.83 -> 5.12 GB, read 31.19 -> 23.94 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1275 -> 1275 MB; with hot keys, at 1 GB of input CPU 1517 -> 1122 s, shuffle 3.53 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 3.73 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,77 +6,144 @@ after a failure, adds nothing twice. Pause the consumer and the merge meanwhile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import revenue
 from ordermill.functions.times import time_literal
 from ordermill.operators import events
-from ordermill.operators.frames import labelled, materialize, side_by_side, spooled
+from ordermill.operators.frames import labelled, materialize, scratch, side_by_side, spooled, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key
 from ordermill.operators.merge import new_rows
 from ordermill.operators.reconcile import POSITION, landings
+from ordermill.sources.table import Table
 from ordermill.sources.topics import FileTopic
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.consumer import Consumer
 
 
 def recover(warehouse: Warehouse, topic: FileTopic) -> DataFrame:
-    """Land the lost messages and merge the skipped orders. Return an ``audit`` from before and after each stage."""
-    audits = {"before": audit(warehouse, topic)}
-    land_lost_messages(warehouse, topic)
-    audits["landed"] = audit(warehouse, topic)
-    merge_skipped_orders(warehouse)
-    audits["merged"] = audit(warehouse, topic)
+    """Land the lost messages and merge the skipped orders. Return an ``audit`` from before and after each stage.
+
+    A stage fills the gap that the audit before it has counted, so the two share one search for it.
+    """
+    orders = warehouse.orders
+    with scratch(warehouse.spark, "screened-events") as store:
+        raw = _ScreenedTable(warehouse.events, store)
+        with _lost_messages(warehouse, topic) as lost:
+            audits = {"before": audit(warehouse, topic, _missing_ids(raw.read(), orders.read()), lost)}
+            land_lost_messages(warehouse, topic, lost)
+
+        screened = raw.read()
+        missing = materialize(_missing_ids(screened, orders.read()), "missing-orders")
+        audits["landed"] = audit(warehouse, topic, missing)
+        merge_skipped_orders(warehouse, screened, missing)
+
+        audits["merged"] = audit(warehouse, topic, _missing_ids(raw.read(), orders.read()))
     return labelled("stage", audits)
 
 
-def land_lost_messages(warehouse: Warehouse, topic: FileTopic) -> None:
-    """Append each message whose position the raw table lacks, or else keep it with the reason why it cannot land."""
+def land_lost_messages(warehouse: Warehouse, topic: FileTopic, lost: DataFrame | None = None) -> None:
+    """Append each message whose position the raw table lacks, or else keep it with the reason why it cannot land.
+
+    A caller that has just found and screened those messages passes them as ``lost``.
+    """
     rejects = Consumer(warehouse, topic).rejects
-    lost = _unlanded(topic.read(), warehouse.events.read())
-    with spooled(events.screen_messages(lost), "screened-messages") as screened:
+    with _lost_messages(warehouse, topic) if lost is None else nullcontext(lost) as screened:
         rejects.append(screened.where(F.isnotnull("reason")).join(rejects.read(), POSITION, "left_anti"))
         warehouse.events.append(events.raw_rows(screened, warehouse.clock()))
 
 
-def merge_skipped_orders(warehouse: Warehouse) -> None:
-    """Insert the first usable raw row of each order that the orders table lacks, and keep the unusable rows."""
+def merge_skipped_orders(
+    warehouse: Warehouse, screened: DataFrame | None = None, missing: DataFrame | None = None
+) -> None:
+    """Insert the first usable raw row of each order that the orders table lacks, and keep the unusable rows.
+
+    A caller that has just ``screened`` the raw table, or found the ``missing`` order ids, passes them on.
+    """
     orders, rejects = warehouse.orders, warehouse.rejected_events
-    with spooled(events.screen_events(warehouse.events.read()), "screened-events") as screened:
+    with scratch(warehouse.spark, "screened-events") as store:
+        if screened is None:
+            screened = store(events.screen_events(warehouse.events.read()))
         rejects.append(screened.where(F.isnotnull("reason")).select(*rejects.schema.names).exceptAll(rejects.read()))
+        if missing is None:
+            missing = materialize(_missing_ids(screened, orders.read()), "missing-orders")
         usable = events.usable_orders(screened)
-        missing = materialize(_missing_ids(usable, orders.read()), "missing-orders")
         first = first_per_key(lookup(usable, missing, "order_id", "left_semi"), ["order_id"], events.ARRIVAL_ORDER)
         stamps = {"ingested_at": time_literal(warehouse.clock()), "payload_hash": events.payload_hash()}
         orders.append(first.withColumns(stamps))
 
 
-def audit(warehouse: Warehouse, topic: FileTopic) -> DataFrame:
-    """One stored row with the sizes of the tables as they stand, and with what is missing between them."""
+def audit(
+    warehouse: Warehouse, topic: FileTopic, missing: DataFrame | None = None, lost: DataFrame | None = None
+) -> DataFrame:
+    """One stored row with the sizes of the tables as they stand, and with what is missing between them.
+
+    A caller that has found the ``missing`` order ids or the ``lost`` messages since the last write passes them on.
+    """
     raw, orders = warehouse.events.read(), warehouse.orders.read()
-    linked = orders
-    for table, key in ((warehouse.customers, "customer_id"), (warehouse.inventory, "product_id")):
-        known = table.read().select(key, F.lit(True).alias(f"has_{key}")).distinct()
-        linked = lookup(linked, known, key, "left", origin=orders)
-    sizes = linked.agg(
-        F.count("*").alias("order_rows"),
-        F.zeroifnull(revenue()).alias("revenue"),
-        F.count_if(F.isnull("has_customer_id") | F.isnull("has_product_id")).alias("orphan_rows"),
-    )
+    if missing is None:
+        missing = _missing_ids(events.screen_events(raw), orders)
+    if lost is None:
+        lost = _unlanded(topic.read(), raw)
     figures = side_by_side(
         raw.agg(F.count("*").alias("raw_rows")),
-        sizes,
-        _unlanded(topic.read(), raw).agg(F.count("*").alias("unlanded_messages")),
-        _missing_ids(events.usable_orders(events.screen_events(raw)), orders).agg(F.count("*").alias("missing_orders")),
+        _order_figures(orders, warehouse.customers.read(), warehouse.inventory.read()),
+        lost.agg(F.count("*").alias("unlanded_messages")),
+        missing.agg(F.count("*").alias("missing_orders")),
     )
     return materialize(figures.select(*figures.drop("orphan_rows").columns, "orphan_rows"), "audit")
 
 
+class _ScreenedTable:
+    """A raw table read through ``screen_events``. A stored part never changes, so each is parsed only once."""
+
+    def __init__(self, table: Table, store: Callable[[DataFrame], DataFrame]) -> None:
+        self._table = table
+        self._store = store
+        self._screened: dict[frozenset[str], DataFrame] = {}
+
+    def read(self) -> DataFrame:
+        """The screened rows of the parts that the table has now."""
+        current = frozenset(self._table.parts())
+        self._screened = {parts: rows for parts, rows in self._screened.items() if parts <= current}
+        unread = current.difference(*self._screened)
+        if unread or not self._screened:
+            self._screened[unread] = self._store(events.screen_events(self._table.scan(sorted(unread))))
+        return stack(self._screened.values())
+
+
+def _order_figures(orders: DataFrame, customers: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The orders are summed per customer before they meet the customers, which spares a pass to find the hot ones."""
+    linked = lookup(orders, _known(inventory, "product_id"), "product_id", "left")
+    per_customer = linked.groupBy("customer_id").agg(
+        F.count("*").alias("order_rows"),
+        revenue().alias("revenue"),
+        F.count_if(F.isnull("has_product_id")).alias("without_product"),
+    )
+    orphans = F.when(F.col("has_customer_id"), F.col("without_product")).otherwise(F.col("order_rows"))
+    return per_customer.join(_known(customers, "customer_id"), "customer_id", "left").agg(
+        F.zeroifnull(F.sum("order_rows")).alias("order_rows"),
+        F.zeroifnull(F.sum("revenue")).alias("revenue"),
+        F.zeroifnull(F.sum(orphans)).alias("orphan_rows"),
+    )
+
+
+def _known(table: DataFrame, key: str) -> DataFrame:
+    return table.select(key).distinct().withColumn(f"has_{key}", F.lit(True))
+
+
+def _lost_messages(warehouse: Warehouse, topic: FileTopic) -> AbstractContextManager[DataFrame]:
+    return spooled(events.screen_messages(_unlanded(topic.read(), warehouse.events.read())), "screened-messages")
+
+
 def _unlanded(messages: DataFrame, raw: DataFrame) -> DataFrame:
     return messages.join(landings(raw).select(*POSITION).distinct(), POSITION, "left_anti")
 
 
-def _missing_ids(usable: DataFrame, orders: DataFrame) -> DataFrame:
-    return new_rows(orders, usable.select("order_id").distinct(), "order_id")
+def _missing_ids(screened: DataFrame, orders: DataFrame) -> DataFrame:
+    return new_rows(orders, events.usable_orders(screened).select("order_id").distinct(), "order_id")

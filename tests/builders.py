@@ -13,11 +13,14 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from ordermill.sources.files import FileSystem
+from ordermill.sources.table import Table
 
 NOW = datetime(2025, 9, 1, 12)
 SOLD = datetime(2025, 8, 1, 9, 30)
@@ -75,3 +78,17 @@ def crash_before_commit(table_name: str, after_renames: int = 0) -> Iterator[Non
 
     with patch.object(FileSystem, "rename", failing_rename), pytest.raises(Exception, match="crash made up"):
         yield
+
+
+@contextmanager
+def rows_read(table: Table) -> Iterator[Accumulator]:
+    """Count the rows that the enclosed job's tasks read from a table, over all of their passes."""
+    counter, scan = table.spark.sparkContext.accumulator(0), table.scan
+
+    def count_row() -> bool:
+        counter.add(1)
+        return True
+
+    counted = F.udf(count_row, "boolean").asNondeterministic()
+    with patch.object(table, "scan", lambda paths, hidden=False: scan(paths, hidden).where(counted())):
+        yield counter

@@ -11,15 +11,16 @@ import numpy as np
 import pytest
 
 from ordermill import Warehouse
-from ordermill.jobs import catalog, loads, maintenance
+from ordermill.jobs import catalog, loads, maintenance, recovery
 from ordermill.jobs.archive import archive_events, archive_messages, gather_consumed
 from ordermill.jobs.recovery import recover
+from ordermill.operators.events import screen_events
 from ordermill.operators.history import order_versions
 from ordermill.plans import quality, sales, upkeep
 from ordermill.schemas import ANALYTICS, CUSTOMERS, EVENTS, INVENTORY, LINES, MESSAGES, ORDERS
 from ordermill.streaming.consumer import Consumer
 from ordermill.streaming.merge_task import MergeTask, UpsertTask
-from tests.builders import NOW, bag, crash_before_commit, event, frame, message, order, payload
+from tests.builders import NOW, bag, crash_before_commit, event, frame, message, order, payload, rows_read
 
 # Ids this far apart lie in different folders.
 ID_RANGE = 2**22
@@ -191,6 +192,56 @@ def test_a_recovery_adds_nothing_twice_after_a_failure_or_a_success(spark, shop)
     assert bag(Consumer(shop, shop.topic).rejects.read(), "reason") == bag([("not_json",)])
 
 
+def test_a_recovery_parses_each_raw_row_once_and_its_merge_reads_no_orders(spark, shop, monkeypatch):
+    shop.topic.log.append(frame(spark, MESSAGES, [message(1, payload(1)), message(2, payload(2))]))
+    land(shop, event(1, payload(1)), event(7, "{}"))
+    parsed = []
+
+    def noting_screen(rows):
+        parsed.extend(rows.select("source_offset").collect())
+        return screen_events(rows)
+
+    monkeypatch.setattr("ordermill.operators.events.screen_events", noting_screen)
+    with rows_read(shop.orders) as read:
+        recover(shop, shop.topic)
+    assert bag(parsed) == bag(zip([1, 2, 7]))
+    # Each audit reads the ids once and the other columns once.
+    assert read.value == 2 * (12 + 12 + 14)
+
+
+def test_audits_count_null_keys_and_repeats_within_a_recovery_and_alone(without_broadcasts, tmp_path):
+    spark = without_broadcasts
+    shop = Warehouse(spark, str(tmp_path / "warehouse"), clock=lambda: NOW)
+    customers = [(key, "Ada", "", None, None, None, None) for key in (1, 1, None)]
+    shop.customers.replace(frame(spark, CUSTOMERS, customers))
+    shop.inventory.replace(frame(spark, INVENTORY, [(1000, "Mug", None, Decimal(10), 1, None, None)] * 2))
+    orphans = [order(2, customer=None), order(2, product=None), order(3, product=7), order(4, product=7, customer=9)]
+    shop.orders.replace(frame(spark, ORDERS, [order(1), order(1, quantity=None), order(None), *orphans]))
+    messages = [message(1, payload(1)), message(2, payload(6)), message(2, payload(6)), message(3, None)]
+    shop.topic.log.append(frame(spark, MESSAGES, messages))
+    land(shop, event(1, payload(1)), event(None, payload(5), None), event(8, None))
+
+    before, landed, merged = (3, 7, 60, 3, 1, 4), (5, 7, 60, 1, 2, 4), (5, 9, 80, 1, 0, 4)
+    assert bag(recovery.audit(shop, shop.topic)) == bag([before])
+    assert bag(recover(shop, shop.topic)) == bag([("before", *before), ("landed", *landed), ("merged", *merged)])
+
+
+def test_an_empty_warehouse_is_audited_as_zeros_and_each_stage_runs_alone(spark, warehouse):
+    assert bag(recover(warehouse, warehouse.topic).drop("stage")) == bag([(0,) * 6] * 3)
+    warehouse.topic.log.append(frame(spark, MESSAGES, [message(1, payload(1))]))
+    recovery.land_lost_messages(warehouse, warehouse.topic)
+    recovery.merge_skipped_orders(warehouse)
+    assert bag(warehouse.orders.read()) == bag([order(1, ingested_at=NOW)])
+
+
+def test_an_audit_reports_what_is_stored_and_not_what_a_stage_should_have_done(spark, warehouse, monkeypatch):
+    land(warehouse, event(1, payload(1)))
+    others = frame(spark, EVENTS, [event(key, payload(key)) for key in (2, 3)])
+    monkeypatch.setattr(recovery, "merge_skipped_orders", lambda *_: warehouse.events.replace(others))
+    audits = bag(recover(warehouse, warehouse.topic), "stage", "raw_rows", "order_rows", "missing_orders")
+    assert audits == bag([("before", 1, 0, 1), ("landed", 1, 0, 1), ("merged", 2, 0, 2)])
+
+
 def test_passes_over_the_whole_raw_table_cache_no_payloads(spark, shop, monkeypatch):
     shop.topic.log.append(frame(spark, MESSAGES, [message(1, payload(1)), message(2, payload(2))]))
     land(shop, event(1, payload(1)), event(7, "{}"))
