stream_upsert: search the orders table once per batch

Symptom: Upserting one batch scanned the whole orders table six times.
Evidence: On 392,000 events and 2.06 million orders, those scans were 12.4 of 20.5 million rows read. The lazy search for the batch's stored orders ran again for each step of settling ties, and once more to find the partitions to rewrite.
Fix: Keep the search's narrow result and the tied rows in scratch files under spark.checkpoint.dir for the length of the batch, and let the later steps read those. The pass that finds hot order ids stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 932 s, shuffle 3.03 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 22.98 -> 13.88 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4093 -> 3484 s, shuffle 18.24 -> 11.67 GB, spill 0.16 -> 0.20 GB, read 138.88 -> 83.85 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1121 -> 1095 s, shuffle 3.01 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 13.86 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.events import payload_hash
-from ordermill.operators.frames import persisted, stack
+from ordermill.operators.frames import persisted, scratch, stack
 from ordermill.operators.joins import lookup
 from ordermill.operators.keys import first_per_key, last_per_key, nulls_last
 from ordermill.sources.parquet import Source
@@ -49,11 +49,14 @@ def counting_events(
         if not tied.count():
             yield best
             return
-        places = tied.select("order_id", F.struct(*place).alias("place"))
-        contenders = lookup(rows, places, "order_id").where(F.struct(*place) == F.col("place"))
-        payloads = events.read_near(tied, "created_at").select(payload_hash().alias("payload_hash"), "payload")
-        wanted = payloads.join(contenders.select("payload_hash").distinct(), "payload_hash", "left_semi").distinct()
-        compared = contenders.distinct().join(wanted, "payload_hash", "left")
-        decided = pick(compared, ["order_id"], ["payload", "preference"]).select(rows.columns)
-        with persisted(decided.join(tied.select("order_id", "is_known", "rival"), "order_id")) as decided:
-            yield best.where(is_settled).unionByName(decided)
+        # Ties are usually few. Once stored, Spark knows that, and joins them without shuffling all rows and payloads.
+        with scratch(arrived.sparkSession, "ties") as store:
+            tied = store(tied)
+            places = tied.select("order_id", F.struct(*place).alias("place"))
+            contenders = store(lookup(rows, places, "order_id").where(F.struct(*place) == F.col("place")).distinct())
+            payloads = events.read_near(tied, "created_at").select(payload_hash().alias("payload_hash"), "payload")
+            wanted = payloads.join(contenders.select("payload_hash").distinct(), "payload_hash", "left_semi").distinct()
+            compared = contenders.join(wanted, "payload_hash", "left")
+            decided = pick(compared, ["order_id"], ["payload", "preference"]).select(rows.columns)
+            with persisted(decided.join(tied.select("order_id", "is_known", "rival"), "order_id")) as decided:
+                yield best.where(is_settled).unionByName(decided)

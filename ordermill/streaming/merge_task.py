@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import time_literal
 from ordermill.operators.checks import MERGE_TASK
 from ordermill.operators.events import ARRIVAL_ORDER, inserted_events, screen_events, usable_orders
-from ordermill.operators.frames import concurrently, persisted, stack
+from ordermill.operators.frames import concurrently, persisted, spooled, stack
+from ordermill.operators.joins import lookup
 from ordermill.operators.merge import upsert
 from ordermill.schemas import ARRIVAL
 from ordermill.sources.parquet import Source
@@ -35,8 +36,6 @@ class MergeTask(StreamJob):
     been inserted, it takes that one's place. No other row ever changes.
     """
 
-    _keeps_latest = False
-
     def __init__(
         self,
         warehouse: Warehouse,
@@ -74,27 +73,30 @@ class MergeTask(StreamJob):
 
     def apply(self, arrivals: DataFrame, token: str) -> None:
         """Bring the orders table up to date with a batch's usable orders."""
-        stored = stored_orders(self.warehouse.orders, arrivals).select("order_id", *ARRIVAL.names)
-        with counting_events(arrivals, stored, self.changes, self.order, self._keeps_latest) as counting:
-            self._store(counting.where("is_new"), token)
-
-    def _store(self, changed: DataFrame, token: str) -> None:
-        stamped = changed.withColumn("ingested_at", time_literal(self.warehouse.clock()))
-        self.warehouse.orders.append(stamped.where(~F.col("is_known")), token)
-        if stamped.where("is_known").count():
-            self._upsert(stamped.where("is_known"), f"{token}_overtaken")
-
-    def _upsert(self, rows: DataFrame, token: str) -> None:
-        """Rewrite the partitions that these orders leave or enter."""
         orders = self.warehouse.orders
-        touched = stack([stored_orders(orders, rows), rows])
-        orders.restate(touched, lambda stored: upsert(stored, rows.select(stored.columns), "order_id"), token)
+        stored = stored_orders(orders, arrivals).select("order_id", *ARRIVAL.names)
+        with counting_events(arrivals, stored, self.changes, self.order, latest=False) as counting:
+            changed = counting.where("is_new").withColumn("ingested_at", time_literal(self.warehouse.clock()))
+            orders.append(changed.where(~F.col("is_known")), token)
+            earlier = changed.where("is_known")
+            if earlier.count():
+                self._upsert(earlier, stored_orders(orders, earlier), f"{token}_overtaken")
+
+    def _upsert(self, rows: DataFrame, replaced: DataFrame, token: str) -> None:
+        """Rewrite the partitions that the ``replaced`` rows leave and these rows enter."""
+        touched = stack([replaced, rows])
+        self.warehouse.orders.restate(touched, lambda old: upsert(old, rows.select(old.columns), "order_id"), token)
 
 
 class UpsertTask(MergeTask):
     """A merge task that keeps each order at its last usable event, whose landing time becomes ``ingested_at``."""
 
-    _keeps_latest = True
-
-    def _store(self, changed: DataFrame, token: str) -> None:
-        self._upsert(changed.withColumn("ingested_at", F.col("created_at")), token)
+    def apply(self, arrivals: DataFrame, token: str) -> None:
+        """One search of the orders table tells both which events count and which partitions hold their orders."""
+        orders = self.warehouse.orders
+        found = stored_orders(orders, arrivals).select(*[level.column for level in orders.levels], *ARRIVAL.names)
+        with spooled(found, "stored-orders") as stored:
+            origins = stored.select("order_id", *ARRIVAL.names)
+            with counting_events(arrivals, origins, self.changes, self.order, latest=True) as counting:
+                changed = counting.where("is_new").withColumn("ingested_at", F.col("created_at"))
+                self._upsert(changed, lookup(stored, changed, "order_id", "left_semi"), token)

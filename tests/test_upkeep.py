@@ -79,6 +79,33 @@ def test_a_small_merge_opens_only_the_files_of_its_ids(spark, shop, task, quanti
     assert len(others) == 11 and others < files_of(shop.orders)
 
 
+def test_an_upsert_searches_the_orders_once_even_if_events_tie(spark, warehouse):
+    older = [order(key, sold_at=days_ago(400)) for key in range(2, 102)]
+    warehouse.orders.replace(frame(spark, ORDERS, [order(1), *older]))
+    land(warehouse, event(1, payload(1, quantity=2)), event(1, payload(1, quantity=3)))
+    with rows_read(warehouse.orders) as read:
+        UpsertTask(warehouse).drain()
+    assert len(older) < read.value < 2 * len(older)
+    assert bag(warehouse.orders.read()) == bag([order(1, quantity=3, ingested_at=NOW), *older])
+
+
+def test_an_upsert_moves_every_repeat_and_leaves_null_ids_and_newer_orders_alone(without_broadcasts, tmp_path):
+    shop = Warehouse(without_broadcasts, str(tmp_path / "warehouse"), clock=lambda: NOW)
+    repeats = [order(1), order(1, sold_at=None), order(1, sold_at=days_ago(400), ingested_at=days_ago(300))]
+    shop.orders.replace(frame(shop.spark, ORDERS, [*repeats, order(None)]))
+    land(shop, event(5, payload(2), days_ago(100)))
+    UpsertTask(shop).drain()
+    unchanged = {file for file in files_of(shop.orders) if "ingested_at_month=202505/" in str(file)}
+
+    ties = [event(None, payload(1, quantity=quantity), None) for quantity in (4, 4, 3)]
+    land(shop, *ties, event(4, payload(2, quantity=9), days_ago(101)), event(6, None))
+    UpsertTask(shop).drain()
+    expected = [*[order(1, quantity=4)] * 3, order(2, ingested_at=days_ago(100)), order(None)]
+    assert bag(shop.orders.read()) == bag(expected)
+    assert unchanged and unchanged < files_of(shop.orders)
+    assert bag(shop.rejected_events.read(), "reason") == bag([("no_order",)])
+
+
 def test_lookups_in_the_sample_layout_waste_few_rows(spark, data_root):
     orders = upkeep.layout_warehouse(spark, str(data_root / "sf0.1")).toArrow().to_pandas()
     assert len(orders) >= 500 * orders.data_file.nunique()
