@@ -7,7 +7,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
+from functools import cache, partial
 from itertools import count
 
 from py4j.protocol import Py4JJavaError
@@ -61,13 +61,13 @@ class Report:
 def validate(
     spark: SparkSession, events: Reader, orders: Reader, task_runs: Reader, as_of: datetime, folder: str
 ) -> Report:
-    """Run the five checks and the summary side by side, and save the report in ``folder``.
+    """Run the five checks and the summary, and save the report in ``folder``.
 
     A check whose input cannot be read is an ERROR, and the others still run. The report fails if any check is a FAIL or
     an ERROR; a WARN does not fail it.
     """
+    events, orders = cache(events), cache(orders)
     sections = {
-        "raw_vs_prod_counts": lambda: checks.check_counts(events(), orders()),
         "duplicates": lambda: checks.check_duplicates(events(), orders()),
         "data_quality": lambda: checks.check_quality(events()),
         "recent_activity": lambda: checks.check_activity(events(), as_of),
@@ -76,6 +76,8 @@ def validate(
     }
     results = dict(zip(sections, concurrently(spark, [partial(_as_json, build) for build in sections.values()])))
     summary = results.pop("summary")
+    counts = _as_json(lambda: checks.check_counts(events(), orders(), _sizes_in(summary)))
+    results = {"raw_vs_prod_counts": counts, **results}
     failed = any(json.loads(result)["status"] in ("FAIL", "ERROR") for result in results.values())
 
     report = _json_object(
@@ -106,6 +108,12 @@ def _as_json(build: Reader) -> str:
         return json.dumps({"status": "ERROR", "message": str(cause).partition("\n")[0]})
 
 
+def _sizes_in(summary: str) -> tuple[int, int] | None:
+    """The rows of both layers as the summary counted them; None if it failed, perhaps over an unrelated column."""
+    figures = json.loads(summary)
+    return None if figures.get("status") == "ERROR" else (figures["raw_events"], figures["prod_orders"])
+
+
 def _json_object(members: dict[str, str], indent: str = "") -> str:
     """A JSON object of members that are JSON text already, one on each line."""
     lines = ",\n".join(f"{indent}  {json.dumps(name)}: {text}" for name, text in members.items())

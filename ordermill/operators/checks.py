@@ -20,9 +20,16 @@ from ordermill.operators.sales import kpis
 MERGE_TASK = "INGEST_ORDERS_TASK"
 
 
-def check_counts(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fail if the typed table has more rows than the raw table that feeds it."""
-    counts = side_by_side(_count(events, "raw_count"), _count(orders, "prod_count"))
+def check_counts(events: DataFrame, orders: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
+    """Fail if the typed table has more rows than the raw table that feeds it.
+
+    A caller that has just counted the events and the orders passes their ``sizes``, and neither is scanned again.
+    """
+    if sizes is None:
+        counts = side_by_side(_count(events, "raw_count"), _count(orders, "prod_count"))
+    else:
+        row = events.sparkSession.range(1, numPartitions=1)
+        counts = row.select(*[F.lit(size).cast("bigint") for size in sizes]).toDF("raw_count", "prod_count")
     difference = F.col("raw_count") - F.col("prod_count")
     return _judged(counts.withColumn("difference", difference), difference >= 0)
 

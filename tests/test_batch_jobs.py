@@ -20,7 +20,7 @@ from ordermill.operators.checks import MERGE_TASK
 from ordermill.plans import loads_sql
 from ordermill.schemas import ANALYTICS, EVENTS, INVENTORY, LINES, ORDERS, TASK_RUNS
 from tests.awkward_tables import write_awkward
-from tests.builders import NOW, SOLD, at, bag, crash_before_commit, event, frame, order, payload
+from tests.builders import NOW, SOLD, at, bag, crash_before_commit, event, frame, order, payload, rows_read
 from tests.compare import assert_matches_sql
 
 
@@ -166,6 +166,26 @@ def test_an_unreadable_table_fails_only_its_own_checks(spark, data, tmp_path, da
     assert "prod_orders" in report.content["checks"]["duplicates"]["message"]
 
 
+def test_the_counts_check_adds_no_pass_and_counts_null_and_repeated_ids(spark, warehouse):
+    warehouse.events.append(frame(spark, EVENTS, [event(1, payload(1)), event(1, None), (None,) * 6]))
+    warehouse.orders.append(frame(spark, ORDERS, [order(1), order(1), order(None), (None,) * 7]))
+    with rows_read(warehouse.events) as events_read, rows_read(warehouse.orders) as orders_read:
+        checks = validate_warehouse(warehouse).content["checks"]
+    assert list(checks) == ["raw_vs_prod_counts", "duplicates", "data_quality", "recent_activity", "task_status"]
+    assert checks["raw_vs_prod_counts"] == {"raw_count": 3, "prod_count": 4, "difference": -1, "status": "FAIL"}
+    # The summary and the duplicates check read both tables; the quality and activity checks read the events.
+    assert (events_read.value, orders_read.value) == (4 * 3, 2 * 4)
+
+
+def test_the_counts_check_passes_on_empty_tables_and_outlives_a_failed_summary(spark, warehouse, tmp_path):
+    def counts_with(orders) -> tuple:
+        report = validate(spark, warehouse.events.read, orders, warehouse.task_runs.read, NOW, str(tmp_path)).content
+        return report["summary"].get("status"), *report["checks"]["raw_vs_prod_counts"].values()
+
+    assert counts_with(warehouse.orders.read) == (None, 0, 0, 0, "PASS")
+    assert counts_with(lambda: frame(spark, ORDERS, [order(1)]).drop("quantity")) == ("ERROR", 0, 1, -1, "FAIL")
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_table(warehouse):
     warehouse.events.create()
     checks = validate_warehouse(warehouse).content["checks"]
